@@ -32,8 +32,8 @@ class NoTrainingRows(ValueError):
 
 
 def logistic_regression() -> LogisticRegression:
-    """Unpenalised; multinomial for more than two classes, else binomial."""
-    return LogisticRegression(maxIter=100)
+    """Unpenalised, and multinomial for two classes too: MLlib's binomial form predicts 1 if it has only seen 0."""
+    return LogisticRegression(family="multinomial", maxIter=100)
 
 
 def decision_tree(max_depth: int = 6) -> DecisionTreeClassifier:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auscult.functions.missing import count_missing
 from auscult.functions.text import canonical_category, is_gap, parse_number, trim_cell
 from auscult.operators.frequencies import value_counts
+from auscult.operators.reshape import with_every_column
 
 
 def _trimmed(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -37,11 +38,12 @@ def audit_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     failed = "NOT blank AND number IS NULL"
     top = f"min(IF({failed}, struct(-n AS rank, value), NULL))"
-    return texts.groupBy("column_name").agg(
+    tallies = texts.groupBy("column_name").agg(
         F.expr("sum(IF(blank, n, 0)) AS n_blank"),
         F.expr("sum(IF(number IS NOT NULL, n, 0)) AS n_number"),
         F.expr(f"sum(IF({failed}, n, 0)) AS n_failed"),
         F.expr("sum(IF(number = rint(number), n, 0)) AS n_whole"),
         F.expr(f"{top}.value AS top_failed"),
-        F.expr(f"coalesce(-{top}.rank, 0) AS n_top_failed"),
+        F.expr(f"-{top}.rank AS n_top_failed"),
     )
+    return with_every_column(tallies, columns).fillna(0)

@@ -9,7 +9,7 @@ from auscult.functions.missing import count_missing, is_complete, is_missing
 from auscult.functions.names import quoted, text_literal
 from auscult.operators.frequencies import shares
 from auscult.operators.moments import column_moments, describe
-from auscult.runtime import local_frame
+from auscult.operators.reshape import with_every_column
 
 
 def flag_gaps(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -65,8 +65,7 @@ def dropping_bias(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.expr(f"max(IF({condition}, struct(n, mean, stddev), NULL))")
 
     paired = sides.groupBy("column_name").agg(side("kept").alias("kept"), side("NOT kept").alias("dropped"))
-    names = local_frame(rows.sparkSession, ([name] for name in columns), "column_name string")
-    return names.join(paired, "column_name", "left").selectExpr(
+    return with_every_column(paired, columns).selectExpr(
         "column_name",
         "coalesce(kept.n, 0) AS n_kept",
         "coalesce(dropped.n, 0) AS n_dropped",

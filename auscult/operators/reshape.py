@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.names import quoted, text_literal
+from auscult.runtime import local_frame
 
 
 def to_long(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -26,3 +27,9 @@ def aggregate_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
 
     wide = rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(figures_of, columns))})").alias("_figures"))
     return wide.select(*by, F.inline("_figures"))
+
+
+def with_every_column(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each column that a report by ``column_name`` lacks, as it does for an empty table."""
+    names = local_frame(figures.sparkSession, ([name] for name in columns), "column_name string")
+    return names.join(figures, "column_name", "left")

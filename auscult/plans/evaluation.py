@@ -96,3 +96,18 @@ def approx_presence_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = _presence_cases(spark, data_dir, utc_month("scored_at").alias("month"))
     areas = roc.sketched_auc(cases, ["model_name", "month"])
     return areas.withColumnsRenamed({"n_positive": "n_diseased", "n_negative": "n_healthy"})
+
+
+JOBS = (
+    model_leaderboard,
+    confusion_matrices,
+    per_class_metrics,
+    metric_confidence_intervals,
+    monthly_model_metrics,
+    site_best_model,
+    paired_model_test,
+    confidence_calibration,
+    auc_one_vs_rest,
+    presence_roc_curve,
+    approx_presence_auc,
+)

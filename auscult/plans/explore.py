@@ -62,3 +62,6 @@ def _overview(stored: dict[str, DataFrame]) -> DataFrame:
         .join(stored["class_means"].groupBy("column_name").agg(*class_means), "column_name", "left")
         .fillna({"n": 0})
     )
+
+
+JOBS = (explore_exams,)

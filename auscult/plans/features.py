@@ -53,3 +53,13 @@ def encode_new_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding = Encoding.learn(read_complete_exams(spark, data_dir))
     intake = read_table(spark, data_dir, "intake_exams").select("exam_id", *STANDARD.inputs).dropDuplicates(["exam_id"])
     return encoding.with_features(intake).select("exam_id", *INDEX_COLUMNS, "features")
+
+
+JOBS = (
+    category_ranking,
+    feature_slots,
+    standardise_measures,
+    build_feature_table,
+    strict_feature_vectors,
+    encode_new_exams,
+)

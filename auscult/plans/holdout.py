@@ -67,3 +67,6 @@ def empty_if_untrainable(schema: str) -> Callable[[Job], Job]:
         return run
 
     return decorate
+
+
+JOBS = (train_test_split,)

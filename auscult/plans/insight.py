@@ -76,3 +76,6 @@ def site_presence_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select("site_id", F.explode(named).alias("term", "odds_ratio"), "n").select(
         "site_id", "term", "n", "odds_ratio"
     )
+
+
+JOBS = (tree_rules, forest_slot_importances, top_ten_column_importances, presence_odds_ratios, site_presence_models)

@@ -40,3 +40,6 @@ def category_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a released model's category indices differ from those that today's exams would give."""
     ranking = rank_codes(read_complete_exams(spark, data_dir), CATEGORIES)
     return compare_mappings(ranking, read_table(spark, data_dir, "released_models"), CATEGORIES)
+
+
+JOBS = (intake_drift, unseen_category_report, category_mapping_check)

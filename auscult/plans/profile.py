@@ -90,3 +90,17 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate the quartiles of every measure per site and class, to within a thousandth of the ranks."""
     return boxplot.sketched_quartiles(read_complete_exams(spark, data_dir), MEASURES, ["site_id", TARGET])
+
+
+JOBS = (
+    summary_stats,
+    class_distribution,
+    class_means,
+    area_class_rollup,
+    age_histogram,
+    age_density,
+    approx_class_densities,
+    box_stats,
+    box_outliers,
+    approx_site_quantiles,
+)

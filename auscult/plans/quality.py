@@ -89,3 +89,16 @@ def clean_exam_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     clean = exams.where(is_complete(CLINICAL_COLUMNS)).select("exam_id", "site_id", *map(as_number, CLINICAL_COLUMNS))
     return StoredTable(spark, f"{folder}/clean_exams", check=verify).replace(clean.withColumnRenamed(TARGET, "label"))
+
+
+JOBS = (
+    schema_check,
+    preview_exams,
+    missing_flags,
+    missing_counts,
+    missing_patterns,
+    dropped_rows_bias,
+    site_completeness,
+    approx_distinct_counts,
+    clean_exam_table,
+)

@@ -64,3 +64,15 @@ def site_association_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_by_key(age_tests, chi_square(cells, site, TARGET), site).selectExpr(
         *site, "n", "n_classes", "f_stat", "f_p_value", "dof AS chi_dof", "statistic AS chi_stat", "p_value AS chi_p_value"
     )
+
+
+JOBS = (
+    correlation_matrix,
+    pairwise_correlation,
+    sex_class_crosstab,
+    anova_by_class,
+    tukey_class_pairs,
+    chi_square_by_class,
+    chi_square_cells,
+    site_association_tests,
+)

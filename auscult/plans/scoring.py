@@ -70,3 +70,12 @@ def released_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         for model in all_models(read_table(spark, data_dir, "released_models"))
     )
     return overall_metrics(reduce(DataFrame.unionByName, per_model)).select("model_id", "n", "accuracy", "f1")
+
+
+JOBS = (
+    score_with_saved_model,
+    score_new_exams,
+    released_class_probabilities,
+    site_highest_risk,
+    released_model_backtest,
+)

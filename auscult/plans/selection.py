@@ -117,3 +117,6 @@ def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "test_accuracy",
         (place == 1).alias("is_best"),
     )
+
+
+JOBS = (compare_classifiers, promote_best_model, cross_validate_classifiers, tree_depth_search)

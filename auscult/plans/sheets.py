@@ -36,3 +36,6 @@ def current_sheet_exams(sheet_rows: DataFrame) -> DataFrame:
     rows = sheet_rows.where("exam_id IS NOT NULL").select("exam_id", "site_id", "saved_at", "row_id", *CLINICAL_COLUMNS)
     latest = latest_per_key(rows, ["exam_id"], ["saved_at", "row_id"])
     return cast_cells(latest, CLINICAL_COLUMNS, keep=["exam_id", "site_id"]).drop("n_failed")
+
+
+JOBS = (cast_sheet_cells, sheet_cast_audit, canonical_categories, category_fallback)

@@ -128,3 +128,13 @@ def csv_to_model_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(roc_auc).cast("double").alias("roc_auc"),
     )
     return report(metrics, folder, "metrics")
+
+
+JOBS = (
+    tree_predictions,
+    forest_predictions,
+    presence_predictions,
+    train_save_reload_score,
+    retrain_on_all_sources,
+    csv_to_model_metrics,
+)

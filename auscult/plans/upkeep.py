@@ -92,3 +92,6 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | N
         for run in range(1, runs):
             summarise_new_loads(spark, data_dir, folder, cut_off=first + (last - first) * run / runs)
     return summarise_new_loads(spark, data_dir, folder)
+
+
+JOBS = (merge_sheet_rows, append_confirmed_exams, summarise_new_loads, refresh_monthly_summary)

@@ -84,3 +84,13 @@ def stream_label_exams(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select("exam_id", "exam.*", "latest.outcome_id", "latest.confirmed_at", "latest.target", "n_outcomes")
     )
     return upsert_into_table(labels, output_folder(spark, out_dir), "exam_labels", ["exam_id"])
+
+
+JOBS = (
+    stream_load_csv,
+    stream_score_intake,
+    stream_daily_quality,
+    stream_class_summary,
+    stream_confusion_counts,
+    stream_label_exams,
+)
