@@ -1,4 +1,8 @@
-"""Reading numbers and category codes out of hand-typed text. Each function takes the name of a text column."""
+"""Reading numbers and category codes out of hand-typed text.
+
+Each function takes the name of a text column and ignores ASCII white space at either end of a cell. No-break spaces
+are content.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,33 +15,36 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 # The quantifiers never backtrack, so a long pasted text is refused in one pass.
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+# How people say that there is no value: a question mark, or nothing at all.
+GAP = r"\??+"
+
 # Below this size every whole double has exact digits.
 _LARGEST_CODE = 1e15
 
 
-def _decimal_value(name: str) -> str:
-    whole_text = text_literal(rf"\A{DECIMAL}\z")
-    return f"IF({quoted(name)} RLIKE {whole_text}, try_cast({quoted(name)} AS double), NULL)"
+def _is_all(name: str, pattern: str) -> str:
+    whole_cell = rf"\A\s*+{pattern}\s*+\z"
+    return f"{quoted(name)} RLIKE {text_literal(whole_cell)}"
 
 
 def trim_cell(name: str) -> Column:
-    """The cell without ASCII white space at either end. No-break spaces are content and stay."""
-    return F.btrim(name, F.lit(ASCII_SPACE))
+    """The cell without its padding."""
+    return F.btrim(quoted(name), F.lit(ASCII_SPACE))
 
 
 def is_gap(name: str) -> Column:
-    """True where trimmed text says that there is no value: null, empty or '?'."""
-    return F.expr(f"coalesce({quoted(name)}, '') IN ('', '?')")
+    """True where the cell is null, empty or '?'."""
+    return F.expr(f"{quoted(name)} IS NULL OR {_is_all(name, GAP)}")
 
 
 def parse_number(name: str) -> Column:
-    """The value of trimmed text that is a finite decimal number, else null."""
-    number = _decimal_value(name)
-    return F.expr(f"IF({number} > double('-inf') AND {number} < double('inf'), {number}, NULL)")
+    """The value of a cell that holds a finite decimal number, else null."""
+    number = f"try_cast(IF({_is_all(name, DECIMAL)}, {quoted(name)}, NULL) AS double)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def canonical_category(name: str) -> Column:
-    """One spelling per trimmed category: '1.0', '001' and '+1' give '1', words go to lower case, and gaps give null."""
-    number = F.expr(_decimal_value(name))
+    """One spelling per category: '1.0', '001' and '+1' give '1', words go to lower case, and gaps give null."""
+    number = parse_number(name)
     is_code = (F.rint(number) == number) & (F.abs(number) < _LARGEST_CODE)
-    return F.when(is_code, number.try_cast("bigint").cast("string")).when(~is_gap(name), F.lower(name))
+    return F.when(is_code, number.try_cast("bigint").cast("string")).when(~is_gap(name), F.lower(trim_cell(name)))

@@ -5,27 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.missing import count_missing
+from auscult.functions.names import quoted
 from auscult.functions.text import canonical_category, is_gap, parse_number, trim_cell
 from auscult.operators.frequencies import value_counts
 from auscult.operators.reshape import with_every_column
 
 
-def _trimmed(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return rows.select(*keep, *(trim_cell(name).alias(name) for name in columns))
-
-
 def cast_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Text columns as doubles, null where a cell holds no number. ``n_failed`` counts those that weren't plain gaps."""
-    n_gaps = sum(is_gap(name).cast("int") for name in columns)
-    numbers = (parse_number(name).alias(name) for name in columns)
-    parsed = _trimmed(rows, columns, keep).select(*keep, *numbers, n_gaps.alias("n_gaps"))
-    return parsed.withColumn("n_failed", count_missing(columns) - F.col("n_gaps")).drop("n_gaps")
+    """Text columns as doubles, null where a cell holds no number. ``n_failed`` counts those that weren't mere gaps."""
+    text_of = {name: f"_text_{name}" for name in columns}
+    texts = rows.select(*keep, *columns).withColumnsRenamed(text_of)
+    parsed = texts.withColumns({name: parse_number(text) for name, text in text_of.items()})
+    n_failed = sum((F.isnull(quoted(name)) & ~is_gap(text)).cast("int") for name, text in text_of.items())
+    return parsed.select(*keep, *columns, n_failed.alias("n_failed"))
 
 
 def canonical_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Text columns in the one spelling that ``canonical_category`` gives."""
-    return _trimmed(rows, columns, keep).select(*keep, *(canonical_category(name).alias(name) for name in columns))
+    return rows.select(*keep, *(canonical_category(name).alias(name) for name in columns))
 
 
 def audit_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,17 +30,15 @@ def audit_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Cells are counted first, so each distinct text is parsed once.
     """
-    texts = value_counts(_trimmed(rows, columns, ()), columns).withColumns(
-        {"blank": is_gap("value"), "number": parse_number("value")}
-    )
-    failed = "NOT blank AND number IS NULL"
-    top = f"min(IF({failed}, struct(-n AS rank, value), NULL))"
-    tallies = texts.groupBy("column_name").agg(
-        F.expr("sum(IF(blank, n, 0)) AS n_blank"),
-        F.expr("sum(IF(number IS NOT NULL, n, 0)) AS n_number"),
-        F.expr(f"sum(IF({failed}, n, 0)) AS n_failed"),
-        F.expr("sum(IF(number = rint(number), n, 0)) AS n_whole"),
-        F.expr(f"{top}.value AS top_failed"),
-        F.expr(f"-{top}.rank AS n_top_failed"),
+    texts = value_counts(rows.select(*(trim_cell(name).alias(name) for name in columns)), columns)
+    parsed = texts.withColumns({"blank": is_gap("value"), "number": parse_number("value")})
+    judged = parsed.withColumn("failed", F.expr("number IS NULL AND NOT blank"))
+    tallies = judged.groupBy("column_name").agg(
+        F.expr("sum(n) FILTER (WHERE blank) AS n_blank"),
+        F.expr("sum(n) FILTER (WHERE number IS NOT NULL) AS n_number"),
+        F.expr("sum(n) FILTER (WHERE failed) AS n_failed"),
+        F.expr("sum(n) FILTER (WHERE number = rint(number)) AS n_whole"),
+        F.expr("min_by(value, struct(-n, value)) FILTER (WHERE failed) AS top_failed"),
+        F.expr("max(n) FILTER (WHERE failed) AS n_top_failed"),
     )
     return with_every_column(tallies, columns).fillna(0)

@@ -1,12 +1,13 @@
 """CSV deliveries: judging each line, typing the good ones, and keeping them so that no file is loaded twice."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auscult.clinical import CLINICAL_COLUMNS
-from auscult.functions.missing import is_complete
-from auscult.functions.text import DECIMAL
-from auscult.runtime import broadcast_if_small
+from auscult.functions.text import DECIMAL, GAP
+from auscult.runtime import broadcast_if_small, checkpoint
 from auscult.sources.stored import StoredTable
 from auscult.sources.tables import ddl
 
@@ -15,22 +16,24 @@ REJECTED = ("blank", "wrong_width", "bad_value")
 
 LINE_SCHEMA = ddl(dict.fromkeys(CLINICAL_COLUMNS, "double"))
 
-_FIELD = rf"\s*+(?:\?|{DECIMAL})?+\s*+"
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(CLINICAL_COLUMNS) - 1}}}\z"
+_CSV_OPTIONS = {"nullValue": "?", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+_COMMAS = len(CLINICAL_COLUMNS) - 1
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV files in the shape of the ``csv_lines`` table.
 
     Large files are split over tasks. Lines are numbered within each block and offset by the blocks before it, so
-    only one row per block is shuffled.
+    only one row per block is shuffled. A second scan might split the files differently, hence the checkpoint.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("position"),
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("position"),
+        )
     )
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("position").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
@@ -40,33 +43,54 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give every line a ``status``, and its 14 clinical values if it is accepted or its text if it is rejected.
+def _every_field_is(line: Column, pattern: str) -> Column:
+    field = rf"\s*+(?:{pattern})\s*+"
+    return line.rlike(rf"\A{field}(?:,{field}){{{_COMMAS}}}\z")
+
+
+def _overflows(line: Column) -> Column:
+    """True if a number is too large for a double. That takes an exponent or some 300 digits, so few lines are split."""
+    suspect = line.contains("e") | line.contains("E") | (F.octet_length(line) > sys.float_info.max_10_exp)
+    numbers = F.split(line, ",").try_cast("array<double>")
+    return (suspect & F.arrays_overlap(numbers, F.lit([float("inf"), float("-inf")]))).eqNullSafe(True)
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``status`` of each line.
 
-    A line is accepted if every comma-separated field is a finite number, empty or '?'. Quotes have no meaning, and a
-    header is rejected like any other line that doesn't hold numbers.
+    A line is accepted if it has 14 comma-separated fields, each a finite number, empty or '?'. Quotes have no meaning,
+    and a header is rejected like any other line that doesn't hold numbers.
     """
     line = F.col("line")
-    # Spark's CSV parser is more forgiving than the rule, so it sees only lines that have passed it.
-    unpadded = F.when(line.rlike(_WELL_FORMED), F.regexp_replace(line, r"\s+", ""))
-    typed = lines.select("file_name", "line_no", "line", F.from_csv(unpadded, LINE_SCHEMA, {"nullValue": "?"}).alias("v"))
-    typed = typed.select("file_name", "line_no", "line", F.isnotnull("v").alias("well_formed"), "v.*")
-
-    overflows = F.greatest(*map(F.abs, CLINICAL_COLUMNS)).eqNullSafe(float("inf"))
+    finite = ~_overflows(line)
     status = (
-        F.when(F.col("well_formed") & ~overflows, F.when(is_complete(CLINICAL_COLUMNS), "complete").otherwise("incomplete"))
+        F.when(_every_field_is(line, DECIMAL) & finite, "complete")
+        .when(_every_field_is(line, f"{DECIMAL}|{GAP}") & finite, "incomplete")
         .when(line.rlike(r"\A\s*+\z"), "blank")
-        .when(F.regexp_count(line, F.lit(",")) != len(CLINICAL_COLUMNS) - 1, "wrong_width")
+        .when(F.regexp_count(line, F.lit(",")) != _COMMAS, "wrong_width")
         .otherwise("bad_value")
     )
-    judged = typed.withColumn("status", status).drop("well_formed")
-    return judged.withColumn("line", F.when(F.col("status").isin(*REJECTED), line))
+    return lines.withColumn("status", status)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Give every line its ``status``, and its 14 clinical values if it is accepted or its text if it is rejected."""
+    accepted, line = F.col("status").isin(*ACCEPTED), F.col("line")
+    parsed = judge_lines(lines).select(
+        "file_name",
+        "line_no",
+        "status",
+        F.when(~accepted, line).alias("line"),
+        # Spark's CSV parser is more forgiving than the rule, so it sees only the lines that have passed it.
+        F.from_csv(F.when(accepted, line), LINE_SCHEMA, _CSV_OPTIONS).alias("exam"),
+    )
+    return parsed.select("file_name", "line_no", "line", "exam.*", "status")
 
 
-def count_lines(parsed: DataFrame) -> DataFrame:
+def count_lines(judged: DataFrame) -> DataFrame:
     """Per file, the number of lines of each status and the first line that was rejected."""
     status = F.col("status")
-    return parsed.groupBy("file_name").agg(
+    return judged.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(status == name).alias(f"n_{name}") for name in ACCEPTED + REJECTED),
         F.count_if(status.isin(*ACCEPTED)).alias("n_accepted"),
@@ -99,12 +123,17 @@ class DeliveryStore:
         self.load_batch(lines, self._ledger.folder.next_batch())
 
     def exams(self, complete_only: bool = False) -> DataFrame:
-        wanted = F.col("status").isin("complete" if complete_only else list(ACCEPTED))
-        return self._lines.read().where(wanted).select("file_name", "line_no", *CLINICAL_COLUMNS)
+        """The accepted lines as typed exams, with the place they came from."""
+        statuses = ["complete"] if complete_only else ACCEPTED
+        return self._with_status(*statuses).select("file_name", "line_no", *CLINICAL_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._lines.read().where(F.col("status").isin(*REJECTED)).select("file_name", "line_no", "status", "line")
+        """The rejected lines as they were delivered, with their fault."""
+        return self._with_status(*REJECTED).select("file_name", "line_no", "status", "line")
 
     def ledger(self) -> DataFrame:
         """The result of ``count_lines`` for every batch; a file that spans batches has a row in each."""
         return self._ledger.read()
+
+    def _with_status(self, *statuses: str) -> DataFrame:
+        return self._lines.read().where(F.col("status").isin(*statuses))
