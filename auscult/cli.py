@@ -47,13 +47,22 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _common_options() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
+    common.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    return common
+
+
 def _parser() -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="auscult", description="Load, check, explore and classify cardiac exams.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about, parents=[_common_options()])
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -61,9 +70,6 @@ def _parser() -> argparse.ArgumentParser:
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
             )
-        command.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
-        command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     return parser
 
 
@@ -73,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("auscult").setLevel(logging.INFO)
 
-    spark = build_session(settings=dict(settings))
+    spark = build_session(settings=dict(settings or ()))
     result = JOBS[job](spark, **options)
     if save:
         result.write.parquet(save)

@@ -29,3 +29,24 @@ MEASURES = ("age", "trestbps", "chol", "thalach", "oldpeak")
 
 # Severity runs from 0 (no disease) to 4.
 N_CLASSES = 5
+
+# The codes that the exam form defines.
+VALID_CODES = {
+    "sex": (0, 1),
+    "cp": (1, 2, 3, 4),
+    "fbs": (0, 1),
+    "restecg": (0, 1, 2),
+    "exang": (0, 1),
+    "slope": (1, 2, 3),
+    "ca": (0, 1, 2, 3),
+    "thal": (3, 6, 7),
+}
+
+# Generous bounds, both included, on what can be measured in an adult.
+PLAUSIBLE_RANGES = {
+    "age": (18, 110),
+    "trestbps": (60, 260),
+    "chol": (50, 700),
+    "thalach": (40, 230),
+    "oldpeak": (-4, 10),
+}

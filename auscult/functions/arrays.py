@@ -1,4 +1,4 @@
-"""Expressions over arrays that hold one number per class."""
+"""Expressions over short arrays, such as those that hold one number per class."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,8 @@ from auscult.functions.names import quoted
 def top_class(scores: str) -> Column:
     """The position of the highest score as a double, which is how predictions are typed. Ties go to the lowest."""
     return F.expr(f"double(array_position({quoted(scores)}, array_max({quoted(scores)})) - 1)")
+
+
+def array_sum(numbers: Column | str, data_type: str = "bigint") -> Column:
+    """The sum of an array's elements."""
+    return F.aggregate(numbers, F.lit(0).cast(data_type), lambda total, number: total + number)

@@ -1,8 +1,6 @@
 """The three classifiers, each fitted together with its feature encoding and saved as one model."""
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -18,22 +16,22 @@ from auscult.functions.missing import is_complete
 from auscult.functions.names import quoted
 from auscult.functions.sampling import SEED
 from auscult.models.encoding import STANDARD, Encoding, FeatureSpec, index_column
+from auscult.models.layout import laid_out
 from auscult.operators.schema import require_numeric
 from auscult.runtime import run_together
 from auscult.sources.files import VersionedFolder
 
-# Training makes up to a hundred passes. Small partitions would spend them on scheduling, large ones outgrow a cache block.
-_MIN_ROWS_PER_PARTITION = 5_000
-_MAX_ROWS_PER_PARTITION = 500_000
-
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model to."""
 
 
 def logistic_regression() -> LogisticRegression:
-    """Unpenalised, and multinomial for two classes too: MLlib's binomial form predicts 1 if it has only seen 0."""
-    return LogisticRegression(family="multinomial", maxIter=100)
+    """Unpenalised, and multinomial for two classes too: MLlib's binomial form predicts 1 if it has only seen 0.
+
+    At this tolerance probabilities are within about 0.0001 of their limit, which saves a third of the passes.
+    """
+    return LogisticRegression(family="multinomial", maxIter=100, tol=1e-4)
 
 
 def decision_tree(max_depth: int = 6) -> DecisionTreeClassifier:
@@ -84,7 +82,7 @@ class Model:
         """Store the model in place of an older one. Until it is complete, readers still get the older one."""
         folder = VersionedFolder(spark, path)
         with folder.new_part(batch=None, full=True) as part:
-            self.pipeline.save(f"{folder.path}/{part.name}/pipeline")
+            self.pipeline.save(f"{folder.path_of(part)}/pipeline")
             folder.write_text(f"{part.name}/encoding.json", self.encoding.to_json())
 
     @classmethod
@@ -95,29 +93,28 @@ class Model:
         if not parts:
             raise FileNotFoundError(f"no model has been saved at {path}")
         encoding = Encoding.from_json(folder.read_text(f"{parts[-1].name}/encoding.json"))
-        model = cls(encoding, PipelineModel.load(f"{folder.path}/{parts[-1].name}/pipeline"))
+        model = cls(encoding, PipelineModel.load(f"{folder.path_of(parts[-1])}/pipeline"))
         same_slots = model.pipeline.stages[0].getStatement() == feature_stages(encoding)[0].getStatement()
         if not same_slots or model.classifier.numFeatures != len(encoding.slots):
             raise ValueError(f"the categories, slots and weights of the model at {path} don't line up; retrain it")
         return model
 
 
-@contextmanager
-def laid_out(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache ``columns`` for repeated passes, spread evenly by a unique key and sorted within each partition.
+def training_encoding(train: DataFrame, spec: FeatureSpec = STANDARD) -> Encoding:
+    """The encoding of the training rows, of which there must be some."""
+    encoding = Encoding.learn(train, spec)
+    if not encoding.n_rows:
+        raise NoTrainingRows("there are no complete rows to train on")
+    return encoding
 
-    A forest draws its bootstrap by row position. With a fixed position for every row, the model doesn't depend on how
-    the input is stored, and a partition that is rebuilt after a lost executor gets the same draws. Similar rows also
-    end up next to each other and take the same branches, which makes tree training about a third faster.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
-    cached = rows.repartition(partitions, *key).select(*columns).sortWithinPartitions(*columns).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+
+def fit_encoded(train: DataFrame, encoding: Encoding, classifier: Estimator, n_classes: int = N_CLASSES) -> Model:
+    """Fit a classifier to rows that are already laid out for training, and whose encoding is already learned."""
+    stages = feature_stages(encoding)
+    # Declaring the classes keeps the probability array whole even if training lacks the highest class.
+    labelled = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+    fitted = classifier.fit(PipelineModel(stages).transform(labelled).select("label", "features"))
+    return Model(encoding, PipelineModel([*stages, fitted]))
 
 
 def fit_models(
@@ -131,20 +128,19 @@ def fit_models(
 
     ``train`` must be complete in the model's inputs, and ``key`` must tell its rows apart.
     """
-    encoding = Encoding.learn(train, spec)
-    if not encoding.n_rows:
-        raise NoTrainingRows("there are no complete rows to train on")
-    stages = feature_stages(encoding)
+    encoding = training_encoding(train, spec)
     with laid_out(train, encoding.n_rows, key, ["label", *spec.inputs]) as rows:
-        # Declaring the classes keeps the probability array whole even if training lacks the highest class.
-        labelled = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-        features = PipelineModel(stages).transform(labelled).select("label", "features")
-        fitted = run_together(train.sparkSession, lambda name: classifiers[name].fit(features), classifiers)
-    return {name: Model(encoding, PipelineModel([*stages, classifier])) for name, classifier in fitted.items()}
+        return run_together(
+            train.sparkSession, lambda name: fit_encoded(rows, encoding, classifiers[name], n_classes), classifiers
+        )
 
 
 def fit_model(
-    train: DataFrame, classifier: Estimator, key: Sequence[str], spec: FeatureSpec = STANDARD, n_classes: int = N_CLASSES
+    train: DataFrame,
+    classifier: Estimator,
+    key: Sequence[str],
+    spec: FeatureSpec = STANDARD,
+    n_classes: int = N_CLASSES,
 ) -> Model:
     """``fit_models`` for a single classifier."""
     return fit_models(train, {"only": classifier}, key, spec, n_classes)["only"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from auscult.functions.names import quoted
 from auscult.functions.sampling import uniform_draw
-from auscult.models.classifiers import laid_out
+from auscult.models.layout import laid_out
 from auscult.operators.keyed import join_by_key
 from auscult.runtime import broadcast_if_small, checkpoint
 
@@ -48,8 +48,8 @@ def fit_per_group(
         inputs = np.column_stack([np.ones(len(group)), group[list(terms)]])
         return group[[by, "n_large"]].head(1).assign(n=len(group), best=[_solve(inputs, group["label"].to_numpy())])
 
-    key_type = rows.schema[by].dataType.simpleString()
-    solved = bounded.groupBy(by).applyInPandas(solve, f"{quoted(by)} {key_type}, n_large long, n long, best array<double>")
+    schema = f"{quoted(by)} {rows.schema[by].dataType.simpleString()}, n_large long, n long, best array<double>"
+    solved = bounded.groupBy(by).applyInPandas(solve, schema)
     if not large.isEmpty():
         solved = checkpoint(solved)
         starts = solved.where("n_large IS NOT NULL").select(by, F.col("n_large").alias("n"), "best")

@@ -1,4 +1,4 @@
-"""Linear models that were trained elsewhere and released as rows of a table."""
+"""Linear models as rows of a table, the form in which they are released and can be applied without MLlib."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auscult.functions.arrays import top_class
 from auscult.functions.missing import is_complete
 from auscult.functions.names import double_literal, quoted
+from auscult.models.classifiers import Model
 from auscult.models.encoding import STANDARD, Encoding, index_column
 from auscult.operators.schema import require_numeric
 
@@ -41,6 +42,19 @@ class ReleasedModel:
             raise ValueError(f"the weights of released model {row.model_id} don't match its codes and classes")
         return cls(row.model_id, encoding, row.intercepts, row.weights)
 
+    @classmethod
+    def from_fitted(cls, model_id: int, model: Model) -> "ReleasedModel":
+        """The weights of a logistic model that was fitted here."""
+        intercepts, weights = model.classifier.interceptVector, model.classifier.coefficientMatrix
+        return cls(model_id, model.encoding, intercepts.toArray().tolist(), weights.toArray().tolist())
+
+    def to_row(self) -> tuple:
+        """The model's fields in the order of the catalogue's columns."""
+        codes = [self.encoding.codes[name] for name in STANDARD.categories]
+        means = [self.encoding.means[name] for name in STANDARD.measures]
+        stddevs = [self.encoding.stddevs[name] for name in STANDARD.measures]
+        return self.model_id, *codes, means, stddevs, self.intercepts, self.weights
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and the ``probability`` array, null where a measure is missing. Works on streams too."""
         spec, classes = self.encoding.spec, range(len(self.intercepts))

@@ -13,7 +13,7 @@ from auscult.runtime import local_frame, output_folder
 
 @dataclass(frozen=True)
 class Node:
-    """A node with the training rows that reach it. Rows whose ``slot`` is at most ``threshold`` go to the first child."""
+    """A node with the training rows that reach it. The first child takes those whose slot is at most the threshold."""
 
     class_counts: list[int]
     slot: Slot | None = None
@@ -85,10 +85,10 @@ def accuracy_by_depth(model: Model, test: DataFrame) -> DataFrame:
         verdicts.extend((depth, leaf, prediction) for leaf, prediction in enumerate(predictions))
 
     reached = model.pipeline.transform(test, {model.classifier.leafCol: "leaf"}).groupBy("leaf", "label").count()
-    tested = (
-        reached.join(local_frame(spark, verdicts, "max_depth int, leaf double, prediction double"), "leaf")
-        .groupBy("max_depth")
-        .agg(F.sum("count").alias("n_test"), F.expr("sum(IF(prediction = label, count, 0)) / sum(count) AS test_accuracy"))
+    judged = reached.join(local_frame(spark, verdicts, "max_depth int, leaf double, prediction double"), "leaf")
+    tested = judged.groupBy("max_depth").agg(
+        F.sum("count").alias("n_test"),
+        F.expr("sum(IF(prediction = label, count, 0)) / sum(count) AS test_accuracy"),
     )
     trees = local_frame(spark, depths, "max_depth int, n_leaves int, train_accuracy double")
     return trees.join(tested, "max_depth", "left").fillna({"n_test": 0})

@@ -29,7 +29,8 @@ def _boxes(ranked: DataFrame, key: Sequence[str]) -> DataFrame:
     """Exact quartiles and fences per group. Spark's ``percentile`` would hold a group's distinct values in one task."""
     quartiles = ranked.groupBy(*key).agg(*(_quantile(level).alias(name) for name, level in QUARTILES.items()))
     reach = FENCE_DISTANCE * (F.col("q3") - F.col("q1"))
-    return broadcast_if_small(quartiles.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}))
+    fences = {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
+    return broadcast_if_small(quartiles.withColumns(fences))
 
 
 def box_figures(counts: DataFrame, by: Sequence[str]) -> DataFrame:

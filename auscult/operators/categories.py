@@ -32,9 +32,9 @@ def apply_fallback(cells: DataFrame, columns: Sequence[str], known: DataFrame, a
 
     Adds ``n_aliased`` and ``n_unknown``, the number of a row's cells that the second and third rule settled.
     """
-    as_they_are = known.selectExpr("column_name", "string(value) AS spelling", "string(value) AS code", "true AS direct")
+    by_code = known.selectExpr("column_name", "string(value) AS spelling", "string(value) AS code", "true AS direct")
     by_alias = aliases.selectExpr("column_name", "spelling", "string(code) AS code", "false AS direct")
-    rules = broadcast_if_small(latest_per_key(as_they_are.unionByName(by_alias), ["column_name", "spelling"], ["direct"]))
+    rules = broadcast_if_small(latest_per_key(by_code.unionByName(by_alias), ["column_name", "spelling"], ["direct"]))
 
     settled = cells.withColumns({"n_aliased": F.lit(0), "n_unknown": F.lit(0)})
     for name in columns:

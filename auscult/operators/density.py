@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auscult.operators.keyed import join_by_key, with_totals
 from auscult.operators.moments import column_moments, describe, moments_of_counts
 from auscult.operators.reshape import to_long
-from auscult.runtime import broadcast_if_small, checkpoint
+from auscult.runtime import broadcast_if_small
 
 POINTS = 200
 
@@ -29,14 +29,16 @@ def density_curves(counts: DataFrame, points: int = POINTS) -> DataFrame:
     return _sum_kernels(counts.selectExpr("column_name", "value", "n AS weight"), curves, ["column_name"], points)
 
 
-def binned_density_curves(rows: DataFrame, columns: Sequence[str], by: Sequence[str], points: int = POINTS) -> DataFrame:
+def binned_density_curves(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], points: int = POINTS
+) -> DataFrame:
     """A curve per column and group, within 0.3% of the exact one, over the column's range in all groups.
 
     For columns in which nearly every value differs: values are pooled into narrow cells before the shuffle, so its
     size depends on the bandwidth and not on the number of distinct values. ``rows`` must have no missing values.
     """
     key = ["column_name", *by]
-    moments = checkpoint(column_moments(rows, columns, by))
+    moments = column_moments(rows, columns, by)
     curves = _curves(with_totals(moments, ["column_name"], lo=F.min("min_value"), hi=F.max("max_value")), key)
     cell = F.expr(f"rint((value - lo) / bandwidth * {_CELLS_PER_BANDWIDTH})").alias("cell")
     cells = join_by_key(to_long(rows, columns, by), curves, key).groupBy(*key, cell)

@@ -19,5 +19,5 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = (f"IF({name} IS NULL, NULL, xxhash64({name} + 0D)) AS {name}" for name in names)
     record = ", ".join(f"coalesce({name} + 0D, double('NaN'))" for name in names)
     hashes = rows.select(*map(as_number, columns)).selectExpr(*cells, f"xxhash64({record}) AS record")
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {_LOG_REGISTERS}))"
-    return aggregate_columns(hashes, [*columns, "record"], n="count({0})", n_distinct=f"least(count({{0}}), {estimate})")
+    estimate = f"least(count({{0}}), hll_sketch_estimate(hll_sketch_agg({{0}}, {_LOG_REGISTERS})))"
+    return aggregate_columns(hashes, [*columns, "record"], n="count({0})", n_distinct=estimate)

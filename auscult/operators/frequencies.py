@@ -4,13 +4,15 @@ A counts table has ``column_name``, ``value`` and ``n``, besides its grouping co
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auscult.functions.missing import is_missing
 from auscult.operators.keyed import with_totals
 from auscult.operators.reshape import to_long
-from auscult.runtime import broadcast_if_small
+from auscult.runtime import broadcast_if_small, checkpoint
 
 BINS = 20
 
@@ -26,6 +28,23 @@ def shares(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return sizes.withColumn("share", F.col("n") / sizes.agg(F.sum("n")).scalar())
 
 
+def rates(rows: DataFrame, by: Sequence[Column | str], hit: Column, level: float = 0.95) -> DataFrame:
+    """Per group its size ``n``, its ``n_hits``, and their ``rate`` between ``rate_low`` and ``rate_high``.
+
+    The interval is Wilson's, which stays honest for tiny groups and for rates near 0 or 1.
+    """
+    z = NormalDist().inv_cdf((1 + level) / 2)
+    n, hits = F.col("n"), F.col("n_hits")
+    centre = (hits + z**2 / 2) / (n + z**2)
+    margin = z * F.sqrt(hits / n * (n - hits) + z**2 / 4) / (n + z**2)
+    figures = {
+        "rate": hits / n,
+        "rate_low": F.when(hits > 0, centre - margin).otherwise(0.0),
+        "rate_high": F.when(hits < n, centre + margin).otherwise(1.0),
+    }
+    return rows.groupBy(*by).agg(F.count("*").alias("n"), F.count_if(hit).alias("n_hits")).withColumns(figures)
+
+
 def crosstab(rows: DataFrame, by: Sequence[str], label: str, n_classes: int, weight: Column | None = None) -> DataFrame:
     """Per group the size of each class, ``n_0`` and up, and ``n_total``. Absent classes count 0."""
     weight = F.lit(1) if weight is None else weight
@@ -61,21 +80,26 @@ def histogram(counts: DataFrame, bins: int = BINS) -> DataFrame:
     )
 
 
-def drift(baseline: DataFrame, counts: DataFrame, by: Sequence[str], binned: Sequence[str], bins: int = BINS) -> DataFrame:
-    """Per group and column, the total variation ``distance`` from the baseline: 0 if alike, 1 if disjoint.
+def drift(
+    baseline: DataFrame, rows: DataFrame, by: Sequence[str], coded: Sequence[str], binned: Sequence[str]
+) -> DataFrame:
+    """Per group of ``rows`` and column, the total variation ``distance`` from the baseline: 0 if alike, 1 if disjoint.
 
-    Both inputs are checkpointed counts tables. The ``binned`` columns are compared in histogram bins over the
-    baseline's range, all others value by value. Columns that the baseline lacks give no rows.
+    The ``coded`` columns are compared value by value, the ``binned`` ones in histogram bins over the baseline's range.
+    Missing values are left out, and an empty baseline gives no rows.
     """
-    ranges = _value_ranges(baseline)
-    bucket = F.when(F.col("column_name").isin(*binned), _bin_number(bins)).otherwise(F.col("value")).alias("bucket")
+    columns = [*coded, *binned]
+    baseline_counts = checkpoint(value_counts(baseline, columns).where(~is_missing("value")))
+    cells = to_long(rows, columns, by).where(~is_missing("value")).withColumn("n", F.lit(1))
+    ranges = _value_ranges(baseline_counts)
+    bucket = F.when(F.col("column_name").isin(*binned), _bin_number(BINS)).otherwise(F.col("value")).alias("bucket")
 
     def bucket_shares(side: DataFrame, key: list[str]) -> DataFrame:
         sizes = side.join(ranges, "column_name").groupBy(*key, bucket).agg(F.sum("n").alias("n"))
         return with_totals(sizes, key, total=F.sum("n")).withColumn("share", F.expr("n / total"))
 
-    expected = bucket_shares(baseline, ["column_name"]).selectExpr("column_name", "bucket", "share AS expected")
-    compared = bucket_shares(counts, [*by, "column_name"]).join(expected, ["column_name", "bucket"], "left")
+    expected = bucket_shares(baseline_counts, ["column_name"]).selectExpr("column_name", "bucket", "share AS expected")
+    compared = bucket_shares(cells, [*by, "column_name"]).join(expected, ["column_name", "bucket"], "left")
     # Both sides sum to 1, so the excess over the baseline is half of all absolute differences, and it needs only
     # the buckets that the group has.
     excess = F.expr("least(1D, sum(greatest(0D, share - coalesce(expected, 0D))))")

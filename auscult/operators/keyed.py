@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.names import quoted
+from auscult.runtime import checkpoint
 
 
 def join_by_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,6 +18,7 @@ def join_by_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
 
 def with_totals(rows: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
     """Attach aggregates of each group to its rows. A window would do so by holding the whole group in one task."""
+    rows = checkpoint(rows)
     return join_by_key(rows, rows.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items())), key)
 
 
@@ -29,4 +31,5 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def upsert(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``base`` with whole rows replaced or inserted from ``changes``, nulls included."""
-    return join_by_key(base, changes.select(*key), key, "left_anti").unionByName(changes)
+    untouched = join_by_key(base, changes.select(*key), key, "left_anti")
+    return untouched.unionByName(changes, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Classifier quality from ``label`` and ``prediction`` columns.
 
 The predictions are scanned once into a ``confusion`` array per group, ordered by label and then by prediction.
-Every other figure is arithmetic on that array.
+Accuracy, precision, recall, F1 and their intervals are arithmetic on that array.
 """
 
 from collections.abc import Sequence
@@ -11,18 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auscult.functions.arrays import array_sum
 from auscult.functions.sampling import SEED
 
-_CLASSES = "sequence(0, int(sqrt(size(confusion))) - 1)"
-_ROWS = f"transform({_CLASSES}, k -> slice(confusion, k * size({_CLASSES}) + 1, size({_CLASSES})))"
-
-# F1 is the harmonic mean of precision and recall. Each of the three counts as 0 where it is undefined.
-_CLASS_SCORES = {
-    "precision": "{0}n_correct / greatest({0}n_predicted, 1)",
-    "recall": "{0}n_correct / greatest({0}n_true, 1)",
-    "f1": "2 * {0}n_correct / greatest({0}n_true + {0}n_predicted, 1)",
-}
-
 
 def confusion_counts(predictions: DataFrame, by: Sequence[Column | str], n_classes: int) -> DataFrame:
     """Per group its ``confusion`` array of ``n_classes`` squared counts."""
@@ -31,48 +22,62 @@ def confusion_counts(predictions: DataFrame, by: Sequence[Column | str], n_class
     return numbered.groupBy(*by).agg(F.expr(f"array({cells}) AS confusion"))
 
 
+def _matrix() -> Column:
+    """The ``confusion`` array cut into one array per true class."""
+    size = F.sqrt(F.size("confusion")).cast("int")
+    return F.transform(F.sequence(F.lit(0), size - 1), lambda label: F.slice("confusion", label * size + 1, size))
+
+
 def confusion_rows(confusion: DataFrame, n_classes: int) -> DataFrame:
     """Confusion arrays as matrices: a row per true ``label`` and a column per predicted class."""
-    rows = confusion.select("*", F.posexplode(F.expr(_ROWS)).alias("label", "_row"))
+    rows = confusion.select("*", F.posexplode(_matrix()).alias("label", "_row"))
     return rows.withColumns({f"predicted_{k}": F.col("_row")[k] for k in range(n_classes)}).drop("confusion", "_row")
 
 
-def _with_class_tallies(confusion: DataFrame) -> DataFrame:
-    tallies = """transform(_rows, (own, k) -> struct(
-        k AS label,
-        aggregate(own, 0L, (total, cell) -> total + cell) AS n_true,
-        aggregate(_rows, 0L, (total, other) -> total + other[k]) AS n_predicted,
-        own[k] AS n_correct))"""
-    return confusion.withColumn("_rows", F.expr(_ROWS)).withColumn("_tallies", F.expr(tallies)).drop("_rows")
+def _with_classes(confusion: DataFrame) -> DataFrame:
+    """Add the array ``_classes`` with the counts and scores of each class. An undefined score is 0."""
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.zeroifnull(F.try_divide(part, whole))
+
+    def figures(own_row: Column, label: Column) -> Column:
+        n_true, n_correct = array_sum(own_row), own_row[label]
+        n_predicted = array_sum(F.transform("_matrix", lambda row: row[label]))
+        return F.struct(
+            label.alias("label"),
+            n_true.alias("n_true"),
+            n_predicted.alias("n_predicted"),
+            n_correct.alias("n_correct"),
+            ratio(n_correct, n_predicted).alias("precision"),
+            ratio(n_correct, n_true).alias("recall"),
+            ratio(2 * n_correct, n_true + n_predicted).alias("f1"),
+        )
+
+    matrices = confusion.withColumn("_matrix", _matrix())
+    return matrices.withColumn("_classes", F.transform("_matrix", figures)).drop("_matrix")
 
 
 def class_metrics(confusion: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every class that occurs among a group's labels or predictions."""
-    classes = _with_class_tallies(confusion).select("*", F.inline("_tallies")).drop("confusion", "_tallies")
-    scores = {name: F.expr(formula.format("")) for name, formula in _CLASS_SCORES.items()}
-    return classes.where("n_true + n_predicted > 0").withColumns(scores)
+    classes = _with_classes(confusion).select("*", F.inline("_classes")).drop("confusion", "_classes")
+    return classes.where("n_true + n_predicted > 0")
 
 
 def overall_metrics(confusion: DataFrame) -> DataFrame:
     """Add ``n``, ``accuracy``, and the class figures weighted by label share. Without cases the figures are null."""
 
-    def total(term: str, zero: str) -> str:
-        return f"aggregate(_tallies, {zero}, (total, own) -> total + {term})"
-
     def weighted(score: str) -> Column:
-        term = f"own.n_true * ({_CLASS_SCORES[score].format('own.')})"
-        return F.expr(f"try_divide({total(term, '0D')}, n)")
+        return F.try_divide(array_sum(F.transform("_classes", lambda own: own["n_true"] * own[score]), "double"), "n")
 
     # Weighting each class's recall by its share of the labels gives the accuracy again.
-    accuracy = F.expr(f"try_divide({total('own.n_correct', '0L')}, n)")
+    accuracy = F.try_divide(array_sum("_classes.n_correct"), "n")
     figures = {
         "accuracy": accuracy,
         "f1": weighted("f1"),
         "weighted_precision": weighted("precision"),
         "weighted_recall": accuracy,
     }
-    counted = _with_class_tallies(confusion).withColumn("n", F.expr(total("own.n_true", "0L")))
-    return counted.withColumns(figures).drop("_tallies")
+    return _with_classes(confusion).withColumn("n", array_sum("_classes.n_true")).withColumns(figures).drop("_classes")
 
 
 def leaderboard(confusion: DataFrame) -> DataFrame:
@@ -81,7 +86,9 @@ def leaderboard(confusion: DataFrame) -> DataFrame:
     return overall_metrics(confusion).withColumn("place", place)
 
 
-def bootstrap_intervals(confusion: DataFrame, level: float = 0.95, resamples: int = 4_000, seed: int = SEED) -> DataFrame:
+def bootstrap_intervals(
+    confusion: DataFrame, level: float = 0.95, resamples: int = 4_000, seed: int = SEED
+) -> DataFrame:
     """Add percentile intervals around accuracy and weighted F1.
 
     Drawing ``n`` cases with replacement fills the confusion cells multinomially, so the cells are drawn directly
@@ -112,3 +119,22 @@ def calibration(predictions: DataFrame, by: Sequence[str], confidence: Column, b
         F.avg(confidence).alias("mean_confidence"),
         F.expr("count_if(prediction = label) / count(*) AS accuracy"),
     )
+
+
+def ordinal_errors(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How far and in which direction predictions miss, for classes that are steps of a scale starting at 0 for none.
+
+    ``kappa`` is Cohen's with quadratic weights: 1 for perfect agreement, 0 for chance, and null if nothing varies.
+    """
+    chance_distance = "var_pop(label) + var_pop(prediction) + pow(avg(error), 2)"
+    groups = predictions.withColumn("error", F.col("prediction") - F.col("label")).groupBy(*by)
+    return groups.agg(
+        F.count("*").alias("n"),
+        F.expr("count_if(abs(error) = 1) AS n_one_off"),
+        F.expr("count_if(abs(error) > 1) AS n_further_off"),
+        F.expr("count_if(label > 0 AND prediction = 0) AS n_missed"),
+        F.expr("count_if(label = 0 AND prediction > 0) AS n_false_alarms"),
+        F.expr("avg(error) AS mean_error"),
+        F.expr("avg(abs(error)) AS mean_absolute_error"),
+        F.expr(f"1 - try_divide(avg(error * error), {chance_distance}) AS kappa"),
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auscult.functions.arrays import array_sum
 from auscult.operators.running import running_totals
 
 
@@ -56,13 +57,46 @@ def sketched_auc(cases: DataFrame, by: Sequence[str], levels: int = 1_000) -> Da
         quantiles("positive").alias("positives"),
         quantiles("NOT positive").alias("negatives"),
     )
+    won_or_tied = _share_in_order("negatives", "positives", levels)
+    won = 1 - _share_in_order("positives", "negatives", levels)
+    return sketches.select(*by, "n_positive", "n_negative", ((won + won_or_tied) / 2).alias("auc"))
 
-    def rank_sum(tie_side: int) -> str:
-        """The positives' positions among all quantiles, with ties broken for (1) or against (-1) them."""
-        merged = f"""sort_array(concat(
-            transform(positives, score -> struct(score, {tie_side} AS side)),
-            transform(negatives, score -> struct(score, 0 AS side))))"""
-        return f"aggregate(transform({merged}, (one, at) -> abs(one.side) * at), 0D, (total, at) -> total + at)"
 
-    wins = f"({rank_sum(1)} + {rank_sum(-1)} - {levels * (levels - 1)}) / 2"
-    return sketches.select(*by, "n_positive", "n_negative", F.expr(f"{wins} / {levels**2} AS auc"))
+def _share_in_order(first: str, second: str, size: int) -> Column:
+    """Of all pairs with one value from each array, the share in which the one from ``first`` is not the higher.
+
+    When both arrays are sorted together, the position of a value from ``second`` counts the values of ``first`` that
+    are not higher, plus those of its own array that come before it.
+    """
+
+    def tagged(scores: str, side: int) -> Column:
+        return F.transform(scores, lambda score: F.struct(score.alias("score"), F.lit(side).alias("side")))
+
+    together = F.sort_array(F.concat(tagged(first, 0), tagged(second, 1)))
+    positions = array_sum(F.transform(together, lambda value, position: value["side"] * position))
+    return (positions - size * (size - 1) // 2) / size**2
+
+
+def operating_points(cases: DataFrame, by: Sequence[str], least_sensitivity: float) -> DataFrame:
+    """Two places to cut each group's scores, named by ``rule``. A group that lacks either kind of case has none.
+
+    'balanced' has the highest sum of sensitivity and specificity (Youden's index), and 'screening' flags the fewest
+    cases while still finding ``least_sensitivity`` of the positives. Ties go to the higher score.
+    """
+    points = roc_points(cases, by).where("positives_total > 0 AND negatives_total > 0")
+    rated = points.selectExpr(
+        *by,
+        "score",
+        "positives_so_far / positives_total AS sensitivity",
+        "1 - negatives_so_far / negatives_total AS specificity",
+        "positives_so_far / (positives_so_far + negatives_so_far) AS precision",
+        # The index times both totals is a whole number, so equally good points tie exactly.
+        "double(positives_so_far) * negatives_total - double(negatives_so_far) * positives_total AS merit",
+    )
+    point = F.struct("score", "sensitivity", "specificity", "precision")
+    chosen = rated.groupBy(*by).agg(
+        F.max_by(point, F.struct("merit", "score")).alias("balanced"),
+        F.max(F.when(F.col("sensitivity") >= least_sensitivity, point)).alias("screening"),
+    )
+    rules = chosen.unpivot(list(by), ["balanced", "screening"], "rule", "point")
+    return rules.where("point IS NOT NULL").select(*by, "rule", "point.*")

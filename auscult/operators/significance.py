@@ -9,6 +9,7 @@ from auscult.functions.tails import chi_square_tail, f_tail, p_value, studentise
 from auscult.functions.weighted import weighted_comoment
 from auscult.operators.frequencies import crosstab
 from auscult.operators.keyed import with_totals
+from auscult.operators.running import running_totals
 
 
 def anova(class_moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,9 +35,9 @@ def tukey_pairs(class_moments: DataFrame, label: str) -> DataFrame:
         F.expr("sum(n) - count(*) AS dof"),
         F.expr("IF(sum(m2) > 0, sum(m2) / (sum(n) - count(*)), NULL) AS pooled_variance"),
     )
-    pairs = columns.withColumn("a", F.explode("classes")).withColumn("b", F.explode("classes")).where("a.label < b.label")
+    pairs = columns.withColumn("a", F.explode("classes")).withColumn("b", F.explode("classes"))
     q_stat = F.expr("abs(b.mean - a.mean) / sqrt(pooled_variance / 2 * (1 / a.n + 1 / b.n))")
-    return pairs.select(
+    return pairs.where("a.label < b.label").select(
         "column_name",
         F.col("a.label").alias(f"{label}_a"),
         F.col("b.label").alias(f"{label}_b"),
@@ -48,6 +49,31 @@ def tukey_pairs(class_moments: DataFrame, label: str) -> DataFrame:
     )
 
 
+def kruskal_wallis(counts: DataFrame, label: str, n_classes: int) -> DataFrame:
+    """The analysis of variance on ranks, per column of a counts table by class. Outliers can't sway it.
+
+    Equal values share their mean rank. ``statistic`` and ``p_value`` are null for one class or a constant column.
+    """
+    values = crosstab(counts, ["column_name", "value"], label, n_classes, weight=F.col("n"))
+    ranked = running_totals(values.withColumnRenamed("n_total", "ties"), ["column_name"], ["value"], ["ties"])
+    cells = ranked.select(
+        "column_name",
+        F.expr("ties_so_far - (ties + ties_total) / 2 AS above_middle"),
+        F.posexplode(F.array(*(f"n_{k}" for k in range(n_classes)))).alias(label, "n"),
+    )
+    classes = cells.where("n > 0").groupBy("column_name", label).agg(
+        F.sum("n").alias("n"),
+        F.expr("pow(sum(n * above_middle), 2) / sum(n) AS ss_between"),
+        F.expr("sum(n * above_middle * above_middle) AS ss_total"),
+    )
+    tests = classes.groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        F.expr("int(count(*) - 1) AS dof"),
+        F.expr("IF(count(*) > 1, (sum(n) - 1) * try_divide(sum(ss_between), sum(ss_total)), NULL) AS statistic"),
+    )
+    return tests.withColumn("p_value", p_value(chi_square_tail, "statistic", "dof"))
+
+
 def contingency_cells(counts: DataFrame, by: Sequence[str], label: str, n_classes: int) -> DataFrame:
     """``observed``, ``expected`` and Pearson ``residual`` for each value and class that occur in a group.
 

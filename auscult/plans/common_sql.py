@@ -53,14 +53,16 @@ HAS_VALUE = f"NOT {each(MISSING, ['value'])}"
 AS_NUMBER = f"CASE WHEN NOT {MISSING} THEN @::DOUBLE END AS @"
 IS_COMPLETE = f"NOT ({each(MISSING, CLINICAL_COLUMNS, ' OR ')})"
 HAS_MEASURES = f"NOT ({each(MISSING, MEASURES, ' OR ')})"
-SUMMARY = "count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value"
+SUMMARY = """count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
+    min(value) AS min_value, max(value) AS max_value"""
 
 COMPLETE = f"complete AS (SELECT * FROM exams WHERE {IS_COMPLETE})"
 
 INTAKE = "intake AS (SELECT DISTINCT ON (exam_id) * FROM intake_exams)"
 
 FINDINGS = """findings AS (
-    SELECT * FROM outcomes QUALIFY row_number() OVER (PARTITION BY exam_id ORDER BY confirmed_at DESC, outcome_id DESC) = 1
+    SELECT * FROM outcomes
+    QUALIFY row_number() OVER (PARTITION BY exam_id ORDER BY confirmed_at DESC, outcome_id DESC) = 1
 )"""
 
 RANKING = f"""ranking AS (

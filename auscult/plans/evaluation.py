@@ -9,6 +9,8 @@ from auscult.operators import metrics, roc
 from auscult.operators.rivalry import best_model_per_group, mcnemar
 from auscult.sources.tables import read_table
 
+SCREENING_SENSITIVITY = 0.95
+
 _PREDICTED = "label IS NOT NULL AND prediction IS NOT NULL"
 
 # A null or NaN among the probabilities makes their sum fail the comparison.
@@ -22,12 +24,19 @@ def _cases(spark: SparkSession, data_dir: str, usable: str, *columns: Column | s
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.confusion_counts(_cases(spark, data_dir, _PREDICTED, "label", "prediction"), ["model_name"], N_CLASSES)
+    cases = _cases(spark, data_dir, _PREDICTED, "label", "prediction")
+    return metrics.confusion_counts(cases, ["model_name"], N_CLASSES)
 
 
 def _presence_cases(spark: SparkSession, data_dir: str, *columns: Column) -> DataFrame:
     """Cases for disease against none. The score is minus the chance of class 0; one minus it would merge close ones."""
-    return _cases(spark, data_dir, _RATED, F.expr("label > 0 AS positive"), F.expr("-probability[0] AS score"), *columns)
+    positive, score = F.expr("label > 0 AS positive"), F.expr("-probability[0] AS score")
+    return _cases(spark, data_dir, _RATED, positive, score, *columns)
+
+
+def _with_threshold(points: DataFrame) -> DataFrame:
+    """Turn the score of ``_presence_cases`` back into the chance of class 0 at or below which a case is flagged."""
+    return points.withColumn("score", 0.0 - F.col("score")).withColumnRenamed("score", "threshold")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +54,11 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_metrics(_confusion(spark, data_dir))
 
 
+def severity_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each classifier's near misses from its grave ones: by how many classes it errs, and in which direction."""
+    return metrics.ordinal_errors(_cases(spark, data_dir, _PREDICTED, "label", "prediction"), ["model_name"])
+
+
 def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put 95% bootstrap intervals around each classifier's accuracy and weighted F1."""
     figures = metrics.bootstrap_intervals(metrics.overall_metrics(_confusion(spark, data_dir)))
@@ -57,7 +71,8 @@ def monthly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = metrics.overall_metrics(metrics.confusion_counts(cases, ["model_name", "month"], N_CLASSES))
     history = Window.partitionBy("model_name").orderBy("month")
     follows_on = F.lag("month").over(history) == F.add_months("month", -1)
-    return monthly.drop("confusion").withColumn("previous_accuracy", F.when(follows_on, F.lag("accuracy").over(history)))
+    previous_accuracy = F.when(follows_on, F.lag("accuracy").over(history))
+    return monthly.drop("confusion").withColumn("previous_accuracy", previous_accuracy)
 
 
 def site_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +101,14 @@ def auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def presence_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each classifier's whole ROC curve for any disease: a case is flagged if its chance of class 0 is low enough."""
-    curve = roc.roc_curve(_presence_cases(spark, data_dir), ["model_name"])
-    return curve.withColumn("score", 0.0 - F.col("score")).withColumnRenamed("score", "threshold")
+    """Give each classifier's whole ROC curve for any disease, flagging cases whose chance of class 0 is low enough."""
+    return _with_threshold(roc.roc_curve(_presence_cases(spark, data_dir), ["model_name"]))
+
+
+def presence_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick two thresholds on each ROC curve: the best balance, and one for screening that finds 95% of the diseased."""
+    cases = _presence_cases(spark, data_dir)
+    return _with_threshold(roc.operating_points(cases, ["model_name"], SCREENING_SENSITIVITY))
 
 
 def approx_presence_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +122,7 @@ JOBS = (
     model_leaderboard,
     confusion_matrices,
     per_class_metrics,
+    severity_errors,
     metric_confidence_intervals,
     monthly_model_metrics,
     site_best_model,
@@ -109,5 +130,6 @@ JOBS = (
     confidence_calibration,
     auc_one_vs_rest,
     presence_roc_curve,
+    presence_thresholds,
     approx_presence_auc,
 )

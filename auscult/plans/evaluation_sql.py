@@ -3,7 +3,8 @@
 from auscult.plans.common_sql import chi_square_tail, class_scores, each, overall_scores, utc_date
 
 CASES = f"""logged AS (
-    SELECT DISTINCT ON (case_id, model_name) *, {utc_date("month", "scored_at")} AS month, prediction = label AS is_right
+    SELECT DISTINCT ON (case_id, model_name) *, {utc_date("month", "scored_at")} AS month,
+           prediction = label AS is_right
     FROM score_log WHERE label IS NOT NULL
 ), predicted AS (SELECT * FROM logged WHERE prediction IS NOT NULL),
 rated AS (SELECT * FROM logged WHERE len(probability) = 5 AND len([1 FOR p IN probability IF NOT isnan(p)]) = 5)"""
@@ -26,12 +27,14 @@ PER_CLASS_METRICS = f"WITH {CASES} SELECT * FROM {class_scores('predicted', 'mod
 MONTHLY_MODEL_METRICS = f"""
 WITH {CASES}, monthly AS {overall_scores("predicted", "model_name, month")}
 SELECT m.*, earlier.accuracy AS previous_accuracy
-FROM monthly m LEFT JOIN monthly earlier ON earlier.model_name = m.model_name AND earlier.month + INTERVAL 1 MONTH = m.month
+FROM monthly m
+LEFT JOIN monthly earlier ON earlier.model_name = m.model_name AND earlier.month + INTERVAL 1 MONTH = m.month
 """
 
 SITE_BEST_MODEL = f"""
 WITH {CASES}, per_model AS (
-    SELECT site_id, model_name, count(*) AS n, count(*) FILTER (is_right) / count(*) AS accuracy FROM predicted GROUP BY ALL
+    SELECT site_id, model_name, count(*) AS n, count(*) FILTER (is_right) / count(*) AS accuracy
+    FROM predicted GROUP BY ALL
 )
 SELECT site_id, site_name, (count(*) OVER (PARTITION BY site_id))::INT AS n_models, model_name, n, accuracy,
        lead(accuracy) OVER ranked AS runner_up_accuracy
@@ -70,7 +73,8 @@ WITH {CASES}, per_class AS (
 )
 SELECT model_name, class::INT AS label, count(*) FILTER (truth = class) AS n_positive,
        count(*) FILTER (truth != class) AS n_negative,
-       (sum(mid_rank) FILTER (truth = class) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+       (sum(mid_rank) FILTER (truth = class) - n_positive * (n_positive + 1) / 2)
+       / nullif(n_positive * n_negative, 0) AS auc
 FROM ranked GROUP BY model_name, class
 """
 
@@ -83,3 +87,33 @@ SELECT DISTINCT model_name, probability[1] AS threshold,
        false_positives / nullif(count(*) FILTER (label = 0) OVER (PARTITION BY model_name), 0) AS false_positive_rate
 FROM rated WINDOW flagged AS (PARTITION BY model_name ORDER BY probability[1])
 """
+
+PRESENCE_THRESHOLDS = f"""
+WITH curve AS ({PRESENCE_ROC_CURVE}), points AS (
+    SELECT model_name, threshold, true_positive_rate AS sensitivity, 1 - false_positive_rate AS specificity,
+           true_positives / (true_positives + false_positives) AS "precision"
+    FROM curve WHERE true_positive_rate + false_positive_rate IS NOT NULL
+)
+SELECT model_name, 'balanced' AS rule, * EXCLUDE model_name FROM points
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY round(sensitivity + specificity, 13) DESC, threshold) = 1
+UNION ALL
+SELECT model_name, 'screening', * EXCLUDE model_name FROM points WHERE sensitivity >= 0.95
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY threshold) = 1
+"""
+
+SEVERITY_ERRORS = f"""
+WITH {CASES}, by_chance AS (
+    SELECT model_name, sum(a.n::DOUBLE * b.n * pow(label - prediction, 2)) AS disagreement
+    FROM (SELECT model_name, label, count(*) AS n FROM predicted GROUP BY ALL) a
+    JOIN (SELECT model_name, prediction, count(*) AS n FROM predicted GROUP BY ALL) b USING (model_name)
+    GROUP BY model_name
+)
+SELECT model_name, count(*) AS n,
+       count(*) FILTER (abs(prediction - label) = 1) AS n_one_off,
+       count(*) FILTER (abs(prediction - label) > 1) AS n_further_off,
+       count(*) FILTER (label > 0 AND prediction = 0) AS n_missed,
+       count(*) FILTER (label = 0 AND prediction > 0) AS n_false_alarms,
+       avg(prediction - label) AS mean_error, avg(abs(prediction - label)) AS mean_absolute_error,
+       1 - count(*) * sum(pow(label - prediction, 2)) / nullif(min(disagreement), 0) AS kappa
+FROM predicted JOIN by_chance USING (model_name) GROUP BY model_name
+"""

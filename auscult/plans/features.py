@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.clinical import CATEGORIES, MEASURES
-from auscult.models.encoding import STANDARD, Encoding, FeatureSpec, index_column
+from auscult.models.encoding import Encoding, FeatureSpec, index_column
 from auscult.operators.categories import rank_codes
 from auscult.plans.holdout import labelled_exams
 from auscult.runtime import local_frame, output_folder
 from auscult.sources.stored import publish
-from auscult.sources.tables import read_complete_exams, read_table
+from auscult.sources.tables import read_complete_exams, read_intake_exams
 
 INDEX_COLUMNS = tuple(map(index_column, CATEGORIES))
 
@@ -42,7 +42,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def strict_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build vectors without redundant slots: the rarest code dropped, no unknown slot, measures scaled but not centred."""
+    """Build lean vectors: the rarest code dropped, no slot for unknown codes, measures scaled but not centred."""
     exams = read_complete_exams(spark, data_dir)
     encoding = Encoding.learn(exams, FeatureSpec(centre=False, strict=True))
     return encoding.with_features(exams).select("exam_id", "features")
@@ -51,8 +51,7 @@ def strict_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each intake exam with what was learned from the training exams. Unseen codes take the unknown slot."""
     encoding = Encoding.learn(read_complete_exams(spark, data_dir))
-    intake = read_table(spark, data_dir, "intake_exams").select("exam_id", *STANDARD.inputs).dropDuplicates(["exam_id"])
-    return encoding.with_features(intake).select("exam_id", *INDEX_COLUMNS, "features")
+    return encoding.with_features(read_intake_exams(spark, data_dir)).select("exam_id", *INDEX_COLUMNS, "features")
 
 
 JOBS = (

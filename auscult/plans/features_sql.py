@@ -4,7 +4,8 @@ from auscult.clinical import CATEGORIES, MEASURES
 from auscult.plans.common_sql import COMPLETE, HAS_MEASURES, INTAKE, RANKING, each
 
 _CODE_COUNT = "(SELECT count(*) FROM ranking WHERE column_name = '@')"
-_INDEX = f"coalesce((SELECT position FROM ranking WHERE column_name = '@' AND code = e.@), {_CODE_COUNT})::INT AS @_index"
+_POSITION = "(SELECT position FROM ranking WHERE column_name = '@' AND code = e.@)"
+_INDEX = f"coalesce({_POSITION}, {_CODE_COUNT})::INT AS @_index"
 _SPREAD = "(SELECT stddev_samp(@) FROM complete HAVING min(@) < max(@))"
 _STANDARDISED = f"coalesce((e.@ - (SELECT avg(@) FROM complete)) / {_SPREAD}, 0)"
 
@@ -29,9 +30,9 @@ WITH {COMPLETE}, {RANKING}, slots AS (
     UNION ALL SELECT unnest({list(CATEGORIES)}), 'unknown', NULL, NULL
     UNION ALL SELECT unnest({list(MEASURES)}), 'measure', NULL, NULL
 )
-SELECT (row_number() OVER (ORDER BY list_position({[*CATEGORIES, *MEASURES]}, column_name), position NULLS LAST) - 1)::INT
-       AS slot, column_name, kind, category
+SELECT (row_number() OVER layout - 1)::INT AS slot, column_name, kind, category
 FROM slots WHERE EXISTS (SELECT * FROM complete)
+WINDOW layout AS (ORDER BY list_position({[*CATEGORIES, *MEASURES]}, column_name), position NULLS LAST)
 """
 
 STANDARDISE_MEASURES = f"WITH {COMPLETE} SELECT exam_id, {each(f'{_STANDARDISED} AS @', MEASURES)} FROM complete e"

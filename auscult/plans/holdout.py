@@ -2,14 +2,17 @@
 
 import functools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.clinical import TARGET
+from auscult.clinical import N_CLASSES, TARGET
 from auscult.functions.sampling import SEED, is_held_out
-from auscult.models.classifiers import NoTrainingRows
+from auscult.models.classifiers import Model, NoTrainingRows, fit_models
+from auscult.models.encoding import STANDARD
+from auscult.models.layout import spread
 from auscult.runtime import local_frame, output_folder
 from auscult.sources.stored import publish, report
 from auscult.sources.tables import read_complete_exams
@@ -42,6 +45,19 @@ def split(rows: DataFrame, key: Sequence[str] = EXAM_KEY) -> tuple[DataFrame, Da
     return rows.where(~held_out), rows.where(held_out)
 
 
+def fit_with_holdout(
+    exams: DataFrame, classifiers: Mapping[str, Estimator], n_classes: int = N_CLASSES
+) -> tuple[dict[str, Model], DataFrame]:
+    """The classifiers fitted to the training side of labelled exams, and the held-out side, ready to be scored.
+
+    Walking a forest costs some forty times more than shuffling a row, so the held-out exams are spread evenly too.
+    """
+    train, test = split(exams.select(*EXAM_KEY, "label", *STANDARD.inputs))
+    models = fit_models(train, classifiers, EXAM_KEY, n_classes=n_classes)
+    n_train = next(iter(models.values())).encoding.n_rows
+    return models, spread(test, n_train, EXAM_KEY)
+
+
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Store which complete exams are for training (80%) and which are held out, and report how many that makes."""
     folder = output_folder(spark, out_dir)

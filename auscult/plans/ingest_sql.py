@@ -6,7 +6,8 @@ from auscult.plans.common_sql import number, trimmed
 JUDGED_LINES = f"""fields AS (
     SELECT *, [{trimmed("field")} FOR field IN string_split(line, ',')] AS texts FROM csv_lines
 ), parsed AS (
-    SELECT *, [{number("field")} FOR field IN texts] AS numbers, len([1 FOR field IN texts IF field IN ('', '?')]) AS gaps
+    SELECT *, [{number("field")} FOR field IN texts] AS numbers,
+           len([1 FOR field IN texts IF field IN ('', '?')]) AS gaps
     FROM fields
 ), judged AS (
     SELECT *, CASE WHEN texts = [''] THEN 'blank'

@@ -5,20 +5,15 @@ from pyspark.sql import functions as F
 
 from auscult.clinical import CATEGORIES, MEASURES
 from auscult.functions.dates import utc_month
-from auscult.functions.missing import is_missing
 from auscult.operators.categories import compare_mappings, known_codes, rank_codes, unseen_cells
-from auscult.operators.frequencies import drift, value_counts
-from auscult.runtime import checkpoint
-from auscult.sources.tables import read_complete_exams, read_table
+from auscult.operators.frequencies import drift
+from auscult.sources.tables import read_complete_exams, read_intake_exams, read_table
 
 
 def intake_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure month by month how far each model input of the intake exams has moved from the training exams."""
-    inputs = [*CATEGORIES, *MEASURES]
-    baseline = value_counts(read_complete_exams(spark, data_dir), inputs)
-    intake = read_table(spark, data_dir, "intake_exams").dropDuplicates(["exam_id"])
-    monthly = value_counts(intake.withColumn("month", utc_month("sent_at")), inputs, ["month"]).where(~is_missing("value"))
-    return drift(checkpoint(baseline), checkpoint(monthly), ["month"], binned=MEASURES)
+    intake = read_intake_exams(spark, data_dir).withColumn("month", utc_month("sent_at"))
+    return drift(read_complete_exams(spark, data_dir), intake, ["month"], coded=CATEGORIES, binned=MEASURES)
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,15 +29,16 @@ SELECT month, column_name, n, sum(abs(difference)) / 2 AS distance FROM differen
 
 UNSEEN_CATEGORY_REPORT = f"""
 WITH {COMPLETE}, {RANKING}, {INTAKE}
-SELECT column_name, CASE WHEN {HAS_VALUE} THEN value END AS code, count(*) AS n_exams, count(DISTINCT site_id) AS n_sites,
-       min(sent_at) AS first_sent_at
+SELECT column_name, CASE WHEN {HAS_VALUE} THEN value END AS code, count(*) AS n_exams,
+       count(DISTINCT site_id) AS n_sites, min(sent_at) AS first_sent_at
 FROM {cells("intake", CATEGORIES, "site_id", "sent_at")} c
 WHERE NOT EXISTS (SELECT * FROM ranking r WHERE r.column_name = c.column_name AND r.code = c.value)
 GROUP BY ALL
 """
 
 _SAVED_CODES = """
-    SELECT model_id, '@' AS column_name, unnest(@_codes) AS code, (generate_subscripts(@_codes, 1) - 1)::INT AS model_index
+    SELECT model_id, '@' AS column_name, unnest(@_codes) AS code,
+           (generate_subscripts(@_codes, 1) - 1)::INT AS model_index
     FROM released_models
 """
 

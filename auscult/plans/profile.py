@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from auscult.clinical import CLINICAL_COLUMNS, FEATURE_COLUMNS, MEASURES, TARGET
 from auscult.operators import boxplot
 from auscult.operators.density import binned_density_curves, density_curves
-from auscult.operators.frequencies import BINS, histogram, shares, value_counts
+from auscult.operators.frequencies import BINS, histogram, rates, shares, value_counts
 from auscult.operators.moments import column_moments, describe, group_means
 from auscult.runtime import checkpoint
 from auscult.sources.tables import read_complete_exams, read_table
 
 BOX_COLUMNS = ("trestbps", "chol", "thalach")
+AGE_BAND_YEARS = 10
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,16 @@ def class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_means(read_complete_exams(spark, data_dir), FEATURE_COLUMNS, [TARGET])
 
 
+def disease_rates_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of exams that found disease per decade of age and sex, with a 95% interval.
+
+    The age histogram shows who is examined; this shows who turns out to be ill.
+    """
+    decade = (F.col("age") - F.pmod("age", F.lit(AGE_BAND_YEARS))).alias("age_from")
+    diseased = rates(read_complete_exams(spark, data_dir), [decade, "sex"], F.col(TARGET) > 0)
+    return diseased.withColumnRenamed("n_hits", "n_diseased")
+
+
 def area_class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare class sizes and mean measures per site, per area and over the whole network.
 
@@ -42,8 +53,9 @@ def area_class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(read_table(spark, data_dir, "sites").select("site_id", "area"), "site_id", "left")
     )
     place = ["area", "site_id"]
+    level = F.when(F.grouping("area") == 1, "all").when(F.grouping("site_id") == 1, "area").otherwise("site")
     levels = per_site.groupingSets([[*place, TARGET], ["area", TARGET], [TARGET]], *place, TARGET).agg(
-        F.when(F.grouping("area") == 1, "all").when(F.grouping("site_id") == 1, "area").otherwise("site").alias("level"),
+        level.alias("level"),
         F.sum("n").alias("n"),
         *((F.sum(name) / F.sum("n")).alias(name) for name in MEASURES),
     )
@@ -96,6 +108,7 @@ JOBS = (
     summary_stats,
     class_distribution,
     class_means,
+    disease_rates_by_age,
     area_class_rollup,
     age_histogram,
     age_density,

@@ -19,6 +19,16 @@ CLASS_MEANS = f"""
 WITH {COMPLETE} SELECT target, count(*) AS n, {each("avg(@) AS @", FEATURE_COLUMNS)} FROM complete GROUP BY target
 """
 
+DISEASE_RATES_BY_AGE = f"""
+WITH {COMPLETE}, bands AS (
+    SELECT 10 * floor(age / 10) AS age_from, sex, count(*) AS n, count(*) FILTER (target > 0) AS n_diseased,
+           n_diseased / n AS rate, pow(1.959963984540054, 2) / n AS t, sqrt(t * rate * (1 - rate) + t * t / 4) AS root
+    FROM complete GROUP BY age_from, sex
+)
+SELECT * EXCLUDE (t, root), (rate + t / 2 - root) / (1 + t) AS rate_low, (rate + t / 2 + root) / (1 + t) AS rate_high
+FROM bands
+"""
+
 AREA_CLASS_ROLLUP = f"""
 WITH {COMPLETE}, placed AS (SELECT * FROM complete LEFT JOIN sites USING (site_id)), levels AS (
     SELECT 'site' AS level, * FROM placed
@@ -59,7 +69,8 @@ boxes AS (
            quantile_cont(value, 0.75) AS q3
     FROM measured GROUP BY ALL
 ), fenced AS (
-    SELECT *, CASE WHEN value < q1 - 1.5 * (q3 - q1) THEN 'low' WHEN value > q3 + 1.5 * (q3 - q1) THEN 'high' END AS side
+    SELECT *, CASE WHEN value < q1 - 1.5 * (q3 - q1) THEN 'low'
+                   WHEN value > q3 + 1.5 * (q3 - q1) THEN 'high' END AS side
     FROM measured JOIN boxes USING (column_name, target)
 )"""
 

@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.clinical import CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS, TARGET
+from auscult.clinical import CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS, PLAUSIBLE_RANGES, TARGET, VALID_CODES
 from auscult.functions.missing import as_number, is_complete
 from auscult.operators import gaps
 from auscult.operators.distinct import estimate_distinct
+from auscult.operators.plausibility import implausible_cells
 from auscult.operators.schema import require_numeric, schema_report
 from auscult.runtime import output_folder
 from auscult.sources.stored import StoredTable, report
@@ -67,6 +68,17 @@ def site_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column the values that pass as present but can't be right, and the sites that they come from."""
+    cells = implausible_cells(read_table(spark, data_dir, "exams"), PLAUSIBLE_RANGES, VALID_CODES, keep=["site_id"])
+    return cells.groupBy("column_name", "problem").agg(
+        F.count("*").alias("n_exams"),
+        F.count_distinct("site_id").alias("n_sites"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values per column and the distinct whole records, to spot codes and double entries."""
     return estimate_distinct(read_table(spark, data_dir, "exams"), CLINICAL_COLUMNS)
@@ -99,6 +111,7 @@ JOBS = (
     missing_patterns,
     dropped_rows_bias,
     site_completeness,
+    implausible_values,
     approx_distinct_counts,
     clean_exam_table,
 )

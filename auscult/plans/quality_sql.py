@@ -1,6 +1,6 @@
 """The results of the quality checks as DuckDB SQL."""
 
-from auscult.clinical import CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS
+from auscult.clinical import CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS, PLAUSIBLE_RANGES, VALID_CODES
 from auscult.plans.common_sql import COMPLETE, HAS_VALUE, IS_COMPLETE, MISSING, cells, each
 
 _FLAGS = f"""flags AS (
@@ -61,7 +61,8 @@ WITH present AS (
 SELECT column_name, count(*) FILTER (kept) AS n_kept, count(*) FILTER (NOT kept) AS n_dropped,
        avg(value) FILTER (kept) AS mean_kept, avg(value) FILTER (NOT kept) AS mean_dropped,
        CASE WHEN count(DISTINCT value) FILTER (kept) > 1 OR count(DISTINCT value) FILTER (NOT kept) > 1
-            THEN (mean_dropped - mean_kept) / sqrt((var_samp(value) FILTER (kept) + var_samp(value) FILTER (NOT kept)) / 2)
+            THEN (mean_dropped - mean_kept)
+                 / sqrt((var_samp(value) FILTER (kept) + var_samp(value) FILTER (NOT kept)) / 2)
        END AS std_diff
 FROM unnest({list(CLINICAL_COLUMNS)}) AS names (column_name) LEFT JOIN present USING (column_name)
 GROUP BY column_name
@@ -80,6 +81,22 @@ WITH {_FLAGS}, worst AS (
 SELECT per_site.*, worst_column FROM per_site LEFT JOIN worst ON site_id IS NOT DISTINCT FROM worst_site
 """
 
+_RULES = [
+    *(f"('{name}', {low}, {high}, NULL)" for name, (low, high) in PLAUSIBLE_RANGES.items()),
+    *(f"('{name}', NULL, NULL, {list(codes)}::DOUBLE[])" for name, codes in VALID_CODES.items()),
+]
+
+IMPLAUSIBLE_VALUES = f"""
+WITH rules (column_name, low, high, codes) AS (VALUES {", ".join(_RULES)})
+SELECT column_name,
+       CASE WHEN value < low THEN 'too_low' WHEN value > high THEN 'too_high'
+            WHEN NOT list_contains(codes, value) THEN 'invalid_code' END AS problem,
+       count(*) AS n_exams, count(DISTINCT site_id) AS n_sites, min(value) AS min_value, max(value) AS max_value
+FROM {cells("exams", FEATURE_COLUMNS, "site_id")} JOIN rules USING (column_name)
+WHERE {HAS_VALUE} AND problem IS NOT NULL GROUP BY ALL
+"""
+
 CLEAN_EXAM_TABLE = f"""
-WITH {COMPLETE} SELECT exam_id, site_id, {each("@::DOUBLE AS @", FEATURE_COLUMNS)}, target::DOUBLE AS label FROM complete
+WITH {COMPLETE}
+SELECT exam_id, site_id, {each("@::DOUBLE AS @", FEATURE_COLUMNS)}, target::DOUBLE AS label FROM complete
 """

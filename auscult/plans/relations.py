@@ -8,7 +8,7 @@ from auscult.operators.correlation import correlations, mirrored
 from auscult.operators.frequencies import crosstab, value_counts
 from auscult.operators.keyed import join_by_key
 from auscult.operators.moments import column_moments, merge_moments
-from auscult.operators.significance import anova, chi_square, contingency_cells, tukey_pairs
+from auscult.operators.significance import anova, chi_square, contingency_cells, kruskal_wallis, tukey_pairs
 from auscult.runtime import checkpoint
 from auscult.sources.tables import read_complete_exams, read_table
 
@@ -38,6 +38,11 @@ def tukey_class_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tukey_pairs(column_moments(read_complete_exams(spark, data_dir), MEASURES, [TARGET]), TARGET)
 
 
+def kruskal_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test by ranks whether each measure differs between classes, which holds for skewed measures and outliers too."""
+    return kruskal_wallis(value_counts(read_complete_exams(spark, data_dir), MEASURES, [TARGET]), TARGET, N_CLASSES)
+
+
 def _coded_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = value_counts(read_complete_exams(spark, data_dir), CODED_COLUMNS, [TARGET])
     return contingency_cells(counts, ["column_name"], TARGET, N_CLASSES)
@@ -61,8 +66,11 @@ def site_association_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         *site, F.expr("int(df_between + 1) AS n_classes"), "f_stat", F.col("p_value").alias("f_p_value")
     )
     cells = contingency_cells(ages.withColumnRenamed("sex", "value"), site, TARGET, N_CLASSES)
-    return join_by_key(age_tests, chi_square(cells, site, TARGET), site).selectExpr(
-        *site, "n", "n_classes", "f_stat", "f_p_value", "dof AS chi_dof", "statistic AS chi_stat", "p_value AS chi_p_value"
+    sex_tests = chi_square(cells, site, TARGET).withColumnsRenamed(
+        {"dof": "chi_dof", "statistic": "chi_stat", "p_value": "chi_p_value"}
+    )
+    return join_by_key(age_tests, sex_tests, site).select(
+        *site, "n", "n_classes", "f_stat", "f_p_value", "chi_dof", "chi_stat", "chi_p_value"
     )
 
 
@@ -72,6 +80,7 @@ JOBS = (
     sex_class_crosstab,
     anova_by_class,
     tukey_class_pairs,
+    kruskal_by_class,
     chi_square_by_class,
     chi_square_cells,
     site_association_tests,

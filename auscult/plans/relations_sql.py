@@ -32,19 +32,23 @@ def _anova(rows: str, by: str) -> str:
 def _contingency(rows: str, by: str) -> str:
     return f"""(
     WITH seen AS (SELECT {by} AS grp, value, target, count(*) AS n FROM {rows} GROUP BY ALL),
-    codes AS (SELECT grp, value, sum(n) AS size, sum(sum(n)) OVER (PARTITION BY grp) AS total FROM seen GROUP BY grp, value),
+    codes AS (
+        SELECT grp, value, sum(n) AS size, sum(sum(n)) OVER (PARTITION BY grp) AS total FROM seen GROUP BY grp, value
+    ),
     classes AS (SELECT grp, target, sum(n) AS size FROM seen GROUP BY ALL)
     SELECT codes.grp AS {by}, codes.value AS code, classes.target, coalesce(seen.n, 0) AS observed,
            codes.size * classes.size / total AS expected
     FROM codes JOIN classes ON codes.grp IS NOT DISTINCT FROM classes.grp
-    LEFT JOIN seen ON seen.grp IS NOT DISTINCT FROM codes.grp AND seen.value = codes.value AND seen.target = classes.target)"""
+    LEFT JOIN seen
+      ON seen.grp IS NOT DISTINCT FROM codes.grp AND seen.value = codes.value AND seen.target = classes.target)"""
 
 
 def _chi_square(rows: str, by: str) -> str:
     return f"""(
     SELECT *, {chi_square_tail("statistic", "dof")} AS p_value
     FROM (
-        SELECT {by}, sum(observed)::BIGINT AS n, ((count(DISTINCT code) - 1) * (count(DISTINCT target) - 1))::INT AS dof,
+        SELECT {by}, sum(observed)::BIGINT AS n,
+               ((count(DISTINCT code) - 1) * (count(DISTINCT target) - 1))::INT AS dof,
                CASE dof WHEN 0 THEN 0
                         WHEN 1 THEN sum(pow(greatest(abs(observed - expected) - 0.5, 0), 2) / expected)
                         ELSE sum(pow(observed - expected, 2) / expected) END AS statistic
@@ -65,6 +69,23 @@ SELECT sex, {each("count(*) FILTER (target = @) AS n_@", range(5))}, count(*) AS
 
 ANOVA_BY_CLASS = f"WITH {COMPLETE} SELECT * FROM {_anova(cells('complete', MEASURES, 'target'), 'column_name')}"
 
+KRUSKAL_BY_CLASS = f"""
+WITH {COMPLETE}, ranked AS (
+    SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+           count(*) OVER (PARTITION BY column_name) AS n, count(*) OVER (PARTITION BY column_name, value) AS ties
+    FROM {cells("complete", MEASURES, "target")} WINDOW rising AS (PARTITION BY column_name ORDER BY value)
+), classes AS (
+    SELECT column_name, n, count(*) * pow(avg(mid_rank) - (n + 1) / 2, 2) AS spread, sum(pow(ties, 2) - 1) AS tied
+    FROM ranked GROUP BY column_name, n, target
+), tests AS (
+    SELECT column_name, n, (count(*) - 1)::INT AS dof,
+           CASE WHEN dof > 0 THEN 12 * sum(spread) / n / (n + 1) / nullif(1 - sum(tied) / (pow(n, 3) - n), 0)
+           END AS statistic
+    FROM classes GROUP BY column_name, n
+)
+SELECT *, {chi_square_tail("statistic", "dof")} AS p_value FROM tests
+"""
+
 _CODED = cells("complete", CODED_COLUMNS, "target")
 
 CHI_SQUARE_BY_CLASS = f"WITH {COMPLETE} SELECT * FROM {_chi_square(_CODED, 'column_name')}"

@@ -9,25 +9,21 @@ from auscult.clinical import MEASURES, N_CLASSES, TARGET
 from auscult.functions.missing import is_complete
 from auscult.models.classifiers import Model, fit_model, logistic_regression
 from auscult.models.encoding import STANDARD
-from auscult.models.released import all_models, newest_model
+from auscult.models.released import ReleasedModel, all_models, newest_model
 from auscult.operators.metrics import confusion_counts, overall_metrics
 from auscult.plans.holdout import EXAM_KEY, empty_if_untrainable, labelled_exams, with_severity_label
 from auscult.plans.upkeep import confirmed_exams
-from auscult.runtime import checkpoint, output_folder
+from auscult.runtime import checkpoint, local_frame, output_folder
 from auscult.sources.stored import publish
-from auscult.sources.tables import read_table
+from auscult.sources.tables import SCHEMAS, ddl, read_intake_exams, read_table
 
 EXAMS_PER_SITE = 10
 
 
-def _new_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "intake_exams").dropDuplicates(["exam_id"])
-
-
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a saved model's predictions for the intake exams, with a ``status`` that says how far to trust each."""
     model = Model.load(spark, model_dir)
-    scored = model.score(_new_exams(spark, data_dir))
+    scored = model.score(read_intake_exams(spark, data_dir))
     predictions = scored.select("exam_id", model.encoding.status().alias("status"), "prediction", "probability")
     return publish(predictions, output_folder(spark, out_dir), "intake_predictions")
 
@@ -40,12 +36,29 @@ def score_new_exams(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return score_with_saved_model(spark, data_dir, f"{folder}/model", folder)
 
 
+@empty_if_untrainable(ddl(SCHEMAS["released_models"]))
+def release_logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the logistic model to all complete exams and store the catalogue of released models with it as the newest.
+
+    Returns the new model's row. The batch and streaming scorers take it up once they are given that catalogue.
+    """
+    catalogue = read_table(spark, data_dir, "released_models")
+    fitted = fit_model(labelled_exams(spark, data_dir), logistic_regression(), EXAM_KEY)
+    model = ReleasedModel.from_fitted(newest_model(catalogue).model_id + 1, fitted)
+    entry = local_frame(spark, [model.to_row()], ddl(SCHEMAS["released_models"]))
+    stored = publish(catalogue.unionByName(entry), output_folder(spark, out_dir), "released_models")
+    return stored.where(F.col("model_id") == model.model_id)
+
+
 def released_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each intake exam's probability of every class under the newest released model; null if a measure is missing."""
-    scored = newest_model(read_table(spark, data_dir, "released_models")).score(_new_exams(spark, data_dir))
+    """Give each intake exam's probability of every class under the newest released model.
+
+    An exam that lacks a measure keeps its five rows, with nulls.
+    """
+    scored = newest_model(read_table(spark, data_dir, "released_models")).score(read_intake_exams(spark, data_dir))
     per_class = F.coalesce("probability", F.array_repeat(F.lit(None).cast("double"), N_CLASSES))
     classes = scored.select("exam_id", "prediction", F.posexplode(per_class).alias(TARGET, "probability"))
-    return classes.select("exam_id", TARGET, "probability", (F.col(TARGET) == F.col("prediction")).alias("is_predicted"))
+    return classes.withColumn("is_predicted", F.col(TARGET) == F.col("prediction")).drop("prediction")
 
 
 def site_highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +67,7 @@ def site_highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark keeps ten per site in every task before it shuffles by site, so a huge site sends on no more than a tiny one.
     """
     model = newest_model(read_table(spark, data_dir, "released_models"))
-    scored = model.score(_new_exams(spark, data_dir).where(is_complete(MEASURES)))
+    scored = model.score(read_intake_exams(spark, data_dir).where(is_complete(MEASURES)))
     risks = scored.select("site_id", "exam_id", F.col("probability")[0].alias("healthy_probability"))
     place = F.row_number().over(Window.partitionBy("site_id").orderBy("healthy_probability", "exam_id"))
     ranked = risks.select("site_id", place.alias("place"), "exam_id", "healthy_probability")
@@ -75,6 +88,7 @@ def released_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     score_with_saved_model,
     score_new_exams,
+    release_logistic_model,
     released_class_probabilities,
     site_highest_risk,
     released_model_backtest,

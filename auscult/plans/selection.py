@@ -1,20 +1,18 @@
 """Choosing between classifiers and between tree depths."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auscult.clinical import N_CLASSES
-from auscult.functions.sampling import fold_number
-from auscult.models.classifiers import Model, all_classifiers, decision_tree, fit_model, fit_models, score_side_by_side
-from auscult.models.encoding import STANDARD
+from auscult.models.classifiers import Model, all_classifiers, decision_tree, fit_model, score_side_by_side
 from auscult.models.trees import accuracy_by_depth, slot_importances
+from auscult.models.validation import out_of_fold_predictions
 from auscult.operators.metrics import confusion_counts, confusion_rows, leaderboard, overall_metrics
-from auscult.plans.holdout import EXAM_KEY, empty_if_untrainable, labelled_exams, split
+from auscult.plans.holdout import EXAM_KEY, empty_if_untrainable, fit_with_holdout, labelled_exams, split
 from auscult.runtime import checkpoint, output_folder, run_together
-from auscult.sources.stored import publish, report
+from auscult.sources.stored import report
 
 FOLDS = 5
 DEEPEST_TREE = 10
@@ -44,8 +42,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None
     Also reports the sizes of the split, each confusion matrix and the slots that the forest relies on.
     """
     folder = output_folder(spark, out_dir)
-    train, test = split(labelled_exams(spark, data_dir))
-    models = fit_models(train, all_classifiers(), EXAM_KEY)
+    models, test = fit_with_holdout(labelled_exams(spark, data_dir), all_classifiers())
     forest = models["random_forest"]
 
     ranking = leaderboard(_confusion_per_model(score_side_by_side(test, models))).selectExpr(
@@ -68,8 +65,7 @@ def promote_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns all three predictions for each held-out exam, and as ``prediction`` that of the saved and reloaded model.
     """
     folder = output_folder(spark, out_dir)
-    train, test = split(labelled_exams(spark, data_dir).select("exam_id", "label", *STANDARD.inputs))
-    models = fit_models(train, all_classifiers(), EXAM_KEY)
+    models, test = fit_with_holdout(labelled_exams(spark, data_dir), all_classifiers())
     scored = checkpoint(score_side_by_side(test, models))
 
     n_right = scored.agg(*(F.count_if(F.col(name) == F.col("label")).alias(name) for name in models)).first()
@@ -84,18 +80,9 @@ def promote_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 @empty_if_untrainable(f"exam_id bigint, fold int, {_THREE_PREDICTIONS}")
 def cross_validate_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every exam a prediction from each classifier that was trained without its fold, and report per fold."""
-    folder = output_folder(spark, out_dir)
-    exams = labelled_exams(spark, data_dir).withColumn("fold", fold_number(EXAM_KEY, FOLDS))
-
-    def out_of_fold(fold: int) -> DataFrame:
-        models = fit_models(exams.where(F.col("fold") != fold), all_classifiers(), EXAM_KEY)
-        scored = score_side_by_side(exams.where(F.col("fold") == fold), models)
-        # Once the fold is stored its models can go; otherwise all fifteen would travel with every later task.
-        return checkpoint(scored.select("exam_id", "fold", "label", *models))
-
-    scored = reduce(DataFrame.unionByName, run_together(spark, out_of_fold, range(FOLDS), at_once=2).values())
+    scored = out_of_fold_predictions(labelled_exams(spark, data_dir), all_classifiers(), EXAM_KEY, FOLDS)
     metrics = overall_metrics(_confusion_per_model(scored, ["fold"]))
-    report(metrics.select("model_name", "fold", "n", *_FIGURES), folder, "fold_metrics")
+    report(metrics.select("model_name", "fold", "n", *_FIGURES), output_folder(spark, out_dir), "fold_metrics")
     return scored.withColumnsRenamed(PREDICTION_COLUMNS)
 
 

@@ -17,7 +17,8 @@ SHEET_EXAMS = f"""{_TEXTS}, sheet_exams AS (
 
 CAST_SHEET_CELLS = f"""
 WITH {_TEXTS}
-SELECT row_id, {each(f"{_NUMBER} AS @", CLINICAL_COLUMNS)}, {each(f"{_FAILED}::INT", CLINICAL_COLUMNS, " + ")} AS n_failed
+SELECT row_id, {each(f"{_NUMBER} AS @", CLINICAL_COLUMNS)},
+       {each(f"{_FAILED}::INT", CLINICAL_COLUMNS, " + ")} AS n_failed
 FROM texts
 """
 

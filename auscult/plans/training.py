@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 
 from auscult.clinical import CLINICAL_COLUMNS, N_CLASSES, TARGET
 from auscult.functions.missing import as_number, is_complete
-from auscult.models.classifiers import Model, NoTrainingRows, decision_tree, fit_model, logistic_regression, random_forest
+from auscult.models.classifiers import (
+    Model,
+    NoTrainingRows,
+    decision_tree,
+    fit_model,
+    logistic_regression,
+    random_forest,
+)
 from auscult.operators.metrics import confusion_counts, confusion_rows, overall_metrics
 from auscult.operators.roc import exact_auc
 from auscult.plans.holdout import (
     EXAM_KEY,
     empty_if_untrainable,
+    fit_with_holdout,
     labelled_exams,
     split,
     with_presence_label,
@@ -32,8 +40,8 @@ def _predictions(model: Model, test: DataFrame) -> DataFrame:
 
 
 def _fit_and_predict(exams: DataFrame, classifier: Estimator, n_classes: int = N_CLASSES) -> DataFrame:
-    train, test = split(exams)
-    return _predictions(fit_model(train, classifier, EXAM_KEY, n_classes=n_classes), test)
+    models, test = fit_with_holdout(exams, {"only": classifier}, n_classes)
+    return _predictions(models["only"], test)
 
 
 def _is_trainable() -> Column:
@@ -99,7 +107,7 @@ def retrain_on_all_sources(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def csv_to_model_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go all the way from delivered CSV files to a saved logistic model, its accuracy and its ROC-AUC for any disease."""
+    """Go from delivered CSV files all the way to a saved logistic model, its accuracy and its ROC-AUC for disease."""
     folder = output_folder(spark, out_dir)
     store = load_deliveries(spark, data_dir, folder)
     line_key = ("file_name", "line_no")

@@ -1,97 +1,122 @@
 """Keeping stored tables current as corrections, findings and nightly loads come in."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.clinical import CLINICAL_COLUMNS, MEASURES, TARGET
 from auscult.functions.dates import utc_month
-from auscult.functions.missing import as_number
-from auscult.operators.keyed import latest_per_key, upsert
+from auscult.functions.missing import as_number, is_complete
+from auscult.operators.keyed import latest_per_key
 from auscult.operators.moments import column_moments, describe, merge_moments
 from auscult.plans.sheets import current_sheet_exams
-from auscult.runtime import output_folder
-from auscult.sources.stored import StoredTable, publish
-from auscult.sources.tables import read_complete_exams, read_table
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+from auscult.runtime import broadcast_if_small, checkpoint, output_folder
+from auscult.sources.stored import KeyedTable, StoredTable, publish
+from auscult.sources.tables import read_intake_exams, read_table
 
 
 def merge_sheet_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply spreadsheet corrections and new spreadsheet exams to a stored copy of the exam table. Returns the copy.
+    """Upsert spreadsheet corrections and new spreadsheet exams into a stored copy of the exam table.
 
-    Rows without an exam id can't be matched and go to the table ``unmatched_sheet_rows``.
+    Returns the copy, which other jobs can read with ``<out_dir>/merged`` as their data folder. Rows without an exam id
+    can't be matched and are kept in the table ``unmatched_sheet_rows``.
     """
     folder = output_folder(spark, out_dir)
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     publish(sheet_rows.where("exam_id IS NULL"), folder, "unmatched_sheet_rows")
     exams = read_table(spark, data_dir, "exams")
-    return _upsert_into_copy(exams, current_sheet_exams(sheet_rows), "sheet", ["site_id"], f"{folder}/merged_exams")
+    return _upsert_into_copy(f"{folder}/merged", exams, current_sheet_exams(sheet_rows), "sheet", ["site_id"])
 
 
 def confirmed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intake exam once, with the target of its latest finding. An inconclusive latest finding leaves it out."""
     findings = latest_per_key(read_table(spark, data_dir, "outcomes"), ["exam_id"], ["confirmed_at", "outcome_id"])
     conclusive = findings.where(F.isnotnull(TARGET)).select("exam_id", TARGET)
-    return read_table(spark, data_dir, "intake_exams").dropDuplicates(["exam_id"]).join(conclusive, "exam_id")
+    return read_intake_exams(spark, data_dir).join(conclusive, "exam_id")
 
 
 def append_confirmed_exams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add intake exams to a stored copy of the exam table once their finding is confirmed. Returns the copy."""
-    path = f"{output_folder(spark, out_dir)}/training_exams"
+    """Upsert intake exams into a stored copy of the exam table once their finding is confirmed.
+
+    Returns the copy. To retrain on it, give a training job ``<out_dir>/confirmed`` as its data folder.
+    """
+    folder = f"{output_folder(spark, out_dir)}/confirmed"
     exams = read_table(spark, data_dir, "exams")
-    return _upsert_into_copy(exams, confirmed_exams(spark, data_dir), "intake", ["site_id", "examined_at"], path)
+    return _upsert_into_copy(folder, exams, confirmed_exams(spark, data_dir), "intake", ["site_id", "examined_at"])
 
 
-def _upsert_into_copy(exams: DataFrame, changes: DataFrame, source: str, keep: Sequence[str], path: str) -> DataFrame:
-    """Store the exams with ``changes`` in place of, or beside, their own rows; ``source`` tells which is which."""
+def _upsert_into_copy(folder: str, exams: DataFrame, changes: DataFrame, source: str, keep: Sequence[str]) -> DataFrame:
+    """Bring a stored copy of ``exams`` up to date, with ``changes`` in place of or beside the database's rows.
+
+    Only the first run writes the whole table. A later one writes the newest loads and the changes that the copy doesn't
+    have yet, and undoes those that have been withdrawn, as when a finding turns out inconclusive after all.
+    """
 
     def shaped(rows: DataFrame, origin: str) -> DataFrame:
         return rows.select("exam_id", *keep, F.lit(origin).alias("source"), *map(as_number, CLINICAL_COLUMNS))
 
-    merged = upsert(shaped(exams, "database"), shaped(changes, source), ["exam_id"])
-    return StoredTable(exams.sparkSession, path).replace(merged)
+    copy = KeyedTable(exams.sparkSession, f"{folder}/exams", ["exam_id"])
+    changes = checkpoint(shaped(changes, source))
+    # The last load is copied again, in case it was still under way.
+    copied = copy.notes().get("last_load")
+    is_recent = F.lit(True) if copied is None else F.col("loaded_at") >= _instant(copied)
+    originals = exams.where(is_recent).join(changes, "exam_id", "left_anti")
 
+    withdrawn = None
+    if copy.exists():
+        applied = checkpoint(copy.read().where(F.col("source") == source))
+        withdrawn = applied.join(changes, "exam_id", "left_anti").select("exam_id")
+        restored = exams.where(~is_recent).join(broadcast_if_small(withdrawn), "exam_id", "left_semi")
+        originals, changes = originals.unionByName(restored), changes.subtract(applied)
 
-def _load_times(rows: DataFrame, column: str = "loaded_at") -> tuple[datetime, datetime] | None:
-    """The first and last load among the rows, if there are any."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return None if first is None else (_EPOCH + timedelta(microseconds=first), _EPOCH + timedelta(microseconds=last))
+    _, last_load = _load_times(exams)
+    copy.upsert(shaped(originals, "database").unionByName(changes), remove=withdrawn, last_load=last_load)
+    return copy.read()
 
 
 def summarise_new_loads(spark: SparkSession, data_dir: str, out_dir: str, cut_off: datetime | None = None) -> DataFrame:
-    """Merge the loads after the stored monthly summary's last one, up to ``cut_off``, into it. Returns the summary.
+    """Merge the loads that the stored monthly summary lacks, up to ``cut_off``, into it.
 
-    The summary holds mergeable moments, so earlier loads aren't read again even when late exams change their months.
-    Each of its rows carries the time of the last load taken, so figures and progress are committed in one write.
+    The cut-off must not reach into a load that is still under way. Returns the summary.
     """
-    table = StoredTable(spark, f"{out_dir}/monthly_summary")
-    stored = table.read() if table.exists() else None
-    is_new = F.col("loaded_at") <= cut_off if cut_off else F.lit(True)
-    if stored is not None and (taken := _load_times(stored, "last_load")):
-        is_new &= F.col("loaded_at") > taken[1]
-
-    new_loads = _load_times(read_table(spark, data_dir, "exams").where(is_new))
-    if new_loads or stored is None:
-        last_load = F.lit(new_loads[1] if new_loads else None).cast("timestamp")
-        exams = read_complete_exams(spark, data_dir).where(is_new & (F.col("loaded_at") <= last_load))
-        moments = column_moments(exams.withColumn("month", utc_month("examined_at")), MEASURES, ["month", TARGET])
-        if stored is not None:
-            moments = merge_moments(moments.unionByName(stored.drop("last_load")), ["month", TARGET])
-        stored = table.replace(moments.withColumn("last_load", last_load))
-    return describe(stored.drop("last_load"))
+    exams = read_table(spark, data_dir, "exams")
+    return _merge_new_loads(exams.where(F.col("loaded_at") <= cut_off) if cut_off else exams, out_dir)
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Catch the monthly summary per class up with all loads, in several runs so that a stop loses only one of them."""
     folder = output_folder(spark, out_dir)
-    if loads := _load_times(read_table(spark, data_dir, "exams")):
-        first, last = loads
-        for run in range(1, runs):
-            summarise_new_loads(spark, data_dir, folder, cut_off=first + (last - first) * run / runs)
-    return summarise_new_loads(spark, data_dir, folder)
+    exams = read_table(spark, data_dir, "exams")
+    first, last = _load_times(exams)
+    cut_offs = [] if last is None else [first + (last - first) * run // runs for run in range(1, runs)]
+    for cut_off in cut_offs:
+        _merge_new_loads(exams.where(F.col("loaded_at") <= _instant(cut_off)), folder)
+    return _merge_new_loads(exams, folder)
+
+
+def _merge_new_loads(exams: DataFrame, folder: str) -> DataFrame:
+    """The summary holds mergeable moments, so earlier loads aren't read again when late exams change their months."""
+    table = StoredTable(exams.sparkSession, f"{folder}/monthly_summary")
+    summarised = table.notes().get("last_load")
+    if summarised is not None:
+        exams = exams.where(F.col("loaded_at") > _instant(summarised))
+    _, last_load = _load_times(exams)
+    if last_load is None and table.exists():
+        return describe(table.read())
+
+    complete = exams.where(is_complete(CLINICAL_COLUMNS)).withColumn("month", utc_month("examined_at"))
+    moments = column_moments(complete, MEASURES, ["month", TARGET])
+    if summarised is not None:
+        moments = merge_moments(moments.unionByName(table.read()), ["month", TARGET])
+    return describe(table.replace(moments, last_load=last_load))
+
+
+def _load_times(exams: DataFrame) -> tuple[int | None, int | None]:
+    """The first and the last load among the exams, in microseconds since 1970."""
+    return tuple(exams.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first())
 
 
-JOBS = (merge_sheet_rows, append_confirmed_exams, summarise_new_loads, refresh_monthly_summary)
+def _instant(microseconds: int) -> Column:
+    return F.timestamp_micros(F.lit(microseconds))

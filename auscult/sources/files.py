@@ -48,6 +48,10 @@ class Folder:
             stream.write(text.encode())
 
 
+def _batch_prefix(batch: int) -> str:
+    return f"{PART_COLUMN}={batch:010d}-"
+
+
 @dataclass(frozen=True, order=True)
 class Part:
     """One write. A full part replaces all earlier ones; a later attempt at a batch replaces the earlier attempts."""
@@ -58,12 +62,15 @@ class Part:
 
     @property
     def name(self) -> str:
-        return f"{PART_COLUMN}={self.batch:010d}-{self.attempt:04d}-{'full' if self.full else 'added'}"
+        return f"{_batch_prefix(self.batch)}{self.attempt:04d}-{'full' if self.full else 'added'}"
 
 
 class VersionedFolder(Folder):
     """A folder of committed parts, written by one job at a time."""
 
+    def path_of(self, part: Part) -> str:
+        return f"{self.path}/{part.name}"
+
     def _parts(self, pattern: str) -> list[Part]:
         names = filter(None, map(_PART_NAME.match, self.find(pattern)))
         return sorted(Part(int(name[1]), int(name[2]), name[3] == "full") for name in names)
@@ -81,7 +88,7 @@ class VersionedFolder(Folder):
         """Folders that later commits have replaced, for a retention policy to clear away."""
         current = self.current_parts()
         older = [part for part in self._parts("*") if current and part < current[-1]]
-        return [f"{self.path}/{part.name}" for part in older if part not in current]
+        return [self.path_of(part) for part in older if part not in current]
 
     def next_batch(self) -> int:
         return max((part.batch + 1 for part in self.current_parts()), default=0)
@@ -90,7 +97,7 @@ class VersionedFolder(Folder):
     def new_part(self, batch: int | None, full: bool) -> Iterator[Part]:
         """Name a part that doesn't exist yet, and commit it if the block ends without an error."""
         batch = self.next_batch() if batch is None else batch
-        attempt = max((part.attempt + 1 for part in self._parts("*") if part.batch == batch), default=0)
+        attempt = max((part.attempt + 1 for part in self._parts(f"{_batch_prefix(batch)}*")), default=0)
         part = Part(batch, attempt, full)
         yield part
         self.write_text(f"{part.name}/{_MARKER}", "")

@@ -3,14 +3,17 @@
 import json
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from auscult.operators.keyed import latest_per_key, upsert
 from auscult.sources.files import PART_COLUMN, Part, VersionedFolder
 
-_SCHEMA_FILE = "_schema.json"
+_MANIFEST = "_manifest.json"
+_REMOVED = "_removed"
 _LOGGED_ROWS = 50
 
 log = logging.getLogger(__name__)
@@ -19,8 +22,9 @@ log = logging.getLogger(__name__)
 class StoredTable:
     """A table that is replaced as a whole or grows by numbered batches.
 
-    ``check`` is shown the rows of each write as they were stored, before any reader can see them. If it raises, the
-    table stays as it was.
+    A write may carry ``notes``, such as how far its job has come. They are committed together with the rows, so
+    the two can't disagree after a stop. ``check`` is shown the rows of each write as they were stored, before any
+    reader can see them. If it raises, the table stays as it was.
     """
 
     def __init__(
@@ -31,66 +35,91 @@ class StoredTable:
         check: Callable[[DataFrame], None] | None = None,
     ):
         self.folder = VersionedFolder(spark, path)
-        self.partition_by = list(partition_by)
-        self.check = check
+        self._partition_by = list(partition_by)
+        self._check = check
 
     def exists(self) -> bool:
         return bool(self.folder.current_parts())
 
+    def notes(self) -> dict[str, Any]:
+        """The notes of the last write, if there has been one."""
+        parts = self.folder.current_parts()
+        return self._manifest(parts[-1])["notes"] if parts else {}
+
     def read(self) -> DataFrame:
-        return self._scan(self.folder.current_parts()).drop(PART_COLUMN)
+        return self.scan(self.folder.current_parts()).drop(PART_COLUMN)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
         """Make ``rows``, which may derive from this table, its whole content. Returns them as stored."""
-        return self._write(rows, batch, full=True)
+        return self._write(rows, batch, notes, full=True)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
         """Add ``rows``, in place of an earlier write of the same ``batch``. Returns them as stored."""
-        return self._write(rows, batch, full=False)
-
-    def _write(self, rows: DataFrame, batch: int | None, full: bool) -> DataFrame:
-        with self.folder.new_part(batch, full) as part:
-            rows.write.parquet(f"{self.folder.path}/{part.name}", partitionBy=self.partition_by or None)
-            self.folder.write_text(f"{part.name}/{_SCHEMA_FILE}", rows.schema.json())
-            stored = self._scan([part]).drop(PART_COLUMN)
-            if self.check:
-                self.check(stored)
-        return stored
+        return self._write(rows, batch, notes, full=False)
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+    def scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some parts, each with the name of its part, which sorts in the order of writing."""
         if not parts:
             raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
-        schema = StructType.fromJson(json.loads(self.folder.read_text(f"{parts[-1].name}/{_SCHEMA_FILE}")))
-        schema.add(PART_COLUMN, "string")
+        schema = StructType.fromJson(self._manifest(parts[-1])["schema"]).add(PART_COLUMN, "string")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{part.name}" for part in parts))
+        return reader.parquet(*map(self.folder.path_of, parts))
+
+    def _manifest(self, part: Part) -> dict[str, Any]:
+        return json.loads(self.folder.read_text(f"{part.name}/{_MANIFEST}"))
+
+    def _write(self, rows: DataFrame, batch: int | None, notes: dict[str, Any], full: bool) -> DataFrame:
+        with self.folder.new_part(batch, full) as part:
+            rows.write.parquet(self.folder.path_of(part), partitionBy=self._partition_by or None)
+            manifest = {"schema": rows.schema.jsonValue(), "notes": notes}
+            self.folder.write_text(f"{part.name}/{_MANIFEST}", json.dumps(manifest))
+            stored = self.scan([part]).drop(PART_COLUMN)
+            if self._check:
+                self._check(stored)
+        return stored
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key. An upsert writes only the changed rows; they are folded in now and then."""
+class KeyedTable:
+    """A table with one row per key.
+
+    An upsert writes only the rows that change, and a read lays them over the first part. Once there are more than
+    ``fold_after`` parts they are rewritten as one, so that reading stays cheap.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_after: int = 20):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self.fold_after = fold_after
+        self._stored = StoredTable(spark, path)
+        self._key = list(key)
+        self._fold_after = fold_after
+        self.folder = self._stored.folder
+
+    def exists(self) -> bool:
+        return self._stored.exists()
+
+    def notes(self) -> dict[str, Any]:
+        return self._stored.notes()
 
     def read(self) -> DataFrame:
+        return self._current_rows().drop(_REMOVED)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None, **notes: Any) -> None:
+        """Replace or insert ``rows``, which hold no key twice. Keys that only ``remove`` has leave the table."""
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if remove is not None:
+            markers = remove.select(*self._key, F.lit(True).alias(_REMOVED))
+            changes = upsert(markers, changes, self._key).select(*changes.columns)
+        notes["key"] = self._key
+        self._stored.append(changes, batch, **notes)
+
         parts = self.folder.current_parts()
-        base = self._scan(parts[:1]).drop(PART_COLUMN)
-        if len(parts) == 1:
-            return base
-        changes = self._scan(parts[1:])
-        if len(parts) > 2:
-            changes = latest_per_key(changes, self.key, [PART_COLUMN])
-        return upsert(base, changes.drop(PART_COLUMN), self.key)
-
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Replace or insert rows. ``changes`` holds each key at most once."""
-        self.append(changes, batch)
+        if len(parts) > self._fold_after:
+            self._stored.replace(self._current_rows(), parts[-1].batch, **notes)
+
+    def _current_rows(self) -> DataFrame:
         parts = self.folder.current_parts()
-        if len(parts) > self.fold_after:
-            self.replace(self.read(), parts[-1].batch)
+        rows = self._stored.scan(parts[:1])
+        if later := parts[1:]:
+            rows = upsert(rows, latest_per_key(self._stored.scan(later), self._key, [PART_COLUMN]), self._key)
+        return rows.where(~F.col(_REMOVED)).drop(PART_COLUMN)
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -107,5 +136,8 @@ def report(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current content of a table that ``publish`` or ``report`` stored."""
-    return StoredTable(spark, f"{folder}/{name}").read()
+    """The current content of any table that a job has stored in ``folder``."""
+    path = f"{folder}/{name}"
+    table = StoredTable(spark, path)
+    key = table.notes().get("key")
+    return KeyedTable(spark, path, key).read() if key else table.read()

@@ -81,6 +81,11 @@ def read_complete_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "exams").where(is_complete(CLINICAL_COLUMNS))
 
 
+def read_intake_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new exams, each once however often it was sent."""
+    return read_table(spark, data_dir, "intake_exams").dropDuplicates(["exam_id"])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, present and future, under its declared schema."""
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))

@@ -1,4 +1,4 @@
-"""The streaming jobs. Run again with the same ``out_dir``, each resumes where it stopped and returns its whole table."""
+"""The streaming jobs. Run again with the same ``out_dir``, each resumes where it stopped and returns its table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -9,7 +9,8 @@ from auscult.plans.scoring_sql import SCORED
 STREAM_LOAD_CSV = f"""
 WITH {JUDGED_LINES}
 SELECT file_name, count(*) FILTER (kind = 'accepted' AND gaps = 0) AS n_complete,
-       count(*) FILTER (kind = 'accepted' AND gaps > 0) AS n_incomplete, count(*) FILTER (kind != 'accepted') AS n_rejected
+       count(*) FILTER (kind = 'accepted' AND gaps > 0) AS n_incomplete,
+       count(*) FILTER (kind != 'accepted') AS n_rejected
 FROM judged GROUP BY file_name
 """
 
@@ -38,7 +39,8 @@ SELECT model_name, {utc_date("week", "scored_at")} AS week, label, prediction, c
 """
 
 STREAM_LABEL_EXAMS = f"""
-WITH {INTAKE}, {FINDINGS}, tallies AS (SELECT exam_id, count(DISTINCT outcome_id) AS n_outcomes FROM outcomes GROUP BY ALL)
+WITH {INTAKE}, {FINDINGS},
+tallies AS (SELECT exam_id, count(DISTINCT outcome_id) AS n_outcomes FROM outcomes GROUP BY ALL)
 SELECT exam_id, site_id, examined_at, outcome_id, confirmed_at, target, n_outcomes
 FROM intake JOIN findings USING (exam_id) JOIN tallies USING (exam_id)
 """

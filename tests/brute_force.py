@@ -36,7 +36,8 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, n_classes: int, penalty
         chance = softmax(inputs @ weights)
         gradient = (inputs.T @ (chance - truth) + penalty * weights)[:, 1:].T.ravel()
         free = range(1, n_classes)
-        hessian = np.block([[inputs.T * (chance[:, a] * ((a == b) - chance[:, b])) @ inputs for b in free] for a in free])
+        blocks = [[inputs.T * (chance[:, a] * ((a == b) - chance[:, b])) @ inputs for b in free] for a in free]
+        hessian = np.block(blocks)
         step = np.zeros_like(weights)
         step[:, 1:] = np.linalg.solve(hessian + penalty * np.eye(len(gradient)), gradient).reshape(len(free), -1).T
         while objective(weights - step) > objective(weights) + 1e-9:

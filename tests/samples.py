@@ -76,7 +76,7 @@ def outcome(outcome_id: int, exam_id: int, target: int | None, days: int = 0) ->
 
 def logged(case_id: int, model_name: str, label: int | None, prediction: int | None, **values) -> dict:
     ordinary = {"site_id": 1, "scored_at": START, "probability": [0.2] * 5}
-    return {"case_id": case_id, "model_name": model_name, "label": label, "prediction": prediction, **ordinary, **values}
+    return {"case_id": case_id, "model_name": model_name, "label": label, "prediction": prediction} | ordinary | values
 
 
 def released_model(model_id: int, **values) -> dict:
@@ -135,8 +135,9 @@ def _awkward_lines() -> list[dict]:
     texts = [cell for cell in ODD_CELLS if cell is not None and "\n" not in cell]
     one_odd_field = [",".join([*fields[:at], text, *fields[at + 1 :]]) for text in texts for at in (0, 6, 13)]
     header = ",".join(CLINICAL_COLUMNS)
-    malformed = [header, "\N{BYTE ORDER MARK}" + header.upper(), "", " \r", "\xa0", "," * 13, "," * 14, GOOD_LINE.replace(",", ";")]
-    malformed += [GOOD_LINE[:-2], GOOD_LINE * 2, f'"{GOOD_LINE}"', "\N{BYTE ORDER MARK}" + GOOD_LINE, "#" + GOOD_LINE, "1," * 9000]
+    mark = "\N{BYTE ORDER MARK}"
+    malformed = [header, mark + header.upper(), "", " \r", "\xa0", "," * 13, "," * 14, GOOD_LINE.replace(",", ";")]
+    malformed += [GOOD_LINE[:-2], GOOD_LINE * 2, f'"{GOOD_LINE}"', mark + GOOD_LINE, "#" + GOOD_LINE, "1," * 9000]
     regular = [",".join(str(row[name]) for name in CLINICAL_COLUMNS) for row in random_exams(150, seed=5)]
     return [
         *csv_file("fields.csv", one_odd_field),
@@ -176,7 +177,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     intake += [exam(900, cp=2.5, thal=NAN), exam(901, cp=-0.0, slope=None), exam(902, cp=0.0, age=1e200, chol=-1e150)]
     intake += [exam(903, **dict.fromkeys(FEATURE_COLUMNS)), *(exam(910 + at, site_id=7) for at in range(12))]
     outcomes = [
-        outcome(at, draw.randrange(380, 560), draw.choice([0, 1, 2, 3, 4, None]), draw.randrange(3)) for at in range(250)
+        outcome(at, draw.randrange(380, 560), draw.choice([0, 1, 2, 3, 4, None]), draw.randrange(3))
+        for at in range(250)
     ]
     sheet_rows = [
         sheet_row(
@@ -191,7 +193,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     sheet_rows += [sheet_row(1000 + at, 1000 + at, cp=cell, thal=cell) for at, cell in enumerate(ODD_CELLS)]
     aliases = [("cp", "typical", 1), ("cp", "atípica", 2), ("cp", "44", 4), ("cp", "7", 5), ("thal", "normal", 3)]
     aliases += [("slope", "normal", 1), ("thal", "1", 6), ("thal", "2.50", 3)]
-    sites = [(1, "Nord, Haus 1", "Ås"), (2, "Süd", "Ås"), (3, "Süd", None), (4, "No exams", "ås"), (2**60 + 1, "Far", "")]
+    sites = [(1, "Nord, Haus 1", "Ås"), (2, "Süd", "Ås"), (3, "Süd", None), (4, "No exams", "ås")]
+    sites += [(2**60 + 1, "Far", "")]
     return {
         "exams": random_exams(400, gap_rate=0.01),
         "csv_lines": _awkward_lines(),

@@ -103,7 +103,8 @@ def test_monthly_presence_auc(spark, data_dir):
 
 def test_sketched_auc_when_all_scores_crowd_together(spark):
     cases = spark.range(0, 200_000, numPartitions=8).selectExpr(
-        "id % 3 = 0 AS positive", "0.5 + 1e-9 * IF(id % 4 = 0, 0, pmod(hash(id), 1000) + IF(id % 3 = 0, 300, 0)) AS score"
+        "id % 3 = 0 AS positive",
+        "0.5 + 1e-9 * IF(id % 4 = 0, 0, pmod(hash(id), 1000) + IF(id % 3 = 0, 300, 0)) AS score",
     )
     local = cases.toArrow().to_pandas()
     exact = brute_force_auc(local.score[local.positive], local.score[~local.positive])

@@ -24,8 +24,9 @@ def frame(spark, codes, code_type="double"):
 def test_vectors_equal_those_of_the_mllib_stages(spark, awkward_dir, spec):
     exams = read_complete_exams(spark, awkward_dir)
     ranks, indicators = [f"rank_{name}" for name in spec.categories], [f"is_{name}" for name in spec.categories]
+    unseen = "error" if spec.strict else "keep"
     stages = [
-        StringIndexer(inputCols=list(spec.categories), outputCols=ranks, handleInvalid="error" if spec.strict else "keep"),
+        StringIndexer(inputCols=list(spec.categories), outputCols=ranks, handleInvalid=unseen),
         OneHotEncoder(inputCols=ranks, outputCols=indicators, dropLast=spec.strict),
         VectorAssembler(inputCols=list(spec.measures), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="scaled", withMean=spec.centre),

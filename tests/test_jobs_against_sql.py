@@ -41,6 +41,7 @@ JOB_SQL = {
     quality.missing_patterns: quality_sql.MISSING_PATTERNS,
     quality.dropped_rows_bias: quality_sql.DROPPED_ROWS_BIAS,
     quality.site_completeness: quality_sql.SITE_COMPLETENESS,
+    quality.implausible_values: quality_sql.IMPLAUSIBLE_VALUES,
     quality.clean_exam_table: quality_sql.CLEAN_EXAM_TABLE,
     sheets.cast_sheet_cells: sheets_sql.CAST_SHEET_CELLS,
     sheets.sheet_cast_audit: sheets_sql.SHEET_CAST_AUDIT,
@@ -52,6 +53,7 @@ JOB_SQL = {
     profile.summary_stats: profile_sql.SUMMARY_STATS,
     profile.class_distribution: profile_sql.CLASS_DISTRIBUTION,
     profile.class_means: profile_sql.CLASS_MEANS,
+    profile.disease_rates_by_age: profile_sql.DISEASE_RATES_BY_AGE,
     profile.area_class_rollup: profile_sql.AREA_CLASS_ROLLUP,
     profile.age_histogram: profile_sql.AGE_HISTOGRAM,
     profile.age_density: profile_sql.AGE_DENSITY,
@@ -61,6 +63,7 @@ JOB_SQL = {
     relations.pairwise_correlation: relations_sql.PAIRWISE_CORRELATION,
     relations.sex_class_crosstab: relations_sql.SEX_CLASS_CROSSTAB,
     relations.anova_by_class: relations_sql.ANOVA_BY_CLASS,
+    relations.kruskal_by_class: relations_sql.KRUSKAL_BY_CLASS,
     relations.chi_square_by_class: relations_sql.CHI_SQUARE_BY_CLASS,
     relations.chi_square_cells: relations_sql.CHI_SQUARE_CELLS,
     relations.site_association_tests: relations_sql.SITE_ASSOCIATION_TESTS,
@@ -80,12 +83,14 @@ JOB_SQL = {
     evaluation.model_leaderboard: evaluation_sql.MODEL_LEADERBOARD,
     evaluation.confusion_matrices: evaluation_sql.CONFUSION_MATRICES,
     evaluation.per_class_metrics: evaluation_sql.PER_CLASS_METRICS,
+    evaluation.severity_errors: evaluation_sql.SEVERITY_ERRORS,
     evaluation.monthly_model_metrics: evaluation_sql.MONTHLY_MODEL_METRICS,
     evaluation.site_best_model: evaluation_sql.SITE_BEST_MODEL,
     evaluation.paired_model_test: evaluation_sql.PAIRED_MODEL_TEST,
     evaluation.confidence_calibration: evaluation_sql.CONFIDENCE_CALIBRATION,
     evaluation.auc_one_vs_rest: evaluation_sql.AUC_ONE_VS_REST,
     evaluation.presence_roc_curve: evaluation_sql.PRESENCE_ROC_CURVE,
+    evaluation.presence_thresholds: evaluation_sql.PRESENCE_THRESHOLDS,
     streams.stream_load_csv: streams_sql.STREAM_LOAD_CSV,
     streams.stream_score_intake: streams_sql.STREAM_SCORE_INTAKE,
     streams.stream_daily_quality: streams_sql.STREAM_DAILY_QUALITY,

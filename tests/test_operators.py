@@ -98,9 +98,10 @@ def test_metrics_equal_those_of_the_mllib_evaluator(spark):
     pairs = [(label, draw.choice([min(label, 3), draw.randrange(4)])) for label in draw.choices([0, 0, 1, 2, 4], k=200)]
     predictions = local_frame(spark, pairs, "label double, prediction double")
     ours = metrics.overall_metrics(metrics.confusion_counts(predictions, [], 5)).first()
-    names = {"accuracy": "accuracy", "f1": "f1", "weighted_precision": "weightedPrecision", "weighted_recall": "weightedRecall"}
-    for name, mllib_name in names.items():
-        assert ours[name] == pytest.approx(MulticlassClassificationEvaluator(metricName=mllib_name).evaluate(predictions))
+    mllib_names = {"weighted_precision": "weightedPrecision", "weighted_recall": "weightedRecall"}
+    for name in ("accuracy", "f1", *mllib_names):
+        evaluator = MulticlassClassificationEvaluator(metricName=mllib_names.get(name, name))
+        assert ours[name] == pytest.approx(evaluator.evaluate(predictions))
 
 
 def test_exact_auc_is_the_share_of_pairs_won(spark):
@@ -115,12 +116,13 @@ def test_exact_auc_is_the_share_of_pairs_won(spark):
 def test_cells_are_numbers_only_if_they_are_plain_decimals(spark):
     numbers = {"3": 3, "003": 3, "3.": 3, ".5": 0.5, "+2.4E+02": 240, " -1\t": -1}
     failures = ["1,5", "3d", "0x1A", "NaN", "Infinity", "1e999", "３", "3\xa0", "3\N{LINE SEPARATOR}"]
-    cells = local_frame(spark, ([text, text] for text in [*numbers, *failures, None, "", " ? "]), "text string, x string")
+    gaps = [None, "", " ? "]
+    cells = local_frame(spark, ([text, text] for text in [*numbers, *failures, *gaps]), "text string, x string")
     parsed = {text: (value, failed) for text, value, failed in cast_cells(cells, ["x"], ["text"]).collect()}
     assert parsed == {
         **{text: (value, 0) for text, value in numbers.items()},
         **dict.fromkeys(failures, (None, 1)),
-        **dict.fromkeys([None, "", " ? "], (None, 0)),
+        **dict.fromkeys(gaps, (None, 0)),
     }
 
 

@@ -22,16 +22,15 @@ def test_comparison_follows_from_the_confusion_counts(spark, medium_dir, tmp_pat
         assert row.accuracy == row.weighted_recall == pytest.approx(matrix.trace() / row.n_test)
         assert row.accuracy > label_totals.max() / row.n_test + 0.15
 
-    reports = {name: read_published(spark, str(tmp_path), name) for name in ("confusion_matrices", "forest_importances")}
-    assert reports["confusion_matrices"].count() == 15
-    assert reports["forest_importances"].toPandas().importance.sum() == pytest.approx(1)
+    assert read_published(spark, str(tmp_path), "confusion_matrices").count() == 15
+    assert read_published(spark, str(tmp_path), "forest_importances").toPandas().importance.sum() == pytest.approx(1)
     assert sum(read_published(spark, str(tmp_path), "split_counts").first()) == ranking[0].n_exams
 
 
 def test_the_most_accurate_model_is_the_one_saved(spark, small_dir, tmp_path):
     scored = by_exam(selection.promote_best_model(spark, small_dir, str(tmp_path)))
-    accuracies = {name: (scored[column] == scored.label).mean() for name, column in selection.PREDICTION_COLUMNS.items()}
-    best = max(sorted(accuracies), key=accuracies.get)
+    accuracy = {name: (scored[column] == scored.label).mean() for name, column in selection.PREDICTION_COLUMNS.items()}
+    best = max(sorted(accuracy), key=accuracy.get)
     assert set(scored.chosen_model) == {best}
     assert list(scored.prediction) == list(scored[selection.PREDICTION_COLUMNS[best]])
     saved = by_exam(Model.load(spark, f"{tmp_path}/model").score(holdout.labelled_exams(spark, small_dir)))

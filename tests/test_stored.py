@@ -64,8 +64,9 @@ def test_no_csv_file_is_loaded_twice_after_a_stop(spark, tmp_path, stops_at):
 
     for _ in range(2):
         assert_matches_sql(ingest.load_csv_files(spark, data_dir, out_dir), ingest_sql.LOAD_CSV_FILES, data_dir)
-    rejected = "SELECT file_name, line_no, kind AS status, line FROM judged WHERE kind != 'accepted'"
-    assert_matches_sql(DeliveryStore(spark, out_dir).quarantine(), f"WITH {ingest_sql.JUDGED_LINES} {rejected}", data_dir)
+    rejected = f"""WITH {ingest_sql.JUDGED_LINES}
+                   SELECT file_name, line_no, kind AS status, line FROM judged WHERE kind != 'accepted'"""
+    assert_matches_sql(DeliveryStore(spark, out_dir).quarantine(), rejected, data_dir)
 
 
 def test_raw_csv_files_keep_their_line_numbers_across_blocks(spark, tmp_path):
@@ -84,8 +85,8 @@ def test_raw_csv_files_keep_their_line_numbers_across_blocks(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "sql", "table"),
     [
-        (upkeep.merge_sheet_rows, upkeep_sql.MERGE_SHEET_ROWS, "merged_exams"),
-        (upkeep.append_confirmed_exams, upkeep_sql.APPEND_CONFIRMED_EXAMS, "training_exams"),
+        (upkeep.merge_sheet_rows, upkeep_sql.MERGE_SHEET_ROWS, "merged/exams"),
+        (upkeep.append_confirmed_exams, upkeep_sql.APPEND_CONFIRMED_EXAMS, "confirmed/exams"),
     ],
     ids=["sheets", "findings"],
 )

@@ -63,6 +63,6 @@ def test_the_range_of_two_groups_is_a_t_test(statistic, dof):
 
 
 def test_column_form_handles_null_zero_and_infinity(spark):
-    tests = spark.createDataFrame([(None,), (0.0,), (2.0,), (math.inf,)], "statistic double").selectExpr("*", "2 AS dof")
+    tests = spark.createDataFrame([(None, 2), (0.0, 2), (2.0, 2), (math.inf, 2)], "statistic double, dof int")
     results = [row[0] for row in tests.select(p_value(chi_square_tail, "statistic", "dof")).collect()]
     assert results == [None, 1.0, pytest.approx(math.exp(-1)), 0.0]

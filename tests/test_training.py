@@ -57,7 +57,9 @@ def test_result_does_not_depend_on_how_the_rows_are_stored(spark, tmp_path, job)
     assert_same_rows(job(spark, one_file), job(spark, many_files))
 
 
-@pytest.mark.parametrize(("job", "most_outcomes"), [(training.tree_predictions, 64), (training.forest_predictions, math.inf)])
+@pytest.mark.parametrize(
+    ("job", "most_outcomes"), [(training.tree_predictions, 64), (training.forest_predictions, math.inf)]
+)
 def test_trees_beat_guessing_on_held_out_exams(spark, medium_dir, job, most_outcomes):
     scored, exams = by_exam(job(spark, medium_dir)), complete_exams(medium_dir)
     assert_share_is_plausible(len(scored), len(exams))
@@ -67,7 +69,8 @@ def test_trees_beat_guessing_on_held_out_exams(spark, medium_dir, job, most_outc
 
 
 def test_reloaded_logistic_model_is_the_maximum_likelihood_fit(spark, medium_dir, tmp_path):
-    scored, exams = by_exam(training.train_save_reload_score(spark, medium_dir, str(tmp_path))), complete_exams(medium_dir)
+    scored = by_exam(training.train_save_reload_score(spark, medium_dir, str(tmp_path)))
+    exams = complete_exams(medium_dir)
     train, test = exams.drop(scored.index), exams.loc[scored.index]
     weights = fit_logistic(design_matrix(train, train), train.target.to_numpy(int), 5)
     assert np.abs(assert_probabilities_are_sound(scored) - softmax(design_matrix(test, train) @ weights)).mean() < 0.001
@@ -76,7 +79,8 @@ def test_reloaded_logistic_model_is_the_maximum_likelihood_fit(spark, medium_dir
     metrics = read_published(spark, str(tmp_path), "metrics").first()
     assert (metrics.n_train, metrics.n_test) == (len(train), len(test))
     assert metrics.accuracy == pytest.approx((scored.label == scored.prediction).mean())
-    assert Model.load(spark, f"{tmp_path}/model").encoding.means == pytest.approx(train[list(MEASURES)].mean().to_dict())
+    saved = Model.load(spark, f"{tmp_path}/model")
+    assert saved.encoding.means == pytest.approx(train[list(MEASURES)].mean().to_dict())
 
 
 def test_presence_model_is_the_maximum_likelihood_fit(spark, medium_dir):
