@@ -1,83 +1,61 @@
-"""P-values: upper tails of the F, chi-square and studentised range distributions, which Spark SQL lacks.
+"""P-values: upper tails of the chi-square, F and studentised range distributions, which Spark SQL lacks.
 
-They are applied to finished test statistics, one row per test, never to exams. Each tail is computed directly
-rather than as one minus a distribution function, so the tiny p-values of large tables keep their digits.
+They are applied to finished test statistics, one row per test, never to exams. A statistic of 0 gives 1 and a null
+one gives null. The first two tails are computed directly rather than as one minus a distribution function, so the
+tiny p-values of large tables keep their digits.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TINY = 1e-300
-_MAX_TERMS = 1_000_000
+# From here on, the beta function loses more to rounding (about 1e-9) than its large-sample limit is off.
+_LARGE_SAMPLE = 10_000_000
 
 
-def _continued_fraction(first: float, terms: Iterable[tuple[float, float]]) -> float:
-    """``first + a1 / (b1 + a2 / (b2 + ...))`` by Lentz's method."""
-    value = upper = first or _TINY
-    lower = 0.0
-    for a, b in itertools.islice(terms, _MAX_TERMS):
-        upper = (b + a / upper) or _TINY
-        lower = 1 / ((b + a * lower) or _TINY)
-        value *= upper * lower
-        if abs(upper * lower - 1) < 1e-15:
-            break
-    return value
+def _special_function(name: str, *arguments: Column) -> Column:
+    """Call a special function of Apache Commons Math, which every Spark ships with, inside the JVM."""
+    owner, method = f"org.apache.commons.math3.special.{name}".rsplit(".", 1)
+    return F.java_method(F.lit(owner), F.lit(method), *(value.cast("double") for value in arguments)).cast("double")
 
 
-def _log_beta(a: float, b: float) -> float:
-    small, large = sorted((a, b))
-    if large < 1e4:
-        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    # With billions of rows the two large log-gammas agree in nearly all digits, so their difference is expanded.
-    total = small + large
-    rise = (large - 0.5) * math.log1p(small / large) + small * (math.log(total) - 1 - 1 / (12 * large * total))
-    return math.lgamma(small) - rise
+def _with_limits(statistic: Column, tail: Column) -> Column:
+    return F.when(statistic < 1e-100, 1.0).when(statistic > 1e300, 0.0).when(statistic.isNotNull(), tail)
 
 
-def _beta_share(a: float, b: float, odds: float) -> float:
-    """The regularised incomplete beta function at ``odds / (1 + odds)`` (DiDonato and Morris, 1992)."""
-    x, y = odds / (1 + odds), 1 / (1 + odds)
-    lead = a * y - b * x + 1
+def chi_square_tail(statistic: Column, dof: Column) -> Column:
+    """The chance of a chi-square value above ``statistic``."""
+    return _with_limits(statistic, _special_function("Gamma.regularizedGammaQ", dof / 2, statistic / 2))
 
-    def term(m: int) -> tuple[float, float]:
-        below = a + 2 * m - 1
-        numerator = (a + m - 1) * (a + b + m - 1) * m * (b - m) * (x / below) ** 2
-        return numerator, m + m * (b - m) * x / below + (a + m) * (lead + m * (1 + y)) / (below + 2)
 
-    front = math.exp(-a * math.log1p(1 / odds) - b * math.log1p(odds) - _log_beta(a, b))
-    return front / _continued_fraction(a * lead / (a + 1), map(term, itertools.count(1)))
+def f_tail(statistic: Column, df_between: Column, df_within: Column) -> Column:
+    """The chance of an F value above ``statistic``."""
+    explained = statistic * df_between
+    share_within = df_within / (df_within + explained)
+    exact = _special_function("Beta.regularizedBeta", share_within, df_within / 2, df_between / 2)
+    # Bartlett's corrected likelihood ratio, which is chi-square in the limit.
+    limit = chi_square_tail((df_within + df_between / 2 - 1) * F.log1p(explained / df_within), df_between)
+    return _with_limits(statistic, F.when(df_within < _LARGE_SAMPLE, exact).otherwise(limit))
 
 
-def f_tail(statistic: float, df_between: float, df_within: float) -> float:
-    """The chance of an F value above a positive ``statistic``."""
-    odds = statistic * df_between / df_within
-    if statistic < 1:
-        return 1 - _beta_share(df_between / 2, df_within / 2, odds)
-    return _beta_share(df_within / 2, df_between / 2, 1 / odds)
+def studentised_range_tail(statistic: Column, groups: Column, dof: Column) -> Column:
+    """The chance that the range of ``groups`` normal means exceeds ``statistic`` estimated standard errors."""
 
+    @F.pandas_udf("double")
+    def tails(statistics: pd.Series, group_counts: pd.Series, dofs: pd.Series) -> pd.Series:
+        tests = zip(statistics, group_counts, dofs)
+        return pd.Series([integrate_range_tail(*test) if test[0] > 0 else None for test in tests], dtype="float64")
 
-def chi_square_tail(statistic: float, dof: float) -> float:
-    """The chance of a chi-square value above a positive ``statistic``."""
-    a, x = dof / 2, statistic / 2
-    front = math.exp(a * math.log(x) - x - math.lgamma(a))
-    if x > a + 1:
-        terms = ((m * (a - m), x - a + 2 * m + 1) for m in itertools.count(1))
-        return front / _continued_fraction(x - a + 1, terms)
-    steps = np.arange(1, 50 + 10 * math.sqrt(a))
-    return 1 - front * (1 + np.cumprod(x / (a + steps)).sum()) / a
+    return _with_limits(statistic, tails(statistic, groups, dof))
 
 
-def studentised_range_tail(statistic: float, groups: float, dof: float) -> float:
-    """The chance that the range of ``groups`` normal means exceeds ``statistic`` estimated standard errors.
+def integrate_range_tail(statistic: float, groups: float, dof: float) -> float:
+    """``studentised_range_tail`` for one test, summed over the largest mean and the log of the estimated deviation.
 
-    Sums over the largest mean and over the logarithm of the estimated deviation. Both integrands are smooth and
-    vanish at the ends of their grids, so evenly spaced points are accurate to about 1e-9.
+    Both integrands are smooth and vanish at the ends of their grids, so even steps are accurate to about 1e-9.
     """
     normal_cdf = np.vectorize(lambda z: math.erfc(-z / math.sqrt(2)) / 2)
     log_scale = np.linspace(-6 / math.sqrt(dof) - 20 / dof, 5 / math.sqrt(dof), 300)
@@ -86,20 +64,3 @@ def studentised_range_tail(statistic: float, groups: float, dof: float) -> float
     others_within = normal_cdf(largest) - normal_cdf(largest - statistic * np.exp(log_scale)[:, None])
     all_within = others_within ** (groups - 1) @ np.exp(-(largest**2) / 2) * groups * step / math.sqrt(2 * math.pi)
     return float(np.clip(1 - np.average(all_within, weights=scale_weight), 0, 1))
-
-
-def p_value(tail: Callable[..., float], statistic: Column | str, *parameters: Column | str) -> Column:
-    """Apply one of the tails above to columns. A statistic of 0 gives 1, and a null statistic gives null."""
-
-    def one(value: float, *rest: float) -> float | None:
-        if math.isnan(value):
-            return None
-        if value < 1e-100:
-            return 1.0
-        return 0.0 if math.isinf(value) else tail(value, *rest)
-
-    @F.pandas_udf("double")
-    def upper_tail(arguments: pd.Series) -> pd.Series:
-        return pd.Series([one(*row) for row in arguments], dtype="float64")
-
-    return upper_tail(F.array(statistic, *parameters).cast("array<double>"))

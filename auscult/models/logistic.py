@@ -13,7 +13,7 @@ from auscult.functions.names import quoted
 from auscult.functions.sampling import uniform_draw
 from auscult.models.layout import laid_out
 from auscult.operators.keyed import join_by_key
-from auscult.runtime import broadcast_if_small, checkpoint
+from auscult.runtime import broadcast_if_small, checkpoint, rows_per_task
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 100
@@ -30,18 +30,17 @@ def fit_unpenalised(rows: DataFrame, n_rows: int, terms: Sequence[str], key: Seq
     return {"intercept": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}
 
 
-def fit_per_group(
-    rows: DataFrame, by: str, terms: Sequence[str], key: Sequence[str], rows_per_task: int = 100_000
-) -> DataFrame:
+def fit_per_group(rows: DataFrame, by: str, terms: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Per group its size ``n`` and ``coefficients``: the intercept, then one per term.
 
     They minimise the summed log loss plus half their squares, which has one answer even for a group of one row.
-    A group of up to ``rows_per_task`` rows is solved inside a task. A larger one never meets in one place: a sample of
-    that size gives a starting point, and Newton steps aggregated over all its rows take it to the exact answer.
+    A group that fits in a task is solved there. A larger one never meets in one place: a task-sized sample gives
+    a starting point, and Newton steps aggregated over all its rows take it to the exact answer.
     """
+    task_rows = rows_per_task(rows.sparkSession)
     sizes = rows.groupBy(by).agg(F.count("*").alias("n_large"))
-    large = broadcast_if_small(sizes.where(F.col("n_large") > rows_per_task))
-    fits_in_task = F.isnull("n_large") | (uniform_draw(key) * F.col("n_large") < rows_per_task)
+    large = broadcast_if_small(sizes.where(F.col("n_large") > task_rows))
+    fits_in_task = F.isnull("n_large") | (uniform_draw(key) * F.col("n_large") < task_rows)
     bounded = join_by_key(rows, large, [by], "left").where(fits_in_task).select(by, "n_large", "label", *terms)
 
     def solve(group: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.tails import chi_square_tail, p_value
+from auscult.functions.tails import chi_square_tail
 
 
 def best_model_per_group(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,4 +45,4 @@ def mcnemar(predictions: DataFrame, case: str) -> DataFrame:
         )
     )
     statistic = F.expr("pow(only_a_right - only_b_right, 2) / greatest(only_a_right + only_b_right, 1)")
-    return tallies.withColumns({"statistic": statistic, "p_value": p_value(chi_square_tail, statistic, F.lit(1))})
+    return tallies.withColumns({"statistic": statistic, "p_value": chi_square_tail(statistic, F.lit(1))})

@@ -14,7 +14,7 @@ def roc_points(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = cases.groupBy(*by, "score").agg(
         F.count_if("positive").alias("positives"), F.count_if(~F.col("positive")).alias("negatives")
     )
-    return running_totals(counts, by, [F.desc("score")], ["positives", "negatives"])
+    return running_totals(counts, by, [-F.col("score")], ["positives", "negatives"])
 
 
 def roc_curve(cases: DataFrame, by: Sequence[str]) -> DataFrame:

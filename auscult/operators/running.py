@@ -1,12 +1,19 @@
-"""Running totals over groups that are too large for one task."""
+"""Running totals over groups that may be too large for one task."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auscult.functions.sampling import SEED
 from auscult.operators.keyed import join_by_key
-from auscult.runtime import checkpoint
+from auscult.runtime import broadcast_if_small, checkpoint, rows_per_task
+
+# Beyond this many ranges, finding their borders would cost more than longer ranges do.
+_MAX_RANGES = 100_000
+_SAMPLED_ROWS_PER_RANGE = 200
 
 
 def running_totals(
@@ -14,30 +21,43 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<weight>_so_far`` (up to and including the row) and ``<weight>_total`` within each group.
 
-    ``order`` must tell the rows of a group apart. A plain window would sort each group in a single task. Here the
-    rows are cut into ranges of even size, each range is summed on its own, and what a group holds in other ranges is
-    added afterwards. The ranges come from a sample, so they are checkpointed before anything relies on them.
+    ``order`` is ascending, starts with a number and must tell the rows of a group apart. A plain window sorts each
+    group in a single task, so it is used only for a table that has been counted and fits in one. A larger table is
+    cut into ranges of that first number, each range is summed on its own, and the ranges before it are added.
     """
-    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    rows = checkpoint(rows)
+    n_rows = rows.count()
+    n_ranges = min(math.ceil(n_rows / rows_per_task(rows.sparkSession)), _MAX_RANGES)
+    if n_ranges <= 1:
+        totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in weights}
+        return _so_far(rows, by, order, weights).withColumns(totals)
+
+    ranged = _with_range(rows, order[0], n_rows, n_ranges)
     piece = [*by, "_range"]
-
     group = Window.partitionBy(*by)
-    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in weights))
     elsewhere = sums.select(
         *piece,
-        F.count("*").over(group).alias("_ranges"),
-        F.struct(*(F.sum(name).over(earlier).alias(name) for name in weights)).alias("_before"),
-        F.struct(*(F.sum(name).over(group).alias(name) for name in weights)).alias("_total"),
+        *((F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"{name}_before") for name in weights),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in weights),
     )
-    # Only the first and last group of a range can reach into another one: at most two rows per shuffle partition.
-    joined = join_by_key(ranged, F.broadcast(elsewhere.where("_ranges > 1")), piece, "left")
-
-    here = Window.partitionBy(*piece).orderBy(*order)
-    so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return joined.select(
+    return join_by_key(_so_far(ranged, piece, order, weights), broadcast_if_small(elsewhere), piece).select(
         *rows.columns,
-        *((F.sum(name).over(so_far) + F.zeroifnull(f"_before.{name}")).alias(f"{name}_so_far") for name in weights),
-        *(F.coalesce(f"_total.{name}", F.sum(name).over(whole)).alias(f"{name}_total") for name in weights),
+        *((F.col(f"{name}_so_far") + F.col(f"{name}_before")).alias(f"{name}_so_far") for name in weights),
+        *(f"{name}_total" for name in weights),
+    )
+
+
+def _so_far(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]) -> DataFrame:
+    up_to_here = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({f"{name}_so_far": F.sum(name).over(up_to_here) for name in weights})
+
+
+def _with_range(rows: DataFrame, number: Column | str, n_rows: int, n_ranges: int) -> DataFrame:
+    """Add ``_range``, which rises with ``number``. A sample places the borders; that affects speed, not results."""
+    numbered = rows.withColumn("_number", F.col(number) if isinstance(number, str) else number)
+    sample = numbered.sample(min(1.0, _SAMPLED_ROWS_PER_RANGE * n_ranges / n_rows), SEED)
+    cutter = QuantileDiscretizer(
+        inputCol="_number", outputCol="_range", numBuckets=n_ranges, relativeError=0.1 / n_ranges
     )
+    return cutter.fit(sample).transform(numbered).drop("_number")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.tails import chi_square_tail, f_tail, p_value, studentised_range_tail
+from auscult.functions.tails import chi_square_tail, f_tail, studentised_range_tail
 from auscult.functions.weighted import weighted_comoment
 from auscult.operators.frequencies import crosstab
 from auscult.operators.keyed import with_totals
@@ -24,7 +24,8 @@ def anova(class_moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum("m2").alias("ss_within"),
     )
     f_stat = F.expr("IF(df_between > 0 AND ss_within > 0, (ss_between / df_between) / (ss_within / df_within), NULL)")
-    return sums.withColumn("f_stat", f_stat).withColumn("p_value", p_value(f_tail, "f_stat", "df_between", "df_within"))
+    p_value = f_tail(F.col("f_stat"), F.col("df_between"), F.col("df_within"))
+    return sums.withColumn("f_stat", f_stat).withColumn("p_value", p_value)
 
 
 def tukey_pairs(class_moments: DataFrame, label: str) -> DataFrame:
@@ -45,7 +46,7 @@ def tukey_pairs(class_moments: DataFrame, label: str) -> DataFrame:
         F.col("b.n").alias("n_b"),
         F.expr("b.mean - a.mean AS mean_diff"),
         q_stat.alias("q_stat"),
-        p_value(studentised_range_tail, q_stat, F.size("classes"), "dof").alias("p_value"),
+        studentised_range_tail(q_stat, F.size("classes"), F.col("dof")).alias("p_value"),
     )
 
 
@@ -71,7 +72,7 @@ def kruskal_wallis(counts: DataFrame, label: str, n_classes: int) -> DataFrame:
         F.expr("int(count(*) - 1) AS dof"),
         F.expr("IF(count(*) > 1, (sum(n) - 1) * try_divide(sum(ss_between), sum(ss_total)), NULL) AS statistic"),
     )
-    return tests.withColumn("p_value", p_value(chi_square_tail, "statistic", "dof"))
+    return tests.withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))
 
 
 def contingency_cells(counts: DataFrame, by: Sequence[str], label: str, n_classes: int) -> DataFrame:
@@ -105,4 +106,4 @@ def chi_square(cells: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     tests = sums.withColumn("dof", F.expr("int((n_cells DIV n_classes - 1) * (n_classes - 1))")).select(
         *by, "n", "dof", F.expr("CASE dof WHEN 0 THEN 0D WHEN 1 THEN corrected ELSE plain END AS statistic")
     )
-    return tests.withColumn("p_value", p_value(chi_square_tail, "statistic", "dof"))
+    return tests.withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.auscult.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.auscult.maxRowsPerTask"
+DEFAULT_TASK_ROWS = 100_000
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -67,6 +69,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one group may meet in a single task. Operators split a group that is larger."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast once its size is measured; leave a large one to a shuffle join.
 

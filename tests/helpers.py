@@ -21,6 +21,8 @@ from auscult.sources.tables import SCHEMAS
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # Parquet statistics leave NaN out, so DuckDB would take a column of one number and NaN for a constant.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
@@ -127,5 +129,6 @@ AS_IF_HUGE = {
     "spark.sql.shuffle.partitions": "7",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.auscult.maxBroadcastRows": "0",
+    "spark.auscult.maxRowsPerTask": "10",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
 }

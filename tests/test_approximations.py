@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from auscult.clinical import CLINICAL_COLUMNS, MEASURES
-from auscult.functions.tails import studentised_range_tail
+from auscult.functions.tails import integrate_range_tail
 from auscult.operators.boxplot import QUARTILES, sketched_quartiles
 from auscult.operators.density import binned_density_curves
 from auscult.operators.roc import sketched_auc
@@ -142,5 +142,5 @@ def test_tukey_pairs(spark, data_dir):
         pooled = sum(((own[name] - own[name].mean()) ** 2).sum() for own in classes.values()) / dof
         n_a, n_b, difference = len(classes[a]), len(classes[b]), classes[b][name].mean() - classes[a][name].mean()
         q = abs(difference) / math.sqrt(pooled / 2 * (1 / n_a + 1 / n_b))
-        expected = (n_a, n_b, difference, q, studentised_range_tail(q, len(classes), dof))
+        expected = (n_a, n_b, difference, q, integrate_range_tail(q, len(classes), dof))
         assert result[name, a, b] == pytest.approx(expected, abs=1e-9)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from auscult import cli
@@ -20,6 +22,11 @@ def test_help_says_what_every_job_does(capsys):
     assert all(name in listing and job.__doc__ for name, job in cli.JOBS.items())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_a_result_is_shown_and_saved(spark, awkward_dir, tmp_path, capsys):
     cli.main(["class_distribution", "--data-dir", awkward_dir, "--save", str(tmp_path / "result")])
     assert "share" in capsys.readouterr().out

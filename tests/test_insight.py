@@ -7,8 +7,9 @@ import pytest
 from auscult.clinical import MEASURES
 from auscult.models.logistic import fit_per_group
 from auscult.plans import features, insight
+from auscult.runtime import TASK_ROWS_SETTING
 from tests.brute_force import fit_logistic, standardised
-from tests.helpers import complete_exams
+from tests.helpers import complete_exams, settings
 
 
 def impurity(class_counts) -> float:
@@ -88,7 +89,8 @@ def test_groups_too_large_for_a_task_get_the_same_coefficients(spark, rows_per_t
     rows = spark.createDataFrame(table)
 
     def fit(limit: int) -> dict:
-        models = fit_per_group(rows, "group", ["x", "y"], ["id"], limit).collect()
+        with settings(spark, {TASK_ROWS_SETTING: str(limit)}):
+            models = fit_per_group(rows, "group", ["x", "y"], ["id"]).collect()
         return {(row.group, row.n, at): value for row in models for at, value in enumerate(row.coefficients)}
 
     assert fit(rows_per_task) == pytest.approx(fit(len(table)), abs=1e-9)

@@ -34,7 +34,7 @@ def test_running_totals_carry_over_between_partitions(spark):
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(own, sums)]
 
     with settings(spark, AS_IF_HUGE):
-        totals = running_totals(local_frame(spark, rows, "g string, at int, w int"), ["g"], [F.desc("at")], ["w"])
+        totals = running_totals(local_frame(spark, rows, "g string, at int, w int"), ["g"], [-F.col("at")], ["w"])
         assert set(rows_of(totals)) == set(expected)
 
 

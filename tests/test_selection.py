@@ -69,7 +69,9 @@ def test_one_deep_tree_gives_the_figures_of_separately_fitted_ones(spark, small_
         assert row.test_accuracy == pytest.approx((on_test.label == on_test.prediction).mean())
 
 
-@pytest.mark.parametrize("job", [*training.JOBS, *selection.JOBS, *insight.JOBS, scoring.score_new_exams])
+@pytest.mark.parametrize(
+    "job", [*training.JOBS, *selection.JOBS, *insight.JOBS, scoring.score_new_exams, scoring.release_logistic_model]
+)
 def test_jobs_end_when_there_is_nothing_to_learn(spark, constant_dir, empty_dir, job):
     from_constant, from_empty = job(spark, constant_dir), job(spark, empty_dir)
     assert from_empty.dtypes == from_constant.dtypes

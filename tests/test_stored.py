@@ -53,6 +53,18 @@ def test_upserts_give_the_same_table_before_and_after_folding(spark, rows, tmp_p
         assert len(table.folder.current_parts()) <= 3
 
 
+def test_removed_keys_stay_away_until_they_are_upserted_again(spark, rows, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/keyed", ["id"], fold_after=2)
+    table.upsert(rows((1, "a"), (2, "b"), (3, "c")), step=1)
+    table.upsert(rows((2, "kept")), remove=rows((1, None), (2, None)), step=2)
+    assert rows_of(read_published(spark, str(tmp_path), "keyed")) == [(2, "kept"), (3, "c")]
+    table.upsert(rows(), remove=rows((3, None)), step=3)
+    assert rows_of(table.read()) == [(2, "kept")]
+    assert len(table.folder.current_parts()) == 1 and table.notes()["step"] == 3
+    table.upsert(rows((1, "back")))
+    assert rows_of(read_published(spark, str(tmp_path), "keyed")) == [(1, "back"), (2, "kept")]
+
+
 @pytest.mark.parametrize("stops_at", ["delivered_lines", "delivered_files"])
 def test_no_csv_file_is_loaded_twice_after_a_stop(spark, tmp_path, stops_at):
     lines, out_dir = samples.awkward_tables()["csv_lines"], str(tmp_path / "out")
@@ -105,6 +117,25 @@ def test_upserts_follow_growing_inputs_through_stops_and_reruns(spark, tmp_path,
         assert_matches_sql(job(spark, data_dir, out_dir), sql, data_dir)
 
 
+def test_later_runs_write_only_what_changed_and_undo_withdrawn_findings(spark, tmp_path):
+    out_dir, next_night = tmp_path / "out", samples.START + timedelta(1)
+    samples.deliver(tmp_path, "exams", [*map(samples.exam, range(50)), samples.exam(50, loaded_at=next_night)])
+    samples.deliver(tmp_path, "intake_exams", [samples.exam(exam_id, age=40.0) for exam_id in (7, 100, 101, 102)])
+    findings = [samples.outcome(exam_id, exam_id, target=3) for exam_id in (7, 100, 101, 102)]
+    data_dir = samples.deliver(tmp_path, "outcomes", findings)
+    assert upkeep.append_confirmed_exams(spark, data_dir, str(out_dir)).count() == 54
+
+    revised = {7: None, 100: None, 101: 2}
+    samples.deliver(tmp_path, "outcomes", [samples.outcome(-key, key, new, days=1) for key, new in revised.items()])
+    copy = upkeep.append_confirmed_exams(spark, data_dir, str(out_dir))
+    assert_matches_sql(copy, upkeep_sql.APPEND_CONFIRMED_EXAMS, data_dir)
+    written = spark.read.parquet(str(max((out_dir / "confirmed" / "exams").iterdir())))
+    assert sorted(row.exam_id for row in written.collect()) == [7, 50, 100, 101]
+
+    classes = profile.class_distribution(spark, str(out_dir / "confirmed")).collect()
+    assert {row.target: row.n for row in classes} == {0: 51, 2: 1, 3: 1}
+
+
 def test_sheet_rows_without_an_exam_are_quarantined_whole(spark, awkward_dir, tmp_path):
     upkeep.merge_sheet_rows(spark, awkward_dir, str(tmp_path))
     unmatched = read_published(spark, str(tmp_path), "unmatched_sheet_rows")

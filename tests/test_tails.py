@@ -1,68 +1,91 @@
 """P-values against closed forms and printed tables."""
 
 import math
+from itertools import product
 
+import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from auscult.functions.tails import chi_square_tail, f_tail, p_value, studentised_range_tail
+from auscult.functions.tails import chi_square_tail, f_tail, studentised_range_tail
+from auscult.runtime import local_frame
 
-statistics = st.floats(min_value=1e-9, max_value=1200)
+STATISTICS = [*np.geomspace(1e-9, 1200, 120).tolist(), *np.linspace(1, 1200, 40).tolist()]
 
 
-def close_to(expected: float, relative: float = 1e-10):
+def close_to(expected: list[float], relative: float = 1e-10):
     return pytest.approx(expected, rel=relative, abs=1e-305)
 
 
-@given(statistics)
-def test_chi_square_with_one_degree_is_a_normal_tail(statistic):
-    assert chi_square_tail(statistic, 1) == close_to(math.erfc(math.sqrt(statistic / 2)))
+@pytest.fixture
+def p_values(spark):
+    def of(tail, tests: list[tuple]) -> list[float | None]:
+        rows = local_frame(spark, enumerate(tests), "id int, test array<double>")
+        p_value = tail(*(F.col("test")[at] for at in range(len(tests[0]))))
+        return [row[1] for row in sorted(rows.select("id", p_value).collect())]
 
+    return of
 
-@given(statistics, st.integers(1, 300))
-def test_chi_square_with_even_degrees_is_a_poisson_sum(statistic, half_dof):
-    mean = statistic / 2
-    poisson = math.fsum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(half_dof))
-    assert chi_square_tail(statistic, 2 * half_dof) == close_to(poisson)
 
+def test_chi_square_with_one_degree_is_a_normal_tail(p_values):
+    expected = [math.erfc(math.sqrt(statistic / 2)) for statistic in STATISTICS]
+    assert p_values(chi_square_tail, [(statistic, 1) for statistic in STATISTICS]) == close_to(expected)
 
-@given(statistics, st.sampled_from([1, 2, 7, 292, 19_999, 20_001, 10**6, 10**12]))
-def test_f_with_four_degrees_has_a_closed_form_however_many_rows(statistic, df_within):
-    odds = 4 * statistic / df_within
-    expected = math.exp(-df_within / 2 * math.log1p(odds)) * (1 + df_within / 2 * odds / (1 + odds))
-    assert f_tail(statistic, 4, df_within) == close_to(expected)
 
+def test_chi_square_with_even_degrees_is_a_poisson_sum(p_values):
+    def poisson(mean: float, below: int) -> float:
+        return math.fsum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(below))
 
-@given(statistics)
-def test_f_with_one_and_one_degrees_is_a_cauchy_tail(statistic):
-    assert f_tail(statistic, 1, 1) == close_to(2 * math.atan(1 / math.sqrt(statistic)) / math.pi)
+    tests = list(product(STATISTICS, [*range(2, 30, 2), *range(30, 601, 38)]))
+    assert p_values(chi_square_tail, tests) == close_to([poisson(statistic / 2, dof // 2) for statistic, dof in tests])
 
 
-@given(st.floats(min_value=1e-3, max_value=100))
-def test_f_approaches_chi_square(statistic):
-    assert f_tail(statistic, 3, 10**13) == close_to(chi_square_tail(3 * statistic, 3), relative=1e-7)
+@pytest.mark.parametrize(
+    ("sizes", "relative"),
+    [([1, 2, 7, 292, 19_999, 20_001, 10**6, 10**8, 10**12], 1e-10), ([10**7 - 1, 10**7], 2e-9)],
+    ids=["usual sizes", "where the method changes"],
+)
+def test_f_with_four_degrees_has_a_closed_form_however_many_rows(p_values, sizes, relative):
+    def closed_form(statistic: float, df_between: int, df_within: int) -> float:
+        odds = df_between * statistic / df_within
+        return math.exp(-df_within / 2 * math.log1p(odds)) * (1 + df_within / 2 * odds / (1 + odds))
 
+    tests = list(product(STATISTICS, [4], sizes))
+    assert p_values(f_tail, tests) == close_to([closed_form(*test) for test in tests], relative)
 
-def test_f_of_age_over_five_classes_of_297_patients():
-    assert f_tail(4.90, 4, 292) == pytest.approx(0.00077, abs=5e-6)
 
+def test_f_with_one_and_one_degrees_is_a_cauchy_tail(p_values):
+    expected = [2 * math.atan(1 / math.sqrt(statistic)) / math.pi for statistic in STATISTICS]
+    assert p_values(f_tail, [(statistic, 1, 1) for statistic in STATISTICS]) == close_to(expected)
+
+
+def test_f_approaches_chi_square(p_values):
+    statistics = np.geomspace(1e-3, 100, 100).tolist()
+    expected = p_values(chi_square_tail, [(3 * statistic, 3) for statistic in statistics])
+    assert p_values(f_tail, [(statistic, 3, 10**13) for statistic in statistics]) == close_to(expected, relative=1e-7)
 
-@pytest.mark.parametrize(
-    ("critical", "groups", "dof", "level"),
-    [(3.877, 3, 10, 0.05), (4.232, 5, 20, 0.05), (37.08, 5, 1, 0.05), (3.858, 5, 1e12, 0.05), (4.799, 4, 30, 0.01)],
-)
-def test_studentised_range_at_tabled_critical_values(critical, groups, dof, level):
-    assert studentised_range_tail(critical, groups, dof) == pytest.approx(level, abs=5e-5)
 
+def test_f_of_age_over_five_classes_of_297_patients(p_values):
+    assert p_values(f_tail, [(4.90, 4, 292)]) == pytest.approx([0.00077], abs=5e-6)
 
-@pytest.mark.parametrize("dof", [1, 2, 5, 100, 10**9])
-@pytest.mark.parametrize("statistic", [0.01, 1.0, 3.0, 12.0, 5000.0])
-def test_the_range_of_two_groups_is_a_t_test(statistic, dof):
-    assert studentised_range_tail(statistic, 2, dof) == pytest.approx(f_tail(statistic**2 / 2, 1, dof), abs=1e-6)
 
+def test_studentised_range_at_tabled_critical_values(p_values):
+    at_five_percent = [(3.877, 3, 10), (4.232, 5, 20), (37.08, 5, 1), (3.858, 5, 1e12)]
+    found = p_values(studentised_range_tail, [*at_five_percent, (4.799, 4, 30)])
+    assert found == pytest.approx([0.05] * 4 + [0.01], abs=5e-5)
 
-def test_column_form_handles_null_zero_and_infinity(spark):
-    tests = spark.createDataFrame([(None, 2), (0.0, 2), (2.0, 2), (math.inf, 2)], "statistic double, dof int")
-    results = [row[0] for row in tests.select(p_value(chi_square_tail, "statistic", "dof")).collect()]
-    assert results == [None, 1.0, pytest.approx(math.exp(-1)), 0.0]
+
+def test_the_range_of_two_groups_is_a_t_test(p_values):
+    tests = list(product([0.01, 1.0, 3.0, 12.0, 5000.0], [2], [1, 2, 5, 100, 10**9]))
+    expected = p_values(f_tail, [(statistic**2 / 2, 1, dof) for statistic, _, dof in tests])
+    assert p_values(studentised_range_tail, tests) == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("tail", "degrees"), [(chi_square_tail, [2]), (f_tail, [4, 10**5]), (studentised_range_tail, [5, 10**5])]
+)
+def test_null_zero_and_huge_statistics(p_values, tail, degrees):
+    statistics = [None, 0.0, math.inf, *np.geomspace(1e4, 1e300, 30).tolist()]
+    null, zero, infinite, *huge = p_values(tail, [(statistic, *degrees) for statistic in statistics])
+    assert (null, zero, infinite) == (None, 1.0, 0.0)
+    assert huge == pytest.approx([0.0] * len(huge), abs=1e-9)

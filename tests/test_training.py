@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from auscult.clinical import CATEGORIES, CLINICAL_COLUMNS, MEASURES
 from auscult.models.classifiers import Model, decision_tree, fit_model, logistic_regression
 from auscult.models.encoding import STANDARD
+from auscult.models.released import newest_model
 from auscult.operators.schema import SchemaError
 from auscult.plans import holdout, ingest_sql, scoring, sheets_sql, training
 from auscult.sources.stored import read_published
@@ -107,6 +108,17 @@ def test_new_exams_are_scored_despite_unseen_codes_and_gaps(spark, awkward_dir):
     assert np.abs(np.stack(scored.probability[ok]) - softmax(design_matrix(intake[ok], train) @ weights)).mean() < 0.001
 
 
+def test_a_released_model_scores_like_the_fit_that_it_came_from(spark, awkward_dir, tmp_path):
+    assert scoring.release_logistic_model(spark, awkward_dir, str(tmp_path)).first().model_id == 8
+    catalogue = read_table(spark, str(tmp_path), "released_models")
+    assert_same_rows(catalogue.where("model_id < 8"), read_table(spark, awkward_dir, "released_models"))
+
+    exams = holdout.labelled_exams(spark, awkward_dir)
+    fitted = fit_model(exams, logistic_regression(), holdout.EXAM_KEY)
+    released, direct = (by_exam(model.score(exams)) for model in (newest_model(catalogue), fitted))
+    assert np.stack(released.probability) == pytest.approx(np.stack(direct.probability), abs=1e-9)
+
+
 def test_retraining_lines_up_codes_from_both_sources(spark, awkward_dir):
     columns = ", ".join(("exam_id", *CLINICAL_COLUMNS))
     sql = f"""WITH {sheets_sql.SHEET_EXAMS} SELECT {columns} FROM exams
