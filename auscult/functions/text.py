@@ -40,7 +40,8 @@ def is_gap(name: str) -> Column:
 def parse_number(name: str) -> Column:
     """The value of a cell that holds a finite decimal number, else null."""
     number = f"try_cast(IF({_is_all(name, DECIMAL)}, {quoted(name)}, NULL) AS double)"
-    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+    # The remainder leaves a finite number as it is and turns an overflow into NaN, without a second look at the text.
+    return F.expr(f"nanvl({number} % double('inf'), NULL)")
 
 
 def canonical_category(name: str) -> Column:

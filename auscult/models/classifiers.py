@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +49,14 @@ def all_classifiers() -> dict[str, Estimator]:
     return {make.__name__: make() for make in (logistic_regression, decision_tree, random_forest)}
 
 
-def feature_stages(encoding: Encoding) -> list[Transformer]:
-    """An encoding as stock MLlib stages, so that a saved pipeline loads in any Spark, without this package."""
+def _with_vector(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add ``features`` as an MLlib vector. Classifiers fail on a null one, so a row that lacks a measure gets zeros."""
+    zeros = F.array_repeat(F.lit(0.0), len(encoding.slots))
+    return encoding.with_features(rows).withColumn("features", array_to_vector(F.coalesce("features", zeros)))
+
+
+def _feature_stages(encoding: Encoding) -> list[Transformer]:
+    """``_with_vector`` as stock MLlib stages. They take several times as long per row, but any Spark can load them."""
     indices = [f"{encoding.index_sql(name)} AS {quoted(index_column(name))}" for name in encoding.spec.categories]
     slots = {f"slot_{position}": slot.sql for position, slot in enumerate(encoding.slots)}
     values = ", ".join(f"{sql} AS {name}" for name, sql in slots.items())
@@ -62,27 +68,27 @@ def feature_stages(encoding: Encoding) -> list[Transformer]:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted pipeline from raw columns to class probabilities, and the meaning of its feature slots."""
+    """A fitted classifier with the encoding that leads to it from raw columns."""
 
     encoding: Encoding
-    pipeline: PipelineModel
+    classifier: Transformer
 
-    @property
-    def classifier(self) -> Transformer:
-        return self.pipeline.stages[-1]
+    def transform(self, rows: DataFrame, params: dict | None = None) -> DataFrame:
+        """Add the features and all the columns that the classifier gives."""
+        encoded = _with_vector(require_numeric(rows, self.encoding.spec.inputs), self.encoding)
+        return self.classifier.transform(encoded, params)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and the ``probability`` array. Both are null where a measure is missing."""
-        scored = self.pipeline.transform(require_numeric(rows, self.encoding.spec.inputs))
         probability = F.when(is_complete(self.encoding.spec.measures), vector_to_array(F.col("probability")))
-        scored = scored.select(*rows.columns, probability.alias("probability"))
+        scored = self.transform(rows).select(*rows.columns, probability.alias("probability"))
         return scored.select(*rows.columns, top_class("probability").alias("prediction"), "probability")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in place of an older one. Until it is complete, readers still get the older one."""
+        """Store feature steps and classifier as one pipeline. Until it is complete, readers get the older model."""
         folder = VersionedFolder(spark, path)
         with folder.new_part(batch=None, full=True) as part:
-            self.pipeline.save(f"{folder.path_of(part)}/pipeline")
+            PipelineModel([*_feature_stages(self.encoding), self.classifier]).save(f"{folder.path_of(part)}/pipeline")
             folder.write_text(f"{part.name}/encoding.json", self.encoding.to_json())
 
     @classmethod
@@ -93,11 +99,11 @@ class Model:
         if not parts:
             raise FileNotFoundError(f"no model has been saved at {path}")
         encoding = Encoding.from_json(folder.read_text(f"{parts[-1].name}/encoding.json"))
-        model = cls(encoding, PipelineModel.load(f"{folder.path_of(parts[-1])}/pipeline"))
-        same_slots = model.pipeline.stages[0].getStatement() == feature_stages(encoding)[0].getStatement()
-        if not same_slots or model.classifier.numFeatures != len(encoding.slots):
+        to_slots, _, classifier = PipelineModel.load(f"{folder.path_of(parts[-1])}/pipeline").stages
+        same_slots = to_slots.getStatement() == _feature_stages(encoding)[0].getStatement()
+        if not same_slots or classifier.numFeatures != len(encoding.slots):
             raise ValueError(f"the categories, slots and weights of the model at {path} don't line up; retrain it")
-        return model
+        return cls(encoding, classifier)
 
 
 def training_encoding(train: DataFrame, spec: FeatureSpec = STANDARD) -> Encoding:
@@ -110,11 +116,9 @@ def training_encoding(train: DataFrame, spec: FeatureSpec = STANDARD) -> Encodin
 
 def fit_encoded(train: DataFrame, encoding: Encoding, classifier: Estimator, n_classes: int = N_CLASSES) -> Model:
     """Fit a classifier to rows that are already laid out for training, and whose encoding is already learned."""
-    stages = feature_stages(encoding)
     # Declaring the classes keeps the probability array whole even if training lacks the highest class.
     labelled = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    fitted = classifier.fit(PipelineModel(stages).transform(labelled).select("label", "features"))
-    return Model(encoding, PipelineModel([*stages, fitted]))
+    return Model(encoding, classifier.fit(_with_vector(labelled, encoding).select("label", "features")))
 
 
 def fit_models(
@@ -146,8 +150,18 @@ def fit_model(
     return fit_models(train, {"only": classifier}, key, spec, n_classes)["only"]
 
 
+def shared_encoding(models: Mapping[str, Model]) -> Encoding:
+    """The encoding of models that were fitted to the same rows."""
+    first, *others = (model.encoding for model in models.values())
+    if any(other != first for other in others):
+        raise ValueError(f"the models {', '.join(models)} were not fitted to the same rows")
+    return first
+
+
 def score_side_by_side(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add each model's prediction under the model's name, in one pass over the rows."""
+    """Add each model's prediction under the model's name, encoding the rows once. No measure may be missing."""
+    scored = _with_vector(rows, shared_encoding(models))
     for name, model in models.items():
-        rows = model.score(rows).drop("probability").withColumnRenamed("prediction", name)
-    return rows
+        chances = model.classifier.transform(scored).withColumn("probability", vector_to_array(F.col("probability")))
+        scored = chances.withColumn(name, top_class("probability")).drop("rawPrediction", "probability", "prediction")
+    return scored.select(*rows.columns, *models)

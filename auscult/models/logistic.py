@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from auscult.models.layout import laid_out
 from auscult.operators.keyed import join_by_key
 from auscult.runtime import broadcast_if_small, checkpoint, rows_per_task
 
-_TOLERANCE = 1e-9
+# Near the answer a Newton step squares the error, so after a step this small about twelve digits are right.
+_TOLERANCE = 1e-6
 _MAX_STEPS = 100
 
 # The state of a search: the best coefficients so far, their penalised loss, and the step to try from them.
@@ -26,7 +27,7 @@ def fit_unpenalised(rows: DataFrame, n_rows: int, terms: Sequence[str], key: Seq
     """The maximum-likelihood coefficients of ``label`` on the ``terms``, which must vary, and on 'intercept'."""
     regression = GeneralizedLinearRegression(family="binomial", tol=_TOLERANCE, maxIter=40)
     with laid_out(rows, n_rows, key, ["label", *terms]) as cached:
-        fitted = regression.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(cached))
+        fitted = regression.fit(cached.withColumn("features", array_to_vector(F.array(*terms).cast("array<double>"))))
     return {"intercept": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}
 
 

@@ -84,7 +84,7 @@ def accuracy_by_depth(model: Model, test: DataFrame) -> DataFrame:
         predictions = (end.prediction for end in ends for _ in end.leaves())
         verdicts.extend((depth, leaf, prediction) for leaf, prediction in enumerate(predictions))
 
-    reached = model.pipeline.transform(test, {model.classifier.leafCol: "leaf"}).groupBy("leaf", "label").count()
+    reached = model.transform(test, {model.classifier.leafCol: "leaf"}).groupBy("leaf", "label").count()
     judged = reached.join(local_frame(spark, verdicts, "max_depth int, leaf double, prediction double"), "leaf")
     tested = judged.groupBy("max_depth").agg(
         F.sum("count").alias("n_test"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auscult.clinical import N_CLASSES, TARGET
 from auscult.functions.sampling import SEED, is_held_out
-from auscult.models.classifiers import Model, NoTrainingRows, fit_models
+from auscult.models.classifiers import Model, NoTrainingRows, fit_models, shared_encoding
 from auscult.models.encoding import STANDARD
 from auscult.models.layout import spread
 from auscult.runtime import local_frame, output_folder
@@ -54,8 +54,7 @@ def fit_with_holdout(
     """
     train, test = split(exams.select(*EXAM_KEY, "label", *STANDARD.inputs))
     models = fit_models(train, classifiers, EXAM_KEY, n_classes=n_classes)
-    n_train = next(iter(models.values())).encoding.n_rows
-    return models, spread(test, n_train, EXAM_KEY)
+    return models, spread(test, shared_encoding(models).n_rows, EXAM_KEY)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from auscult.plans import (
@@ -31,6 +33,8 @@ from auscult.streaming import jobs_sql as streams_sql
 from tests import samples
 from tests.helpers import AS_IF_HUGE, assert_matches_sql, settings
 
+TABLES = ["small_dir", "awkward_dir", "constant_dir", "empty_dir"]
+
 JOB_SQL = {
     ingest.csv_file_audit: ingest_sql.CSV_FILE_AUDIT,
     ingest.load_csv_files: ingest_sql.LOAD_CSV_FILES,
@@ -110,11 +114,21 @@ def scattered_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "constant_dir", "empty_dir"])
-@pytest.mark.parametrize("job", JOB_SQL)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), JOB_SQL[job], data_dir)
+@pytest.fixture(scope="module", params=list(JOB_SQL))
+def comparisons(spark, request) -> dict[str, Future]:
+    """One job against its SQL on each set of tables. Small jobs leave most cores idle, so they run side by side."""
+    job = request.param
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), JOB_SQL[job], data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(compare, request.getfixturevalue(tables)) for tables in TABLES}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_job_matches_its_sql(comparisons, tables):
+    comparisons[tables].result()
 
 
 @pytest.mark.parametrize("job", JOB_SQL)
