@@ -28,9 +28,24 @@ from auscult.plans import (
 from auscult.runtime import build_session
 from auscult.streaming import jobs as streams
 
+# In the order in which exams pass through them, which is how the help lists the jobs.
 _MODULES = (
-    *(ingest, quality, sheets, upkeep, profile, relations, explore, features),
-    *(holdout, training, selection, insight, scoring, evaluation, monitoring, streams),
+    ingest,
+    sheets,
+    upkeep,
+    quality,
+    explore,
+    profile,
+    relations,
+    features,
+    holdout,
+    training,
+    selection,
+    insight,
+    scoring,
+    monitoring,
+    evaluation,
+    streams,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from auscult.clinical import CATEGORIES, MEASURES
@@ -75,31 +75,18 @@ class Encoding:
     @classmethod
     def learn(cls, rows: DataFrame, spec: FeatureSpec = STANDARD) -> "Encoding":
         """Rank each category's codes by falling count, ties by their text, and take each measure's mean and spread."""
-        spreads = (f"IF(min({name}) < max({name}), stddev_samp({name}), 0D)" for name in map(quoted, spec.measures))
-        sets = [[], *([name] for name in spec.categories)]
-        groups = rows.select(*map(as_number, spec.inputs)).groupingSets(sets, *spec.categories)
-        found = groups.agg(
-            F.count("*").alias("_n"),
-            F.array(*map(F.avg, spec.measures)).alias("_means"),
-            F.expr(f"array({', '.join(spreads)}) AS _stddevs"),
-        ).take(MAX_CODES + 2)
-        if len(found) > MAX_CODES + 1:
-            raise ValueError(f"{', '.join(spec.categories)} hold more than {MAX_CODES} codes: too many for indicators")
-
-        ranked = {
-            name: sorted((-row["_n"], code_text(row[name]), row[name]) for row in found if row[name] is not None)
-            for name in spec.categories
-        }
+        groups = _profile_by_code(rows, spec)
+        ranked = {name: _ranked_codes(groups, name) for name in spec.categories}
         # The group of all rows is the largest one. Without rows there is no group, and every measure is constant.
         zeros = [0.0] * len(spec.measures)
-        overall = max(found, key=lambda row: row["_n"], default={"_n": 0, "_means": zeros, "_stddevs": zeros})
+        overall = max(groups, key=lambda group: group["_n"], default=Row(_n=0, _means=zeros, _stddevs=zeros))
         return cls(
             spec,
-            codes={name: [code for _, _, code in ranking] for name, ranking in ranked.items()},
-            means=dict(zip(spec.measures, overall["_means"])),
-            stddevs=dict(zip(spec.measures, overall["_stddevs"])),
+            codes={name: list(counts) for name, counts in ranked.items()},
+            means=dict(zip(spec.measures, overall["_means"], strict=True)),
+            stddevs=dict(zip(spec.measures, overall["_stddevs"], strict=True)),
             n_rows=overall["_n"],
-            counts={name: [-rank for rank, _, _ in ranking] for name, ranking in ranked.items()},
+            counts={name: list(counts.values()) for name, counts in ranked.items()},
         )
 
     def to_json(self) -> str:
@@ -176,3 +163,26 @@ class Encoding:
 def index_column(category: str) -> str:
     """The name of the column that holds a category's rank."""
     return f"{category}_index"
+
+
+def _profile_by_code(rows: DataFrame, spec: FeatureSpec) -> list[Row]:
+    """Size, means and spreads of all rows together and of the rows of each code, from one scan."""
+    spreads = (f"IF(min({name}) < max({name}), stddev_samp({name}), 0D)" for name in map(quoted, spec.measures))
+    sets = [[], *([name] for name in spec.categories)]
+    grouped = rows.select(*map(as_number, spec.inputs)).groupingSets(sets, *spec.categories)
+    profile = grouped.agg(
+        F.count("*").alias("_n"),
+        F.array(*map(F.avg, spec.measures)).alias("_means"),
+        F.array(*map(F.expr, spreads)).alias("_stddevs"),
+    )
+    most_groups = MAX_CODES + 1
+    groups = profile.take(most_groups + 1)
+    if len(groups) > most_groups:
+        raise ValueError(f"{', '.join(spec.categories)} hold more than {MAX_CODES} codes: too many for indicators")
+    return groups
+
+
+def _ranked_codes(groups: Sequence[Row], category: str) -> dict[float, int]:
+    """A category's codes with their counts, the commonest first and ties by their text."""
+    counts = {group[category]: group["_n"] for group in groups if group[category] is not None}
+    return {code: counts[code] for code in sorted(counts, key=lambda code: (-counts[code], code_text(code)))}

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -44,12 +45,13 @@ def fit_per_group(rows: DataFrame, by: str, terms: Sequence[str], key: Sequence[
     fits_in_task = F.isnull("n_large") | (uniform_draw(key) * F.col("n_large") < task_rows)
     bounded = join_by_key(rows, large, [by], "left").where(fits_in_task).select(by, "n_large", "label", *terms)
 
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        inputs = np.column_stack([np.ones(len(group)), group[list(terms)]])
-        return group[[by, "n_large"]].head(1).assign(n=len(group), best=[_solve(inputs, group["label"].to_numpy())])
+    def solve(group: pa.Table) -> pa.Table:
+        inputs = np.column_stack([np.ones(len(group)), *(group[term] for term in terms)])
+        best = _solve(inputs, group["label"].to_numpy())
+        return pa.table({by: group[by][:1], "n_large": group["n_large"][:1], "n": [len(group)], "best": [best]})
 
     schema = f"{quoted(by)} {rows.schema[by].dataType.simpleString()}, n_large long, n long, best array<double>"
-    solved = bounded.groupBy(by).applyInPandas(solve, schema)
+    solved = bounded.groupBy(by).applyInArrow(solve, schema)
     if not large.isEmpty():
         solved = checkpoint(solved)
         starts = solved.where("n_large IS NOT NULL").select(by, F.col("n_large").alias("n"), "best")

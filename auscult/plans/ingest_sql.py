@@ -1,7 +1,7 @@
 """The results of the CSV jobs as DuckDB SQL."""
 
-from auscult.clinical import CLINICAL_COLUMNS
-from auscult.plans.common_sql import number, trimmed
+from auscult.clinical import CLINICAL_COLUMNS, CODED_COLUMNS
+from auscult.plans.common_sql import each, number, trimmed
 
 JUDGED_LINES = f"""fields AS (
     SELECT *, [{trimmed("field")} FOR field IN string_split(line, ',')] AS texts FROM csv_lines
@@ -28,8 +28,21 @@ SELECT file_name, count(*) AS n_lines,
 FROM judged GROUP BY file_name
 """
 
-LOAD_CSV_FILES = f"""
-WITH {JUDGED_LINES}
-SELECT file_name, {", ".join(f"numbers[{at}] AS {name}" for at, name in enumerate(CLINICAL_COLUMNS, start=1))}
-FROM judged WHERE kind = 'accepted'
+_FIELDS = ", ".join(f"numbers[{at}] AS {name}" for at, name in enumerate(CLINICAL_COLUMNS, start=1))
+
+LOAD_CSV_FILES = f"WITH {JUDGED_LINES} SELECT file_name, {_FIELDS} FROM judged WHERE kind = 'accepted'"
+
+EXAMS_FROM_CSV_FILES = f"""
+WITH {JUDGED_LINES}, files AS (
+    SELECT file_name, min(landed_at) AS loaded_at, min(line_no) AS first_line, max(line_no) - first_line + 1 AS size
+    FROM csv_lines GROUP BY file_name
+), starts AS (
+    SELECT *, sum(size) OVER (ORDER BY loaded_at, file_name) - size + 1 AS first_id FROM files
+)
+SELECT * REPLACE ({each("CASE WHEN @ % 1 = 0 THEN try_cast(@ AS INT) END AS @", CODED_COLUMNS)},
+                  CASE WHEN target IN (0, 1, 2, 3, 4) THEN try_cast(target AS INT) END AS target)
+FROM (
+    SELECT (first_id + line_no - first_line)::BIGINT AS exam_id, NULL::BIGINT AS site_id,
+           NULL::TIMESTAMPTZ AS examined_at, loaded_at, {_FIELDS}
+    FROM judged JOIN starts USING (file_name) WHERE kind = 'accepted')
 """

@@ -1,5 +1,7 @@
 """Fitting one classifier and judging it on held-out exams. Features are always learned from the training rows alone."""
 
+from typing import NamedTuple
+
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ from auscult.runtime import checkpoint, local_frame, output_folder
 from auscult.sources.stored import publish, report
 from auscult.sources.tables import read_complete_exams, read_table
 
+LINE_KEY = ("file_name", "line_no")
+
 PREDICTIONS = "exam_id bigint, label double, prediction double, probability array<double>"
 WEIGHTS = "slot int, column_name string, code double, n_rows bigint, weights array<double>"
 
@@ -100,44 +104,56 @@ def retrain_on_all_sources(spark: SparkSession, data_dir: str, out_dir: str | No
     model = Model.load(spark, path)
 
     encoding, fitted = model.encoding, model.classifier
-    terms = [(slot.column_name, slot.code, encoding.rows_behind(slot)) for slot in encoding.slots]
-    weights = [*fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist()]
-    listed = enumerate(zip([*terms, ("intercept", None, encoding.n_rows)], weights, strict=True))
-    return local_frame(spark, ((slot, *term, by_class) for slot, (term, by_class) in listed), WEIGHTS)
+    weights = fitted.coefficientMatrix.toArray()
+    slots = [
+        (position, slot.column_name, slot.code, encoding.rows_behind(slot), weights[:, position].tolist())
+        for position, slot in enumerate(encoding.slots)
+    ]
+    intercepts = (len(slots), "intercept", None, encoding.n_rows, fitted.interceptVector.toArray().tolist())
+    return local_frame(spark, [*slots, intercepts], WEIGHTS)
 
 
 def csv_to_model_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from delivered CSV files all the way to a saved logistic model, its accuracy and its ROC-AUC for disease."""
     folder = output_folder(spark, out_dir)
     store = load_deliveries(spark, data_dir, folder)
-    line_key = ("file_name", "line_no")
-    train, test = split(with_severity_label(store.exams(complete_only=True).where(_is_trainable())), line_key)
+    train, test = split(with_severity_label(store.exams(complete_only=True).where(_is_trainable())), LINE_KEY)
     try:
-        model = fit_model(train, logistic_regression(), line_key)
+        model = fit_model(train, logistic_regression(), LINE_KEY)
     except NoTrainingRows:
-        n_train, n_test, accuracy, roc_auc = 0, test.count(), None, None
+        n_train, quality = 0, _Quality(n_test=test.count())
     else:
         model.save(spark, f"{folder}/model")
-        scored = model.score(test).select(*line_key, "label", "prediction", "probability")
-        predictions = publish(scored, folder, "test_predictions")
-        confusion = checkpoint(confusion_counts(predictions, [], N_CLASSES))
-        report(confusion_rows(confusion, N_CLASSES), folder, "confusion_matrix")
-        any_disease = " + ".join(f"probability[{k}]" for k in range(1, N_CLASSES))
-        n_train = model.encoding.n_rows
-        n_test, accuracy = overall_metrics(confusion).select("n", "accuracy").first()
-        roc_auc = exact_auc(predictions.selectExpr("label > 0 AS positive", f"{any_disease} AS score"), []).first().auc
+        scored = model.score(test).select(*LINE_KEY, "label", "prediction", "probability")
+        n_train, quality = model.encoding.n_rows, _judge(publish(scored, folder, "test_predictions"), folder)
 
     metrics = store.ledger().agg(
         F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
         F.zeroifnull(F.sum("n_accepted")).alias("n_loaded"),
-        F.lit(n_train + n_test).cast("bigint").alias("n_usable"),
-        F.lit(n_test).cast("bigint").alias("n_test"),
-        F.lit(accuracy).cast("double").alias("accuracy"),
-        F.lit(roc_auc).cast("double").alias("roc_auc"),
+        F.lit(n_train + quality.n_test).cast("bigint").alias("n_usable"),
+        F.lit(quality.n_test).cast("bigint").alias("n_test"),
+        F.lit(quality.accuracy).cast("double").alias("accuracy"),
+        F.lit(quality.roc_auc).cast("double").alias("roc_auc"),
     )
     return report(metrics, folder, "metrics")
 
 
+class _Quality(NamedTuple):
+    n_test: int
+    accuracy: float | None = None
+    roc_auc: float | None = None
+
+
+def _judge(predictions: DataFrame, folder: str) -> _Quality:
+    """Report the confusion matrix of stored predictions, and measure their accuracy and ROC-AUC for any disease."""
+    confusion = checkpoint(confusion_counts(predictions, [], N_CLASSES))
+    report(confusion_rows(confusion, N_CLASSES), folder, "confusion_matrix")
+    overall = overall_metrics(confusion).first()
+    any_disease = sum(F.col("probability")[k] for k in range(1, N_CLASSES))
+    cases = predictions.select((F.col("label") > 0).alias("positive"), any_disease.alias("score"))
+    return _Quality(overall.n, overall.accuracy, exact_auc(cases, []).first().auc)
+
+
 JOBS = (
     tree_predictions,
     forest_predictions,

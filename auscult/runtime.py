@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.auscult.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 TASK_ROWS_SETTING = "spark.auscult.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 100_000
 
@@ -83,7 +84,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return frame
     return F.broadcast(spark.createDataFrame(head, frame.schema))
 

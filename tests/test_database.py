@@ -1,6 +1,7 @@
 """Reading over JDBC, against a Derby database that lives in the test's own JVM and opens no port."""
 
 import uuid
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from auscult.operators.schema import SchemaError
 from auscult.plans import ingest, profile
 from auscult.runtime import local_frame
 from auscult.sources.database import SETTINGS_PREFIX, DatabaseTable
-from auscult.sources.tables import read_table
+from auscult.sources.tables import SCHEMAS, ddl, read_table
+from tests import samples
 from tests.helpers import assert_same_rows, settings
 
 KEYS = {
@@ -55,6 +57,19 @@ def test_the_snapshot_replaces_the_older_one_and_feeds_other_jobs(spark, url, aw
     assert_same_rows(profile.class_means(spark, str(tmp_path)), profile.class_means(spark, awkward_dir))
 
 
+def test_delivered_files_reach_the_database_once_and_come_back_unchanged(spark, url, tmp_path):
+    DatabaseTable(url, "delivered").append(local_frame(spark, [], ddl(SCHEMAS["exams"])))
+    exams_dir, inserted = str(tmp_path / "out"), []
+    with connect(spark, url, "delivered"):
+        for day, name in enumerate(["monday.csv", "friday.csv"]):
+            lines = samples.csv_file(name, ["header", samples.GOOD_LINE, "?" + samples.GOOD_LINE[2:]])
+            landed = [line | {"landed_at": samples.START + timedelta(day)} for line in lines]
+            exams = ingest.exams_from_csv_files(spark, samples.deliver(tmp_path, "csv_lines", landed), exams_dir)
+            inserted.append(sorted(row.exam_id for row in ingest.load_database_table(spark, exams_dir).collect()))
+        assert inserted == [[2, 3], [5, 6]]
+        assert_same_rows(ingest.snapshot_database_table(spark), exams)
+
+
 def test_a_table_of_the_wrong_shape_is_refused(spark, url):
     DatabaseTable(url, "other").append(local_frame(spark, [(1, 63)], "exam_id bigint, age int"))
     with connect(spark, url, "other"), pytest.raises(SchemaError, match="age should be double but is int"):

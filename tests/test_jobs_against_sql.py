@@ -38,6 +38,7 @@ TABLES = ["small_dir", "awkward_dir", "constant_dir", "empty_dir"]
 JOB_SQL = {
     ingest.csv_file_audit: ingest_sql.CSV_FILE_AUDIT,
     ingest.load_csv_files: ingest_sql.LOAD_CSV_FILES,
+    ingest.exams_from_csv_files: ingest_sql.EXAMS_FROM_CSV_FILES,
     quality.schema_check: quality_sql.SCHEMA_CHECK,
     quality.preview_exams: quality_sql.PREVIEW_EXAMS,
     quality.missing_flags: quality_sql.MISSING_FLAGS,
