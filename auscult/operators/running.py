@@ -22,17 +22,17 @@ def running_totals(
     """Add ``<weight>_so_far`` (up to and including the row) and ``<weight>_total`` within each group.
 
     ``order`` is ascending, starts with a number and must tell the rows of a group apart. A plain window sorts each
-    group in a single task, so it is used only for a table that has been counted and fits in one. A larger table is
+    group in a single task, so it is used only if a count shows that every group fits in one. Otherwise the rows are
     cut into ranges of that first number, each range is summed on its own, and the ranges before it are added.
     """
     rows = checkpoint(rows)
-    n_rows = rows.count()
-    n_ranges = min(math.ceil(n_rows / rows_per_task(rows.sparkSession)), _MAX_RANGES)
-    if n_ranges <= 1:
+    task_rows = rows_per_task(rows.sparkSession)
+    n_rows, largest_group = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or largest_group <= task_rows:
         totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in weights}
         return _so_far(rows, by, order, weights).withColumns(totals)
 
-    ranged = _with_range(rows, order[0], n_rows, n_ranges)
+    ranged = _with_range(rows, order[0], n_rows, min(math.ceil(n_rows / task_rows), _MAX_RANGES))
     piece = [*by, "_range"]
     group = Window.partitionBy(*by)
     sums = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in weights))
