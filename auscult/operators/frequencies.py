@@ -53,8 +53,9 @@ def crosstab(rows: DataFrame, by: Sequence[str], label: str, n_classes: int, wei
 
 
 def _value_ranges(counts: DataFrame) -> DataFrame:
-    """The extremes ``lo`` and ``hi`` of each column, ready to be joined to many rows."""
-    return broadcast_if_small(counts.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
+    """The extremes ``lo`` and ``hi`` of each column and its number of values, ready to be joined to many rows."""
+    figures = F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("n").alias("n_values")
+    return broadcast_if_small(counts.groupBy("column_name").agg(*figures))
 
 
 def _bin_number(bins: int) -> Column:
@@ -90,17 +91,17 @@ def drift(
     """
     columns = [*coded, *binned]
     baseline_counts = checkpoint(value_counts(baseline, columns).where(~is_missing("value")))
-    cells = to_long(rows, columns, by).where(~is_missing("value")).withColumn("n", F.lit(1))
     ranges = _value_ranges(baseline_counts)
     bucket = F.when(F.col("column_name").isin(*binned), _bin_number(BINS)).otherwise(F.col("value")).alias("bucket")
 
-    def bucket_shares(side: DataFrame, key: list[str]) -> DataFrame:
-        sizes = side.join(ranges, "column_name").groupBy(*key, bucket).agg(F.sum("n").alias("n"))
-        return with_totals(sizes, key, total=F.sum("n")).withColumn("share", F.expr("n / total"))
+    baseline_buckets = baseline_counts.join(ranges, "column_name").groupBy("column_name", bucket)
+    expected = baseline_buckets.agg(F.expr("sum(n) / max(n_values) AS expected"))
+    cells = to_long(rows, columns, by).where(~is_missing("value")).join(ranges, "column_name")
+    sizes = cells.groupBy(*by, "column_name", bucket).agg(F.count("*").alias("n"))
+    observed = with_totals(sizes, [*by, "column_name"], total=F.sum("n"))
 
-    expected = bucket_shares(baseline_counts, ["column_name"]).selectExpr("column_name", "bucket", "share AS expected")
-    compared = bucket_shares(cells, [*by, "column_name"]).join(expected, ["column_name", "bucket"], "left")
+    compared = observed.join(expected, ["column_name", "bucket"], "left")
     # Both sides sum to 1, so the excess over the baseline is half of all absolute differences, and it needs only
     # the buckets that the group has.
-    excess = F.expr("least(1D, sum(greatest(0D, share - coalesce(expected, 0D))))")
+    excess = F.expr("least(1D, sum(greatest(0D, n / total - coalesce(expected, 0D))))")
     return compared.groupBy(*by, "column_name").agg(F.sum("n").alias("n"), excess.alias("distance"))

@@ -41,6 +41,17 @@ def awkward_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory) -> str:
+    return samples.write_tables(tmp_path_factory.mktemp("learnable"), **samples.learnable_tables())
+
+
+@pytest.fixture(params=["medium_dir", "learnable_dir"])
+def training_dir(request) -> str:
+    """The supplied tables and the built ones, each large enough for held-out accuracy to mean something."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def constant_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("constant"), **samples.constant_tables())

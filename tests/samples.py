@@ -213,6 +213,16 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def learnable_tables() -> dict[str, list[dict]]:
+    """Enough exams to judge a model by, with gaps, double entries and codes that only a single exam has."""
+    exams = random_exams(3000, seed=3, gap_rate=0.01)
+    exams += [row | {"exam_id": -1 - at} for at, row in enumerate(exams[:40])]
+    exams += [row | {"thal": 100 + at} for at, row in enumerate(random_exams(15, seed=4, first_id=2**62))]
+    lines = [",".join("?" if row[name] is None else str(row[name]) for name in CLINICAL_COLUMNS) for row in exams]
+    lines += [",".join(CLINICAL_COLUMNS), "", GOOD_LINE[:-2], GOOD_LINE[:-1] + "7", GOOD_LINE + ".5"]
+    return {"exams": exams, "csv_lines": csv_file("exams.csv", lines)}
+
+
 def empty_tables() -> dict[str, list[dict]]:
     """No rows at all, but for the one released model that is always there."""
     return {name: [] for name in SCHEMAS} | {"released_models": [released_model(1)]}

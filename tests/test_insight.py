@@ -36,17 +36,17 @@ def test_following_the_rules_by_hand_gives_each_nodes_counts(spark, request, tab
     assert any(node.code is not None for node in nodes.values())
 
 
-def test_slot_importances_are_named_and_sum_to_one(spark, medium_dir):
-    slots = insight.forest_slot_importances(spark, medium_dir).toPandas().sort_values("importance", ascending=False)
+def test_slot_importances_are_named_and_sum_to_one(spark, training_dir):
+    slots = insight.forest_slot_importances(spark, training_dir).toPandas().sort_values("importance", ascending=False)
     assert slots.importance.sum() == pytest.approx(1) and slots.importance.min() > 0
     assert set(slots.column_name[:2]) == {"oldpeak", "thalach"}
     assert list(slots.category.isna()) == list(slots.column_name.isin(MEASURES))
-    first_slot = features.feature_slots(spark, medium_dir).where("slot = 0").first()
+    first_slot = features.feature_slots(spark, training_dir).where("slot = 0").first()
     assert slots.set_index("slot").category[0] == first_slot.category
 
 
-def test_top_ten_columns(spark, medium_dir):
-    top = insight.top_ten_column_importances(spark, medium_dir).orderBy("place").toPandas()
+def test_top_ten_columns(spark, training_dir):
+    top = insight.top_ten_column_importances(spark, training_dir).orderBy("place").toPandas()
     assert list(top.place) == list(range(1, 11)) and top.column_name.is_unique
     assert top.importance.is_monotonic_decreasing and 10 / 13 <= top.importance.sum() <= 1
     assert set(top.column_name[:2]) == {"oldpeak", "thalach"} and "fbs" not in set(top.column_name[:8])

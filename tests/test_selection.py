@@ -8,15 +8,17 @@ from auscult.plans import holdout, insight, scoring, selection, training
 from auscult.sources.stored import read_published
 from tests.helpers import assert_clearly_better_than_guessing, assert_share_is_plausible, by_exam, complete_exams
 
+on_small_tables = pytest.mark.parametrize("training_dir", ["small_dir", "learnable_dir"], indirect=True)
 
-def test_comparison_follows_from_the_confusion_counts(spark, medium_dir, tmp_path):
-    ranking = selection.compare_classifiers(spark, medium_dir, str(tmp_path)).orderBy("place").collect()
+
+def test_comparison_follows_from_the_confusion_counts(spark, training_dir, tmp_path):
+    ranking = selection.compare_classifiers(spark, training_dir, str(tmp_path)).orderBy("place").collect()
     assert {row.model_name for row in ranking} == set(selection.PREDICTION_COLUMNS)
     assert ranking == sorted(ranking, key=lambda row: (-row.accuracy, row.model_name))
     label_totals = np.reshape(ranking[0].confusion, (5, 5)).sum(axis=1)
     for row in ranking:
         matrix = np.reshape(row.confusion, (5, 5))
-        assert row.n_exams == len(complete_exams(medium_dir))
+        assert row.n_exams == len(complete_exams(training_dir))
         assert_share_is_plausible(row.n_test, row.n_exams)
         assert list(matrix.sum(axis=1)) == list(label_totals) and matrix.sum() == row.n_test
         assert row.accuracy == row.weighted_recall == pytest.approx(matrix.trace() / row.n_test)
@@ -27,19 +29,21 @@ def test_comparison_follows_from_the_confusion_counts(spark, medium_dir, tmp_pat
     assert sum(read_published(spark, str(tmp_path), "split_counts").first()) == ranking[0].n_exams
 
 
-def test_the_most_accurate_model_is_the_one_saved(spark, small_dir, tmp_path):
-    scored = by_exam(selection.promote_best_model(spark, small_dir, str(tmp_path)))
+@on_small_tables
+def test_the_most_accurate_model_is_the_one_saved(spark, training_dir, tmp_path):
+    scored = by_exam(selection.promote_best_model(spark, training_dir, str(tmp_path)))
     accuracy = {name: (scored[column] == scored.label).mean() for name, column in selection.PREDICTION_COLUMNS.items()}
     best = max(sorted(accuracy), key=accuracy.get)
     assert set(scored.chosen_model) == {best}
     assert list(scored.prediction) == list(scored[selection.PREDICTION_COLUMNS[best]])
-    saved = by_exam(Model.load(spark, f"{tmp_path}/model").score(holdout.labelled_exams(spark, small_dir)))
+    saved = by_exam(Model.load(spark, f"{tmp_path}/model").score(holdout.labelled_exams(spark, training_dir)))
     assert list(saved.prediction[scored.index]) == list(scored.prediction)
 
 
-def test_every_exam_is_predicted_by_models_that_never_saw_it(spark, small_dir, tmp_path):
-    scored = by_exam(selection.cross_validate_classifiers(spark, small_dir, str(tmp_path)))
-    assert scored.label.to_dict() == complete_exams(small_dir).target.to_dict()
+@on_small_tables
+def test_every_exam_is_predicted_by_models_that_never_saw_it(spark, training_dir, tmp_path):
+    scored = by_exam(selection.cross_validate_classifiers(spark, training_dir, str(tmp_path)))
+    assert scored.label.to_dict() == complete_exams(training_dir).target.to_dict()
     reported = read_published(spark, str(tmp_path), "fold_metrics").toPandas().set_index(["model_name", "fold"])
     for name, column in selection.PREDICTION_COLUMNS.items():
         assert_clearly_better_than_guessing(scored.label, scored[column])
@@ -48,18 +52,19 @@ def test_every_exam_is_predicted_by_models_that_never_saw_it(spark, small_dir, t
             assert_share_is_plausible(len(own), len(scored))
             assert reported.accuracy[name, fold] == pytest.approx((own[column] == own.label).mean())
 
-    exams, third_fold = holdout.labelled_exams(spark, small_dir), scored[scored.fold == 3]
+    exams, third_fold = holdout.labelled_exams(spark, training_dir), scored[scored.fold == 3]
     in_fold = exams.exam_id.isin(third_fold.index.tolist())
     blind = fit_model(exams.where(~in_fold), decision_tree(), holdout.EXAM_KEY)
     assert list(by_exam(blind.score(exams.where(in_fold))).prediction) == list(third_fold.tree_prediction)
 
 
-def test_one_deep_tree_gives_the_figures_of_separately_fitted_ones(spark, small_dir):
-    depths = selection.tree_depth_search(spark, small_dir).orderBy("max_depth").collect()
+@on_small_tables
+def test_one_deep_tree_gives_the_figures_of_separately_fitted_ones(spark, training_dir):
+    depths = selection.tree_depth_search(spark, training_dir).orderBy("max_depth").collect()
     assert [row.max_depth for row in depths] == list(range(1, 11))
     assert [row for row in depths if row.is_best] == [max(depths, key=lambda row: row.test_accuracy)]
 
-    train, test = holdout.split(holdout.labelled_exams(spark, small_dir))
+    train, test = holdout.split(holdout.labelled_exams(spark, training_dir))
     for row in depths[::3]:
         model = fit_model(train, decision_tree(row.max_depth), holdout.EXAM_KEY)
         on_train, on_test = by_exam(model.score(train)), by_exam(model.score(test))

@@ -38,14 +38,18 @@ def assert_probabilities_are_sound(scored: pd.DataFrame) -> np.ndarray:
     return probabilities
 
 
-def test_split_is_fair_in_every_class_and_follows_the_seed(spark, medium_dir, tmp_path):
-    sides = by_exam(holdout.train_test_split(spark, medium_dir, str(tmp_path)))
-    assert sides.label.to_dict() == complete_exams(medium_dir).target.to_dict()
+def has_seen_codes(exams: pd.DataFrame, train: pd.DataFrame) -> np.ndarray:
+    return np.all([exams[name].isin(train[name]) for name in CATEGORIES], axis=0)
+
+
+def test_split_is_fair_in_every_class_and_follows_the_seed(spark, training_dir, tmp_path):
+    sides = by_exam(holdout.train_test_split(spark, training_dir, str(tmp_path)))
+    assert sides.label.to_dict() == complete_exams(training_dir).target.to_dict()
     for group in [sides, *(own for _, own in sides.groupby("label"))]:
         assert_share_is_plausible((group.split == "test").sum(), len(group))
     assert rows_of(read_published(spark, str(tmp_path), "split_counts")) == [tuple(sides.split.value_counts())]
 
-    other = by_exam(holdout.train_test_split(spark, medium_dir, seed=43))
+    other = by_exam(holdout.train_test_split(spark, training_dir, seed=43))
     assert_share_is_plausible(((sides.split == "test") & (other.split == "test")).sum(), len(sides), 0.2 * 0.2)
 
 
@@ -61,20 +65,28 @@ def test_result_does_not_depend_on_how_the_rows_are_stored(spark, tmp_path, job)
 @pytest.mark.parametrize(
     ("job", "most_outcomes"), [(training.tree_predictions, 64), (training.forest_predictions, math.inf)]
 )
-def test_trees_beat_guessing_on_held_out_exams(spark, medium_dir, job, most_outcomes):
-    scored, exams = by_exam(job(spark, medium_dir)), complete_exams(medium_dir)
+def test_trees_beat_guessing_on_held_out_exams(spark, training_dir, job, most_outcomes):
+    scored, exams = by_exam(job(spark, training_dir)), complete_exams(training_dir)
     assert_share_is_plausible(len(scored), len(exams))
     assert list(scored.label) == list(exams.target[scored.index])
     assert len(np.unique(assert_probabilities_are_sound(scored), axis=0)) <= most_outcomes
     assert_clearly_better_than_guessing(scored.label, scored.prediction)
 
 
-def test_reloaded_logistic_model_is_the_maximum_likelihood_fit(spark, medium_dir, tmp_path):
-    scored = by_exam(training.train_save_reload_score(spark, medium_dir, str(tmp_path)))
-    exams = complete_exams(medium_dir)
+def test_a_held_out_exam_is_scored_even_if_training_never_saw_its_code(spark, learnable_dir):
+    scored, exams = by_exam(training.tree_predictions(spark, learnable_dir)), complete_exams(learnable_dir)
+    sides = by_exam(holdout.train_test_split(spark, learnable_dir))
+    assert list(scored.index) == list(sides.index[sides.split == "test"])
+    assert not has_seen_codes(exams.loc[scored.index], exams.drop(scored.index)).all()
+
+
+def test_reloaded_logistic_model_is_the_maximum_likelihood_fit(spark, training_dir, tmp_path):
+    scored = by_exam(training.train_save_reload_score(spark, training_dir, str(tmp_path)))
+    exams = complete_exams(training_dir)
     train, test = exams.drop(scored.index), exams.loc[scored.index]
     weights = fit_logistic(design_matrix(train, train), train.target.to_numpy(int), 5)
-    assert np.abs(assert_probabilities_are_sound(scored) - softmax(design_matrix(test, train) @ weights)).mean() < 0.001
+    errors = assert_probabilities_are_sound(scored) - softmax(design_matrix(test, train) @ weights)
+    assert np.abs(errors[has_seen_codes(test, train)]).mean() < 0.001
     assert_clearly_better_than_guessing(scored.label, scored.prediction)
 
     metrics = read_published(spark, str(tmp_path), "metrics").first()
@@ -84,11 +96,12 @@ def test_reloaded_logistic_model_is_the_maximum_likelihood_fit(spark, medium_dir
     assert saved.encoding.means == pytest.approx(train[list(MEASURES)].mean().to_dict())
 
 
-def test_presence_model_is_the_maximum_likelihood_fit(spark, medium_dir):
-    scored, exams = by_exam(training.presence_predictions(spark, medium_dir)), complete_exams(medium_dir)
+def test_presence_model_is_the_maximum_likelihood_fit(spark, training_dir):
+    scored, exams = by_exam(training.presence_predictions(spark, training_dir)), complete_exams(training_dir)
     train, test = exams.drop(scored.index), exams.loc[scored.index]
     weights = fit_logistic(design_matrix(train, train), (train.target > 0).to_numpy(int), 2)
-    assert np.abs(scored.probability - softmax(design_matrix(test, train) @ weights)[:, 1]).mean() < 0.001
+    errors = scored.probability - softmax(design_matrix(test, train) @ weights)[:, 1]
+    assert np.abs(errors[has_seen_codes(test, train)]).mean() < 0.001
     assert list(scored.label) == list(test.target > 0)
     assert list(scored.prediction) == list(scored.probability > 0.5)
 
@@ -98,7 +111,7 @@ def test_new_exams_are_scored_despite_unseen_codes_and_gaps(spark, awkward_dir):
     intake = run_sql("SELECT DISTINCT ON (exam_id) * FROM intake_exams ORDER BY exam_id", awkward_dir).to_pandas()
     intake = intake.set_index("exam_id")
     unmeasured = intake[list(MEASURES)].isna().any(axis=1)
-    known = np.all([intake[name].isin(train[name]) for name in CATEGORIES], axis=0)
+    known = has_seen_codes(intake, train)
     assert list(scored.status) == list(np.select([unmeasured, known], ["missing_measure", "ok"], "unknown_code"))
     assert scored[unmeasured][["prediction", "probability"]].isna().all(axis=None)
     assert_probabilities_are_sound(scored[~unmeasured])
@@ -140,22 +153,22 @@ def test_retraining_lines_up_codes_from_both_sources(spark, awkward_dir):
     assert log_loss(inputs @ np.stack(slots.weights), labels) < 1.005 * least
 
 
-def test_csv_files_to_metrics_and_again(spark, medium_dir, tmp_path):
-    metrics = training.csv_to_model_metrics(spark, medium_dir, str(tmp_path))
-    loaded = run_sql(ingest_sql.LOAD_CSV_FILES, medium_dir).to_pandas()
+def test_csv_files_to_metrics_and_again(spark, training_dir, tmp_path):
+    metrics = training.csv_to_model_metrics(spark, training_dir, str(tmp_path))
+    loaded = run_sql(ingest_sql.LOAD_CSV_FILES, training_dir).to_pandas()
     usable = loaded.dropna().query("target in [0, 1, 2, 3, 4]")
     scored = read_published(spark, str(tmp_path), "test_predictions").toPandas()
     risk = np.stack(scored.probability)[:, 1:].sum(axis=1)
     duels = np.sign(risk[scored.label > 0][:, None] - risk[scored.label == 0])
 
-    n_lines = run_sql("FROM csv_lines", medium_dir).num_rows
+    n_lines = run_sql("FROM csv_lines", training_dir).num_rows
     accuracy, auc = (scored.label == scored.prediction).mean(), (duels.mean() + 1) / 2
     assert tuple(metrics.first()) == pytest.approx((n_lines, len(loaded), len(usable), len(scored), accuracy, auc))
     assert auc > 0.9
     assert_share_is_plausible(len(scored), len(usable))
     assert_clearly_better_than_guessing(scored.label, scored.prediction)
     assert read_published(spark, str(tmp_path), "confusion_matrix").count() == 5
-    assert_same_rows(training.csv_to_model_metrics(spark, medium_dir, str(tmp_path)), metrics)
+    assert_same_rows(training.csv_to_model_metrics(spark, training_dir, str(tmp_path)), metrics)
 
 
 class TestSavedModels:
