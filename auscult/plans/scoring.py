@@ -75,7 +75,7 @@ def site_highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def released_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every released model on the intake exams whose finding has come in since."""
+    """Evaluate every released model on the intake exams whose finding has come in since."""
     exams = with_severity_label(confirmed_exams(spark, data_dir).where(is_complete(MEASURES)))
     exams = checkpoint(exams.select("label", *STANDARD.inputs))
     per_model = (

@@ -125,7 +125,7 @@ def csv_to_model_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
     else:
         model.save(spark, f"{folder}/model")
         scored = model.score(test).select(*LINE_KEY, "label", "prediction", "probability")
-        n_train, quality = model.encoding.n_rows, _judge(publish(scored, folder, "test_predictions"), folder)
+        n_train, quality = model.encoding.n_rows, _evaluate(publish(scored, folder, "test_predictions"), folder)
 
     metrics = store.ledger().agg(
         F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
@@ -144,7 +144,7 @@ class _Quality(NamedTuple):
     roc_auc: float | None = None
 
 
-def _judge(predictions: DataFrame, folder: str) -> _Quality:
+def _evaluate(predictions: DataFrame, folder: str) -> _Quality:
     """Report the confusion matrix of stored predictions, and measure their accuracy and ROC-AUC for any disease."""
     confusion = checkpoint(confusion_counts(predictions, [], N_CLASSES))
     report(confusion_rows(confusion, N_CLASSES), folder, "confusion_matrix")

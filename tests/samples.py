@@ -214,7 +214,7 @@ def awkward_tables() -> dict[str, list[dict]]:
 
 
 def learnable_tables() -> dict[str, list[dict]]:
-    """Enough exams to judge a model by, with gaps, double entries and codes that only a single exam has."""
+    """Enough exams to test a model on, with gaps, double entries and codes that only a single exam has."""
     exams = random_exams(3000, seed=3, gap_rate=0.01)
     exams += [row | {"exam_id": -1 - at} for at, row in enumerate(exams[:40])]
     exams += [row | {"thal": 100 + at} for at, row in enumerate(random_exams(15, seed=4, first_id=2**62))]
