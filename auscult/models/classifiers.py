@@ -29,7 +29,7 @@ class NoTrainingRows(ValueError):
 def logistic_regression() -> LogisticRegression:
     """Unpenalised, and multinomial for two classes too: MLlib's binomial form predicts 1 if it has only seen 0.
 
-    At this tolerance probabilities are within about 0.0001 of their limit, which saves a third of the passes.
+    This tolerance saves a quarter of the passes and leaves probabilities within 0.0001 of their limit on average.
     """
     return LogisticRegression(family="multinomial", maxIter=100, tol=1e-4)
 
@@ -40,7 +40,7 @@ def decision_tree(max_depth: int = 6) -> DecisionTreeClassifier:
 
 
 def random_forest() -> RandomForestClassifier:
-    """100 Gini trees of depth 8. Remembering each row's nodes and growing a whole level per pass halves the time."""
+    """100 Gini trees of depth 8. Training remembers each row's nodes and has room to grow a whole level per pass."""
     return RandomForestClassifier(numTrees=100, maxDepth=8, seed=SEED, cacheNodeIds=True, maxMemoryInMB=512)
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-# Starting a task and merging its result costs about as much as a pass over this many rows.
+# Fewer rows than this are not worth a second task.
 _ROWS_WORTH_A_TASK = 3_600
 
 # A forest keeps about 1 kB per training row, and a partition must fit in one cache block.
@@ -23,19 +23,19 @@ def partition_count(n_rows: int) -> int:
     return max(2 ** math.ceil(math.log2(balanced)), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
 
 
-def spread(rows: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
-    """Deal about ``n_rows`` rows out evenly by a unique key, for work that costs far more per row than a shuffle."""
-    return rows.repartition(partition_count(n_rows), *key)
+def spread(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of about ``n_rows`` rows, dealt out evenly by a unique key and sorted within each partition.
+
+    Sorting fixes every row's position. It also puts similar rows next to each other, and since those take the same
+    branches, a forest trains and scores in about a quarter less time.
+    """
+    return rows.repartition(partition_count(n_rows), *key).select(*columns).sortWithinPartitions(*columns)
 
 
 @contextmanager
 def laid_out(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache ``columns`` for the length of a block, spread evenly and sorted within each partition.
-
-    Sorting fixes every row's position. It also puts similar rows next to each other, and since those take the same
-    branches, trees train about a third faster.
-    """
-    cached = spread(rows, n_rows, key).select(*columns).sortWithinPartitions(*columns).persist()
+    """Keep the result of ``spread`` in the cache for the length of a block."""
+    cached = spread(rows, n_rows, key, columns).persist()
     try:
         cached.count()
         yield cached

@@ -50,11 +50,11 @@ def fit_with_holdout(
 ) -> tuple[dict[str, Model], DataFrame]:
     """The classifiers fitted to the training side of labelled exams, and the held-out side, ready to be scored.
 
-    Walking a forest costs some forty times more than shuffling a row, so the held-out exams are spread evenly too.
+    Walking a forest costs far more than shuffling a row, so the held-out exams are spread evenly too.
     """
-    train, test = split(exams.select(*EXAM_KEY, "label", *STANDARD.inputs))
+    train, test = split(exams)
     models = fit_models(train, classifiers, EXAM_KEY, n_classes=n_classes)
-    return models, spread(test, shared_encoding(models).n_rows, EXAM_KEY)
+    return models, spread(test, shared_encoding(models).n_rows, EXAM_KEY, ["label", *STANDARD.inputs, *EXAM_KEY])
 
 
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:

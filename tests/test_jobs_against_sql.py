@@ -3,6 +3,7 @@
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from auscult.plans import (
     evaluation,
@@ -31,9 +32,9 @@ from auscult.plans import (
 from auscult.streaming import jobs as streams
 from auscult.streaming import jobs_sql as streams_sql
 from tests import samples
-from tests.helpers import AS_IF_HUGE, assert_matches_sql, settings
+from tests.helpers import AS_IF_HUGE, assert_matches_sql
 
-TABLES = ["small_dir", "awkward_dir", "constant_dir", "empty_dir"]
+TABLES = ["small_dir", "awkward_dir", "scattered_dir", "constant_dir", "empty_dir"]
 
 JOB_SQL = {
     ingest.csv_file_audit: ingest_sql.CSV_FILE_AUDIT,
@@ -115,24 +116,27 @@ def scattered_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def as_if_huge(spark) -> SparkSession:
+    session = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="module", params=list(JOB_SQL))
-def comparisons(spark, request) -> dict[str, Future]:
-    """One job against its SQL on each set of tables. Small jobs leave most cores idle, so they run side by side."""
+def comparisons(spark, as_if_huge, request) -> dict[str, Future]:
+    """One job against its SQL on each set of tables, side by side. The scattered ones take the paths of huge tables."""
     job = request.param
 
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(job(spark, data_dir), JOB_SQL[job], data_dir)
+    def compare(tables: str, data_dir: str) -> None:
+        session = as_if_huge if tables == "scattered_dir" else spark
+        assert_matches_sql(job(session, data_dir), JOB_SQL[job], data_dir)
 
     with ThreadPoolExecutor() as pool:
-        return {tables: pool.submit(compare, request.getfixturevalue(tables)) for tables in TABLES}
+        return {tables: pool.submit(compare, tables, request.getfixturevalue(tables)) for tables in TABLES}
 
 
 @pytest.mark.parametrize("tables", TABLES)
 def test_job_matches_its_sql(comparisons, tables):
     comparisons[tables].result()
-
-
-@pytest.mark.parametrize("job", JOB_SQL)
-def test_result_holds_when_rows_are_scattered_and_nothing_is_broadcast(spark, scattered_dir, job):
-    with settings(spark, AS_IF_HUGE):
-        assert_matches_sql(job(spark, scattered_dir), JOB_SQL[job], scattered_dir)
