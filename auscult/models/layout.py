@@ -1,4 +1,4 @@
-"""How rows are spread over tasks for the repeated passes of training.
+"""How rows are spread over tasks for training and for scoring held-out exams.
 
 The layout follows from the rows alone, not from their files or the size of the cluster. A forest draws its bootstrap by
 row position, so this is what makes the same rows give the same model, also when a lost partition is rebuilt.

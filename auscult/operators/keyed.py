@@ -30,6 +30,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def upsert(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``base`` with whole rows replaced or inserted from ``changes``, nulls included."""
+    """``base`` with whole rows replaced or inserted from ``changes``. A column that one side lacks is null there."""
     untouched = join_by_key(base, changes.select(*key), key, "left_anti")
     return untouched.unionByName(changes, allowMissingColumns=True)

@@ -133,7 +133,8 @@ def comparisons(spark, as_if_huge, request) -> dict[str, Future]:
         session = as_if_huge if tables == "scattered_dir" else spark
         assert_matches_sql(job(session, data_dir), JOB_SQL[job], data_dir)
 
-    with ThreadPoolExecutor() as pool:
+    # A starting stream briefly changes its session's settings, so streams take turns.
+    with ThreadPoolExecutor(1 if job in streams.JOBS else len(TABLES)) as pool:
         return {tables: pool.submit(compare, tables, request.getfixturevalue(tables)) for tables in TABLES}
 
 

@@ -1,8 +1,7 @@
 """Jobs give the same result when what executors hold, cached blocks and shuffle files, is lost while they run."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,23 +18,20 @@ def lose_executor_state(spark: SparkSession) -> None:
         environment.blockManager().removeRdd(rdd_id)
 
 
-@contextmanager
-def repeated_losses(spark: SparkSession) -> Iterator[None]:
-    """Lose all state again and again, at growing intervals so that every stage gets its chance to finish."""
-    done, losses = threading.Event(), []
+def losses_between_steps(spark: SparkSession):
+    """Within the block, lose all executor state after each action by which a job computes something ahead."""
+    frame_class = type(spark.range(0))
 
-    def keep_losing() -> None:
-        while not done.wait(0.3 * 1.5 ** len(losses)):
-            losses.append(lose_executor_state(spark))
+    def then_lose(action: Callable) -> Callable:
+        def run(*args, **kwargs):
+            result = action(*args, **kwargs)
+            lose_executor_state(spark)
+            return result
 
-    thread = threading.Thread(target=keep_losing)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-    assert losses
+        return run
+
+    actions = ("checkpoint", "collect", "count", "toArrow")
+    return patch.multiple(frame_class, **{name: then_lose(getattr(frame_class, name)) for name in actions})
 
 
 @pytest.mark.parametrize(
@@ -51,5 +47,5 @@ def repeated_losses(spark: SparkSession) -> Iterator[None]:
 def test_losing_cached_blocks_and_shuffle_files_changes_nothing(spark, small_dir, job):
     with settings(spark, AS_IF_HUGE | {"spark.auscult.maxRowsPerTask": "50"}):
         undisturbed = job(spark, small_dir).toArrow()
-        with repeated_losses(spark):
+        with losses_between_steps(spark):
             assert_same_rows(job(spark, small_dir), undisturbed)
