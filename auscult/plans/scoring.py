@@ -40,7 +40,7 @@ def score_new_exams(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def release_logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the logistic model to all complete exams and store the catalogue of released models with it as the newest.
 
-    Returns the new model's row. The batch and streaming scorers take it up once they are given that catalogue.
+    Returns the new model's row. If ``out_dir`` is the data folder, the scoring jobs use it from their next start.
     """
     catalogue = read_table(spark, data_dir, "released_models")
     fitted = fit_model(labelled_exams(spark, data_dir), logistic_regression(), EXAM_KEY)

@@ -117,7 +117,7 @@ class DeliveryStore:
         self._ledger.append(count_lines(stored), batch)
 
     def load_new_files(self, lines: DataFrame) -> None:
-        """Store the lines of those files that the ledger doesn't list yet."""
+        """Store the lines of those files that the ledger doesn't list yet. A file's lines must arrive together."""
         if self._ledger.exists():
             lines = lines.join(broadcast_if_small(self.ledger().select("file_name")), "file_name", "left_anti")
         self.load_batch(lines, self._ledger.folder.next_batch())

@@ -29,9 +29,6 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def has(self, name: str) -> bool:
-        return self._file_system.exists(self._child(name))
-
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder."""
         depth = pattern.count("/") + 1

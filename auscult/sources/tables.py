@@ -1,7 +1,7 @@
 """The input tables, their declared schemas, and how to read them in one go or as a stream.
 
-A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files. A snapshot that a job
-stored there under ``<name>`` serves batch jobs just as well.
+A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files. If a job has stored a
+table there under ``<name>``, such as a snapshot or a new catalogue of models, batch reads take that one instead.
 """
 
 from collections.abc import Mapping
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auscult.clinical import CATEGORIES, CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS
 from auscult.functions.missing import is_complete
 from auscult.functions.names import quoted
-from auscult.sources.files import Folder
-from auscult.sources.stored import read_published
+from auscult.sources.stored import StoredTable, read_published
 
 FILES_PER_BATCH_SETTING = "spark.auscult.stream.maxFilesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -71,9 +70,9 @@ def ddl(types: Mapping[str, str]) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under the schema it was stored with, so that an absent column is an error and not a column of nulls."""
-    if Folder(spark, data_dir).has(f"{name}.parquet"):
-        return spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return read_published(spark, data_dir, name)
+    if StoredTable(spark, f"{data_dir}/{name}").exists():
+        return read_published(spark, data_dir, name)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_complete_exams(spark: SparkSession, data_dir: str) -> DataFrame:

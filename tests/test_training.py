@@ -122,8 +122,9 @@ def test_new_exams_are_scored_despite_unseen_codes_and_gaps(spark, awkward_dir):
 
 
 def test_a_released_model_scores_like_the_fit_that_it_came_from(spark, awkward_dir, tmp_path):
-    assert scoring.release_logistic_model(spark, awkward_dir, str(tmp_path)).first().model_id == 8
-    catalogue = read_table(spark, str(tmp_path), "released_models")
+    data_dir = samples.write_tables(tmp_path, **samples.awkward_tables())
+    assert scoring.release_logistic_model(spark, data_dir, out_dir=data_dir).first().model_id == 8
+    catalogue = read_table(spark, data_dir, "released_models")
     assert_same_rows(catalogue.where("model_id < 8"), read_table(spark, awkward_dir, "released_models"))
 
     exams = holdout.labelled_exams(spark, awkward_dir)
