@@ -18,7 +18,7 @@ Item = TypeVar("Item")
 Rows = Iterator[tuple]
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Rows:
+def unpack(batches: Iterable[pa.RecordBatch]) -> Rows:
     """The rows as tuples of Python values, in which arrays are NumPy arrays and structs are dicts."""
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
@@ -34,7 +34,7 @@ def map_rows(frame: DataFrame, function: Callable[[Rows], Iterable[tuple]], sche
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(function(_rows(batches)), _ROWS_AT_ONCE):
+        for rows in batched(function(unpack(batches)), _ROWS_AT_ONCE):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), fields)]
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
@@ -58,7 +58,7 @@ def count_keys(frame: DataFrame, keys_of: Callable[[Rows], Iterable[np.ndarray]]
     """How often (``n``) each 64-bit ``key`` is in the arrays that ``keys_of`` yields. Tasks count before they shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrays in in_chunks(keys_of(_rows(batches)), _KEYS_AT_ONCE):
+        for arrays in in_chunks(keys_of(unpack(batches)), _KEYS_AT_ONCE):
             keys, counts = np.unique(np.concatenate(arrays), return_counts=True)
             yield pa.record_batch({"key": keys, "n": counts})
 
