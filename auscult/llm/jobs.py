@@ -1,11 +1,27 @@
 """The corpus jobs: each reads whole tables from a data folder, applies one operator and reports on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.llm import quality, repeats, simhash
+from auscult.llm import chat, fingerprints, mixing, packing, quality, repeats, simhash, suffix_tree, toxicity, warc
+from auscult.runtime import output_folder
 from auscult.sources.tables import read_table
 
+MIX_RECIPE = mixing.Recipe(mixing.repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
+TOXIC_FROM = 0.7
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Render every conversation once per participant, with that one as the assistant and a loss mask to match."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"), tokenizer)
+
+
+def benchmark_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from scaled sketches how much of each benchmark item is somewhere in the documents."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS doc_id", "text")
+    shares = fingerprints.contained_in(items, read_table(spark, data_dir, "documents"))
+    return shares.withColumnRenamed("doc_id", "item_id")
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and reject those that break a base rule or are outliers in their language and source."""
@@ -22,6 +38,33 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources at weights 3, 1, 2, ... into one and a half times the corpus, and report what each document gives."""
+    mix = mixing.plan_mix(read_table(spark, data_dir, "documents"), MIX_RECIPE)
+    return mixing.words_taken(mix).select("document.doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens of balanced cost, and list each piece with its checksum."""
+    pieces = packing.pieces_of(packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer))
+    return pieces.drop("ids")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a probabilistic suffix tree to six sevenths of the documents and give every text its log probability."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    tree = suffix_tree.fit_suffix_tree(docs.where(~held_out))
+    return suffix_tree.score_documents(docs, tree).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 400 bytes or more that occurs twice, and report what went and a digest of what is left."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
@@ -32,3 +75,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a factorization machine to two thirds of the labelled documents and score every text for toxicity."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages to dictionary-compressed WARC files, copies as revisits, and list the records as read back."""
+    folder = f"{output_folder(spark, out_dir)}/archives"
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = warc.index_archives(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split by the CRC-32 of the id's digits, which any other tool can reproduce. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+JOBS = (
+    quality_verdicts,
+    near_duplicates,
+    repeated_passages,
+    benchmark_containment,
+    language_scores,
+    toxicity_scores,
+    source_mix,
+    packed_pieces,
+    chat_perspectives,
+    archive_pages,
+)
