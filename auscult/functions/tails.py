@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From here on, the beta function loses more to rounding (about 1e-9) than its large-sample limit is off.
-_LARGE_SAMPLE = 10_000_000
+# Enough for full precision at the mean of F, where the fraction converges slowest, with up to thousands of classes.
+_FRACTION_TERMS = 200
 
 
 def _special_function(name: str, *arguments: Column) -> Column:
@@ -32,13 +32,38 @@ def chi_square_tail(statistic: Column, dof: Column) -> Column:
 
 
 def f_tail(statistic: Column, df_between: Column, df_within: Column) -> Column:
-    """The chance of an F value above ``statistic``."""
-    explained = statistic * df_between
-    share_within = df_within / (df_within + explained)
-    exact = _special_function("Beta.regularizedBeta", share_within, df_within / 2, df_between / 2)
-    # Bartlett's corrected likelihood ratio, which is chi-square in the limit.
-    limit = chi_square_tail((df_within + df_between / 2 - 1) * F.log1p(explained / df_within), df_between)
-    return _with_limits(statistic, F.when(df_within < _LARGE_SAMPLE, exact).otherwise(limit))
+    """The chance of an F value above ``statistic``, equally precise for ten rows and for a trillion.
+
+    It is the incomplete beta function at the unexplained share of the variation. Below the mean of F its fraction
+    converges badly, so the other tail is computed there.
+    """
+
+    def beta(a: Column, b: Column, odds: Column) -> Column:
+        log_beta = _special_function("Beta.logBeta", a, b)
+        arguments = F.struct(a.alias("a"), b.alias("b"), odds.alias("odds"), log_beta.alias("log_beta"))
+        return F.transform(F.array(arguments), _incomplete_beta)[0]
+
+    odds = statistic * df_between / df_within
+    above, below = beta(df_within / 2, df_between / 2, odds), beta(df_between / 2, df_within / 2, 1 / odds)
+    return _with_limits(statistic, F.when(statistic >= 1, above).otherwise(1 - below))
+
+
+def _incomplete_beta(arguments: Column) -> Column:
+    """The regularised function at x = 1 / (1 + odds), by the continued fraction of DiDonato and Morris (1992).
+
+    On a large table x is almost 1. This form takes 1 - x from the odds, and so never loses it to rounding.
+    """
+    a, b, odds = arguments["a"], arguments["b"], arguments["odds"]
+    x, y = 1 / (1 + odds), odds / (1 + odds)
+    shift = a * y - b * x + 1
+
+    def enclose(inner: Column, m: Column) -> Column:
+        shared = m * (b - m) * x / (a + 2 * m - 1)
+        numerator = shared * x * (a + m - 1) * (a + b + m - 1) / (a + 2 * m - 1)
+        return numerator / (m + shared + (a + m) * (shift + m * (1 + y)) / (a + 2 * m + 1) + inner)
+
+    fraction = a * shift / (a + 1) + F.aggregate(F.sequence(F.lit(_FRACTION_TERMS), F.lit(1)), F.lit(0.0), enclose)
+    return F.exp(-a * F.log1p(odds) - b * F.log1p(1 / odds) - arguments["log_beta"]) / fraction
 
 
 def studentised_range_tail(statistic: Column, groups: Column, dof: Column) -> Column:

@@ -44,8 +44,13 @@ def parse_number(name: str) -> Column:
     return F.expr(f"nanvl({number} % double('inf'), NULL)")
 
 
-def canonical_category(name: str) -> Column:
-    """One spelling per category: '1.0', '001' and '+1' give '1', words go to lower case, and gaps give null."""
+def canonical_spelling(name: str) -> Column:
+    """One spelling per cell: '1.0', '001' and '+1' give '1', and anything else is trimmed and put in lower case."""
     number = parse_number(name)
     is_code = (F.rint(number) == number) & (F.abs(number) < _LARGEST_CODE)
-    return F.when(is_code, number.try_cast("bigint").cast("string")).when(~is_gap(name), F.lower(trim_cell(name)))
+    return F.when(is_code, number.try_cast("bigint").cast("string")).otherwise(F.lower(trim_cell(name)))
+
+
+def canonical_category(name: str) -> Column:
+    """The ``canonical_spelling`` of a category, and null for a gap."""
+    return F.when(~is_gap(name), canonical_spelling(name))

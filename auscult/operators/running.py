@@ -3,17 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auscult.functions.sampling import SEED
 from auscult.operators.keyed import join_by_key
 from auscult.runtime import broadcast_if_small, checkpoint, rows_per_task
 
 # Beyond this many ranges, finding their borders would cost more than longer ranges do.
 _MAX_RANGES = 100_000
-_SAMPLED_ROWS_PER_RANGE = 200
 
 
 def running_totals(
@@ -21,9 +18,9 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<weight>_so_far`` (up to and including the row) and ``<weight>_total`` within each group.
 
-    ``order`` is ascending, starts with a number and must tell the rows of a group apart. A plain window sorts each
-    group in a single task, so it is used only if a count shows that every group fits in one. Otherwise the rows are
-    cut into ranges of that first number, each range is summed on its own, and the ranges before it are added.
+    ``order`` is ascending and must tell the rows of a group apart. A plain window sorts each group in a single task, so
+    it is used only if a count shows that every group fits in one. Otherwise the rows are cut into ranges of the whole
+    key, each range is summed on its own, and the ranges before it are added.
     """
     rows = checkpoint(rows)
     task_rows = rows_per_task(rows.sparkSession)
@@ -32,7 +29,9 @@ def running_totals(
         totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in weights}
         return _so_far(rows, by, order, weights).withColumns(totals)
 
-    ranged = _with_range(rows, order[0], n_rows, min(math.ceil(n_rows / task_rows), _MAX_RANGES))
+    # A sample places the borders, so they are stored: both uses below must see the same ones.
+    ranged = rows.repartitionByRange(min(math.ceil(n_rows / task_rows), _MAX_RANGES), *by, *order)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     group = Window.partitionBy(*by)
     sums = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in weights))
@@ -51,13 +50,3 @@ def running_totals(
 def _so_far(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]) -> DataFrame:
     up_to_here = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({f"{name}_so_far": F.sum(name).over(up_to_here) for name in weights})
-
-
-def _with_range(rows: DataFrame, number: Column | str, n_rows: int, n_ranges: int) -> DataFrame:
-    """Add ``_range``, which rises with ``number``. A sample places the borders; that affects speed, not results."""
-    numbered = rows.withColumn("_number", F.col(number) if isinstance(number, str) else number)
-    sample = numbered.sample(min(1.0, _SAMPLED_ROWS_PER_RANGE * n_ranges / n_rows), SEED)
-    cutter = QuantileDiscretizer(
-        inputCol="_number", outputCol="_range", numBuckets=n_ranges, relativeError=0.1 / n_ranges
-    )
-    return cutter.fit(sample).transform(numbered).drop("_number")

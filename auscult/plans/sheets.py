@@ -1,8 +1,10 @@
 """Making sense of exams that were typed into spreadsheets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.clinical import CATEGORIES, CLINICAL_COLUMNS
+from auscult.functions.text import canonical_spelling
 from auscult.operators.categories import apply_fallback, known_codes
 from auscult.operators.cells import audit_cells, canonical_cells, cast_cells
 from auscult.operators.keyed import latest_per_key
@@ -26,7 +28,8 @@ def canonical_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map category cells to a code of the training exams, directly or by the alias rules, or else to 'unknown'."""
-    cells = canonical_cells(read_table(spark, data_dir, "sheet_rows"), CATEGORIES, keep=["row_id"])
+    spellings = (F.nullif(canonical_spelling(name), F.lit("")).alias(name) for name in CATEGORIES)
+    cells = read_table(spark, data_dir, "sheet_rows").select("row_id", *spellings)
     known = known_codes(read_complete_exams(spark, data_dir), CATEGORIES)
     return apply_fallback(cells, CATEGORIES, known, read_table(spark, data_dir, "code_aliases"))
 

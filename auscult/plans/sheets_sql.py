@@ -9,6 +9,7 @@ _NUMBER = number("@")
 _FAILED = f"(coalesce(@, '') NOT IN ('', '?') AND {_NUMBER} IS NULL)"
 _CANONICAL = f"""CASE WHEN {_NUMBER} % 1 = 0 AND abs({_NUMBER}) < 1e15 THEN ({_NUMBER})::BIGINT::VARCHAR
                       WHEN @ NOT IN ('', '?') THEN lower(@) END AS @"""
+_SPELLING = _CANONICAL.replace("NOT IN ('', '?')", "!= ''")
 
 SHEET_EXAMS = f"""{_TEXTS}, sheet_exams AS (
     SELECT exam_id, site_id, {each(f"{_NUMBER} AS @", CLINICAL_COLUMNS)} FROM texts WHERE exam_id IS NOT NULL
@@ -40,7 +41,7 @@ GROUP BY column_name, top_failed, times
 CANONICAL_CATEGORIES = f"WITH {_TEXTS} SELECT row_id, {each(_CANONICAL, ['sex', *CATEGORIES])} FROM texts"
 
 CATEGORY_FALLBACK = f"""
-WITH {_TEXTS}, {COMPLETE}, {RANKING}, canonical AS (SELECT row_id, {each(_CANONICAL, CATEGORIES)} FROM texts),
+WITH {_TEXTS}, {COMPLETE}, {RANKING}, canonical AS (SELECT row_id, {each(_SPELLING, CATEGORIES)} FROM texts),
 settled AS (
     SELECT row_id, c.column_name, known.code IS NULL AND rule.code IS NOT NULL AS aliased,
            coalesce(known.code::VARCHAR, rule.code::VARCHAR, 'unknown') AS result

@@ -40,18 +40,13 @@ def test_chi_square_with_even_degrees_is_a_poisson_sum(p_values):
     assert p_values(chi_square_tail, tests) == close_to([poisson(statistic / 2, dof // 2) for statistic, dof in tests])
 
 
-@pytest.mark.parametrize(
-    ("sizes", "relative"),
-    [([1, 2, 7, 292, 19_999, 20_001, 10**6, 10**8, 10**12], 1e-10), ([10**7 - 1, 10**7], 2e-9)],
-    ids=["usual sizes", "where the method changes"],
-)
-def test_f_with_four_degrees_has_a_closed_form_however_many_rows(p_values, sizes, relative):
+def test_f_with_four_degrees_has_a_closed_form_however_many_rows(p_values):
     def closed_form(statistic: float, df_between: int, df_within: int) -> float:
         odds = df_between * statistic / df_within
         return math.exp(-df_within / 2 * math.log1p(odds)) * (1 + df_within / 2 * odds / (1 + odds))
 
-    tests = list(product(STATISTICS, [4], sizes))
-    assert p_values(f_tail, tests) == close_to([closed_form(*test) for test in tests], relative)
+    tests = list(product(STATISTICS, [4], [1, 2, 7, 292, 19_999, 10**6, 10**7 - 1, 10**7, 10**8, 10**12]))
+    assert p_values(f_tail, tests) == close_to([closed_form(*test) for test in tests])
 
 
 def test_f_with_one_and_one_degrees_is_a_cauchy_tail(p_values):
