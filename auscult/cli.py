@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -48,7 +49,9 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for module in _MODULES for job in module.JOBS}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {job.__name__: job for module in _MODULES for job in module.JOBS}
 
 
 def _instant(text: str) -> datetime:
@@ -70,32 +73,54 @@ def _common_options() -> argparse.ArgumentParser:
     return common
 
 
-def _parser() -> argparse.ArgumentParser:
-    """One sub-command per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="auscult", description="Load, check, explore and classify cardiac exams.")
+def _whole_numbers(text: str) -> list[int]:
+    return [int(number) for number in text.split(",")]
+
+
+_OPTION_TYPES = {int: int, float: float, datetime | None: _instant, Sequence[int]: _whole_numbers}
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return [parameter for parameter in inspect.signature(function).parameters.values() if parameter.name != "spark"]
+
+
+def _parser(jobs: Jobs, program: str) -> argparse.ArgumentParser:
+    """One sub-command per job, with an option for each of the job's parameters, or for each field of a dataclass."""
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, parents=[_common_options()])
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type={int: int, datetime | None: _instant}.get(parameter.annotation, str),
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-            )
+        for parameter in _parameters(job):
+            for option in _parameters(parameter.annotation) if is_dataclass(parameter.annotation) else [parameter]:
+                command.add_argument(
+                    f"--{option.name.replace('_', '-')}",
+                    type=_OPTION_TYPES.get(option.annotation, str),
+                    required=option.default is option.empty,
+                    default=argparse.SUPPRESS,
+                    help=None if option.default in (None, option.empty) else f"default: {option.default}",
+                )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def _arguments(job: Callable, options: dict) -> dict:
+    """The given options as the job's arguments, with the fields of a dataclass put back together."""
+    for parameter in _parameters(job):
+        if is_dataclass(parameter.annotation):
+            fields = [field.name for field in _parameters(parameter.annotation) if field.name in options]
+            options[parameter.name] = parameter.annotation(**{name: options.pop(name) for name in fields})
+    return options
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "auscult") -> None:
+    options = vars(_parser(jobs, program).parse_args(arguments))
     job, settings, save, show = (options.pop(name) for name in ("job", "conf", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("auscult").setLevel(logging.INFO)
 
     spark = build_session(settings=dict(settings or ()))
-    result = JOBS[job](spark, **options)
+    result = jobs[job](spark, **_arguments(jobs[job], options))
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

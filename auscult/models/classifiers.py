@@ -1,13 +1,14 @@
 """The three classifiers, each fitted together with its feature encoding and saved as one model."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.clinical import N_CLASSES
@@ -18,46 +19,74 @@ from auscult.functions.sampling import SEED
 from auscult.models.encoding import STANDARD, Encoding, FeatureSpec, index_column
 from auscult.models.layout import laid_out
 from auscult.operators.schema import require_numeric
-from auscult.runtime import run_together
+from auscult.runtime import local_frame, run_together
 from auscult.sources.files import VersionedFolder
 
+TREE_DEPTH = 6
+FOREST_DEPTH = 8
+FOREST_TREES = 100
+
+# MLlib numbers a tree's nodes with 32-bit integers.
+_DEEPEST_POSSIBLE = 30
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model to."""
 
 
 def logistic_regression() -> LogisticRegression:
-    """Unpenalised, and multinomial for two classes too: MLlib's binomial form predicts 1 if it has only seen 0.
-
-    This tolerance saves a quarter of the passes and leaves probabilities within 0.0001 of their limit on average.
-    """
-    return LogisticRegression(family="multinomial", maxIter=100, tol=1e-4)
+    """Unpenalised, and multinomial for two classes too: MLlib's binomial form predicts 1 if it has only seen 0."""
+    return LogisticRegression(family="multinomial", maxIter=100)
 
 
-def decision_tree(max_depth: int = 6) -> DecisionTreeClassifier:
+def decision_tree(max_depth: int = TREE_DEPTH, seed: int = SEED) -> DecisionTreeClassifier:
     """A Gini tree. The least gain keeps floating-point dust from passing for an improvement."""
-    return DecisionTreeClassifier(maxDepth=max_depth, minInfoGain=1e-14, seed=SEED)
+    return DecisionTreeClassifier(maxDepth=_checked_depth(max_depth), minInfoGain=1e-14, seed=seed)
 
 
-def random_forest() -> RandomForestClassifier:
-    """100 Gini trees of depth 8. Training remembers each row's nodes and has room to grow a whole level per pass."""
-    return RandomForestClassifier(numTrees=100, maxDepth=8, seed=SEED, cacheNodeIds=True, maxMemoryInMB=512)
+def random_forest(n_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED) -> RandomForestClassifier:
+    """A forest of Gini trees. Training remembers each row's nodes and has room to grow a whole level per pass."""
+    if n_trees < 1:
+        raise ValueError(f"a forest needs at least one tree, not {n_trees}")
+    depth = _checked_depth(max_depth)
+    return RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=seed, cacheNodeIds=True, maxMemoryInMB=512)
 
 
-def all_classifiers() -> dict[str, Estimator]:
-    """The candidates that are compared with each other, by name."""
-    return {make.__name__: make() for make in (logistic_regression, decision_tree, random_forest)}
+def _checked_depth(max_depth: int) -> int:
+    if not 1 <= max_depth <= _DEEPEST_POSSIBLE:
+        raise ValueError(f"a tree's depth must be from 1 to {_DEEPEST_POSSIBLE}, not {max_depth}")
+    return max_depth
 
 
-def feature_stages(encoding: Encoding) -> list[Transformer]:
-    """An encoding as stock MLlib stages, so that a saved pipeline loads in any Spark, without this package."""
-    indices = [f"{encoding.index_sql(name)} AS {quoted(index_column(name))}" for name in encoding.spec.categories]
-    slots = {f"slot_{position}": slot.sql for position, slot in enumerate(encoding.slots)}
-    values = ", ".join(f"{sql} AS {name}" for name, sql in slots.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {values} FROM (SELECT {', '.join(['*', *indices])} FROM __THIS__)"),
-        VectorAssembler(inputCols=list(slots), outputCol="features", handleInvalid="keep"),
-    ]
+def feature_stages(spark: SparkSession, encoding: Encoding) -> list[Transformer]:
+    """An encoding as stock MLlib stages, so that a saved pipeline loads in any Spark, without this package.
+
+    A code is looked up in a hash table and becomes a sparse vector, so neither the plan nor a row's cost grows with the
+    number of codes.
+    """
+    spec, prepare = encoding.spec, SQLTransformer(statement=_preparation(encoding))
+    texts, indicators = ([f"{name}_{form}" for name in spec.categories] for form in ("text", "indicators"))
+    scaled = [f"{name}_scaled" for name in spec.measures]
+    assemble = VectorAssembler(inputCols=[*indicators, *scaled], outputCol="features", handleInvalid="keep")
+    if not spec.categories:
+        return [prepare, assemble]
+
+    # The indexer compares text, so the codes are spelled by the same cast that will spell each row's value.
+    codes = local_frame(spark, [[list(encoding.codes.values())]], "codes array<array<double>>")
+    labels = codes.select(F.col("codes").cast("array<array<string>>")).first().codes
+    indices = list(map(index_column, spec.categories))
+    unseen = "error" if spec.strict else "keep"
+    indexers = [StringIndexerModel.from_labels(*column, handleInvalid=unseen) for column in zip(labels, texts, indices)]
+    no_rows = PipelineModel(indexers).transform(codes.limit(0).select(*(F.lit("").alias(name) for name in texts)))
+    spread_out = OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=spec.strict).fit(no_rows)
+    return [prepare, *indexers, spread_out, assemble]
+
+
+def _preparation(encoding: Encoding) -> str:
+    """SQL that spells each code one way, whatever its type or the sign of its zero, and scales each measure."""
+    texts = [f"string(double({quoted(name)}) + 0D) AS {quoted(f'{name}_text')}" for name in encoding.spec.categories]
+    scaled = [f"{encoding.measure_sql(name)} AS {quoted(f'{name}_scaled')}" for name in encoding.spec.measures]
+    return f"SELECT *, {', '.join(texts + scaled)} FROM __THIS__"
 
 
 @dataclass(frozen=True)
@@ -71,17 +100,26 @@ class Model:
     def classifier(self) -> Transformer:
         return self.pipeline.stages[-1]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and the ``probability`` array. Both are null where a measure is missing."""
+    def score(self, rows: DataFrame, with_status: bool = False) -> DataFrame:
+        """Add ``prediction`` and the ``probability`` array. Both are null where a measure is missing.
+
+        The ``status`` is then 'missing_measure'. It is 'unknown_code' where a row uses an unknown slot, and else 'ok'.
+        """
         scored = self.pipeline.transform(require_numeric(rows, self.encoding.spec.inputs))
         probability = F.when(is_complete(self.encoding.spec.measures), vector_to_array(F.col("probability")))
-        scored = scored.select(*rows.columns, probability.alias("probability"))
-        return scored.select(*rows.columns, top_class("probability").alias("prediction"), "probability")
+        scored = scored.select(*rows.columns, *([self._status()] if with_status else []), probability.alias("_chances"))
+        return scored.withColumns({"prediction": top_class("_chances"), "probability": F.col("_chances")}).drop("_chances")
+
+    def _status(self) -> Column:
+        status = F.when(~is_complete(self.encoding.spec.measures), "missing_measure")
+        for name, codes in self.encoding.codes.items():
+            status = status.when(F.col(index_column(name)) == len(codes), "unknown_code")
+        return status.otherwise("ok").alias("status")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in place of an older one. Until it is complete, readers still get the older one."""
         folder = VersionedFolder(spark, path)
-        with folder.new_part(batch=None, full=True) as part:
+        with folder.new_part() as part:
             self.pipeline.save(f"{folder.path_of(part)}/pipeline")
             folder.write_text(f"{part.name}/encoding.json", self.encoding.to_json())
 
@@ -94,7 +132,9 @@ class Model:
             raise FileNotFoundError(f"no model has been saved at {path}")
         encoding = Encoding.from_json(folder.read_text(f"{parts[-1].name}/encoding.json"))
         model = cls(encoding, PipelineModel.load(f"{folder.path_of(parts[-1])}/pipeline"))
-        same_slots = model.pipeline.stages[0].getStatement() == feature_stages(encoding)[0].getStatement()
+        prepare, *stages = model.pipeline.stages
+        codes = [list(map(float, stage.labels)) for stage in stages if isinstance(stage, StringIndexerModel)]
+        same_slots = prepare.getStatement() == _preparation(encoding) and codes == list(encoding.codes.values())
         if not same_slots or model.classifier.numFeatures != len(encoding.slots):
             raise ValueError(f"the categories, slots and weights of the model at {path} don't line up; retrain it")
         return model
@@ -110,7 +150,7 @@ def training_encoding(train: DataFrame, spec: FeatureSpec = STANDARD) -> Encodin
 
 def fit_encoded(train: DataFrame, encoding: Encoding, classifier: Estimator, n_classes: int = N_CLASSES) -> Model:
     """Fit a classifier to rows that are already laid out for training, and whose encoding is already learned."""
-    stages = feature_stages(encoding)
+    stages = feature_stages(train.sparkSession, encoding)
     # Declaring the classes keeps the probability array whole even if training lacks the highest class.
     labelled = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
     fitted = classifier.fit(PipelineModel(stages).transform(labelled).select("label", "features"))
@@ -126,10 +166,12 @@ def fit_models(
 ) -> dict[str, Model]:
     """Learn the encoding from ``train`` alone and fit the classifiers to its ``label``, side by side.
 
-    ``train`` must be complete in the model's inputs, and ``key`` must tell its rows apart.
+    ``train`` must be complete in the model's inputs, and ``key`` must tell its rows apart. Trees sample rows by their
+    position, so for them the rows are laid out first. A logistic fit reads them where they are.
     """
     encoding = training_encoding(train, spec)
-    with laid_out(train, encoding.n_rows, key, ["label", *spec.inputs]) as rows:
+    in_place = all(isinstance(classifier, LogisticRegression) for classifier in classifiers.values())
+    with nullcontext(train) if in_place else laid_out(train, encoding.n_rows, key, ["label", *spec.inputs]) as rows:
         return run_together(
             train.sparkSession, lambda name: fit_encoded(rows, encoding, classifiers[name], n_classes), classifiers
         )
@@ -156,7 +198,7 @@ def shared_encoding(models: Mapping[str, Model]) -> Encoding:
 
 def score_side_by_side(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's prediction under the model's name, encoding the rows once. No measure may be missing."""
-    scored = PipelineModel(feature_stages(shared_encoding(models))).transform(rows)
+    scored = PipelineModel(feature_stages(rows.sparkSession, shared_encoding(models))).transform(rows)
     for name, model in models.items():
         chances = model.classifier.transform(scored).withColumn("probability", vector_to_array(F.col("probability")))
         scored = chances.withColumn(name, top_class("probability")).drop("rawPrediction", "probability", "prediction")

@@ -1,23 +1,22 @@
-"""From raw columns to feature slots: category indicators first, then scaled measures.
+"""What a model learns about its inputs: the codes that get an indicator slot, and the scale of each measure.
 
-What MLlib's indexer, one-hot encoder and scaler learn in a scan each is learned here in one scan, and applied as plain
-SQL expressions. Codes are compared as numbers, so a model trained on the integer 3 recognises 3.0 in a later feed.
+What MLlib's indexer and scaler learn in a scan each is learned here in one. Codes are compared as numbers, so a model
+trained on the integer 3 recognises 3.0 in a later feed. A model has weights for every code, so its codes are among its
+parameters. Feature tables need no model, and keep their codes in a table instead: see ``codebook``.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from auscult.clinical import CATEGORIES, MEASURES
-from auscult.functions.missing import as_number, is_complete
-from auscult.functions.names import double_literal, quoted, text_literal
-
-# Every code takes a slot in every row. A column with more codes than this is an identifier, not a category.
-MAX_CODES = 10_000
+from auscult.functions.missing import as_number
+from auscult.functions.names import double_literal, quoted
 
 
 @dataclass(frozen=True)
@@ -47,13 +46,18 @@ def code_text(code: float) -> str:
     return np.format_float_positional(code + 0.0, trim="-")
 
 
+def index_column(category: str) -> str:
+    """The name of the column that holds a category's rank."""
+    return f"{category}_index"
+
+
 @dataclass(frozen=True)
 class Slot:
-    """One position of the feature vector. ``kind`` is 'code', 'unknown' or 'measure'."""
+    """One position of the feature vector, and the training rows behind it. ``kind`` is 'code', 'unknown' or 'measure'."""
 
     column_name: str
     kind: str
-    sql: str
+    n_rows: int
     code: float | None = None
 
     @property
@@ -62,124 +66,75 @@ class Slot:
 
 
 @dataclass(frozen=True)
-class Encoding:
-    """What was learned from ``n_rows`` training rows. ``codes`` are in slot order, and ``counts`` belong to them."""
+class Scaling:
+    """What is subtracted from each measure and what it is then divided by, as learned from ``n_rows`` rows."""
 
     spec: FeatureSpec
-    codes: Mapping[str, Sequence[float]]
+    n_rows: int
     means: Mapping[str, float]
     stddevs: Mapping[str, float]
-    n_rows: int = 0
-    counts: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
-    def learn(cls, rows: DataFrame, spec: FeatureSpec = STANDARD) -> "Encoding":
-        """Rank each category's codes by falling count, ties by their text, and take each measure's mean and spread."""
-        groups = _profile_by_code(rows, spec)
-        ranked = {name: _ranked_codes(groups, name) for name in spec.categories}
-        # The group of all rows is the largest one. Without rows there is no group, and every measure is constant.
-        zeros = [0.0] * len(spec.measures)
-        overall = max(groups, key=lambda group: group["_n"], default=Row(_n=0, _means=zeros, _stddevs=zeros))
-        return cls(
-            spec,
-            codes={name: list(counts) for name, counts in ranked.items()},
-            means=dict(zip(spec.measures, overall["_means"], strict=True)),
-            stddevs=dict(zip(spec.measures, overall["_stddevs"], strict=True)),
-            n_rows=overall["_n"],
-            counts={name: list(counts.values()) for name, counts in ranked.items()},
-        )
+    def learn(cls, rows: DataFrame, spec: FeatureSpec = STANDARD) -> Self:
+        return cls(spec, *_scales(rows.select(*map(as_number, spec.measures)).agg(*_profile(spec)).first(), spec))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)
 
     @classmethod
-    def from_json(cls, text: str) -> "Encoding":
+    def from_json(cls, text: str) -> Self:
         fields = json.loads(text)
         spec = {name: tuple(value) if isinstance(value, list) else value for name, value in fields.pop("spec").items()}
         return cls(FeatureSpec(**spec), **fields)
 
-    def index_sql(self, category: str) -> str:
-        """The rank of a row's code. An unseen or missing code ranks after all known ones, or fails if strict."""
-        codes, name = self.codes[category], quoted(category)
-        unknown = str(len(codes))
-        if self.spec.strict:
-            problem = text_literal(f"unseen or missing code in {category}:")
-            unknown = f"int(raise_error(concat_ws(' ', {problem}, string({name}))))"
-        branches = " ".join(f"WHEN {double_literal(code)} THEN {rank}" for rank, code in enumerate(codes))
-        return f"CASE {name} {branches} ELSE {unknown} END" if codes else unknown
-
     def measure_sql(self, measure: str) -> str:
         """The measure as the model sees it. If it is scaled and was constant in training, that is 0."""
-        value = f"double({quoted(measure)})"
-        if self.spec.scale and not self.stddevs[measure]:
-            return "0D"
-        if self.spec.centre:
-            value = f"({value} - {double_literal(self.means[measure])})"
-        return f"{value} / {double_literal(self.stddevs[measure])}" if self.spec.scale else value
+        mean, stddev = double_literal(self.means[measure]), double_literal(self.stddevs[measure])
+        return f"(double({quoted(measure)}) - {mean}) / {stddev}" if self.stddevs[measure] else "0D"
+
+
+@dataclass(frozen=True)
+class Encoding(Scaling):
+    """A scaling together with each category's ``codes`` in slot order, and their ``counts`` in training."""
+
+    codes: Mapping[str, Sequence[float]]
+    counts: Mapping[str, Sequence[int]]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, spec: FeatureSpec = STANDARD) -> Self:
+        """Rank each category's codes by falling count, ties by their text, and take each measure's mean and spread."""
+        sets = [[], *([name] for name in spec.categories)]
+        grouped = rows.select(*map(as_number, spec.inputs)).groupingSets(sets, *spec.categories)
+        groups = grouped.agg(*_profile(spec)).collect()
+        ranked = {name: _ranked_codes(groups, name) for name in spec.categories}
+        # The group of all rows is the largest one. Without rows there is none.
+        overall = max(groups, key=lambda group: group["_n"], default=None)
+        codes = {name: list(counts) for name, counts in ranked.items()}
+        return cls(spec, *_scales(overall, spec), codes, {name: list(ranked[name].values()) for name in ranked})
 
     @property
     def slots(self) -> list[Slot]:
-        """The layout of the feature vector. Indicator slots refer to the columns that ``with_indices`` adds."""
+        """The layout of the feature vector: category indicators first, then the measures."""
         slots = []
         for name in self.spec.categories:
-            codes = self.codes[name][:-1] if self.spec.strict else [*self.codes[name], None]
-            for rank, code in enumerate(codes):
-                indicator = f"IF({quoted(index_column(name))} = {rank}, 1D, 0D)"
-                slots.append(Slot(name, "unknown" if code is None else "code", indicator, code))
-        return slots + [Slot(name, "measure", self.measure_sql(name)) for name in self.spec.measures]
-
-    def rows_behind(self, slot: Slot) -> int:
-        """How many training rows had the slot's code; all of them for a measure."""
-        if slot.kind == "code":
-            return self.counts[slot.column_name][self.codes[slot.column_name].index(slot.code)]
-        return self.n_rows if slot.kind == "measure" else 0
-
-    def with_indices(self, rows: DataFrame) -> DataFrame:
-        """Add ``<category>_index`` for each category."""
-        return rows.withColumns({index_column(name): F.expr(self.index_sql(name)) for name in self.spec.categories})
-
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the indices and the ``features`` array, which is null where a measure is missing."""
-        usable = is_complete(self.spec.measures)
-        if self.spec.strict:
-            # A category with a single code has no slot, so nothing else would look at its value.
-            usable = ~self._has_unknown_code() & usable
-        features = F.expr(f"array({', '.join(slot.sql for slot in self.slots)})")
-        return self.with_indices(rows).withColumn("features", F.when(usable, features))
-
-    def status(self) -> Column:
-        """'missing_measure' where a row can't be scored, 'unknown_code' where it uses an unknown slot, else 'ok'."""
-        return (
-            F.when(~is_complete(self.spec.measures), "missing_measure")
-            .when(self._has_unknown_code(), "unknown_code")
-            .otherwise("ok")
-        )
-
-    def _has_unknown_code(self) -> Column:
-        tests = (f"{self.index_sql(name)} = {len(self.codes[name])}" for name in self.spec.categories)
-        return F.expr(" OR ".join(tests) or "false")
+            known = [Slot(name, "code", n, code) for code, n in zip(self.codes[name], self.counts[name], strict=True)]
+            slots += known[:-1] if self.spec.strict else [*known, Slot(name, "unknown", 0)]
+        return slots + [Slot(name, "measure", self.n_rows) for name in self.spec.measures]
 
 
-def index_column(category: str) -> str:
-    """The name of the column that holds a category's rank."""
-    return f"{category}_index"
+def _profile(spec: FeatureSpec) -> list[Column]:
+    """Aggregates for the row count, and for the means and spreads if the spec has a use for them."""
+    mean = "avg({0})" if spec.centre else "0D"
+    spread = "IF(min({0}) < max({0}), stddev_samp({0}), 0D)" if spec.scale else "1D"
+    means, stddevs = (", ".join(figure.format(quoted(name)) for name in spec.measures) for figure in (mean, spread))
+    return [F.expr("count(*) AS _n"), F.expr(f"array({means}) AS _means"), F.expr(f"array({stddevs}) AS _stddevs")]
 
 
-def _profile_by_code(rows: DataFrame, spec: FeatureSpec) -> list[Row]:
-    """Size, means and spreads of all rows together and of the rows of each code, from one scan."""
-    spreads = (f"IF(min({name}) < max({name}), stddev_samp({name}), 0D)" for name in map(quoted, spec.measures))
-    sets = [[], *([name] for name in spec.categories)]
-    grouped = rows.select(*map(as_number, spec.inputs)).groupingSets(sets, *spec.categories)
-    profile = grouped.agg(
-        F.count("*").alias("_n"),
-        F.array(*map(F.avg, spec.measures)).alias("_means"),
-        F.array(*map(F.expr, spreads)).alias("_stddevs"),
-    )
-    most_groups = MAX_CODES + 1
-    groups = profile.take(most_groups + 1)
-    if len(groups) > most_groups:
-        raise ValueError(f"{', '.join(spec.categories)} hold more than {MAX_CODES} codes: too many for indicators")
-    return groups
+def _scales(profile: Row | None, spec: FeatureSpec) -> tuple[int, dict[str, float], dict[str, float]]:
+    """Row count, means and spreads. Without rows every measure is constant."""
+    if not profile or not profile["_n"]:
+        return 0, dict.fromkeys(spec.measures, 0.0), dict.fromkeys(spec.measures, 0.0)
+    return profile["_n"], dict(zip(spec.measures, profile["_means"])), dict(zip(spec.measures, profile["_stddevs"]))
 
 
 def _ranked_codes(groups: Sequence[Row], category: str) -> dict[float, int]:

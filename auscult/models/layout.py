@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from auscult.runtime import cached
+
 # Fewer rows than this are not worth a second task.
 _ROWS_WORTH_A_TASK = 3_600
 
@@ -35,9 +37,6 @@ def spread(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[s
 @contextmanager
 def laid_out(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[str]) -> Iterator[DataFrame]:
     """Keep the result of ``spread`` in the cache for the length of a block."""
-    cached = spread(rows, n_rows, key, columns).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    with cached(spread(rows, n_rows, key, columns)) as kept:
+        kept.count()
+        yield kept

@@ -1,5 +1,6 @@
 """Two-class logistic models fitted to full convergence, for when the coefficients themselves are the result."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 
 from auscult.functions.names import quoted
 from auscult.functions.sampling import uniform_draw
-from auscult.models.layout import laid_out
 from auscult.operators.keyed import join_by_key
-from auscult.runtime import broadcast_if_small, checkpoint, rows_per_task
+from auscult.runtime import broadcast_if_small, cached, checkpoint, rows_per_task
 
 # Near the answer a Newton step squares the error, so after a step this small about twelve digits are right.
 _TOLERANCE = 1e-6
@@ -23,12 +23,16 @@ _MAX_STEPS = 100
 # The state of a search: the best coefficients so far, their penalised loss, and the step to try from them.
 _SEARCH_SCHEMA = "best array<double>, best_loss double, step array<double>"
 
+log = logging.getLogger(__name__)
 
-def fit_unpenalised(rows: DataFrame, n_rows: int, terms: Sequence[str], key: Sequence[str]) -> dict[str, float]:
+
+def fit_unpenalised(rows: DataFrame, terms: Sequence[str], max_steps: int = 40) -> dict[str, float]:
     """The maximum-likelihood coefficients of ``label`` on the ``terms``, which must vary, and on 'intercept'."""
-    regression = GeneralizedLinearRegression(family="binomial", tol=_TOLERANCE, maxIter=40)
-    with laid_out(rows, n_rows, key, ["label", *terms]) as cached:
-        fitted = regression.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(cached))
+    regression = GeneralizedLinearRegression(family="binomial", tol=_TOLERANCE, maxIter=max_steps)
+    with cached(rows.select("label", *terms)) as kept:
+        fitted = regression.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(kept))
+    if fitted.summary.numIterations >= max_steps:
+        log.warning("a logistic fit has not converged after %d steps; a term may separate the classes", max_steps)
     return {"intercept": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}
 
 
@@ -55,7 +59,9 @@ def fit_per_group(rows: DataFrame, by: str, terms: Sequence[str], key: Sequence[
     if not large.isEmpty():
         solved = checkpoint(solved)
         starts = solved.where("n_large IS NOT NULL").select(by, F.col("n_large").alias("n"), "best")
-        solved = solved.where("n_large IS NULL").drop("n_large").unionByName(_refine(rows, starts, by, terms))
+        with cached(join_by_key(rows, large, [by], "left_semi").select(by, "label", *terms)) as of_large_groups:
+            refined = _refine(of_large_groups, starts, by, terms)
+        solved = solved.where("n_large IS NULL").drop("n_large").unionByName(refined)
     return solved.select(by, "n", F.col("best").alias("coefficients"))
 
 

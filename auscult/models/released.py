@@ -1,100 +1,111 @@
-"""Linear models as rows of a table, the form in which they are released and can be applied without MLlib."""
+"""Linear models as rows of a table, the form in which they are released and can be applied without MLlib.
+
+A released model is multinomial logistic: an intercept per class, and a weight per class and slot. It is applied by
+putting its columns beside each exam, as constants if there is one model and by a join if there are many.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from auscult.clinical import CATEGORIES, MEASURES, N_CLASSES
 from auscult.functions.arrays import top_class
 from auscult.functions.missing import is_complete
-from auscult.functions.names import double_literal, quoted
+from auscult.functions.names import double_literal
 from auscult.models.classifiers import Model
-from auscult.models.encoding import STANDARD, Encoding, index_column
 from auscult.operators.schema import require_numeric
+from auscult.runtime import broadcast_if_small
 
-# Weights become constants in the plan, so only a catalogue of this size can be applied in one job.
-MAX_MODELS = 1_000
+INPUTS = (*CATEGORIES, *MEASURES)
 
 # Standardised measures are held within this size, so that absurd ones saturate a probability and never overflow.
 _LARGEST_INPUT = double_literal(1e290)
+_CLASSES = range(N_CLASSES)
 
 
-@dataclass(frozen=True)
-class ReleasedModel:
-    """A multinomial logistic model: an intercept per class, and a weight per class and slot."""
-
-    model_id: int
-    encoding: Encoding
-    intercepts: Sequence[float]
-    weights: Sequence[Sequence[float]]
-
-    @classmethod
-    def from_row(cls, row: Row) -> "ReleasedModel":
-        encoding = Encoding(
-            STANDARD,
-            codes={name: row[f"{name}_codes"] for name in STANDARD.categories},
-            means=dict(zip(STANDARD.measures, row.means, strict=True)),
-            stddevs=dict(zip(STANDARD.measures, row.stddevs, strict=True)),
-        )
-        if [len(weights) for weights in row.weights] != [len(encoding.slots)] * len(row.intercepts):
-            raise ValueError(f"the weights of released model {row.model_id} don't match its codes and classes")
-        return cls(row.model_id, encoding, row.intercepts, row.weights)
-
-    @classmethod
-    def from_fitted(cls, model_id: int, model: Model) -> "ReleasedModel":
-        """The weights of a logistic model that was fitted here."""
-        intercepts, weights = model.classifier.interceptVector, model.classifier.coefficientMatrix
-        return cls(model_id, model.encoding, intercepts.toArray().tolist(), weights.toArray().tolist())
-
-    def to_row(self) -> tuple:
-        """The model's fields in the order of the catalogue's columns."""
-        codes = [self.encoding.codes[name] for name in STANDARD.categories]
-        means = [self.encoding.means[name] for name in STANDARD.measures]
-        stddevs = [self.encoding.stddevs[name] for name in STANDARD.measures]
-        return self.model_id, *codes, means, stddevs, self.intercepts, self.weights
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and the ``probability`` array, null where a measure is missing. Works on streams too."""
-        spec, classes = self.encoding.spec, range(len(self.intercepts))
-        inputs = (
-            f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, {self.encoding.measure_sql(name)})) AS _input_{j}"
-            for j, name in enumerate(spec.measures)
-        )
-        highest = f"greatest({', '.join(f'_score_{k}' for k in classes)})"
-        total = " + ".join(f"_odds_{k}" for k in classes)
-        probability = F.expr(f"array({', '.join(f'_odds_{k} / ({total})' for k in classes)})")
-        return (
-            self.encoding.with_indices(require_numeric(rows, spec.inputs))
-            .selectExpr("*", *inputs)
-            .selectExpr("*", *(f"{self._class_score(k)} AS _score_{k}" for k in classes))
-            .selectExpr("*", *(f"exp(_score_{k} - {highest}) AS _odds_{k}" for k in classes))
-            .withColumn("probability", F.when(is_complete(spec.measures), probability))
-            .select(*rows.columns, top_class("probability").alias("prediction"), "probability")
-        )
-
-    def _class_score(self, k: int) -> str:
-        """Of a category's indicators exactly one is 1, so its share of the sum is a lookup by index."""
-        weights = map(double_literal, self.weights[k])
-        terms = [double_literal(self.intercepts[k])]
-        for name, codes in self.encoding.codes.items():
-            terms.append(f"array({', '.join(islice(weights, len(codes) + 1))})[{quoted(index_column(name))}]")
-        terms.extend(f"{weight} * _input_{j}" for j, weight in enumerate(weights))
-        return " + ".join(terms)
-
-
-def newest_model(catalogue: DataFrame) -> ReleasedModel:
-    """The model with the highest ``model_id``."""
-    row = catalogue.orderBy(F.desc("model_id")).first()
-    if row is None:
-        raise ValueError("no model has been released")
-    return ReleasedModel.from_row(row)
+def as_release(model_id: int, model: Model) -> tuple:
+    """A logistic model that was fitted here, as a row of the catalogue."""
+    encoding, fitted = model.encoding, model.classifier
+    codes = [encoding.codes[name] for name in CATEGORIES]
+    scales = [[figures[name] for name in MEASURES] for figures in (encoding.means, encoding.stddevs)]
+    weights = [values.toArray().tolist() for values in (fitted.interceptVector, fitted.coefficientMatrix)]
+    return model_id, *codes, *scales, *weights
 
 
-def all_models(catalogue: DataFrame) -> list[ReleasedModel]:
-    """Every model of the catalogue."""
-    rows = catalogue.take(MAX_MODELS + 1)
-    if not 0 < len(rows) <= MAX_MODELS:
-        raise ValueError(f"the catalogue must hold between 1 and {MAX_MODELS} models")
-    return [ReleasedModel.from_row(row) for row in rows]
+def with_newest_model(exams: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each exam beside the model with the highest ``model_id``. Works on streams too."""
+    model = catalogue.orderBy(F.desc("model_id")).first()
+    if model is None:
+        raise ValueError("no model has been released")
+    _check_layout(model)
+    constants = (f"{_literal(value)} AS {name}" for name, value in model.asDict().items())
+    return require_numeric(exams, INPUTS).selectExpr("*", *constants)
+
+
+def with_every_model(exams: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each exam beside each model. A catalogue that is small enough to broadcast costs one pass over the exams."""
+    return require_numeric(exams, INPUTS).crossJoin(broadcast_if_small(catalogue))
+
+
+def score(exams_with_model: DataFrame) -> DataFrame:
+    """Add ``prediction`` and the ``probability`` array, null where a measure is missing."""
+    highest = f"greatest({', '.join(f'_score_{k}' for k in _CLASSES)})"
+    total = " + ".join(f"_odds_{k}" for k in _CLASSES)
+    probability = F.expr(f"array({', '.join(f'_odds_{k} / ({total})' for k in _CLASSES)})")
+    return (
+        _with_class_scores(exams_with_model)
+        .selectExpr("*", *(f"exp(_score_{k} - {highest}) AS _odds_{k}" for k in _CLASSES))
+        .withColumn("probability", F.when(is_complete(MEASURES), probability))
+        .select(*exams_with_model.columns, top_class("probability").alias("prediction"), "probability")
+    )
+
+
+def explain(exams_with_model: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Split the ``log_odds`` of the likeliest ``disease_class`` against none into a ``baseline`` and a part per input.
+
+    Everything is null where a measure is missing.
+    """
+    scored = _with_class_scores(exams_with_model).withColumn("_diseases", F.array(*(f"_score_{k}" for k in _CLASSES[1:])))
+    scored = scored.withColumn("_class", (top_class("_diseases") + 1).cast("int"))
+    figures = {
+        "disease_class": "_class",
+        "log_odds": "array_max(_diseases) - _score_0",
+        "baseline": "intercepts[_class] - intercepts[0]",
+        **{name: f"_value_{name} * (weights[_class][_slot_{name}] - weights[0][_slot_{name}])" for name in INPUTS},
+    }
+    return scored.select(*keep, *(F.when(is_complete(MEASURES), F.expr(sql)).alias(name) for name, sql in figures.items()))
+
+
+def _with_class_scores(rows: DataFrame) -> DataFrame:
+    """Of a category's indicators exactly one is 1, so every input comes down to one slot and one value."""
+    terms, first = [], "0"
+    for name in CATEGORIES:
+        # An unlisted or missing code has position 0, which wraps round to the slot after the listed ones.
+        width = f"(size({name}_codes) + 1)"
+        index = f"int(pmod(zeroifnull(array_position({name}_codes, double({name}))) - 1, {width}))"
+        terms += [f"{first} + {index} AS _slot_{name}", f"1D AS _value_{name}"]
+        first += f" + {width}"
+    for at, name in enumerate(MEASURES):
+        value = f"IF(stddevs[{at}] = 0, 0D, (double({name}) - means[{at}]) / nullif(stddevs[{at}], 0D))"
+        bounded = f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, {value}))"
+        terms += [f"{first} + {at} AS _slot_{name}", f"{bounded} AS _value_{name}"]
+    products = (" + ".join(f"weights[{k}][_slot_{name}] * _value_{name}" for name in INPUTS) for k in _CLASSES)
+    scores = (f"intercepts[{k}] + {weighted} AS _score_{k}" for k, weighted in enumerate(products))
+    return rows.selectExpr("*", *terms).selectExpr("*", *scores)
+
+
+def _check_layout(model: Row) -> None:
+    n_slots = sum(len(model[f"{name}_codes"]) + 1 for name in CATEGORIES) + len(MEASURES)
+    if list(map(len, model.weights)) != [n_slots] * N_CLASSES or len(model.intercepts) != N_CLASSES:
+        raise ValueError(f"the weights of released model {model.model_id} don't match its codes and classes")
+
+
+def _literal(value: int | list) -> str:
+    """A list of numbers is spelled as one text, so the plan is as small for 10,000 codes as for three."""
+    if isinstance(value, int):
+        return f"{value}L"
+    if value and isinstance(value[0], list):
+        return f"array({', '.join(map(_literal, value))})"
+    numbers = f"split('{' '.join(map(repr, value))}', ' ')" if value else "array()"
+    return f"cast({numbers} AS array<double>)"

@@ -13,7 +13,10 @@ from auscult.runtime import local_frame, output_folder
 
 @dataclass(frozen=True)
 class Node:
-    """A node with the training rows that reach it. The first child takes those whose slot is at most the threshold."""
+    """A node with the training rows that reach it.
+
+    The first child takes those whose measure is at most the threshold, or whose indicator is equal to it.
+    """
 
     class_counts: list[int]
     slot: Slot | None = None
@@ -60,7 +63,7 @@ def rule_table(spark: SparkSession, model: Model) -> DataFrame:
         if node.slot and node.slot.kind == "measure":
             rule = (node.slot.column_name, None, node.threshold)
         elif node.slot:
-            rule, children = (node.slot.column_name, node.slot.code, None), children[::-1]
+            rule, children = (node.slot.column_name, node.slot.code, None), children if node.threshold else children[::-1]
         yield number, *rule, sum(node.class_counts), node.class_counts, node.prediction
         for side, child in enumerate(children):
             yield from rules(child, 2 * number + side)

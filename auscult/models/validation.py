@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auscult.functions.sampling import fold_number
+from auscult.functions.sampling import SEED, fold_number
 from auscult.models.classifiers import Model, fit_encoded, score_side_by_side, training_encoding
 from auscult.models.encoding import STANDARD, Encoding
 from auscult.models.layout import laid_out
@@ -19,7 +19,7 @@ _FORESTS_AT_ONCE = 2
 
 
 def out_of_fold_predictions(
-    rows: DataFrame, classifiers: Mapping[str, Estimator], key: Sequence[str], folds: int
+    rows: DataFrame, classifiers: Mapping[str, Estimator], key: Sequence[str], folds: int, seed: int = SEED
 ) -> DataFrame:
     """Each row's ``fold`` and ``label``, and under each classifier's name a prediction made without that fold.
 
@@ -27,7 +27,7 @@ def out_of_fold_predictions(
     a row reaches the models that predict it.
     """
     spark = rows.sparkSession
-    numbered = rows.withColumn("fold", fold_number(key, folds))
+    numbered = rows.withColumn("fold", fold_number(key, folds, seed))
     with laid_out(numbered, rows.count(), key, ["label", *STANDARD.inputs, "fold", *key]) as cached:
 
         def encode(fold: int) -> Encoding:

@@ -33,6 +33,12 @@ def _boxes(ranked: DataFrame, key: Sequence[str]) -> DataFrame:
     return broadcast_if_small(quartiles.withColumns(fences))
 
 
+def medians(counts: DataFrame) -> DataFrame:
+    """The exact ``median`` of each column of a table of value counts."""
+    ranked = running_totals(counts, ["column_name"], ["value"], ["n"])
+    return ranked.groupBy("column_name").agg(_quantile(0.5).alias("median"))
+
+
 def box_figures(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact figures per column and group. A whisker ends at the furthest value within the fences, or at the box."""
     key = ["column_name", *by]

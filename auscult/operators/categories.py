@@ -21,8 +21,9 @@ def known_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rank_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number each column's integer codes from 0 by falling count, ties by their text, as a feature encoding does."""
-    counts = value_counts(rows, columns).withColumns({"category": F.col("value").cast("string"), "codes": F.lit(1)})
+    """Number each column's codes from 0 by falling count, ties by their text, as a feature encoding does."""
+    text = F.regexp_replace(F.col("value").cast("string"), r"\.0$", "")
+    counts = value_counts(rows, columns).withColumns({"category": text, "codes": F.lit(1)})
     ranked = running_totals(counts, ["column_name"], [-F.col("n"), "category"], ["codes"])
     return ranked.selectExpr("column_name", "value", "category", "n", "int(codes_so_far - 1) AS category_index")
 

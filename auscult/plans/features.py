@@ -1,17 +1,21 @@
 """Turning exams into model-ready numbers."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auscult.clinical import CATEGORIES, MEASURES
-from auscult.models.encoding import Encoding, FeatureSpec, index_column
+from auscult.models.codebook import Codebook
+from auscult.models.encoding import FeatureSpec, Scaling, index_column
 from auscult.operators.categories import rank_codes
 from auscult.plans.holdout import labelled_exams
-from auscult.runtime import local_frame, output_folder
-from auscult.sources.stored import publish
+from auscult.runtime import output_folder
+from auscult.sources.stored import StoredTable
 from auscult.sources.tables import read_complete_exams, read_intake_exams
 
 INDEX_COLUMNS = tuple(map(index_column, CATEGORIES))
+FIRST_CUT_OFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,37 +25,83 @@ def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every position of the feature vector back to its source column and category."""
-    encoding = Encoding.learn(read_complete_exams(spark, data_dir))
-    slots = encoding.slots if encoding.n_rows else []
-    rows = ((position, slot.column_name, slot.kind, slot.category) for position, slot in enumerate(slots))
-    return local_frame(spark, rows, "slot int, column_name string, kind string, category string")
+    codebook = Codebook.learn(read_complete_exams(spark, data_dir))
+    return codebook.slots().where(F.lit(codebook.scaling.n_rows > 0)).select("slot", "column_name", "kind", "category")
 
 
 def standardise_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the five measures to mean 0 and standard deviation 1. A constant one becomes 0."""
     exams = read_complete_exams(spark, data_dir)
-    encoding = Encoding.learn(exams, FeatureSpec(categories=()))
-    return exams.select("exam_id", *(F.expr(encoding.measure_sql(name)).alias(name) for name in MEASURES))
+    scaling = Scaling.learn(exams)
+    return exams.select("exam_id", *(F.expr(scaling.measure_sql(name)).alias(name) for name in MEASURES))
+
+
+def build_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: datetime | None = None
+) -> DataFrame:
+    """Learn category indices and scaling from the complete exams, and store them beside every exam's feature vector.
+
+    With a ``cut_off``, only the exams that were loaded before it count.
+    """
+    folder, exams = output_folder(spark, out_dir), labelled_exams(spark, data_dir)
+    exams = exams.where(F.col("loaded_at") < cut_off) if cut_off else exams
+    codebook, table = Codebook.learn(exams), _feature_table(spark, folder)
+    # Each build has an encoding of its own, so one that stops half way leaves the old vectors with the old encoding.
+    encoding = f"feature_encodings/{table.folder.next_batch()}"
+    codebook.save(f"{folder}/{encoding}")
+    return table.replace(_feature_rows(codebook, exams), encoding=encoding)
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn category indices and scaling from the complete exams and store every exam's feature vector."""
-    exams = labelled_exams(spark, data_dir)
-    features = Encoding.learn(exams).with_features(exams).select("exam_id", *INDEX_COLUMNS, "features", "label")
-    return publish(features, output_folder(spark, out_dir), "features")
+def add_to_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Add the complete exams that the stored feature table lacks, in its saved encoding. Nothing is learned anew."""
+    codebook, table = _saved_codebook(spark, out_dir), _feature_table(spark, out_dir)
+    if codebook.scaling.n_rows:
+        lacking = labelled_exams(spark, data_dir).join(table.read(), "exam_id", "left_anti")
+        table.append(_feature_rows(codebook, lacking), **table.notes())
+    return table.read()
+
+
+def extend_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: datetime | None = FIRST_CUT_OFF
+) -> DataFrame:
+    """Keep a feature table whose slots and scale never change: built from the loads before ``cut_off``, then extended."""
+    folder = output_folder(spark, out_dir)
+    if not _feature_table(spark, folder).exists() or not _saved_codebook(spark, folder).scaling.n_rows:
+        build_feature_table(spark, data_dir, folder, cut_off)
+    return add_to_feature_table(spark, data_dir, folder)
 
 
 def strict_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build lean vectors: the rarest code dropped, no slot for unknown codes, measures scaled but not centred."""
     exams = read_complete_exams(spark, data_dir)
-    encoding = Encoding.learn(exams, FeatureSpec(centre=False, strict=True))
-    return encoding.with_features(exams).select("exam_id", "features")
+    codebook = Codebook.learn(exams, FeatureSpec(centre=False, strict=True))
+    return codebook.with_features(exams).select("exam_id", "features")
+
+
+def encode_new_exams(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
+    """Encode each intake exam with what was learned from the training exams. Unseen codes take the unknown slot.
+
+    With ``features_dir``, the encoding is the one that was saved there beside the feature table.
+    """
+    if features_dir:
+        codebook = _saved_codebook(spark, features_dir)
+    else:
+        codebook = Codebook.learn(read_complete_exams(spark, data_dir))
+    return codebook.with_features(read_intake_exams(spark, data_dir)).select("exam_id", *INDEX_COLUMNS, "features")
+
+
+def _feature_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/features")
+
+
+def _saved_codebook(spark: SparkSession, folder: str) -> Codebook:
+    if not (encoding := _feature_table(spark, folder).notes().get("encoding")):
+        raise FileNotFoundError(f"no feature table has been built in {folder}")
+    return Codebook.load(spark, f"{folder}/{encoding}")
 
 
-def encode_new_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each intake exam with what was learned from the training exams. Unseen codes take the unknown slot."""
-    encoding = Encoding.learn(read_complete_exams(spark, data_dir))
-    return encoding.with_features(read_intake_exams(spark, data_dir)).select("exam_id", *INDEX_COLUMNS, "features")
+def _feature_rows(codebook: Codebook, exams: DataFrame) -> DataFrame:
+    return codebook.with_features(exams).select("exam_id", *INDEX_COLUMNS, "features", "label")
 
 
 JOBS = (
@@ -59,6 +109,8 @@ JOBS = (
     feature_slots,
     standardise_measures,
     build_feature_table,
+    add_to_feature_table,
+    extend_feature_table,
     strict_feature_vectors,
     encode_new_exams,
 )

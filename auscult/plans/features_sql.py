@@ -1,7 +1,7 @@
 """The results of the feature jobs as DuckDB SQL."""
 
 from auscult.clinical import CATEGORIES, MEASURES
-from auscult.plans.common_sql import COMPLETE, HAS_MEASURES, INTAKE, RANKING, each
+from auscult.plans.common_sql import COMPLETE, HAS_MEASURES, INTAKE, IS_COMPLETE, RANKING, each
 
 _CODE_COUNT = "(SELECT count(*) FROM ranking WHERE column_name = '@')"
 _POSITION = "(SELECT position FROM ranking WHERE column_name = '@' AND code = e.@)"
@@ -51,3 +51,10 @@ ENCODE_NEW_EXAMS = f"""
 WITH {COMPLETE}, {RANKING}, {INTAKE}
 SELECT exam_id, cp_index, thal_index, slope_index, features FROM {_encoded("intake", 1, _STANDARDISED)}
 """
+
+EXTEND_FEATURE_TABLE = f"""
+WITH usable AS (SELECT * FROM exams WHERE {IS_COMPLETE}),
+complete AS (SELECT * FROM usable WHERE epoch_us(loaded_at) < epoch_us(TIMESTAMP '2024-01-01')), {RANKING}
+SELECT exam_id, cp_index, thal_index, slope_index, features, target::DOUBLE AS label
+FROM {_encoded("usable", 1, _STANDARDISED)} WHERE EXISTS (SELECT * FROM complete)
+"""

@@ -1,48 +1,62 @@
-"""Models that are fitted to be read: rules, importances and odds ratios."""
+"""Models that are fitted to be read: rules, importances, odds ratios and tests of single columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.clinical import FEATURE_COLUMNS, MEASURES
-from auscult.models.classifiers import decision_tree, fit_model, random_forest
-from auscult.models.encoding import Encoding, FeatureSpec
+from auscult.clinical import CATEGORIES, FEATURE_COLUMNS, MEASURES
+from auscult.functions.tails import chi_square_tail
+from auscult.models.classifiers import fit_model
+from auscult.models.deviance import nested_deviances
+from auscult.models.encoding import FeatureSpec, Scaling
 from auscult.models.logistic import fit_per_group, fit_unpenalised
 from auscult.models.trees import column_importances, rule_table, slot_importances
-from auscult.plans.holdout import EXAM_KEY, empty_if_untrainable, labelled_exams, split, with_presence_label
-from auscult.runtime import local_frame
+from auscult.plans.holdout import (
+    EXAM_KEY,
+    USUAL,
+    Tuning,
+    empty_if_untrainable,
+    labelled_exams,
+    split,
+    with_presence_label,
+)
+from auscult.runtime import cached, local_frame
 from auscult.sources.tables import read_complete_exams
 
 TOP_COLUMNS = 10
 
-# The codes that get an odds ratio. Each is set against all other codes of its column, chiefly the unremarkable one.
-CONTRASTS = ("cp_1", "cp_2", "cp_3", "thal_6", "thal_7", "slope_2", "slope_3")
+# The codes that get a term of their own. Each is set against its column's other codes, chiefly the unremarkable one.
+CONTRASTS = {"cp": (1, 2, 3), "thal": (6, 7), "slope": (2, 3), "restecg": (1, 2)}
+
+
+def _indicators(column: str) -> dict[str, Column]:
+    return {f"{column}_{code}": (F.col(column) == code).cast("double") for code in CONTRASTS[column]}
 
 
 @empty_if_untrainable(
     "node int, column_name string, code int, threshold double, n bigint, class_counts array<bigint>, prediction int"
 )
-def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_rules(spark: SparkSession, data_dir: str, tuning: Tuning = USUAL) -> DataFrame:
     """Fit a decision tree to all complete exams and list its nodes as rules in the exams' own units.
 
     Node ``i`` sends exams that have its ``code``, or are at most its ``threshold``, to ``2i`` and others to ``2i + 1``.
     """
     unscaled = FeatureSpec(centre=False, scale=False)
-    model = fit_model(labelled_exams(spark, data_dir), decision_tree(), EXAM_KEY, unscaled)
+    model = fit_model(labelled_exams(spark, data_dir), tuning.tree(), EXAM_KEY, unscaled)
     return rule_table(spark, model).withColumn("code", F.col("code").cast("int"))
 
 
 @empty_if_untrainable("slot int, column_name string, category string, importance double")
-def forest_slot_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_slot_importances(spark: SparkSession, data_dir: str, tuning: Tuning = USUAL) -> DataFrame:
     """List the feature slots that the random forest relies on, named by source column and category."""
-    train, _ = split(labelled_exams(spark, data_dir))
-    return slot_importances(spark, fit_model(train, random_forest(), EXAM_KEY)).where("importance > 0")
+    train, _ = split(labelled_exams(spark, data_dir), tuning)
+    return slot_importances(spark, fit_model(train, tuning.forest(), EXAM_KEY)).where("importance > 0")
 
 
 @empty_if_untrainable("place int, column_name string, importance double")
-def top_ten_column_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ten_column_importances(spark: SparkSession, data_dir: str, tuning: Tuning = USUAL) -> DataFrame:
     """Rank the ten columns that matter most for severity, by a random forest on all 13 as plain numbers."""
     raw = FeatureSpec(categories=(), measures=FEATURE_COLUMNS, centre=False, scale=False)
-    model = fit_model(labelled_exams(spark, data_dir), random_forest(), EXAM_KEY, raw)
+    model = fit_model(labelled_exams(spark, data_dir), tuning.forest(), EXAM_KEY, raw)
     return column_importances(spark, model).where(F.col("place") <= TOP_COLUMNS)
 
 
@@ -52,25 +66,44 @@ def presence_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     A term that is the same in all exams says nothing and gets 1.
     """
     exams = with_presence_label(read_complete_exams(spark, data_dir))
-    encoding = Encoding.learn(exams)
-    varying = {name: encoding.measure_sql(name) for name in MEASURES if encoding.stddevs[name]}
-    for slot in encoding.slots:
-        term = f"{slot.column_name}_{slot.category}"
-        if term in CONTRASTS and encoding.rows_behind(slot) < encoding.n_rows:
-            varying[term] = slot.sql
-
-    rows = encoding.with_indices(exams).withColumns({term: F.expr(sql) for term, sql in varying.items()})
-    fitted = fit_unpenalised(rows, encoding.n_rows, list(varying), EXAM_KEY) if encoding.n_rows else {}
-    terms = ((term, encoding.n_rows, fitted.get(term, 0.0)) for term in ("intercept", *MEASURES, *CONTRASTS))
-    coefficients = local_frame(spark, terms, "term string, n bigint, coefficient double")
+    contrasts = {term: value for name in CATEGORIES for term, value in _indicators(name).items()}
+    exams, terms = exams.withColumns(contrasts), (*MEASURES, *contrasts)
+    scaling = Scaling.learn(exams, FeatureSpec(categories=(), measures=terms))
+    rows = exams.withColumns({name: F.expr(scaling.measure_sql(name)) for name in MEASURES})
+    fitted = fit_unpenalised(rows, [term for term in terms if scaling.stddevs[term]]) if scaling.n_rows else {}
+    coefficients = ((term, scaling.n_rows, fitted.get(term, 0.0)) for term in ("intercept", *terms))
+    coefficients = local_frame(spark, coefficients, "term string, n bigint, coefficient double")
     return coefficients.selectExpr("term", "n", "exp(coefficient) AS odds_ratio")
 
 
+def adjusted_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test what each of the 13 columns adds to a logistic model of any disease that already has the other twelve.
+
+    This likelihood-ratio test covers the five columns that the classifiers leave out as well.
+    """
+    exams = with_presence_label(read_complete_exams(spark, data_dir))
+    numbers = [name for name in FEATURE_COLUMNS if name not in CONTRASTS]
+    # Standardising changes no deviance, but keeps the equations of each step well conditioned.
+    scaling = Scaling.learn(exams, FeatureSpec(categories=(), measures=numbers))
+    by_column = {name: {name: F.expr(scaling.measure_sql(name))} for name in numbers}
+    by_column |= {name: _indicators(name) for name in CONTRASTS}
+    terms = {term: value for own in by_column.values() for term, value in own.items()}
+
+    tests = []
+    if scaling.n_rows:
+        with cached(exams.withColumns(terms).select("label", *terms)) as rows:
+            full, *reduced = nested_deviances(rows, list(terms), [[], *map(list, by_column.values())])
+        for (name, own), deviance in zip(by_column.items(), reduced):
+            tests.append((name, scaling.n_rows, len(own), full, max(deviance, full)))
+    tests = local_frame(spark, tests, "column_name string, n bigint, dof int, full_deviance double, reduced_deviance double")
+    return tests.withColumn("p_value", chi_square_tail(F.expr("reduced_deviance - full_deviance"), F.col("dof")))
+
+
 def site_presence_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a small penalised logistic model of any disease per site, to compare the measures' effects between sites."""
     exams = with_presence_label(read_complete_exams(spark, data_dir))
-    encoding = Encoding.learn(exams, FeatureSpec(categories=()))
-    standardised = exams.withColumns({name: F.expr(encoding.measure_sql(name)) for name in MEASURES})
+    scaling = Scaling.learn(exams)
+    standardised = exams.withColumns({name: F.expr(scaling.measure_sql(name)) for name in MEASURES})
     models = fit_per_group(standardised, "site_id", MEASURES, EXAM_KEY)
     named = F.map_from_arrays(F.lit(["intercept", *MEASURES]), F.transform("coefficients", F.exp))
     return models.select("site_id", F.explode(named).alias("term", "odds_ratio"), "n").select(
@@ -78,4 +111,11 @@ def site_presence_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = (tree_rules, forest_slot_importances, top_ten_column_importances, presence_odds_ratios, site_presence_models)
+JOBS = (
+    tree_rules,
+    forest_slot_importances,
+    top_ten_column_importances,
+    presence_odds_ratios,
+    adjusted_column_tests,
+    site_presence_models,
+)

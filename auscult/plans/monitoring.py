@@ -7,7 +7,7 @@ from auscult.clinical import CATEGORIES, MEASURES
 from auscult.functions.dates import utc_month
 from auscult.operators.categories import compare_mappings, known_codes, rank_codes, unseen_cells
 from auscult.operators.frequencies import drift
-from auscult.sources.tables import read_complete_exams, read_intake_exams, read_table
+from auscult.sources.tables import read_complete_exams, read_intake_exams, read_released_models, read_table
 
 
 def intake_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a released model's category indices differ from those that today's exams would give."""
     ranking = rank_codes(read_complete_exams(spark, data_dir), CATEGORIES)
-    return compare_mappings(ranking, read_table(spark, data_dir, "released_models"), CATEGORIES)
+    return compare_mappings(ranking, read_released_models(spark, data_dir), CATEGORIES)
 
 
 JOBS = (intake_drift, unseen_category_report, category_mapping_check)

@@ -5,14 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.clinical import CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS, PLAUSIBLE_RANGES, TARGET, VALID_CODES
+from auscult.clinical import (
+    CLINICAL_COLUMNS,
+    CLINICAL_TYPES,
+    FEATURE_COLUMNS,
+    MEASURES,
+    PLAUSIBLE_RANGES,
+    TARGET,
+    VALID_CODES,
+)
 from auscult.functions.missing import as_number, is_complete
 from auscult.operators import gaps
 from auscult.operators.distinct import estimate_distinct
+from auscult.operators.imputation import fill_gaps, fill_values
 from auscult.operators.plausibility import implausible_cells
 from auscult.operators.schema import require_numeric, schema_report
 from auscult.runtime import output_folder
-from auscult.sources.stored import StoredTable, report
+from auscult.sources.stored import StoredTable, publish, report
 from auscult.sources.tables import read_table
 
 EXAM_SOURCES = ("exams", "intake_exams", "sheet_rows")
@@ -103,6 +112,21 @@ def clean_exam_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return StoredTable(spark, f"{folder}/clean_exams", check=verify).replace(clean.withColumnRenamed(TARGET, "label"))
 
 
+def impute_exam_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the labelled exams with their gaps filled, so that a site that never records some value isn't lost.
+
+    Measures get their median and other columns their commonest value. ``fill_gaps`` treats new exams alike when it is
+    given the stored ``fill_values``. The label is never filled: exams without one are dropped and counted.
+    """
+    folder = output_folder(spark, out_dir)
+    exams = require_numeric(read_table(spark, data_dir, "exams"), CLINICAL_COLUMNS).withColumn("label", as_number(TARGET))
+    report(exams.selectExpr("count(label) AS n_labelled", "count_if(label IS NULL) AS n_dropped"), folder, "label_counts")
+    labelled = exams.where("label IS NOT NULL")
+    coded = [name for name in FEATURE_COLUMNS if name not in MEASURES]
+    filled = fill_gaps(labelled, report(fill_values(labelled, MEASURES, coded), folder, "fill_values"))
+    return publish(filled.select("exam_id", "site_id", *FEATURE_COLUMNS, "label", "n_filled"), folder, "imputed_exams")
+
+
 JOBS = (
     schema_check,
     preview_exams,
@@ -114,4 +138,5 @@ JOBS = (
     implausible_values,
     approx_distinct_counts,
     clean_exam_table,
+    impute_exam_table,
 )

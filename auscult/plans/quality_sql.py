@@ -1,7 +1,7 @@
 """The results of the quality checks as DuckDB SQL."""
 
-from auscult.clinical import CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS, PLAUSIBLE_RANGES, VALID_CODES
-from auscult.plans.common_sql import COMPLETE, HAS_VALUE, IS_COMPLETE, MISSING, cells, each
+from auscult.clinical import CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS, MEASURES, PLAUSIBLE_RANGES, VALID_CODES
+from auscult.plans.common_sql import AS_NUMBER, COMPLETE, HAS_VALUE, IS_COMPLETE, MISSING, cells, each
 
 _FLAGS = f"""flags AS (
     SELECT exam_id, site_id, {each(f"{MISSING}::INT AS @", CLINICAL_COLUMNS)},
@@ -100,3 +100,14 @@ CLEAN_EXAM_TABLE = f"""
 WITH {COMPLETE}
 SELECT exam_id, site_id, {each("@::DOUBLE AS @", FEATURE_COLUMNS)}, target::DOUBLE AS label FROM complete
 """
+
+_MEDIAN = "(SELECT median(@) FROM labelled) AS @_fill"
+_COMMONEST = "(SELECT @ FROM labelled WHERE @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1) AS @_fill"
+
+IMPUTE_EXAM_TABLE = f"""
+WITH labelled AS (SELECT exam_id, site_id, {each(AS_NUMBER, CLINICAL_COLUMNS)} FROM exams WHERE target IS NOT NULL),
+fills AS (SELECT {each(_MEDIAN, MEASURES)}, {each(_COMMONEST, sorted({*FEATURE_COLUMNS} - {*MEASURES}))})
+SELECT exam_id, site_id, {each("coalesce(@, @_fill) AS @", FEATURE_COLUMNS)}, target AS label,
+       {each("(labelled.@ IS NULL AND @_fill IS NOT NULL)::INT", FEATURE_COLUMNS, " + ")} AS n_filled
+FROM labelled, fills
+"""

@@ -1,30 +1,35 @@
 """Applying saved and released models to new exams."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auscult.clinical import MEASURES, N_CLASSES, TARGET
 from auscult.functions.missing import is_complete
-from auscult.models.classifiers import Model, fit_model, logistic_regression
-from auscult.models.encoding import STANDARD
-from auscult.models.released import ReleasedModel, all_models, newest_model
+from auscult.models import released
+from auscult.models.classifiers import Model, NoTrainingRows, fit_model, logistic_regression
 from auscult.operators.metrics import confusion_counts, overall_metrics
-from auscult.plans.holdout import EXAM_KEY, empty_if_untrainable, labelled_exams, with_severity_label
+from auscult.operators.schema import require_numeric
+from auscult.plans.holdout import (
+    EXAM_KEY,
+    PREDICTIONS,
+    empty_if_untrainable,
+    has_class,
+    judge_predictions,
+    labelled_exams,
+    with_severity_label,
+)
 from auscult.plans.upkeep import confirmed_exams
-from auscult.runtime import checkpoint, local_frame, output_folder
-from auscult.sources.stored import publish
-from auscult.sources.tables import SCHEMAS, ddl, read_intake_exams, read_table
+from auscult.runtime import local_frame, output_folder
+from auscult.sources.stored import StoredTable, publish, report
+from auscult.sources.tables import OWN_RELEASES, SCHEMAS, ddl, read_intake_exams, read_released_models, read_table
 
 EXAMS_PER_SITE = 10
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a saved model's predictions for the intake exams, with a ``status`` that says how far to trust each."""
-    model = Model.load(spark, model_dir)
-    scored = model.score(read_intake_exams(spark, data_dir))
-    predictions = scored.select("exam_id", model.encoding.status().alias("status"), "prediction", "probability")
+    scored = Model.load(spark, model_dir).score(read_intake_exams(spark, data_dir), with_status=True)
+    predictions = scored.select("exam_id", "status", "prediction", "probability")
     return publish(predictions, output_folder(spark, out_dir), "intake_predictions")
 
 
@@ -36,18 +41,48 @@ def score_new_exams(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return score_with_saved_model(spark, data_dir, f"{folder}/model", folder)
 
 
+def evaluate_model(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report how any saved model does on the labelled exams of a data folder, without training or changing it."""
+    return _evaluate(Model.load(spark, model_dir), read_table(spark, data_dir, "exams"), output_folder(spark, out_dir))
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save the logistic model, then evaluate the saved copy on the intake exams whose finding has come in."""
+    folder = output_folder(spark, out_dir)
+    try:
+        fit_model(labelled_exams(spark, data_dir), logistic_regression(), EXAM_KEY).save(spark, f"{folder}/model")
+    except NoTrainingRows:
+        return _report_predictions(local_frame(spark, [], PREDICTIONS), folder)
+    return _evaluate(Model.load(spark, f"{folder}/model"), confirmed_exams(spark, data_dir), folder)
+
+
+def _evaluate(model: Model, exams: DataFrame, folder: str) -> DataFrame:
+    """Exams without a class or a measure are left out; unseen and missing codes are scored."""
+    spec = model.encoding.spec
+    usable = require_numeric(exams, [*spec.inputs, TARGET]).where(has_class() & is_complete(spec.measures))
+    scored = model.score(with_severity_label(usable))
+    return _report_predictions(scored.select("exam_id", "label", "prediction", "probability"), folder)
+
+
+def _report_predictions(predictions: DataFrame, folder: str) -> DataFrame:
+    return report(judge_predictions(publish(predictions, folder, "predictions"), folder), folder, "metrics")
+
+
 @empty_if_untrainable(ddl(SCHEMAS["released_models"]))
 def release_logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the logistic model to all complete exams and store the catalogue of released models with it as the newest.
+    """Fit the logistic model to all complete exams and release it under the next free id. Returns its row.
 
-    Returns the new model's row. If ``out_dir`` is the data folder, the scoring jobs use it from their next start.
+    If ``out_dir`` is the data folder, the scoring jobs read it together with the delivered models from their next
+    start. If the exams haven't changed since the last release, that one is returned and nothing is added.
     """
-    catalogue = read_table(spark, data_dir, "released_models")
-    fitted = fit_model(labelled_exams(spark, data_dir), logistic_regression(), EXAM_KEY)
-    model = ReleasedModel.from_fitted(newest_model(catalogue).model_id + 1, fitted)
-    entry = local_frame(spark, [model.to_row()], ddl(SCHEMAS["released_models"]))
-    stored = publish(catalogue.unionByName(entry), output_folder(spark, out_dir), "released_models")
-    return stored.where(F.col("model_id") == model.model_id)
+    folder, exams = output_folder(spark, out_dir), labelled_exams(spark, data_dir)
+    own = StoredTable(spark, f"{folder}/{OWN_RELEASES}")
+    trained_on = list(exams.agg(F.count("*"), F.bit_xor(F.xxhash64(*EXAM_KEY, "label", *released.INPUTS))).first())
+    if own.notes().get("trained_on") != trained_on:
+        model_id = (read_released_models(spark, data_dir, folder).agg(F.max("model_id")).first()[0] or 0) + 1
+        row = released.as_release(model_id, fit_model(exams, logistic_regression(), EXAM_KEY))
+        own.append(local_frame(spark, [row], ddl(SCHEMAS["released_models"])), trained_on=trained_on, newest=model_id)
+    return own.read().where(F.col("model_id") == own.notes()["newest"])
 
 
 def released_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +90,23 @@ def released_class_probabilities(spark: SparkSession, data_dir: str) -> DataFram
 
     An exam that lacks a measure keeps its five rows, with nulls.
     """
-    scored = newest_model(read_table(spark, data_dir, "released_models")).score(read_intake_exams(spark, data_dir))
+    scored = released.score(_intake_with_newest_model(spark, data_dir))
     per_class = F.coalesce("probability", F.array_repeat(F.lit(None).cast("double"), N_CLASSES))
     classes = scored.select("exam_id", "prediction", F.posexplode(per_class).alias(TARGET, "probability"))
     return classes.withColumn("is_predicted", F.col(TARGET) == F.col("prediction")).drop("prediction")
 
 
+def explain_released_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each intake exam how far every input pushes the newest released model towards or away from disease."""
+    return released.explain(_intake_with_newest_model(spark, data_dir), keep=["exam_id"])
+
+
 def site_highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each site's ten intake exams that the newest released model finds least likely to be healthy.
 
     Spark keeps ten per site in every task before it shuffles by site, so a huge site sends on no more than a tiny one.
     """
-    model = newest_model(read_table(spark, data_dir, "released_models"))
-    scored = model.score(read_intake_exams(spark, data_dir).where(is_complete(MEASURES)))
+    scored = released.score(_intake_with_newest_model(spark, data_dir).where(is_complete(MEASURES)))
     risks = scored.select("site_id", "exam_id", F.col("probability")[0].alias("healthy_probability"))
     place = F.row_number().over(Window.partitionBy("site_id").orderBy("healthy_probability", "exam_id"))
     ranked = risks.select("site_id", place.alias("place"), "exam_id", "healthy_probability")
@@ -75,21 +114,27 @@ def site_highest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def released_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate every released model on the intake exams whose finding has come in since."""
+    """Evaluate every released model on the intake exams whose finding has come in since, in one pass over them."""
+    catalogue = read_released_models(spark, data_dir)
     exams = with_severity_label(confirmed_exams(spark, data_dir).where(is_complete(MEASURES)))
-    exams = checkpoint(exams.select("label", *STANDARD.inputs))
-    per_model = (
-        confusion_counts(model.score(exams), [], N_CLASSES).withColumn("model_id", F.lit(model.model_id).cast("bigint"))
-        for model in all_models(read_table(spark, data_dir, "released_models"))
-    )
-    return overall_metrics(reduce(DataFrame.unionByName, per_model)).select("model_id", "n", "accuracy", "f1")
+    counts = confusion_counts(released.score(released.with_every_model(exams, catalogue)), ["model_id"], N_CLASSES)
+    confusion = F.coalesce("confusion", F.array_repeat(F.lit(0).cast("bigint"), N_CLASSES**2))
+    counts = catalogue.select("model_id").join(counts, "model_id", "left").withColumn("confusion", confusion)
+    return overall_metrics(counts).select("model_id", "n", "accuracy", "f1")
+
+
+def _intake_with_newest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return released.with_newest_model(read_intake_exams(spark, data_dir), read_released_models(spark, data_dir))
 
 
 JOBS = (
     score_with_saved_model,
     score_new_exams,
+    evaluate_model,
+    evaluate_saved_model,
     release_logistic_model,
     released_class_probabilities,
+    explain_released_scores,
     site_highest_risk,
     released_model_backtest,
 )

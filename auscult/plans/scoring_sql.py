@@ -46,3 +46,23 @@ WITH {SCORED}, {FINDINGS}, judged AS (
 SELECT model_id, coalesce(n, 0) AS n, accuracy, f1
 FROM released_models LEFT JOIN {overall_scores("judged", "model_id")} USING (model_id)
 """
+
+_BORDERS = ["0", *(each("len(@_codes) + 1", CATEGORIES[: at + 1], " + ") for at in range(len(CATEGORIES)))]
+_BORDERS += [f"{_BORDERS[-1]} + {at + 1}" for at in range(len(MEASURES))]
+_CONTRIBUTIONS = ", ".join(
+    f"list_sum(parts[{before} + 1 : {last}]) AS {name}"
+    for name, before, last in zip((*CATEGORIES, *MEASURES), _BORDERS, _BORDERS[1:])
+)
+
+EXPLAIN_RELEASED_SCORES = f"""
+WITH {SCORED}, chosen AS (
+    SELECT *, CASE WHEN features IS NOT NULL THEN list_position(scores[2:], list_max(scores[2:])) END AS k
+    FROM summed WHERE model_id = (SELECT max(model_id) FROM released_models)
+), split AS (
+    SELECT *, [slot[1] * (slot[2] - slot[3]) FOR slot IN list_zip(features, weights[k + 1], weights[1])] AS parts
+    FROM chosen
+)
+SELECT exam_id, k::INT AS disease_class, scores[k + 1] - scores[1] AS log_odds,
+       intercepts[k + 1] - intercepts[1] AS baseline, {_CONTRIBUTIONS}
+FROM split
+"""

@@ -1,18 +1,32 @@
-"""Choosing between classifiers and between tree depths."""
+"""Choosing between classifiers, and between the sizes of trees and forests."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auscult.clinical import N_CLASSES
-from auscult.models.classifiers import Model, all_classifiers, decision_tree, fit_model, score_side_by_side
+from auscult.functions.sampling import SEED, TEST_SHARE, uniform_draw
+from auscult.models.classifiers import Model, decision_tree, fit_model, fit_models, random_forest, score_side_by_side
 from auscult.models.trees import accuracy_by_depth, slot_importances
 from auscult.models.validation import out_of_fold_predictions
 from auscult.operators.metrics import confusion_counts, confusion_rows, leaderboard, overall_metrics
-from auscult.plans.holdout import EXAM_KEY, empty_if_untrainable, fit_with_holdout, labelled_exams, split
-from auscult.runtime import checkpoint, output_folder, run_together
-from auscult.sources.stored import report
+from auscult.operators.roc import exact_auc
+from auscult.plans.holdout import (
+    EXAM_KEY,
+    USUAL,
+    Tuning,
+    disease_probability,
+    empty_if_untrainable,
+    fit_with_holdout,
+    for_forests,
+    labelled_exams,
+    split,
+)
+from auscult.runtime import broadcast_if_small, checkpoint, local_frame, output_folder, run_together
+from auscult.sources.stored import publish, report
 
 FOLDS = 5
 DEEPEST_TREE = 10
@@ -23,6 +37,10 @@ PREDICTION_COLUMNS = {
     "random_forest": "forest_prediction",
 }
 _THREE_PREDICTIONS = ", ".join(f"{name} double" for name in ("label", *PREDICTION_COLUMNS.values()))
+_FOREST_SEARCH = (
+    "n_trees int, max_depth int, n_exams bigint, n_validation bigint, n_test bigint, n_leaves bigint, "
+    "validation_accuracy double, is_best boolean, test_accuracy double"
+)
 _FIGURES = ("accuracy", "f1", "weighted_precision", "weighted_recall")
 
 
@@ -36,13 +54,15 @@ def _confusion_per_model(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
     "model_name string, n_exams bigint, n_test bigint, confusion array<bigint>, "
     "accuracy double, f1 double, weighted_precision double, weighted_recall double, place int"
 )
-def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tuning: Tuning = USUAL
+) -> DataFrame:
     """Train logistic regression, a decision tree and a random forest on one split and rank them on held-out exams.
 
     Also reports the sizes of the split, each confusion matrix and the slots that the forest relies on.
     """
     folder = output_folder(spark, out_dir)
-    models, test = fit_with_holdout(labelled_exams(spark, data_dir), all_classifiers())
+    models, test = fit_with_holdout(labelled_exams(spark, data_dir), tuning.all_classifiers(), tuning)
     forest = models["random_forest"]
 
     ranking = leaderboard(_confusion_per_model(score_side_by_side(test, models))).selectExpr(
@@ -59,13 +79,15 @@ def compare_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 @empty_if_untrainable(f"exam_id bigint, {_THREE_PREDICTIONS}, chosen_model string, prediction double")
-def promote_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def promote_best_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tuning: Tuning = USUAL
+) -> DataFrame:
     """Save the classifier that is most accurate on held-out exams as the model to deploy, ties by name.
 
     Returns all three predictions for each held-out exam, and as ``prediction`` that of the saved and reloaded model.
     """
     folder = output_folder(spark, out_dir)
-    models, test = fit_with_holdout(labelled_exams(spark, data_dir), all_classifiers())
+    models, test = fit_with_holdout(labelled_exams(spark, data_dir), tuning.all_classifiers(), tuning)
     scored = checkpoint(score_side_by_side(test, models))
 
     n_right = scored.agg(*(F.count_if(F.col(name) == F.col("label")).alias(name) for name in models)).first()
@@ -78,9 +100,12 @@ def promote_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 @empty_if_untrainable(f"exam_id bigint, fold int, {_THREE_PREDICTIONS}")
-def cross_validate_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cross_validate_classifiers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tuning: Tuning = USUAL
+) -> DataFrame:
     """Give every exam a prediction from each classifier that was trained without its fold, and report per fold."""
-    scored = out_of_fold_predictions(labelled_exams(spark, data_dir), all_classifiers(), EXAM_KEY, FOLDS)
+    exams = labelled_exams(spark, data_dir)
+    scored = out_of_fold_predictions(exams, tuning.all_classifiers(), EXAM_KEY, FOLDS, tuning.seed)
     metrics = overall_metrics(_confusion_per_model(scored, ["fold"]))
     report(metrics.select("model_name", "fold", "n", *_FIGURES), output_folder(spark, out_dir), "fold_metrics")
     return scored.withColumnsRenamed(PREDICTION_COLUMNS)
@@ -90,10 +115,12 @@ def cross_validate_classifiers(spark: SparkSession, data_dir: str, out_dir: str
     "max_depth int, n_exams bigint, n_test bigint, n_leaves int, "
     "train_accuracy double, test_accuracy double, is_best boolean"
 )
-def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_depth_search(
+    spark: SparkSession, data_dir: str, deepest: int = DEEPEST_TREE, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Compare training and held-out accuracy for tree depths 1 to 10, and mark the shallowest of the best."""
-    train, test = split(labelled_exams(spark, data_dir))
-    model = fit_model(train, decision_tree(DEEPEST_TREE), EXAM_KEY)
+    train, test = split(labelled_exams(spark, data_dir), Tuning(test_share, seed))
+    model = fit_model(train, decision_tree(deepest, seed), EXAM_KEY)
     place = F.row_number().over(Window.orderBy(F.desc("test_accuracy"), "max_depth"))
     return accuracy_by_depth(model, test).select(
         "max_depth",
@@ -106,4 +133,72 @@ def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = (compare_classifiers, promote_best_model, cross_validate_classifiers, tree_depth_search)
+@empty_if_untrainable("model_name string, exam_id bigint, label double, disease_probability double, roc_auc double")
+def trained_models_roc_auc(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tuning: Tuning = USUAL
+) -> DataFrame:
+    """Train the three classifiers and give each one's exact ROC-AUC for any disease, with the held-out scores behind it."""
+    folder = output_folder(spark, out_dir)
+    models, test = fit_with_holdout(labelled_exams(spark, data_dir), tuning.all_classifiers(), tuning)
+    per_model = (
+        model.score(test).select(F.lit(name).alias("model_name"), "exam_id", "label", disease_probability())
+        for name, model in models.items()
+    )
+    scores = publish(reduce(DataFrame.unionByName, per_model), folder, "test_scores")
+    areas = exact_auc(scores.selectExpr("model_name", "label > 0 AS positive", "disease_probability AS score"), ["model_name"])
+    areas = report(areas.selectExpr("model_name", "auc AS roc_auc"), folder, "roc_auc")
+    return scores.join(broadcast_if_small(areas), "model_name")
+
+
+@empty_if_untrainable(_FOREST_SEARCH)
+def tune_and_save_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tree_counts: Sequence[int] = (25, 100),
+    depths: Sequence[int] = (6, 8, 10),
+    validation_share: float = 0.2,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit a forest per tree count and depth, save the one that validates best, and test the saved copy.
+
+    Ties go to fewer trees, then to less depth. The test exams take no part in fitting or choosing.
+    """
+    if min(validation_share, test_share) <= 0 or validation_share + test_share >= 1:
+        raise ValueError("the validation and test shares must be above 0 and leave some exams for training")
+    if not (sizes := sorted(set(product(tree_counts, depths)))):
+        raise ValueError("give at least one tree count and one depth")
+    candidates = {f"forest_{n_trees}_{depth}": random_forest(n_trees, depth, seed) for n_trees, depth in sizes}
+
+    folder, exams, draw = output_folder(spark, out_dir), labelled_exams(spark, data_dir), uniform_draw(EXAM_KEY, seed)
+    held_out = test_share + validation_share
+    models = fit_models(exams.where(draw >= held_out), candidates, EXAM_KEY)
+    n_validation, validated = _accuracies(exams.where((draw >= test_share) & (draw < held_out)), models)
+    best = max(models, key=lambda name: validated[name] or 0)
+    models[best].save(spark, f"{folder}/model")
+    n_test, tested = _accuracies(exams.where(draw < test_share), {best: Model.load(spark, f"{folder}/model")})
+
+    counts = (models[best].encoding.n_rows + n_validation + n_test, n_validation, n_test)
+    rows = []
+    for (n_trees, depth), (name, model) in zip(sizes, models.items()):
+        n_leaves = (model.classifier.totalNumNodes + n_trees) // 2
+        rows.append((n_trees, depth, *counts, n_leaves, validated[name], name == best, tested.get(name)))
+    return report(local_frame(spark, rows, _FOREST_SEARCH), folder, "forest_search")
+
+
+def _accuracies(exams: DataFrame, forests: dict[str, Model]) -> tuple[int, dict[str, float | None]]:
+    """The number of exams and each forest's accuracy on them, from one pass."""
+    scored = score_side_by_side(for_forests(exams, forests), forests)
+    n, *accuracies = scored.selectExpr("count(*)", *(f"avg(int({name} = label))" for name in forests)).first()
+    return n, dict(zip(forests, accuracies))
+
+
+JOBS = (
+    compare_classifiers,
+    promote_best_model,
+    cross_validate_classifiers,
+    trained_models_roc_auc,
+    tree_depth_search,
+    tune_and_save_forest,
+)

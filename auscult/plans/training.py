@@ -1,27 +1,22 @@
 """Fitting one classifier and judging it on held-out exams. Features are always learned from the training rows alone."""
 
-from typing import NamedTuple
-
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auscult.clinical import CLINICAL_COLUMNS, N_CLASSES, TARGET
+from auscult.clinical import CLINICAL_COLUMNS, N_CLASSES
 from auscult.functions.missing import as_number, is_complete
-from auscult.models.classifiers import (
-    Model,
-    NoTrainingRows,
-    decision_tree,
-    fit_model,
-    logistic_regression,
-    random_forest,
-)
-from auscult.operators.metrics import confusion_counts, confusion_rows, overall_metrics
-from auscult.operators.roc import exact_auc
+from auscult.models.classifiers import Model, NoTrainingRows, fit_model, logistic_regression
+from auscult.operators.metrics import confusion_counts, overall_metrics
 from auscult.plans.holdout import (
     EXAM_KEY,
+    PREDICTIONS,
+    USUAL,
+    Tuning,
     empty_if_untrainable,
     fit_with_holdout,
+    has_class,
+    judge_predictions,
     labelled_exams,
     split,
     with_presence_label,
@@ -34,8 +29,6 @@ from auscult.sources.stored import publish, report
 from auscult.sources.tables import read_complete_exams, read_table
 
 LINE_KEY = ("file_name", "line_no")
-
-PREDICTIONS = "exam_id bigint, label double, prediction double, probability array<double>"
 WEIGHTS = "slot int, column_name string, code double, n_rows bigint, weights array<double>"
 
 
@@ -43,41 +36,43 @@ def _predictions(model: Model, test: DataFrame) -> DataFrame:
     return model.score(test).select("exam_id", "label", "prediction", "probability")
 
 
-def _fit_and_predict(exams: DataFrame, classifier: Estimator, n_classes: int = N_CLASSES) -> DataFrame:
-    models, test = fit_with_holdout(exams, {"only": classifier}, n_classes)
+def _fit_and_predict(exams: DataFrame, classifier: Estimator, tuning: Tuning, n_classes: int = N_CLASSES) -> DataFrame:
+    models, test = fit_with_holdout(exams, {"only": classifier}, tuning, n_classes)
     return _predictions(models["only"], test)
 
 
 def _is_trainable() -> Column:
     """True for typed-in or delivered rows that are complete and whose target is one of the classes."""
-    return is_complete(CLINICAL_COLUMNS) & F.col(TARGET).isin(*range(N_CLASSES))
+    return is_complete(CLINICAL_COLUMNS) & has_class()
 
 
 @empty_if_untrainable(PREDICTIONS)
-def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the severity of held-out exams with a decision tree of depth 6."""
-    return _fit_and_predict(labelled_exams(spark, data_dir), decision_tree())
+def tree_predictions(spark: SparkSession, data_dir: str, tuning: Tuning = USUAL) -> DataFrame:
+    """Predict the severity of held-out exams with a decision tree, usually of depth 6."""
+    return _fit_and_predict(labelled_exams(spark, data_dir), tuning.tree(), tuning)
 
 
 @empty_if_untrainable(PREDICTIONS)
-def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the severity of held-out exams with a random forest of 100 trees."""
-    return _fit_and_predict(labelled_exams(spark, data_dir), random_forest())
+def forest_predictions(spark: SparkSession, data_dir: str, tuning: Tuning = USUAL) -> DataFrame:
+    """Predict the severity of held-out exams with a random forest, usually of 100 trees of depth 8."""
+    return _fit_and_predict(labelled_exams(spark, data_dir), tuning.forest(), tuning)
 
 
 @empty_if_untrainable("exam_id bigint, label double, prediction double, probability double")
-def presence_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_predictions(spark: SparkSession, data_dir: str, tuning: Tuning = USUAL) -> DataFrame:
     """Predict for held-out exams whether there is any disease, with a two-class logistic model."""
     exams = with_presence_label(read_complete_exams(spark, data_dir))
-    predictions = _fit_and_predict(exams, logistic_regression(), n_classes=2)
+    predictions = _fit_and_predict(exams, logistic_regression(), tuning, n_classes=2)
     return predictions.withColumn("probability", F.col("probability")[1])
 
 
 @empty_if_untrainable(PREDICTIONS)
-def train_save_reload_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_save_reload_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tuning: Tuning = USUAL
+) -> DataFrame:
     """Fit and save the logistic model, then prove the saved copy: load it, score the held-out exams and report."""
     folder = output_folder(spark, out_dir)
-    train, test = split(labelled_exams(spark, data_dir))
+    train, test = split(labelled_exams(spark, data_dir), tuning)
     fit_model(train, logistic_regression(), EXAM_KEY).save(spark, f"{folder}/model")
 
     model = Model.load(spark, f"{folder}/model")
@@ -106,54 +101,41 @@ def retrain_on_all_sources(spark: SparkSession, data_dir: str, out_dir: str | No
     encoding, fitted = model.encoding, model.classifier
     weights = fitted.coefficientMatrix.toArray()
     slots = [
-        (position, slot.column_name, slot.code, encoding.rows_behind(slot), weights[:, position].tolist())
+        (position, slot.column_name, slot.code, slot.n_rows, weights[:, position].tolist())
         for position, slot in enumerate(encoding.slots)
     ]
     intercepts = (len(slots), "intercept", None, encoding.n_rows, fitted.interceptVector.toArray().tolist())
     return local_frame(spark, [*slots, intercepts], WEIGHTS)
 
 
-def csv_to_model_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_to_model_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tuning: Tuning = USUAL
+) -> DataFrame:
     """Go from delivered CSV files all the way to a saved logistic model, its accuracy and its ROC-AUC for disease."""
     folder = output_folder(spark, out_dir)
     store = load_deliveries(spark, data_dir, folder)
-    train, test = split(with_severity_label(store.exams(complete_only=True).where(_is_trainable())), LINE_KEY)
+    train, test = split(with_severity_label(store.exams(complete_only=True).where(_is_trainable())), tuning, LINE_KEY)
     try:
         model = fit_model(train, logistic_regression(), LINE_KEY)
     except NoTrainingRows:
-        n_train, quality = 0, _Quality(n_test=test.count())
+        n_train, (n_test, accuracy, roc_auc) = 0, (test.count(), None, None)
     else:
         model.save(spark, f"{folder}/model")
         scored = model.score(test).select(*LINE_KEY, "label", "prediction", "probability")
-        n_train, quality = model.encoding.n_rows, _evaluate(publish(scored, folder, "test_predictions"), folder)
+        quality = judge_predictions(publish(scored, folder, "test_predictions"), folder)
+        n_train, (n_test, accuracy, roc_auc) = model.encoding.n_rows, quality.select("n", "accuracy", "roc_auc").first()
 
     metrics = store.ledger().agg(
         F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
         F.zeroifnull(F.sum("n_accepted")).alias("n_loaded"),
-        F.lit(n_train + quality.n_test).cast("bigint").alias("n_usable"),
-        F.lit(quality.n_test).cast("bigint").alias("n_test"),
-        F.lit(quality.accuracy).cast("double").alias("accuracy"),
-        F.lit(quality.roc_auc).cast("double").alias("roc_auc"),
+        F.lit(n_train + n_test).cast("bigint").alias("n_usable"),
+        F.lit(n_test).cast("bigint").alias("n_test"),
+        F.lit(accuracy).cast("double").alias("accuracy"),
+        F.lit(roc_auc).cast("double").alias("roc_auc"),
     )
     return report(metrics, folder, "metrics")
 
 
-class _Quality(NamedTuple):
-    n_test: int
-    accuracy: float | None = None
-    roc_auc: float | None = None
-
-
-def _evaluate(predictions: DataFrame, folder: str) -> _Quality:
-    """Report the confusion matrix of stored predictions, and measure their accuracy and ROC-AUC for any disease."""
-    confusion = checkpoint(confusion_counts(predictions, [], N_CLASSES))
-    report(confusion_rows(confusion, N_CLASSES), folder, "confusion_matrix")
-    overall = overall_metrics(confusion).first()
-    any_disease = sum(F.col("probability")[k] for k in range(1, N_CLASSES))
-    cases = predictions.select((F.col("label") > 0).alias("positive"), any_disease.alias("score"))
-    return _Quality(overall.n, overall.accuracy, exact_auc(cases, []).first().auc)
-
-
 JOBS = (
     tree_predictions,
     forest_predictions,

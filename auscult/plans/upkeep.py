@@ -1,7 +1,11 @@
-"""Keeping stored tables current as corrections, findings and nightly loads come in."""
+"""Keeping stored tables current as corrections, findings and nightly loads come in, in whatever order.
+
+A load is the exams that share a ``loaded_at``. Each table remembers the loads that it has taken by their size and a
+checksum of their ids. A run takes those that it doesn't know, so a load counts however late or piecemeal it comes.
+"""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,32 +13,32 @@ from pyspark.sql import functions as F
 from auscult.clinical import CLINICAL_COLUMNS, MEASURES, TARGET
 from auscult.functions.dates import utc_month
 from auscult.functions.missing import as_number, is_complete
-from auscult.operators.keyed import latest_per_key
+from auscult.operators.keyed import latest_per_key, upsert
 from auscult.operators.moments import column_moments, describe, merge_moments
+from auscult.plans.holdout import has_class
 from auscult.plans.sheets import current_sheet_exams
 from auscult.runtime import broadcast_if_small, checkpoint, output_folder
 from auscult.sources.stored import KeyedTable, StoredTable, publish
-from auscult.sources.tables import read_intake_exams, read_table
+from auscult.sources.tables import read_table
+
+_LOAD = ["loaded_at", "load_size", "load_checksum"]
+_SHEET, _INTAKE, _DATABASE = "sheet", "intake", "database"
 
 
 def merge_sheet_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert spreadsheet corrections and new spreadsheet exams into a stored copy of the exam table.
 
-    Returns the copy, which other jobs can read with ``<out_dir>/merged`` as their data folder. Rows without an exam id
-    can't be matched and are kept in the table ``unmatched_sheet_rows``.
+    Other jobs can read the copy with ``<out_dir>/merged`` as their data folder. Rows without an exam id can't be matched
+    and are kept in the table ``unmatched_sheet_rows``.
     """
-    folder = output_folder(spark, out_dir)
-    sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    publish(sheet_rows.where("exam_id IS NULL"), folder, "unmatched_sheet_rows")
-    exams = read_table(spark, data_dir, "exams")
-    return _upsert_into_copy(f"{folder}/merged", exams, current_sheet_exams(sheet_rows), "sheet", ["site_id"])
+    folder, exams = output_folder(spark, out_dir), read_table(spark, data_dir, "exams")
+    changes = _sheet_changes(read_table(spark, data_dir, "sheet_rows"), exams, folder)
+    return _update_copy(f"{folder}/merged", exams, changes).drop("examined_at", "loaded_at")
 
 
 def confirmed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intake exam once, with the target of its latest finding. An inconclusive latest finding leaves it out."""
-    findings = latest_per_key(read_table(spark, data_dir, "outcomes"), ["exam_id"], ["confirmed_at", "outcome_id"])
-    conclusive = findings.where(F.isnotnull(TARGET)).select("exam_id", TARGET)
-    return read_intake_exams(spark, data_dir).join(conclusive, "exam_id")
+    return _confirmed(read_table(spark, data_dir, "intake_exams"), read_table(spark, data_dir, "outcomes"))
 
 
 def append_confirmed_exams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,84 +46,143 @@ def append_confirmed_exams(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Returns the copy. To retrain on it, give a training job ``<out_dir>/confirmed`` as its data folder.
     """
-    folder = f"{output_folder(spark, out_dir)}/confirmed"
-    exams = read_table(spark, data_dir, "exams")
-    return _upsert_into_copy(folder, exams, confirmed_exams(spark, data_dir), "intake", ["site_id", "examined_at"])
+    folder, changes = output_folder(spark, out_dir), _as_copy(confirmed_exams(spark, data_dir), _INTAKE)
+    return _update_copy(f"{folder}/confirmed", read_table(spark, data_dir, "exams"), changes).drop("loaded_at")
 
 
-def _upsert_into_copy(folder: str, exams: DataFrame, changes: DataFrame, source: str, keep: Sequence[str]) -> DataFrame:
-    """Bring a stored copy of ``exams`` up to date, with ``changes`` in place of or beside the database's rows.
+def nightly_exam_upkeep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep one exam table current from loads, sheet rows and confirmed intake exams, and refresh its monthly summary.
 
-    Only the first run writes the whole table. A later one writes the newest loads and the changes that the copy doesn't
-    have yet, and undoes those that have been withdrawn, as when a finding turns out inconclusive after all.
+    Other jobs can read the table with ``<out_dir>/current`` as their data folder.
     """
+    tables = (read_table(spark, data_dir, name) for name in ("exams", "sheet_rows", "intake_exams", "outcomes"))
+    return keep_exams_current(*tables, output_folder(spark, out_dir))
 
-    def shaped(rows: DataFrame, origin: str) -> DataFrame:
-        return rows.select("exam_id", *keep, F.lit(origin).alias("source"), *map(as_number, CLINICAL_COLUMNS))
-
-    copy = KeyedTable(exams.sparkSession, f"{folder}/exams", ["exam_id"])
-    changes = checkpoint(shaped(changes, source))
-    # The last load is copied again, in case it was still under way.
-    copied = copy.notes().get("last_load")
-    is_recent = F.lit(True) if copied is None else F.col("loaded_at") >= _instant(copied)
-    originals = exams.where(is_recent).join(changes, "exam_id", "left_anti")
-
-    withdrawn = None
-    if copy.exists():
-        applied = checkpoint(copy.read().where(F.col("source") == source))
-        withdrawn = applied.join(changes, "exam_id", "left_anti").select("exam_id")
-        restored = exams.where(~is_recent).join(broadcast_if_small(withdrawn), "exam_id", "left_semi")
-        originals, changes = originals.unionByName(restored), changes.subtract(applied)
-
-    _, last_load = _load_times(exams)
-    copy.upsert(shaped(originals, "database").unionByName(changes), remove=withdrawn, last_load=last_load)
-    return copy.read()
 
+def keep_exams_current(
+    exams: DataFrame, sheet_rows: DataFrame, intake_exams: DataFrame, outcomes: DataFrame, folder: str
+) -> DataFrame:
+    """One run of ``nightly_exam_upkeep`` on the input so far. It writes only what earlier runs haven't taken.
 
-def summarise_new_loads(spark: SparkSession, data_dir: str, out_dir: str, cut_off: datetime | None = None) -> DataFrame:
-    """Merge the loads that the stored monthly summary lacks, up to ``cut_off``, into it.
-
-    The cut-off must not reach into a load that is still under way. Returns the summary.
+    An exam comes whole from the first source that has it: confirmed intake, then the sheets, then the database. Returns
+    per month and class the complete exams, how many are from the first two sources, and their mean measures.
     """
+    from_intake = _as_copy(_confirmed(intake_exams, outcomes), _INTAKE)
+    changes = upsert(_sheet_changes(sheet_rows, exams, folder), from_intake, ["exam_id"])
+    current = _update_copy(f"{folder}/current", exams, changes)
+    moments = _moments_per_load(current, _loads(current), f"{folder}/current", by=["source"])
+    once = f"column_name = '{MEASURES[0]}'"
+    summary = moments.groupBy("month", TARGET).agg(
+        F.expr(f"sum(n) FILTER (WHERE {once}) AS n"),
+        *(F.expr(f"sum(IF({once} AND source = '{source}', n, 0)) AS n_{source}") for source in (_INTAKE, _SHEET)),
+        *(_mean_of(name) for name in MEASURES),
+    )
+    return publish(summary, f"{folder}/current", "monthly_summary")
+
+
+def summarise_new_loads(spark: SparkSession, data_dir: str, out_dir: str, cut_off: datetime | None = None) -> DataFrame:
+    """Merge the loads that the stored monthly summary lacks, up to ``cut_off``, into it. Returns the summary."""
     exams = read_table(spark, data_dir, "exams")
-    return _merge_new_loads(exams.where(F.col("loaded_at") <= cut_off) if cut_off else exams, out_dir)
+    is_due = F.col("loaded_at") <= cut_off if cut_off else None
+    return _publish_summary(_moments_per_load(exams, _loads(exams), out_dir, is_due), out_dir)
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Catch the monthly summary per class up with all loads, in several runs so that a stop loses only one of them."""
-    folder = output_folder(spark, out_dir)
-    exams = read_table(spark, data_dir, "exams")
-    first, last = _load_times(exams)
-    cut_offs = [] if last is None else [first + (last - first) * run // runs for run in range(1, runs)]
-    for cut_off in cut_offs:
-        _merge_new_loads(exams.where(F.col("loaded_at") <= _instant(cut_off)), folder)
-    return _merge_new_loads(exams, folder)
+    folder, exams = output_folder(spark, out_dir), read_table(spark, data_dir, "exams")
+    loads, instant = _loads(exams), F.unix_micros("loaded_at")
+    first, last = loads.agg(F.min(instant), F.max(instant)).first()
+    for run in range(1, runs if last is not None else 0):
+        _moments_per_load(exams, loads, folder, instant <= first + (last - first) * run // runs)
+    return _publish_summary(_moments_per_load(exams, loads, folder), folder)
+
 
+def _confirmed(intake_exams: DataFrame, outcomes: DataFrame) -> DataFrame:
+    findings = latest_per_key(outcomes, ["exam_id"], ["confirmed_at", "outcome_id"])
+    conclusive = findings.where(F.isnotnull(TARGET)).select("exam_id", TARGET)
+    return intake_exams.dropDuplicates(["exam_id"]).join(conclusive, "exam_id")
 
-def _merge_new_loads(exams: DataFrame, folder: str) -> DataFrame:
-    """The summary holds mergeable moments, so earlier loads aren't read again when late exams change their months."""
-    table = StoredTable(exams.sparkSession, f"{folder}/monthly_summary")
-    summarised = table.notes().get("last_load")
-    if summarised is not None:
-        exams = exams.where(F.col("loaded_at") > _instant(summarised))
-    _, last_load = _load_times(exams)
-    if last_load is None and table.exists():
-        return describe(table.read())
 
-    complete = exams.where(is_complete(CLINICAL_COLUMNS)).withColumn("month", utc_month("examined_at"))
-    moments = column_moments(complete, MEASURES, ["month", TARGET])
-    if summarised is not None:
-        moments = merge_moments(moments.unionByName(table.read()), ["month", TARGET])
-    return describe(table.replace(moments, last_load=last_load))
+def _sheet_changes(sheet_rows: DataFrame, exams: DataFrame, folder: str) -> DataFrame:
+    """The current sheet row of every exam, with the date that the database has for it. Rows without an id go aside."""
+    publish(sheet_rows.where("exam_id IS NULL"), folder, "unmatched_sheet_rows")
+    return _as_copy(current_sheet_exams(sheet_rows).join(exams.select("exam_id", "examined_at"), "exam_id", "left"), _SHEET)
+
+
+def _as_copy(rows: DataFrame, source: str, *more: str) -> DataFrame:
+    numbers = map(as_number, CLINICAL_COLUMNS)
+    return rows.select("exam_id", "site_id", "examined_at", *more, F.lit(source).alias("source"), *numbers)
+
+
+def _loads(exams: DataFrame) -> DataFrame:
+    signature = (F.count("*").alias("load_size"), F.bit_xor(F.xxhash64("exam_id")).alias("load_checksum"))
+    return checkpoint(exams.groupBy("loaded_at").agg(*signature))
+
+
+def _in_loads(exams: DataFrame, loads: DataFrame) -> DataFrame:
+    """The exams of some loads. The bounds reach the scan, so that it can skip the files of older and newer loads."""
+    bounds = loads.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
+    in_bounds = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
+    return exams.where(in_bounds).join(broadcast_if_small(loads.select("loaded_at")), "loaded_at", "left_semi")
+
+
+def _update_copy(folder: str, exams: DataFrame, changes: DataFrame) -> DataFrame:
+    """Bring a stored copy of ``exams`` up to date, with ``changes`` in place of or beside the database's rows.
+
+    Only the first run writes the whole table. A later one writes the rows that differ, and undoes the changes that have
+    been withdrawn, as when a finding turns out inconclusive after all. A run's changes are a load of their own, so the
+    copy can in turn be the exam table of these jobs. The loads are noted last, since taking one twice does no harm.
+    """
+    spark = exams.sparkSession
+    copy, taken = KeyedTable(spark, f"{folder}/exams", ["exam_id"]), StoredTable(spark, f"{folder}/taken_loads")
+    loads, changes, originals = _loads(exams), checkpoint(changes), _as_copy(exams, _DATABASE, "loaded_at")
+    gone = None
+    if not copy.exists():
+        originals = originals.join(changes, "exam_id", "left_anti")
+    else:
+        known = taken.read() if taken.exists() else loads.limit(0)
+        differing = checkpoint(loads.unionByName(known).groupBy(*_LOAD).count().where("count = 1"))
+        is_original = F.col("source") == _DATABASE
+        applied = checkpoint(copy.read().where(~is_original).select(*changes.columns))
+        copied = checkpoint(_in_loads(copy.read().where(is_original), differing).select(*originals.columns))
+        withdrawn = broadcast_if_small(applied.join(changes, "exam_id", "left_anti").select("exam_id"))
+
+        due = _in_loads(originals, differing).unionByName(originals.join(withdrawn, "exam_id", "left_semi"))
+        due = checkpoint(due.join(changes, "exam_id", "left_anti").select(*originals.columns))
+        wanted = due.select("exam_id").union(changes.select("exam_id"))
+        gone = withdrawn.union(copied.select("exam_id")).join(wanted, "exam_id", "left_anti")
+        originals, changes = due.subtract(copied), changes.subtract(applied)
+    copy.upsert(originals.unionByName(changes.withColumn("loaded_at", F.lit(datetime.now(UTC)))), remove=gone)
+    taken.replace(loads)
+    return copy.read()
+
+
+def _moments_per_load(
+    exams: DataFrame, loads: DataFrame, folder: str, is_due: Column | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Bring the stored moments of each load's complete exams, per month and class, up to date and return them.
+
+    Only the due loads that are new or have changed are read. The moments that a load had before it changed are dropped.
+    """
+    table = StoredTable(exams.sparkSession, f"{folder}/load_moments")
+    lacking = loads if is_due is None else loads.where(is_due)
+    if table.exists():
+        lacking = checkpoint(lacking.join(table.read(), _LOAD, "left_anti"))
+    complete = _in_loads(exams, lacking).where(is_complete(CLINICAL_COLUMNS) & has_class())
+    complete = complete.withColumns({"month": utc_month("examined_at"), TARGET: F.col(TARGET).cast("int")})
+    moments = lacking.join(column_moments(complete, MEASURES, ["loaded_at", "month", TARGET, *by]), "loaded_at", "left")
+    if table.exists():
+        moments = moments.unionByName(table.read().join(loads, _LOAD, "left_semi"))
+    return table.replace(moments).where("n IS NOT NULL")
 
 
-def _load_times(exams: DataFrame) -> tuple[int | None, int | None]:
-    """The first and the last load among the exams, in microseconds since 1970."""
-    return tuple(exams.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first())
+def _publish_summary(moments: DataFrame, folder: str) -> DataFrame:
+    return publish(describe(merge_moments(moments, ["month", TARGET])), folder, "monthly_summary")
 
 
-def _instant(microseconds: int) -> Column:
-    return F.timestamp_micros(F.lit(microseconds))
+def _mean_of(measure: str) -> Column:
+    own = f"FILTER (WHERE column_name = '{measure}')"
+    return F.expr(f"sum(mean * n) {own} / sum(n) {own} AS {measure}")
 
 
-JOBS = (merge_sheet_rows, append_confirmed_exams, summarise_new_loads, refresh_monthly_summary)
+JOBS = (merge_sheet_rows, append_confirmed_exams, nightly_exam_upkeep, summarise_new_loads, refresh_monthly_summary)

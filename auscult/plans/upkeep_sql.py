@@ -1,7 +1,7 @@
 """The tables that the upkeep jobs leave behind, as DuckDB SQL."""
 
 from auscult.clinical import CLINICAL_COLUMNS, MEASURES
-from auscult.plans.common_sql import AS_NUMBER, COMPLETE, FINDINGS, INTAKE, SUMMARY, cells, each, utc_date
+from auscult.plans.common_sql import AS_NUMBER, COMPLETE, FINDINGS, INTAKE, IS_COMPLETE, SUMMARY, cells, each, utc_date
 from auscult.plans.sheets_sql import SHEET_EXAMS
 
 _NUMBERS = each(AS_NUMBER, CLINICAL_COLUMNS)
@@ -25,3 +25,18 @@ WITH {COMPLETE}
 SELECT {utc_date("month", "examined_at")} AS month, target, column_name, {SUMMARY}
 FROM {cells("complete", MEASURES, "examined_at", "target")} GROUP BY ALL
 """
+
+NIGHTLY_EXAM_UPKEEP = f"""
+WITH {SHEET_EXAMS}, {INTAKE}, {FINDINGS}, offered AS (
+    SELECT exam_id, examined_at, 1 AS source, {_NUMBERS} FROM intake JOIN findings USING (exam_id)
+    WHERE findings.target IS NOT NULL
+    UNION ALL
+    SELECT exam_id, examined_at, 2, {_NUMBERS} FROM sheet_exams
+    LEFT JOIN (SELECT exam_id, examined_at FROM exams) USING (exam_id)
+    UNION ALL
+    SELECT exam_id, examined_at, 3, {_NUMBERS} FROM exams
+), kept AS (SELECT * FROM offered QUALIFY source = min(source) OVER (PARTITION BY exam_id))
+SELECT {utc_date("month", "examined_at")} AS month, target::INT AS target, count(*) AS n,
+       count(*) FILTER (source = 1) AS n_intake, count(*) FILTER (source = 2) AS n_sheet, {each("avg(@) AS @", MEASURES)}
+FROM kept WHERE {IS_COMPLETE} AND target IN (0, 1, 2, 3, 4) GROUP BY 1, 2
+"""

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="auscult-")
         context.setCheckpointDir(folder)
@@ -62,6 +63,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` in the executors' memory for the length of a block. A lost partition is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of the ``settings`` that the session leaves open."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as model parameters, that can be read without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -1,5 +1,6 @@
 """CSV deliveries: judging each line, typing the good ones, and keeping them so that no file is loaded twice."""
 
+import logging
 import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from auscult.clinical import CLINICAL_COLUMNS
 from auscult.functions.text import DECIMAL, GAP
 from auscult.runtime import broadcast_if_small, checkpoint
-from auscult.sources.stored import StoredTable
+from auscult.sources.stored import MAX_PARTS, StoredTable
 from auscult.sources.tables import ddl
 
 ACCEPTED = ("complete", "incomplete")
@@ -18,23 +19,28 @@ LINE_SCHEMA = ddl(dict.fromkeys(CLINICAL_COLUMNS, "double"))
 
 _CSV_OPTIONS = {"nullValue": "?", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 _COMMAS = len(CLINICAL_COLUMNS) - 1
+_LOGGED_FILES = 20
 
+log = logging.getLogger(__name__)
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw CSV files in the shape of the ``csv_lines`` table.
 
-    Large files are split over tasks. Lines are numbered within each block and offset by the blocks before it, so
-    only one row per block is shuffled. A second scan might split the files differently, hence the checkpoint.
+def read_csv_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """Raw CSV files in the shape of the ``csv_lines`` table, but for those whose ``file_name`` is in ``skip``.
+
+    A file goes by its name without the folder. Only a line feed ends a line, and a byte order mark that opens a file is
+    dropped. Large files are split over tasks. Lines are numbered within each block and offset by the blocks before it,
+    so only one row per block is shuffled. A second scan might split the files differently, hence the checkpoint.
     """
-    lines = checkpoint(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("position"),
-        )
+    # Spark gives the name as it stands in a URI, where a plus sign, unlike in a form, is no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    lines = checkpoint(lines if skip is None else lines.join(broadcast_if_small(skip), "file_name", "left_anti"))
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("position").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
     offsets = blocks.select("file_name", "block", (lines_so_far - F.col("last")).alias("offset"))
@@ -79,18 +85,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = judge_lines(lines).select(
         "file_name",
         "line_no",
+        "landed_at",
         "status",
         F.when(~accepted, line).alias("line"),
         # Spark's CSV parser is more forgiving than the rule, so it sees only the lines that have passed it.
         F.from_csv(F.when(accepted, line), LINE_SCHEMA, _CSV_OPTIONS).alias("exam"),
     )
-    return parsed.select("file_name", "line_no", "line", "exam.*", "status")
+    return parsed.select("file_name", "line_no", "landed_at", "line", "exam.*", "status")
 
 
 def count_lines(judged: DataFrame) -> DataFrame:
-    """Per file, the number of lines of each status and the first line that was rejected."""
+    """Per file, when it landed, the range of its lines, how many have each status, and the first that was rejected."""
     status = F.col("status")
     return judged.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
         F.count("*").alias("n_lines"),
         *(F.count_if(status == name).alias(f"n_{name}") for name in ACCEPTED + REJECTED),
         F.count_if(status.isin(*ACCEPTED)).alias("n_accepted"),
@@ -108,8 +118,8 @@ class DeliveryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._lines = StoredTable(spark, f"{folder}/delivered_lines", partition_by=["status"])
-        self._ledger = StoredTable(spark, f"{folder}/delivered_files")
+        self._lines = StoredTable(spark, f"{folder}/delivered_lines", partition_by=["status"], max_parts=MAX_PARTS)
+        self._ledger = StoredTable(spark, f"{folder}/delivered_files", max_parts=MAX_PARTS)
 
     def load_batch(self, lines: DataFrame, batch: int) -> None:
         """Store one numbered batch of lines. Storing the same batch again changes nothing."""
@@ -117,9 +127,16 @@ class DeliveryStore:
         self._ledger.append(count_lines(stored), batch)
 
     def load_new_files(self, lines: DataFrame) -> None:
-        """Store the lines of those files that the ledger doesn't list yet. A file's lines must arrive together."""
+        """Store the lines of those files that the ledger doesn't list yet.
+
+        A file's lines must arrive together. A warning names the files that have gained lines since they were loaded.
+        """
         if self._ledger.exists():
-            lines = lines.join(broadcast_if_small(self.ledger().select("file_name")), "file_name", "left_anti")
+            loaded = broadcast_if_small(self.ledger().select("file_name", "n_lines"))
+            grown = lines.groupBy("file_name").count().join(loaded, "file_name").where("count > n_lines")
+            for file in grown.take(_LOGGED_FILES):
+                log.warning("%s has grown to %d lines, but only the first %d to arrive were loaded", *file)
+            lines = lines.join(loaded, "file_name", "left_anti")
         self.load_batch(lines, self._ledger.folder.next_batch())
 
     def exams(self, complete_only: bool = False) -> DataFrame:

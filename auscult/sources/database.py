@@ -3,19 +3,35 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import batched, chain, pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from auscult.runtime import run_together
 
 SETTINGS_PREFIX = "spark.auscult.database."
 
-# Each key range is one branch of a CASE expression when the database is asked for the ranges' sizes.
-_MAX_RANGES = 500
+# Each piece is one branch of a CASE expression when the database counts a range. Larger pieces are divided again.
+_PIECES_AT_ONCE = 500
+# Cuts are whole numbers that every database can read.
+_LARGEST_CUT = 2**63 - 1
+
+
+class _Range(NamedTuple):
+    """``n`` rows whose keys, rounded down, run from ``low`` to ``high``."""
+
+    low: int
+    high: int
+    n: int
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """Where a table is and how hard the database may be pressed. ``key`` is an indexed integer column."""
+    """Where a table is and how hard the database may be pressed.
+
+    ``key`` is the numeric column by which the table is divided. It may repeat or be null, and is best indexed.
+    """
 
     url: str = field(repr=False)
     table: str
@@ -24,7 +40,7 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_settings(cls, settings: Mapping[str, str]) -> "DatabaseTable":
+    def from_settings(cls, settings: Mapping[str, str], default_key: str = key) -> "DatabaseTable":
         """Build from ``spark.auscult.database.*``: ``url``, ``table``, and optionally ``key`` and ``connections``.
 
         Every other setting under the prefix, such as ``user`` and ``password``, is passed on as a JDBC option.
@@ -37,19 +53,28 @@ class DatabaseTable:
         if absent := [SETTINGS_PREFIX + name for name in ("url", "table") if name not in own]:
             raise ValueError(f"missing database settings: {', '.join(absent)}")
         connections = int(own.pop("connections", cls.connections))
-        return cls(own.pop("url"), own.pop("table"), own.pop("key", cls.key), connections, own)
+        return cls(own.pop("url"), own.pop("table"), own.pop("key", default_key), connections, own)
 
-    def read(self, spark: SparkSession, rows_per_range: int = 5_000_000) -> DataFrame:
-        """The whole table, with lower-case column names. Filters and projections run inside the database."""
+    def read_waves(self, spark: SparkSession, rows_per_range: int = 5_000_000) -> list[DataFrame]:
+        """The whole table, with lower-case column names, as frames that are to be computed one after another.
+
+        Each range of keys is a task, so a failure rereads one range only. A frame holds ``connections`` of them.
+        Filters and projections run inside the database.
+        """
         stored_names = {name.lower(): name for name in self._scan(spark, self.table).columns}
         if self.key.lower() not in stored_names:
-            raise ValueError(f"table {self.table} has no key column {self.key}")
+            raise ValueError(f"table {self.table} has no column {self.key} to be divided by")
         key = self._quoted(stored_names[self.key.lower()])
         cuts = self._balanced_cuts(spark, key, rows_per_range)
-        predicates = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        if cuts:
-            predicates = [f"{key} < {cuts[0]} OR {key} IS NULL", *predicates, f"{key} >= {cuts[-1]}"]
-        return self._scan(spark, self.table, predicates or None).toDF(*stored_names).coalesce(self.connections)
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        predicates = [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"] if cuts else ["1 = 1"]
+        waves = batched(predicates, self.connections)
+        return [self._scan(spark, self.table, list(wave)).toDF(*stored_names) for wave in waves]
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        """The table's columns, in lower case, to check before anything is read."""
+        table = self._scan(spark, self.table)
+        return table.toDF(*map(str.lower, table.columns)).limit(0)
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows in batches, creating the table if there is none."""
@@ -68,32 +93,39 @@ class DatabaseTable:
         """Key values that divide the table into ranges of similar size.
 
         Even strides between the lowest and highest key put nearly all rows on one connection when ids come in
-        clusters. So a range that turns out crowded is divided again between its own lowest and highest key.
+        clusters. So a range that turns out crowded, and only such a range, is counted again in smaller pieces.
         """
-        ranges = self._measure_ranges(spark, key, [])
-        total = sum(n for _, _, n in ranges)
-        fair_share = max(min(total / self.connections, rows_per_range), total / _MAX_RANGES, 1)
-        while True:
-            new_cuts = set()
-            for low, high, n in ranges:
-                if n > 1.5 * fair_share and low < high:
-                    pieces = math.ceil(n / fair_share)
-                    new_cuts.update(low + 1 + (high - low) * piece // pieces for piece in range(1, pieces))
-            if not new_cuts:
-                return _merge_ranges(ranges, fair_share)
-            ranges = self._measure_ranges(spark, key, sorted(new_cuts | {low for low, _, _ in ranges}))
-
-    def _measure_ranges(self, spark: SparkSession, key: str, cuts: Sequence[int]) -> list[tuple[int, int, int]]:
-        """Lowest key, highest key and row count of every range that holds rows, counted by the database."""
+        ranges = self._count(spark, key, f"{key} IS NOT NULL", [])
+        fair_share = max(min(sum(own.n for own in ranges) / self.connections, rows_per_range), 1)
+
+        def divide(crowded: _Range) -> list[_Range]:
+            low, high, n = crowded
+            pieces = min(math.ceil(n / fair_share), _PIECES_AT_ONCE)
+            cuts = sorted({low + 1 + (high - low) * piece // pieces for piece in range(1, pieces)})
+            counted = self._count(spark, key, f"{key} >= {low} AND {key} < {high + 1}", cuts)
+            # Floating-point keys can be too coarse for the cuts to part them. Such a range stays whole.
+            return [crowded._replace(high=low)] if counted == [crowded] else counted
+
+        while crowded := {own for own in ranges if own.n > 1.5 * fair_share and own.low < own.high}:
+            divided = run_together(spark, divide, crowded, at_once=self.connections)
+            ranges = sorted(chain(set(ranges) - crowded, *divided.values()))
+        return _merge_ranges(ranges, fair_share)
+
+    def _count(self, spark: SparkSession, key: str, condition: str, cuts: Sequence[int]) -> list[_Range]:
+        """The pieces between ``cuts`` that hold rows which meet ``condition``, counted by the database."""
         branches = " ".join(f"WHEN {key} < {cut} THEN {number}" for number, cut in enumerate(cuts))
         number = f"CASE {branches} ELSE {len(cuts)} END" if cuts else "0"
-        numbered = f"SELECT {key} AS id, {number} AS piece FROM {self.table} WHERE {key} IS NOT NULL"
+        numbered = f"SELECT {key} AS id, {number} AS piece FROM {self.table} WHERE {condition}"
         query = f"(SELECT MIN(id) AS lo, MAX(id) AS hi, COUNT(*) AS n FROM ({numbered}) ids GROUP BY piece) sizes"
-        sizes: list[Row] = self._scan(spark, query).collect()
-        return sorted((int(low), int(high), int(n)) for low, high, n in sizes)
+        return [_Range(_whole(low), _whole(high), int(n)) for low, high, n in self._scan(spark, query).collect()]
+
+
+def _whole(key: float) -> int:
+    """The key rounded down and brought within the cuts. NaN, which some databases sort last, goes to the top."""
+    return math.floor(max(key, -_LARGEST_CUT)) if key < _LARGEST_CUT else _LARGEST_CUT
 
 
-def _merge_ranges(ranges: Sequence[tuple[int, int, int]], fair_share: float) -> list[int]:
+def _merge_ranges(ranges: Sequence[_Range], fair_share: float) -> list[int]:
     """The cuts that are left after joining neighbouring ranges until each holds about ``fair_share`` rows."""
     cuts, held = [], 0
     for low, _, n in ranges:

@@ -1,20 +1,22 @@
 """Small file operations on any file system that Spark can reach, and the folders that stored results live in.
 
-Nothing is ever overwritten or deleted. Every write goes to a new folder, which counts only once a marker file is in
-it. A job that stops half way therefore leaves the last good result readable, and its rerun starts clean.
+No result is ever overwritten or deleted. Every write goes to a new folder, which counts only once a commit lists it. A
+job that stops half way therefore leaves the last good result readable, and its rerun starts clean.
 """
 
+import json
 import re
-from collections.abc import Iterator
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import SparkSession
 
 PART_COLUMN = "part"
 
-_MARKER = "_COMMITTED"
-_PART_NAME = re.compile(rf"{PART_COLUMN}=(\d+)-(\d+)-(full|added)")
+_PART_NAME = re.compile(rf"{PART_COLUMN}=(\d+)-(\d+)")
 
 
 class Folder:
@@ -24,77 +26,100 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
+    def child(self, name: str):
+        """The Hadoop path of an entry."""
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self.file_system.exists(self.child(name))
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder."""
         depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus(self._child(pattern)) or []
+        matches = self.file_system.globStatus(self.child(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def bytes_in(self, name: str) -> int:
+        return self.file_system.getContentSummary(self.child(name)).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that none has yet."""
+        if self.has(new_name) or not self.file_system.rename(self.child(name), self.child(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}; is another job writing there?")
+
     def read_text(self, name: str) -> str:
-        with closing(self._file_system.open(self._child(name))) as stream:
+        with closing(self.file_system.open(self.child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a file; it is an error if it exists."""
-        with closing(self._file_system.create(self._child(name), False)) as stream:
+        """Create a file that appears whole or not at all; it is an error if it exists."""
+        draft = f"{name}.{uuid.uuid4().hex}"
+        with closing(self.file_system.create(self.child(draft), False)) as stream:
             stream.write(text.encode())
+        self.rename(draft, name)
 
 
 def _batch_prefix(batch: int) -> str:
     return f"{PART_COLUMN}={batch:010d}-"
 
 
+def _commit_name(number: int) -> str:
+    return f"_commits/{number:010d}"
+
+
 @dataclass(frozen=True, order=True)
 class Part:
-    """One write. A full part replaces all earlier ones; a later attempt at a batch replaces the earlier attempts."""
+    """One write of a numbered batch."""
 
     batch: int
     attempt: int
-    full: bool
 
     @property
     def name(self) -> str:
-        return f"{_batch_prefix(self.batch)}{self.attempt:04d}-{'full' if self.full else 'added'}"
+        return f"{_batch_prefix(self.batch)}{self.attempt:04d}"
 
 
 class VersionedFolder(Folder):
-    """A folder of committed parts, written by one job at a time."""
+    """A folder of parts, written by one job at a time. Numbered commits each list the parts that count from then on."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._n_commits, self._current = 0, []
 
     def path_of(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 
-    def _parts(self, pattern: str) -> list[Part]:
-        names = filter(None, map(_PART_NAME.match, self.find(pattern)))
-        return sorted(Part(int(name[1]), int(name[2]), name[3] == "full") for name in names)
-
     def current_parts(self) -> list[Part]:
-        """The parts that make up the content now, oldest first."""
-        current: dict[tuple[int, bool], Part] = {}
-        for part in self._parts(f"*/{_MARKER}"):
-            if part.full:
-                current.clear()
-            current[part.batch, part.full] = part
-        return sorted(current.values())
+        """The parts that make up the content now, oldest first. The last commit is found by search, not by listing."""
+        known, ahead = self._n_commits, 1
+        while self.has(_commit_name(known + ahead - 1)):
+            ahead *= 2
+        if ahead > 1:
+            unsure = range(known + ahead // 2, known + ahead - 1)
+            self._n_commits = unsure.start + bisect_left(unsure, True, key=lambda n: not self.has(_commit_name(n)))
+            self._current = [Part(*part) for part in json.loads(self.read_text(_commit_name(self._n_commits - 1)))]
+        return list(self._current)
 
     def obsolete_paths(self) -> list[str]:
         """Folders that later commits have replaced, for a retention policy to clear away."""
         current = self.current_parts()
-        older = [part for part in self._parts("*") if current and part < current[-1]]
+        older = [part for part in self._written("*") if current and part < current[-1]]
         return [self.path_of(part) for part in older if part not in current]
 
     def next_batch(self) -> int:
         return max((part.batch + 1 for part in self.current_parts()), default=0)
 
     @contextmanager
-    def new_part(self, batch: int | None, full: bool) -> Iterator[Part]:
-        """Name a part that doesn't exist yet, and commit it if the block ends without an error."""
+    def new_part(self, batch: int | None = None, after: Sequence[Part] = ()) -> Iterator[Part]:
+        """Name a part that doesn't exist yet. If the block ends without an error, the content is ``after`` and then it."""
         batch = self.next_batch() if batch is None else batch
-        attempt = max((part.attempt + 1 for part in self._parts(f"{_batch_prefix(batch)}*")), default=0)
-        part = Part(batch, attempt, full)
+        part = Part(batch, max((tried.attempt + 1 for tried in self._written(f"{_batch_prefix(batch)}*")), default=0))
+        self.current_parts()
+        commit = _commit_name(self._n_commits)
         yield part
-        self.write_text(f"{part.name}/{_MARKER}", "")
+        self.write_text(commit, json.dumps(list(map(astuple, [*after, part]))))
+
+    def _written(self, pattern: str) -> list[Part]:
+        return sorted(Part(int(name[1]), int(name[2])) for name in filter(None, map(_PART_NAME.match, self.find(pattern))))

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from auscult.operators.keyed import latest_per_key, upsert
 from auscult.sources.files import PART_COLUMN, Part, VersionedFolder
 
+MAX_PARTS = 20
+
 _MANIFEST = "_manifest.json"
 _REMOVED = "_removed"
 _LOGGED_ROWS = 50
@@ -25,6 +27,10 @@ class StoredTable:
     A write may carry ``notes``, such as how far its job has come. They are committed together with the rows, so
     the two can't disagree after a stop. ``check`` is shown the rows of each write as they were stored, before any
     reader can see them. If it raises, the table stays as it was.
+
+    With ``max_parts``, the newest parts are merged before the table would have more. A merge reaches back only over
+    parts that are no larger than those after them together. A large old part is therefore rewritten only once as much
+    again has been added, and upkeep costs a small multiple of what changed. A stream can't follow such a table.
     """
 
     def __init__(
@@ -33,10 +39,12 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        max_parts: int | None = None,
     ):
         self.folder = VersionedFolder(spark, path)
         self._partition_by = list(partition_by)
         self._check = check
+        self._max_parts = max_parts
 
     def exists(self) -> bool:
         return bool(self.folder.current_parts())
@@ -47,17 +55,40 @@ class StoredTable:
         return self._manifest(parts[-1])["notes"] if parts else {}
 
     def read(self) -> DataFrame:
-        return self.scan(self.folder.current_parts()).drop(PART_COLUMN)
+        return self._scan(self.folder.current_parts()).drop(PART_COLUMN)
 
-    def replace(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
-        """Make ``rows``, which may derive from this table, its whole content. Returns them as stored."""
-        return self._write(rows, batch, notes, full=True)
+    def read_before(self, batch: int) -> DataFrame:
+        """The table without its last batch, if that is ``batch``."""
+        return self._scan(self._parts_before(batch)).drop(PART_COLUMN)
 
-    def append(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
-        """Add ``rows``, in place of an earlier write of the same ``batch``. Returns them as stored."""
-        return self._write(rows, batch, notes, full=False)
+    def replace(self, *rows: DataFrame, **notes: Any) -> DataFrame:
+        """Make ``rows``, which may derive from this table, its whole content. Returns them as stored.
+
+        Several frames are written one after another and committed together.
+        """
+        return self._write(rows, None, [], notes)
 
-    def scan(self, parts: Sequence[Part]) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
+        """Add ``rows``, in place of the last write if that was the same ``batch``. Returns them as stored."""
+        batch = self.folder.next_batch() if batch is None else batch
+        if self._max_parts and len(earlier := self._parts_before(batch)) >= self._max_parts:
+            self._merge_newest(earlier)
+        return self._write([rows], batch, self._parts_before(batch), notes)
+
+    def _parts_before(self, batch: int) -> list[Part]:
+        return [part for part in self.folder.current_parts() if part.batch < batch]
+
+    def _merge_newest(self, parts: Sequence[Part]) -> None:
+        sizes = [self.folder.bytes_in(part.name) for part in parts]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self._write([self._merged(parts[first:], is_whole=not first)], parts[-1].batch, parts[:first], self.notes())
+
+    def _merged(self, parts: Sequence[Part], is_whole: bool) -> DataFrame:
+        return self._scan(parts).drop(PART_COLUMN).hint("rebalance")
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some parts, each with the name of its part, which sorts in the order of writing."""
         if not parts:
             raise FileNotFoundError(f"no table has been stored at {self.folder.path}")
@@ -68,58 +99,45 @@ class StoredTable:
     def _manifest(self, part: Part) -> dict[str, Any]:
         return json.loads(self.folder.read_text(f"{part.name}/{_MANIFEST}"))
 
-    def _write(self, rows: DataFrame, batch: int | None, notes: dict[str, Any], full: bool) -> DataFrame:
-        with self.folder.new_part(batch, full) as part:
-            rows.write.parquet(self.folder.path_of(part), partitionBy=self._partition_by or None)
-            manifest = {"schema": rows.schema.jsonValue(), "notes": notes}
+    def _write(self, frames: Sequence[DataFrame], batch: int | None, after: Sequence[Part], notes: dict) -> DataFrame:
+        with self.folder.new_part(batch, after) as part:
+            for rows in frames:
+                rows.write.parquet(self.folder.path_of(part), "append", self._partition_by or None)
+            manifest = {"schema": frames[0].schema.jsonValue(), "notes": notes}
             self.folder.write_text(f"{part.name}/{_MANIFEST}", json.dumps(manifest))
-            stored = self.scan([part]).drop(PART_COLUMN)
+            stored = self._scan([part]).drop(PART_COLUMN)
             if self._check:
                 self._check(stored)
         return stored
 
 
-class KeyedTable:
-    """A table with one row per key.
-
-    An upsert writes only the rows that change, and a read lays them over the first part. Once there are more than
-    ``fold_after`` parts they are rewritten as one, so that reading stays cheap.
-    """
+class KeyedTable(StoredTable):
+    """A table with one row per key. An upsert writes only the rows that change, and a read lays them over the others."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_after: int = 20):
-        self._stored = StoredTable(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = MAX_PARTS):
+        super().__init__(spark, path, max_parts=max_parts)
         self._key = list(key)
-        self._fold_after = fold_after
-        self.folder = self._stored.folder
-
-    def exists(self) -> bool:
-        return self._stored.exists()
-
-    def notes(self) -> dict[str, Any]:
-        return self._stored.notes()
 
     def read(self) -> DataFrame:
-        return self._current_rows().drop(_REMOVED)
+        return self._latest(self.folder.current_parts()).where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None, **notes: Any) -> None:
         """Replace or insert ``rows``, which hold no key twice. Keys that only ``remove`` has leave the table."""
         changes = rows.withColumn(_REMOVED, F.lit(False))
-        if remove is not None:
+        if remove is not None and self.exists():
             markers = remove.select(*self._key, F.lit(True).alias(_REMOVED))
             changes = upsert(markers, changes, self._key).select(*changes.columns)
-        notes["key"] = self._key
-        self._stored.append(changes, batch, **notes)
+        self.append(changes, batch, key=self._key, **notes)
 
-        parts = self.folder.current_parts()
-        if len(parts) > self._fold_after:
-            self._stored.replace(self._current_rows(), parts[-1].batch, **notes)
+    def _merged(self, parts: Sequence[Part], is_whole: bool) -> DataFrame:
+        """The mark of a removed key is needed only while an older part may hold that key."""
+        return self._latest(parts).where(~(F.col(_REMOVED) & is_whole)).hint("rebalance")
 
-    def _current_rows(self) -> DataFrame:
-        parts = self.folder.current_parts()
-        rows = self._stored.scan(parts[:1])
+    def _latest(self, parts: Sequence[Part]) -> DataFrame:
+        rows = self._scan(parts[:1])
         if later := parts[1:]:
-            rows = upsert(rows, latest_per_key(self._stored.scan(later), self._key, [PART_COLUMN]), self._key)
-        return rows.where(~F.col(_REMOVED)).drop(PART_COLUMN)
+            rows = upsert(rows, latest_per_key(self._scan(later), self._key, [PART_COLUMN]), self._key)
+        return rows.drop(PART_COLUMN)
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

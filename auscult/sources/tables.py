@@ -1,21 +1,26 @@
 """The input tables, their declared schemas, and how to read them in one go or as a stream.
 
 A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files. If a job has stored a
-table there under ``<name>``, such as a snapshot or a new catalogue of models, batch reads take that one instead.
+table there under ``<name>``, such as a snapshot or the landed CSV lines, batches and streams take that one instead.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from auscult.clinical import CATEGORIES, CLINICAL_COLUMNS, CLINICAL_TYPES, FEATURE_COLUMNS
 from auscult.functions.missing import is_complete
 from auscult.functions.names import quoted
+from auscult.runtime import local_frame
+from auscult.sources.files import Folder
 from auscult.sources.stored import StoredTable, read_published
 
 FILES_PER_BATCH_SETTING = "spark.auscult.stream.maxFilesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
+OWN_RELEASES = "own_releases"
+
 SCHEMAS: Mapping[str, Mapping[str, str]] = {
     "exams": {
         "exam_id": "bigint",
@@ -85,11 +90,44 @@ def read_intake_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "intake_exams").dropDuplicates(["exam_id"])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files, present and future, under its declared schema."""
+def read_released_models(spark: SparkSession, data_dir: str, releases_dir: str | None = None) -> DataFrame:
+    """The delivered models together with those released here, which are in the data folder unless another is given."""
+    tables = [local_frame(spark, [], ddl(SCHEMAS["released_models"]))]
+    if Folder(spark, data_dir).has("released_models.parquet"):
+        tables = [read_table(spark, data_dir, "released_models")]
+    if (own := StoredTable(spark, f"{releases_dir or data_dir}/{OWN_RELEASES}")).exists():
+        if clash := own.read().join(tables[0], "model_id", "left_semi").first():
+            raise ValueError(f"model {clash.model_id} was released here, but one with that id has been delivered too")
+        tables.append(own.read())
+    return reduce(DataFrame.unionByName, (table.select(*SCHEMAS["released_models"]) for table in tables))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, out_dir: str) -> DataFrame:
+    """A table as a stream of its files, for a job that keeps its progress in ``out_dir``.
+
+    Delivered files are seen as they come. Of a stored table, a run sees the parts that were committed when it started.
+    """
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is skipped if it is a week older than the newest one, but late deliveries count too.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    stored = StoredTable(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        parts = ",".join(_parts_to_follow(stored, Folder(spark, f"{out_dir}/_followed"), name))
+        reader = reader.schema(read_published(spark, data_dir, name).schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{stored.folder.path}/{{{parts}}}")
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     # The file source refuses the plain path of a single file, but takes a pattern for a file and a folder alike.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(ddl(SCHEMAS[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _parts_to_follow(table: StoredTable, marks: Folder, name: str) -> list[str]:
+    """A stream takes every new file for new rows, so the table must only have grown since the stream first read it."""
+    parts = [part.name for part in table.folder.current_parts()]
+    if "key" in table.notes() and len(parts) > 1:
+        raise ValueError(f"rows of {table.folder.path} have been changed in place, which a stream can't follow")
+    if not marks.has(name):
+        marks.write_text(name, parts[0])
+    if marks.read_text(name) != parts[0]:
+        raise ValueError(f"{table.folder.path} has been replaced since the stream began; give it a new output folder")
+    return parts

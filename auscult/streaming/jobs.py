@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from auscult.clinical import CATEGORIES, CLINICAL_COLUMNS, FEATURE_COLUMNS, MEASURES, TARGET
 from auscult.functions.dates import utc_day, utc_week
 from auscult.functions.missing import count_missing, is_complete
-from auscult.models.released import newest_model
+from auscult.models import released
 from auscult.operators.categories import flag_unseen, known_codes
 from auscult.operators.moments import column_moments, describe
 from auscult.runtime import output_folder
 from auscult.sources.csv import DeliveryStore
-from auscult.sources.tables import read_complete_exams, read_table, stream_table
+from auscult.sources.tables import read_complete_exams, read_released_models, stream_table
 from auscult.streaming.runner import append_to_table, first_arrivals, run_stream, upsert_into_table
 
 
@@ -19,27 +19,25 @@ def stream_load_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load CSV lines as they land, quarantining bad ones, and count per file what became of them."""
     folder = f"{output_folder(spark, out_dir)}/streamed_deliveries"
     store = DeliveryStore(spark, folder)
-    run_stream(stream_table(spark, data_dir, "csv_lines"), "append", f"{folder}/progress", store.load_batch)
+    run_stream(stream_table(spark, data_dir, "csv_lines", folder), "append", f"{folder}/progress", store.load_batch)
     totals = (F.sum(name).alias(name) for name in ("n_complete", "n_incomplete", "n_rejected"))
     return store.ledger().groupBy("file_name").agg(*totals)
 
 
 def stream_score_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each intake exam once as it arrives, with the model that was the newest when the job started."""
-    model = newest_model(read_table(spark, data_dir, "released_models"))
-    scored = model.score(stream_table(spark, data_dir, "intake_exams")).select(
-        "exam_id",
-        F.lit(model.model_id).cast("bigint").alias("model_id"),
-        "prediction",
-        F.array_max("probability").alias("confidence"),
-    )
-    return append_to_table(first_arrivals(scored, ["exam_id"]), output_folder(spark, out_dir), "intake_scores")
+    folder = output_folder(spark, out_dir)
+    exams = stream_table(spark, data_dir, "intake_exams", folder)
+    scored = released.score(released.with_newest_model(exams, read_released_models(spark, data_dir)))
+    scored = scored.select("exam_id", "model_id", "prediction", F.array_max("probability").alias("confidence"))
+    return append_to_table(first_arrivals(scored, ["exam_id"]), folder, "intake_scores")
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count per day of examination the intake exams with gaps and those with codes that training never had."""
+    folder = output_folder(spark, out_dir)
     known = known_codes(read_complete_exams(spark, data_dir), CATEGORIES)
-    checked = flag_unseen(stream_table(spark, data_dir, "intake_exams"), CATEGORIES, known).select(
+    checked = flag_unseen(stream_table(spark, data_dir, "intake_exams", folder), CATEGORIES, known).select(
         "exam_id", utc_day("examined_at").alias("day"), count_missing(FEATURE_COLUMNS).alias("gaps"), "has_unseen_code"
     )
     days = first_arrivals(checked, ["exam_id"]).groupBy("day")
@@ -49,23 +47,25 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None
         F.sum("gaps").alias("n_missing_cells"),
         F.count_if("has_unseen_code").alias("n_unseen_code"),
     )
-    return upsert_into_table(daily, output_folder(spark, out_dir), "daily_quality", ["day"])
+    return upsert_into_table(daily, folder, "daily_quality", ["day"])
 
 
 def stream_class_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep summary statistics of the measures per severity class current as complete exams are loaded."""
-    exams = stream_table(spark, data_dir, "exams").where(is_complete(CLINICAL_COLUMNS))
+    folder = output_folder(spark, out_dir)
+    exams = stream_table(spark, data_dir, "exams", folder).where(is_complete(CLINICAL_COLUMNS))
     summary = describe(column_moments(exams, MEASURES, [TARGET]))
-    return upsert_into_table(summary, output_folder(spark, out_dir), "class_summary", [TARGET, "column_name"])
+    return upsert_into_table(summary, folder, "class_summary", [TARGET, "column_name"])
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every classifier's weekly confusion counts current as scored cases arrive."""
+    folder = output_folder(spark, out_dir)
     cell = ["model_name", "week", "label", "prediction"]
-    logged = stream_table(spark, data_dir, "score_log").where("label IS NOT NULL AND prediction IS NOT NULL")
+    logged = stream_table(spark, data_dir, "score_log", folder).where("label IS NOT NULL AND prediction IS NOT NULL")
     cases = logged.withColumn("week", utc_week("scored_at")).select("case_id", *cell)
     counts = first_arrivals(cases, ["case_id", "model_name"]).groupBy(*cell).agg(F.count("*").alias("n"))
-    return upsert_into_table(counts, output_folder(spark, out_dir), "weekly_confusion", cell)
+    return upsert_into_table(counts, folder, "weekly_confusion", cell)
 
 
 def stream_label_exams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,8 +73,9 @@ def stream_label_exams(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The feeds are merged and aggregated by exam. A stream-stream join would keep every row of both for ever.
     """
-    exams = stream_table(spark, data_dir, "intake_exams").selectExpr("exam_id", "struct(site_id, examined_at) AS exam")
-    outcomes = first_arrivals(stream_table(spark, data_dir, "outcomes"), ["outcome_id"])
+    folder = output_folder(spark, out_dir)
+    exams = stream_table(spark, data_dir, "intake_exams", folder).selectExpr("exam_id", "struct(site_id, examined_at) AS exam")
+    outcomes = first_arrivals(stream_table(spark, data_dir, "outcomes", folder), ["outcome_id"])
     findings = outcomes.selectExpr("exam_id", "struct(confirmed_at, outcome_id, target) AS finding")
     labels = (
         exams.unionByName(findings, allowMissingColumns=True)
@@ -83,7 +84,7 @@ def stream_label_exams(spark: SparkSession, data_dir: str, out_dir: str | None =
         .where("exam IS NOT NULL AND latest IS NOT NULL")
         .select("exam_id", "exam.*", "latest.outcome_id", "latest.confirmed_at", "latest.target", "n_outcomes")
     )
-    return upsert_into_table(labels, output_folder(spark, out_dir), "exam_labels", ["exam_id"])
+    return upsert_into_table(labels, folder, "exam_labels", ["exam_id"])
 
 
 JOBS = (

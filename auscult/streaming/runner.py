@@ -1,14 +1,13 @@
 """Running a stream into stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.runtime import local_frame
+from auscult.runtime import default_settings, local_frame
 from auscult.sources.files import Folder
-from auscult.sources.stored import KeyedTable, StoredTable
+from auscult.sources.stored import MAX_PARTS, KeyedTable, StoredTable
 
 POLL_SETTING = "spark.auscult.stream.pollInterval"
 
@@ -22,19 +21,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as it takes a starting query to copy them."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
 def run_stream(rows: DataFrame, mode: str, progress_dir: str, store_batch: Callable[[DataFrame, int], object]) -> None:
     """Hand every micro-batch that earlier runs haven't finished to ``store_batch``, which must bear a repeat.
 
@@ -44,7 +30,7 @@ def run_stream(rows: DataFrame, mode: str, progress_dir: str, store_batch: Calla
     interval = spark.conf.get(POLL_SETTING, None)
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_batch).option("checkpointLocation", progress_dir)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_DEFAULTS):
+    with default_settings(spark, _STATE_DEFAULTS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -57,7 +43,7 @@ def run_stream(rows: DataFrame, mode: str, progress_dir: str, store_batch: Calla
 
 def append_to_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Add a stream's rows to the table ``name``. Returns the table."""
-    table = StoredTable(rows.sparkSession, f"{folder}/{name}")
+    table = StoredTable(rows.sparkSession, f"{folder}/{name}", max_parts=MAX_PARTS)
     run_stream(rows, "append", f"{folder}/{name}_progress", table.append)
     return table.read()
 

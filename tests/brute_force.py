@@ -25,6 +25,11 @@ def log_loss(scores: np.ndarray, labels: np.ndarray) -> float:
     return (np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(labels)), labels]).sum()
 
 
+def pairwise_auc(scores, is_positive) -> float:
+    scores, is_positive = np.asarray(scores), np.asarray(is_positive)
+    return (np.sign(scores[is_positive][:, None] - scores[~is_positive]).mean() + 1) / 2
+
+
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray, n_classes: int, penalty: float = 1e-8) -> np.ndarray:
     """Newton's method for the weights by input and class. Those of class 0 are held at zero."""
     weights, truth = np.zeros((inputs.shape[1], n_classes)), np.eye(n_classes)[labels]

@@ -90,7 +90,7 @@ def _stop_at_commit(table: str, commits_first: bool) -> Iterator[None]:
     write_text = VersionedFolder.write_text
 
     def stopping(folder: VersionedFolder, name: str, text: str) -> None:
-        is_the_commit = folder.path.endswith(f"/{table}") and name.endswith("_COMMITTED")
+        is_the_commit = folder.path.endswith(f"/{table}") and name.startswith("_commits/")
         if commits_first or not is_the_commit:
             write_text(folder, name, text)
         if is_the_commit:

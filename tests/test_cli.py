@@ -1,11 +1,13 @@
 """The command line."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import pytest
 
 from auscult import cli
 from auscult.plans import profile_sql
+from auscult.plans.holdout import USUAL, Tuning
 from auscult.sources.stored import read_published
 from tests.helpers import assert_matches_sql
 
@@ -38,3 +40,15 @@ def test_a_cut_off_without_an_offset_is_utc(spark, constant_dir, tmp_path):
     for cut_off, expected_rows in [("2024-01-31T23:30", 0), ("2024-01-31T23:31", 5)]:
         cli.main([*command, cut_off])
         assert read_published(spark, str(tmp_path), "monthly_summary").count() == expected_rows
+
+
+def test_tuning_fields_and_lists_are_options(spark):
+    seen = []
+
+    def job(spark, depths: Sequence[int] = (), tuning: Tuning = USUAL):
+        """Note the arguments."""
+        seen.append((depths, tuning))
+        return spark.range(0)
+
+    cli.main(["job", "--depths", "3,5", "--test-share", "0.3", "--n-trees", "7"], {"job": job})
+    assert seen == [([3, 5], Tuning(test_share=0.3, n_trees=7))]

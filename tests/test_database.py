@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import timedelta
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,15 +35,45 @@ def connect(spark, url: str, table: str):
     return settings(spark, {f"{SETTINGS_PREFIX}url": url, f"{SETTINGS_PREFIX}table": table})
 
 
+def keys_per_task(waves) -> list[list[int]]:
+    tasks = (wave.select("id", F.spark_partition_id().alias("task")).toPandas().groupby("task") for wave in waves)
+    return [list(keys.id) for _, keys in chain(*tasks)] or [[]]
+
+
 @pytest.mark.parametrize("connections", [1, 4, 50])
 @pytest.mark.parametrize("spread", KEYS)
 def test_every_row_is_read_once_and_no_connection_is_overloaded(spark, url, spread, connections):
     table = DatabaseTable(url, f"ids_{spread}_{connections}", "ID", connections)
     table.append(local_frame(spark, ([key] for key in KEYS[spread]), "id bigint"))
-    read = table.read(spark).select("id", F.spark_partition_id().alias("connection")).toPandas()
-    assert sorted(read.id) == KEYS[spread]
-    assert read.connection.nunique() <= connections
-    assert all(read.connection.value_counts() <= 3 * max(len(read) / connections, 1))
+    ranges = keys_per_task(table.read_waves(spark))
+    assert sorted(chain(*ranges)) == KEYS[spread]
+    assert max(map(len, ranges)) <= 3 * max(len(KEYS[spread]) / connections, 1)
+
+
+def test_each_range_is_a_task_and_no_more_run_at_once_than_there_are_connections(spark, url):
+    table = DatabaseTable(url, "many_ranges", "id", connections=3)
+    table.append(spark.range(200))
+    waves = table.read_waves(spark, rows_per_range=20)
+    assert [len(keys_per_task([wave])) for wave in waves] == [3, 3, 3, 1]
+    assert [sorted(keys) for keys in keys_per_task(waves)] == [list(range(low, low + 20)) for low in range(0, 200, 20)]
+
+
+@pytest.mark.parametrize("connections", [1, 3])
+def test_a_keyless_table_of_mixed_types_becomes_an_exam_table(spark, url, tmp_path, connections):
+    cholesterol = [*range(200, 230), 233.5, 233.5, 1e300, -1e300, *[2.0**60] * 30]
+    rows = [[samples.exam(0, chol=float(value), oldpeak=0.5)[name] for name in CLINICAL_TYPES] for value in cholesterol]
+    numbers = local_frame(spark, [*rows, [None] * 14], ddl(dict.fromkeys(CLINICAL_TYPES, "double")))
+    types = CLINICAL_TYPES | {"age": "int", "oldpeak": "float", "cp": "decimal(3,1)", "ca": "bigint"}
+    plain = numbers.select(*(F.col(name).cast(data_type) for name, data_type in types.items()))
+    DatabaseTable(url, f"plain_{connections}").append(plain)
+
+    with connect(spark, url, f"plain_{connections}"), settings(spark, {f"{SETTINGS_PREFIX}connections": connections}):
+        for _ in range(2):
+            exams = ingest.import_plain_database_table(spark, str(tmp_path))
+    assert_same_rows(exams.drop("exam_id"), numbers)
+    assert exams.select("exam_id").dropna().distinct().count() == len(rows) + 1
+    assert read_table(spark, str(tmp_path), "exams").columns == list(SCHEMAS["exams"])
+    assert profile.class_distribution(spark, str(tmp_path)).first().n == len(rows)
 
 
 def test_the_snapshot_replaces_the_older_one_and_feeds_other_jobs(spark, url, awkward_dir, tmp_path):
@@ -74,6 +105,8 @@ def test_a_table_of_the_wrong_shape_is_refused(spark, url):
     DatabaseTable(url, "other").append(local_frame(spark, [(1, 63)], "exam_id bigint, age int"))
     with connect(spark, url, "other"), pytest.raises(SchemaError, match="age should be double but is int"):
         ingest.snapshot_database_table(spark)
+    with connect(spark, url, "other"), pytest.raises(SchemaError, match="^sex should be a number but is absent"):
+        ingest.import_plain_database_table(spark)
 
 
 def test_credentials_come_from_settings_and_stay_out_of_logs():

@@ -1,15 +1,17 @@
 """The feature encoding on its own."""
 
+import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from auscult.models import encoding as encoding_module
+from auscult.models.classifiers import feature_stages, fit_model, logistic_regression
+from auscult.models.codebook import Codebook
 from auscult.models.encoding import Encoding, FeatureSpec
 from auscult.runtime import local_frame
 from auscult.sources.tables import read_complete_exams
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 from tests.samples import NAN
 
 ONE_OF_EACH = FeatureSpec(categories=("code",), measures=("x",))
@@ -33,8 +35,10 @@ def test_vectors_equal_those_of_the_mllib_stages(spark, awkward_dir, spec):
         VectorAssembler(inputCols=[*indicators, "scaled"], outputCol="vector"),
     ]
     stock = Pipeline(stages=stages).fit(exams).transform(exams)
-    ours = Encoding.learn(exams, spec).with_features(exams).select("exam_id", "features")
-    assert_same_rows(ours, stock.select("exam_id", vector_to_array(stock.vector).alias("features")))
+    expected = stock.select("exam_id", vector_to_array(stock.vector).alias("features"))
+    assert_same_rows(Codebook.learn(exams, spec).with_features(exams).select("exam_id", "features"), expected)
+    in_model = PipelineModel(feature_stages(spark, Encoding.learn(exams, spec))).transform(exams)
+    assert_same_rows(in_model.select("exam_id", vector_to_array(in_model.features).alias("features")), expected)
 
 
 def test_equally_common_codes_rank_by_their_text(spark):
@@ -43,15 +47,16 @@ def test_equally_common_codes_rank_by_their_text(spark):
 
 
 def test_codes_learned_as_integers_are_recognised_as_doubles(spark):
-    encoding = Encoding.learn(frame(spark, [3, 3, 7], "int"), ONE_OF_EACH)
-    encoded = encoding.with_indices(frame(spark, [3.0, 7.0, 3.5, NAN, None])).orderBy("x")
-    assert [row.code_index for row in encoded.collect()] == [0, 1, 2, 2, 2]
+    train, later = frame(spark, [3, 3, 0], "int"), frame(spark, [3.0, -0.0, 3.5, NAN, None])
+    in_model = PipelineModel(feature_stages(spark, Encoding.learn(train, ONE_OF_EACH))).transform(later)
+    for encoded in (in_model, Codebook.learn(train, ONE_OF_EACH).with_indices(later)):
+        assert [row.code_index for row in encoded.orderBy("x").collect()] == [0, 1, 2, 2, 2]
 
 
 @pytest.mark.parametrize("trained", [[1, 1, 2], [1, 1]], ids=["two codes", "one code"])
 @pytest.mark.parametrize("code", [5.0, NAN, None])
 def test_a_strict_encoding_refuses_unseen_and_missing_codes(spark, trained, code):
-    encoding = Encoding.learn(frame(spark, trained), STRICT)
+    encoding = Codebook.learn(frame(spark, trained), STRICT)
     with pytest.raises(Exception, match="unseen or missing code in code"):
         encoding.with_features(frame(spark, [1, code]).repartition(1)).select("features").collect()
 
@@ -61,7 +66,17 @@ def test_an_encoding_survives_json(spark):
     assert Encoding.from_json(encoding.to_json()) == encoding
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    ids = spark.range(encoding_module.MAX_CODES + 1).selectExpr("id AS code", "1 AS x")
-    with pytest.raises(ValueError, match="too many for indicators"):
-        Encoding.learn(ids, ONE_OF_EACH)
+def test_thousands_of_codes_are_encoded_and_learned_with_plans_of_the_same_width(spark):
+    def columns_and_results(n_codes):
+        rows = spark.range(2 * n_codes, numPartitions=1)
+        rows = rows.selectExpr("id", "id div 2 AS code", "id % 2 AS x", "double(id div 2 % 2) AS label")
+        model = fit_model(rows, logistic_regression(), ["id"], ONE_OF_EACH, n_classes=2)
+        codebook = Codebook.learn(rows, ONE_OF_EACH)
+        assert model.score(rows).where("prediction != label").isEmpty()
+        slots = [(at, slot.kind, slot.category) for at, slot in enumerate(model.encoding.slots)]
+        assert sorted(rows_of(codebook.slots().select("slot", "kind", "category"))) == slots
+        last = codebook.with_features(rows).where(f"id = {2 * n_codes - 1}").first()
+        assert np.flatnonzero(last.features).tolist() == [last.code_index, n_codes + 1]
+        return model.pipeline.transform(rows).columns
+
+    assert columns_and_results(13_000) == columns_and_results(4)

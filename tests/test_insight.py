@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from auscult.clinical import MEASURES
-from auscult.models.logistic import fit_per_group
+from auscult.clinical import FEATURE_COLUMNS, MEASURES
+from auscult.models.logistic import fit_per_group, fit_unpenalised
 from auscult.plans import features, insight
 from auscult.runtime import TASK_ROWS_SETTING
-from tests.brute_force import fit_logistic, standardised
+from tests.brute_force import fit_logistic, log_loss, standardised
 from tests.helpers import complete_exams, settings
 
 
@@ -94,3 +94,36 @@ def test_groups_too_large_for_a_task_get_the_same_coefficients(spark, rows_per_t
         return {(row.group, row.n, at): value for row in models for at, value in enumerate(row.coefficients)}
 
     assert fit(rows_per_task) == pytest.approx(fit(len(table)), abs=1e-9)
+
+
+def test_an_unfinished_fit_warns(spark, caplog):
+    rows = spark.range(40, numPartitions=1).selectExpr("double(id) AS x", "double(id > 20 OR id = 3) AS label")
+    fit_unpenalised(rows, ["x"])
+    assert "has not converged" not in caplog.text
+    fit_unpenalised(rows, ["x"], max_steps=1)
+    assert "has not converged" in caplog.text
+
+
+def test_adjusted_tests_compare_exact_fits_with_and_without_each_column(spark, training_dir):
+    exams = complete_exams(training_dir)
+    labels = (exams.target > 0).to_numpy(int)
+    terms = {name: [exams[name] == code for code in insight.CONTRASTS.get(name, ())] for name in FEATURE_COLUMNS}
+    terms = {name: own or [exams[name]] for name, own in terms.items()}
+
+    def deviance(without: str | None) -> float:
+        inputs = np.column_stack([np.ones(len(exams)), *(t for name in terms if name != without for t in terms[name])])
+        return 2 * log_loss(inputs @ fit_logistic(inputs, labels, 2), labels)
+
+    tests = insight.adjusted_column_tests(spark, training_dir).collect()
+    assert {test.column_name for test in tests} == set(FEATURE_COLUMNS)
+    assert tests[0].full_deviance == pytest.approx(deviance(None), rel=1e-9)
+    for test in tests:
+        assert (test.n, test.dof) == (len(exams), len(terms[test.column_name]))
+        assert test.reduced_deviance == pytest.approx(deviance(test.column_name), rel=1e-9)
+        if test.dof == 2:
+            assert test.p_value == pytest.approx(np.exp((test.full_deviance - test.reduced_deviance) / 2), abs=1e-300, rel=1e-9)
+
+
+def test_adjusted_tests_end_without_variation_or_exams(spark, constant_dir, empty_dir):
+    assert insight.adjusted_column_tests(spark, constant_dir).count() == 13
+    assert insight.adjusted_column_tests(spark, empty_dir).isEmpty()

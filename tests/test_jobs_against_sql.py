@@ -49,6 +49,7 @@ JOB_SQL = {
     quality.site_completeness: quality_sql.SITE_COMPLETENESS,
     quality.implausible_values: quality_sql.IMPLAUSIBLE_VALUES,
     quality.clean_exam_table: quality_sql.CLEAN_EXAM_TABLE,
+    quality.impute_exam_table: quality_sql.IMPUTE_EXAM_TABLE,
     sheets.cast_sheet_cells: sheets_sql.CAST_SHEET_CELLS,
     sheets.sheet_cast_audit: sheets_sql.SHEET_CAST_AUDIT,
     sheets.canonical_categories: sheets_sql.CANONICAL_CATEGORIES,
@@ -56,6 +57,7 @@ JOB_SQL = {
     upkeep.merge_sheet_rows: upkeep_sql.MERGE_SHEET_ROWS,
     upkeep.append_confirmed_exams: upkeep_sql.APPEND_CONFIRMED_EXAMS,
     upkeep.refresh_monthly_summary: upkeep_sql.REFRESH_MONTHLY_SUMMARY,
+    upkeep.nightly_exam_upkeep: upkeep_sql.NIGHTLY_EXAM_UPKEEP,
     profile.summary_stats: profile_sql.SUMMARY_STATS,
     profile.class_distribution: profile_sql.CLASS_DISTRIBUTION,
     profile.class_means: profile_sql.CLASS_MEANS,
@@ -78,12 +80,14 @@ JOB_SQL = {
     features.feature_slots: features_sql.FEATURE_SLOTS,
     features.standardise_measures: features_sql.STANDARDISE_MEASURES,
     features.build_feature_table: features_sql.BUILD_FEATURE_TABLE,
+    features.extend_feature_table: features_sql.EXTEND_FEATURE_TABLE,
     features.strict_feature_vectors: features_sql.STRICT_FEATURE_VECTORS,
     features.encode_new_exams: features_sql.ENCODE_NEW_EXAMS,
     monitoring.intake_drift: monitoring_sql.INTAKE_DRIFT,
     monitoring.unseen_category_report: monitoring_sql.UNSEEN_CATEGORY_REPORT,
     monitoring.category_mapping_check: monitoring_sql.CATEGORY_MAPPING_CHECK,
     scoring.released_class_probabilities: scoring_sql.RELEASED_CLASS_PROBABILITIES,
+    scoring.explain_released_scores: scoring_sql.EXPLAIN_RELEASED_SCORES,
     scoring.site_highest_risk: scoring_sql.SITE_HIGHEST_RISK,
     scoring.released_model_backtest: scoring_sql.RELEASED_MODEL_BACKTEST,
     evaluation.model_leaderboard: evaluation_sql.MODEL_LEADERBOARD,

@@ -1,16 +1,19 @@
 """The shape of the plans: what keeps the jobs cheap on large and skewed tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from auscult.clinical import CLINICAL_COLUMNS
+from auscult.models import classifiers
 from auscult.models.layout import partition_count
 from auscult.operators.running import running_totals
-from auscult.plans import evaluation, ingest, profile, quality, relations, scoring, sheets
-from auscult.runtime import BROADCAST_ROWS_SETTING, broadcast_if_small
-from tests.helpers import AS_IF_HUGE, settings
+from auscult.plans import evaluation, ingest, profile, quality, relations, scoring, scoring_sql, sheets, training
+from auscult.runtime import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, broadcast_if_small
+from tests import samples
+from tests.helpers import AS_IF_HUGE, assert_matches_sql, settings
 
 
 @pytest.fixture
@@ -75,10 +78,27 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, plan_of, rows, broad
         assert joined.count() == rows
 
 
-def test_the_running_total_of_one_huge_group_is_shared_between_tasks(spark):
+def test_a_thousand_and_one_models_are_backtested_in_one_scan(spark, tmp_path, plan_of):
+    exams = samples.random_exams(12)
+    findings = [samples.outcome(exam["exam_id"], exam["exam_id"], exam["target"]) for exam in exams]
+    models = [samples.released_model(model_id) for model_id in range(1001)]
+    data_dir = samples.write_tables(tmp_path, intake_exams=exams, outcomes=findings, released_models=models)
+    backtest = scoring.released_model_backtest(spark, data_dir)
+    assert len(re.findall(r"ReadSchema: .*oldpeak", plan_of(backtest))) == 1
+    assert_matches_sql(backtest, scoring_sql.RELEASED_MODEL_BACKTEST, data_dir)
+
+
+def test_logistic_fits_and_single_tree_scoring_shuffle_no_exams(spark, awkward_dir, plan_of):
+    assert steps(plan_of(training.tree_predictions(spark, awkward_dir)), "Exchange") == 0
+    with patch.object(classifiers, "laid_out", side_effect=AssertionError):
+        assert steps(plan_of(training.presence_predictions(spark, awkward_dir)), "Exchange") == 0
+
+
+@pytest.mark.parametrize("order", [["id"], ["w", "id"]], ids=["distinct", "tied on the first key"])
+def test_the_running_total_of_one_huge_group_is_shared_between_tasks(spark, order):
     rows = spark.range(10_000).selectExpr("'hot' AS g", "id", "1 AS w")
-    with settings(spark, AS_IF_HUGE):
-        totals = running_totals(rows, ["g"], ["id"], ["w"]).withColumn("task", F.spark_partition_id()).toPandas()
+    with settings(spark, AS_IF_HUGE | {TASK_ROWS_SETTING: "100"}):
+        totals = running_totals(rows, ["g"], order, ["w"]).withColumn("task", F.spark_partition_id()).toPandas()
     assert list(totals.w_so_far) == list(totals.id + 1)
     assert totals.task.value_counts().max() < len(totals) / 3
 

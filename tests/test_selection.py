@@ -6,6 +6,7 @@ import pytest
 from auscult.models.classifiers import Model, decision_tree, fit_model
 from auscult.plans import holdout, insight, scoring, selection, training
 from auscult.sources.stored import read_published
+from tests.brute_force import pairwise_auc
 from tests.helpers import assert_clearly_better_than_guessing, assert_share_is_plausible, by_exam, complete_exams
 
 on_small_tables = pytest.mark.parametrize("training_dir", ["small_dir", "learnable_dir"], indirect=True)
@@ -83,3 +84,36 @@ def test_jobs_end_when_there_is_nothing_to_learn(spark, constant_dir, empty_dir,
     assert from_empty.count() == {training.csv_to_model_metrics: 1, insight.presence_odds_ratios: 13}.get(job, 0)
     for row in from_constant.collect():
         assert all(row[name] == 0 for name in from_constant.columns if name.endswith("prediction"))
+
+
+def test_each_trained_model_gets_the_exact_auc_of_its_held_out_scores(spark, learnable_dir, tmp_path):
+    scores = selection.trained_models_roc_auc(spark, learnable_dir, str(tmp_path), holdout.Tuning(n_trees=10)).toPandas()
+    areas = dict(read_published(spark, str(tmp_path), "roc_auc").collect())
+    assert set(areas) == set(selection.PREDICTION_COLUMNS) and set(scores.exam_id.value_counts()) == {3}
+    for name, own in scores.groupby("model_name"):
+        assert set(own.roc_auc) == {areas[name]}
+        assert 0.8 < areas[name] == pytest.approx(pairwise_auc(own.disease_probability, own.label > 0))
+
+
+def test_the_forest_that_validates_best_is_saved_and_tested(spark, learnable_dir, tmp_path):
+    search = selection.tune_and_save_forest(spark, learnable_dir, str(tmp_path), tree_counts=[5, 2], depths=[1, 4])
+    search = search.toPandas().sort_values(["validation_accuracy", "n_trees", "max_depth"], ascending=[False, True, True])
+    best, exams = search.iloc[0], complete_exams(learnable_dir)
+    assert list(search.is_best) == list(search.test_accuracy.notna()) == [True, False, False, False]
+    assert (search.n_leaves <= search.n_trees * 2**search.max_depth).all() and best.n_exams == len(exams)
+    assert sorted(search.n_leaves[search.max_depth == 1]) == [4, 10]
+    assert_share_is_plausible(best.n_validation, len(exams))
+
+    saved = Model.load(spark, f"{tmp_path}/model")
+    scored = saved.score(holdout.split(holdout.labelled_exams(spark, learnable_dir))[1]).toPandas()
+    assert (saved.classifier.getNumTrees, saved.classifier.getMaxDepth()) == (best.n_trees, best.max_depth)
+    assert (best.n_test, best.test_accuracy) == pytest.approx((len(scored), (scored.label == scored.prediction).mean()))
+    assert saved.encoding.n_rows == len(exams) - best.n_validation - best.n_test
+
+
+@pytest.mark.parametrize(
+    "settings", [{"depths": []}, {"depths": [31]}, {"tree_counts": [0]}, {"test_share": 0.0}, {"validation_share": 0.8}]
+)
+def test_impossible_forest_settings_are_refused_before_any_table_is_read(spark, settings):
+    with pytest.raises(ValueError):
+        selection.tune_and_save_forest(spark, "no such folder", **settings)

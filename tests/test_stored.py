@@ -1,11 +1,12 @@
 """Stored tables, and the jobs that must bear being stopped and run again."""
 
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from auscult.plans import explore, ingest, ingest_sql, profile, quality, relations, upkeep, upkeep_sql
+from auscult.plans import explore, features, features_sql, ingest, ingest_sql, profile, quality, relations, upkeep, upkeep_sql
 from auscult.runtime import local_frame
 from auscult.sources.csv import DeliveryStore
 from auscult.sources.stored import KeyedTable, StoredTable, read_published
@@ -44,7 +45,7 @@ def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, rows, tmp_p
 
 
 def test_upserts_give_the_same_table_before_and_after_folding(spark, rows, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["id"], fold_after=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], max_parts=3), {}
     for batch in [0, 1, 2, 3, 3, 4, 5]:
         changes = {batch % 3: f"from {batch}", None: f"null key {batch}", 10 + batch: None}
         table.upsert(rows(*changes.items()), batch)
@@ -54,17 +55,108 @@ def test_upserts_give_the_same_table_before_and_after_folding(spark, rows, tmp_p
 
 
 def test_removed_keys_stay_away_until_they_are_upserted_again(spark, rows, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/keyed", ["id"], fold_after=2)
+    table = KeyedTable(spark, f"{tmp_path}/keyed", ["id"], max_parts=2)
     table.upsert(rows((1, "a"), (2, "b"), (3, "c")), step=1)
     table.upsert(rows((2, "kept")), remove=rows((1, None), (2, None)), step=2)
     assert rows_of(read_published(spark, str(tmp_path), "keyed")) == [(2, "kept"), (3, "c")]
     table.upsert(rows(), remove=rows((3, None)), step=3)
     assert rows_of(table.read()) == [(2, "kept")]
-    assert len(table.folder.current_parts()) == 1 and table.notes()["step"] == 3
+    assert len(table.folder.current_parts()) == 2 and table.notes()["step"] == 3
     table.upsert(rows((1, "back")))
     assert rows_of(read_published(spark, str(tmp_path), "keyed")) == [(1, "back"), (2, "kept")]
 
 
+def test_many_small_upserts_leave_a_large_table_alone_and_its_parts_few(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=8)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS id", "md5(string(id)) AS text"))
+    (base,) = table.folder.current_parts()
+    for batch in range(40):
+        table.upsert(rows((batch % 25, f"from {batch}")), remove=rows((19_999, None)) if batch == 0 else None)
+        parts = KeyedTable(spark, str(tmp_path), ["id"]).folder.current_parts()
+        assert parts[0] == base and len(parts) <= 8 and parts[-1].batch == batch + 1
+    assert table.read().count() == 19_999
+    assert dict(table.read().where("text LIKE 'from%'").collect()) == {batch % 25: f"from {batch}" for batch in range(40)}
+
+
+def test_an_appended_table_is_merged_without_doubling_a_stopped_or_repeated_batch(spark, rows, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/log", max_parts=2)
+    for batch in range(4):
+        with stop_before_commit("log"):
+            table.append(rows((batch, "stopped")), batch)
+        for text in ("replaced", "kept"):
+            table.append(rows((batch, text)), batch)
+    assert rows_of(table.read()) == [(batch, "kept") for batch in range(4)]
+    assert len(table.folder.current_parts()) == 2
+
+
+def test_later_deliveries_change_no_earlier_line_or_exam_whatever_their_times(spark, tmp_path):
+    out_dir, line = str(tmp_path / "out"), samples.GOOD_LINE
+    deliveries = {"m +é%41.csv": 2_000, "an older one.csv": 1_000, "an equally old one.csv": 2_000}
+    earlier = []
+    for number, (name, landed_at) in enumerate(deliveries.items()):
+        folder = tmp_path / str(number)
+        folder.mkdir()
+        (folder / name).write_text(f"\ufeff{number}{line}\n{number}{line}\n", encoding="utf-8")
+        os.utime(folder / name, (landed_at, landed_at))
+        for again in (folder, tmp_path / "0"):
+            landed = ingest.land_csv_files(spark, str(again), out_dir)
+        if number == 1:
+            with stop_before_commit("exams"):
+                ingest.exams_from_csv_files(spark, out_dir, out_dir)
+        exams = rows_of(ingest.exams_from_csv_files(spark, out_dir, out_dir))
+        assert exams[:-2] == earlier and [exam[0] for exam in exams] == list(range(1, 2 * number + 3))
+        earlier = exams
+    assert dict(landed.groupBy("file_name").count().collect()) == dict.fromkeys(deliveries, 2)
+
+
+def test_lines_that_come_after_their_file_was_loaded_are_reported(spark, tmp_path, caplog):
+    lines = samples.csv_file("slow.csv", [samples.GOOD_LINE] * 3)
+    for delivery in (lines[:2], lines[2:]):
+        ingest.load_csv_files(spark, samples.deliver(tmp_path, "csv_lines", delivery), str(tmp_path / "out"))
+    assert "slow.csv has grown to 3 lines" in caplog.text
+
+
+def test_chained_upkeep_jobs_take_a_held_back_load_and_equal_a_fresh_run(spark, tmp_path):
+    tables, out_dir = samples.awkward_tables(), tmp_path / "out"
+    feeds = {name: tables[name] for name in ("intake_exams", "outcomes")}
+    held_back = samples.START + timedelta(3)
+
+    def run_chain(folder):
+        samples.write_tables(folder / "merged", **feeds)
+        merged = upkeep.merge_sheet_rows(spark, str(tmp_path), str(folder))
+        confirmed = upkeep.append_confirmed_exams(spark, str(folder / "merged"), str(folder))
+        return merged, confirmed, upkeep.refresh_monthly_summary(spark, str(folder / "confirmed"), str(folder), runs=1)
+
+    for is_late in (False, True):
+        exams = [exam for exam in tables["exams"] if (exam["loaded_at"] == held_back or exam["exam_id"] == 7) == is_late]
+        samples.deliver(tmp_path, "exams", exams)
+        samples.deliver(tmp_path, "sheet_rows", tables["sheet_rows"][is_late::2])
+        results = run_chain(out_dir)
+    assert len(exams) > 1
+    assert_matches_sql(results[0], upkeep_sql.MERGE_SHEET_ROWS, str(tmp_path))
+    for rerun, fresh in zip(results, run_chain(tmp_path / "fresh")):
+        assert_same_rows(rerun, fresh)
+
+
+def test_a_feature_table_grows_in_its_saved_encoding_and_adds_no_exam_twice(spark, tmp_path):
+    exams, out_dir = samples.random_exams(90), str(tmp_path / "out")
+    early = [exam | {"loaded_at": samples.START - timedelta(90)} for exam in exams[:30]]
+    data_dir = samples.deliver(tmp_path, "exams", early)
+    first = rows_of(features.extend_feature_table(spark, data_dir, out_dir))
+    samples.deliver(tmp_path, "exams", [*exams[30:], samples.exam(1000, cp=77)])
+    with stop_before_commit("features"):
+        features.add_to_feature_table(spark, data_dir, out_dir)
+    for _ in range(2):
+        table = features.extend_feature_table(spark, data_dir, out_dir)
+        assert_matches_sql(table, features_sql.EXTEND_FEATURE_TABLE, data_dir)
+
+    samples.deliver(tmp_path, "exams", [early[0] | {"exam_id": 2000, "age": 200.0}])
+    samples.deliver(tmp_path, "intake_exams", early)
+    assert rows_of(features.extend_feature_table(spark, data_dir, out_dir).where("exam_id < 30")) == first
+    assert read_published(spark, out_dir, "features").count() == table.count() + 1
+    assert rows_of(features.encode_new_exams(spark, data_dir, features_dir=out_dir)) == [row[:-1] for row in first]
+
+
 @pytest.mark.parametrize("stops_at", ["delivered_lines", "delivered_files"])
 def test_no_csv_file_is_loaded_twice_after_a_stop(spark, tmp_path, stops_at):
     lines, out_dir = samples.awkward_tables()["csv_lines"], str(tmp_path / "out")
@@ -89,7 +181,7 @@ def test_raw_csv_files_keep_their_line_numbers_across_blocks(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
         landed = ingest.land_csv_files(spark, str(tmp_path / "raw"), str(tmp_path))
 
-    found = sorted((row.file_name.split("/")[-1], row.line_no, row.line) for row in landed.collect())
+    found = sorted((row.file_name, row.line_no, row.line) for row in landed.collect())
     assert found == [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines, 1)]
     assert ingest.load_csv_files(spark, str(tmp_path)).count() == 300
 
@@ -99,8 +191,9 @@ def test_raw_csv_files_keep_their_line_numbers_across_blocks(spark, tmp_path):
     [
         (upkeep.merge_sheet_rows, upkeep_sql.MERGE_SHEET_ROWS, "merged/exams"),
         (upkeep.append_confirmed_exams, upkeep_sql.APPEND_CONFIRMED_EXAMS, "confirmed/exams"),
+        (upkeep.nightly_exam_upkeep, upkeep_sql.NIGHTLY_EXAM_UPKEEP, "current/taken_loads"),
     ],
-    ids=["sheets", "findings"],
+    ids=["sheets", "findings", "nightly"],
 )
 def test_upserts_follow_growing_inputs_through_stops_and_reruns(spark, tmp_path, job, sql, table):
     tables, out_dir = samples.awkward_tables(), str(tmp_path / "out")
@@ -130,7 +223,7 @@ def test_later_runs_write_only_what_changed_and_undo_withdrawn_findings(spark, t
     copy = upkeep.append_confirmed_exams(spark, data_dir, str(out_dir))
     assert_matches_sql(copy, upkeep_sql.APPEND_CONFIRMED_EXAMS, data_dir)
     written = spark.read.parquet(str(max((out_dir / "confirmed" / "exams").iterdir())))
-    assert sorted(row.exam_id for row in written.collect()) == [7, 50, 100, 101]
+    assert sorted(row.exam_id for row in written.collect()) == [7, 100, 101]
 
     classes = profile.class_distribution(spark, str(out_dir / "confirmed")).collect()
     assert {row.target: row.n for row in classes} == {0: 51, 2: 1, 3: 1}

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from auscult.plans import ingest
 from auscult.sources.csv import DeliveryStore
+from auscult.sources.stored import publish
 from auscult.sources.tables import FILES_PER_BATCH_SETTING
 from auscult.streaming import jobs, jobs_sql
 from tests import samples
@@ -61,3 +63,22 @@ def test_a_stream_leaves_the_sessions_settings_alone(spark, constant_dir):
     jobs.stream_class_summary(spark, constant_dir)
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_streams_follow_stored_tables_until_those_are_replaced(spark, tmp_path):
+    data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
+    (tmp_path / "raw").mkdir()
+    for n_files in (1, 2):
+        (tmp_path / "raw" / f"{n_files}.csv").write_text(samples.GOOD_LINE)
+        ingest.land_csv_files(spark, str(tmp_path / "raw"), data_dir)
+        exams = ingest.exams_from_csv_files(spark, data_dir, data_dir)
+        assert [row.n_complete for row in jobs.stream_load_csv(spark, data_dir, out_dir).collect()] == [1] * n_files
+        assert [row.n for row in jobs.stream_class_summary(spark, data_dir, out_dir).collect()] == [n_files] * 5
+    publish(exams, data_dir, "exams")
+    with pytest.raises(ValueError, match="has been replaced"):
+        jobs.stream_class_summary(spark, data_dir, out_dir)
+
+
+def test_a_wrong_path_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table exams"):
+        jobs.stream_class_summary(spark, str(tmp_path / "typo"))

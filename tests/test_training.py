@@ -10,15 +10,15 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from auscult.clinical import CATEGORIES, CLINICAL_COLUMNS, MEASURES
+from auscult.models import released
 from auscult.models.classifiers import Model, decision_tree, fit_model, logistic_regression
 from auscult.models.encoding import STANDARD
-from auscult.models.released import newest_model
 from auscult.operators.schema import SchemaError
-from auscult.plans import holdout, ingest_sql, scoring, sheets_sql, training
+from auscult.plans import holdout, ingest_sql, scoring, sheets_sql, training, upkeep_sql
 from auscult.sources.stored import read_published
-from auscult.sources.tables import read_table
+from auscult.sources.tables import read_released_models, read_table
 from tests import samples
-from tests.brute_force import design_matrix, fit_logistic, log_loss, softmax, standardised
+from tests.brute_force import design_matrix, fit_logistic, log_loss, pairwise_auc, softmax, standardised
 from tests.helpers import (
     assert_clearly_better_than_guessing,
     assert_same_rows,
@@ -124,13 +124,58 @@ def test_new_exams_are_scored_despite_unseen_codes_and_gaps(spark, awkward_dir):
 def test_a_released_model_scores_like_the_fit_that_it_came_from(spark, awkward_dir, tmp_path):
     data_dir = samples.write_tables(tmp_path, **samples.awkward_tables())
     assert scoring.release_logistic_model(spark, data_dir, out_dir=data_dir).first().model_id == 8
-    catalogue = read_table(spark, data_dir, "released_models")
+    catalogue = read_released_models(spark, data_dir)
     assert_same_rows(catalogue.where("model_id < 8"), read_table(spark, awkward_dir, "released_models"))
 
     exams = holdout.labelled_exams(spark, awkward_dir)
     fitted = fit_model(exams, logistic_regression(), holdout.EXAM_KEY)
-    released, direct = (by_exam(model.score(exams)) for model in (newest_model(catalogue), fitted))
-    assert np.stack(released.probability) == pytest.approx(np.stack(direct.probability), abs=1e-9)
+    as_released, direct = map(by_exam, (released.score(released.with_newest_model(exams, catalogue)), fitted.score(exams)))
+    assert np.stack(as_released.probability) == pytest.approx(np.stack(direct.probability), abs=1e-9)
+
+
+def test_releases_start_at_one_are_not_repeated_and_hide_no_delivered_model(spark, tmp_path):
+    data_dir = samples.deliver(tmp_path, "exams", samples.random_exams(60))
+    assert [scoring.release_logistic_model(spark, data_dir, data_dir).first().model_id for _ in range(2)] == [1, 1]
+    samples.deliver(tmp_path, "released_models", [samples.released_model(9999)])
+    assert rows_of(read_released_models(spark, data_dir).select("model_id")) == [(1,), (9999,)]
+    samples.deliver(tmp_path, "exams", samples.random_exams(5, first_id=60))
+    assert scoring.release_logistic_model(spark, data_dir, data_dir).first().model_id == 10_000
+
+    samples.deliver(tmp_path, "released_models", [samples.released_model(1)])
+    with pytest.raises(ValueError, match="model 1 was released here"):
+        read_released_models(spark, data_dir)
+
+
+def test_a_saved_model_is_evaluated_without_being_changed(spark, awkward_dir, learnable_dir, tmp_path):
+    on_intake = scoring.evaluate_saved_model(spark, awkward_dir, str(tmp_path)).first()
+    confirmed = run_sql(upkeep_sql.APPEND_CONFIRMED_EXAMS, awkward_dir).to_pandas().query("source == 'intake'")
+    assert on_intake.n == sum(on_intake.confusion) == len(confirmed.dropna(subset=list(MEASURES)))
+
+    saved_files = {path: path.stat().st_mtime_ns for path in (tmp_path / "model").rglob("*")}
+    metrics = scoring.evaluate_model(spark, learnable_dir, f"{tmp_path}/model", f"{tmp_path}/other").first()
+    assert {path: path.stat().st_mtime_ns for path in (tmp_path / "model").rglob("*")} == saved_files
+
+    scored = read_published(spark, f"{tmp_path}/other", "predictions").toPandas()
+    matrix = np.histogram2d(scored.label, scored.prediction, bins=range(6))[0]
+    right, true, predicted = matrix.diagonal(), matrix.sum(axis=1), matrix.sum(axis=0)
+    per_class = [2 * right / (true + predicted), right / np.maximum(predicted, 1), right / true]
+    auc = pairwise_auc(np.stack(scored.probability)[:, 1:].sum(axis=1), scored.label > 0)
+    assert metrics[:2] == (len(scored), matrix.ravel().tolist())
+    assert metrics[2:] == pytest.approx((right.sum() / len(scored), *np.average(per_class, axis=1, weights=true), auc))
+
+    read_table(spark, awkward_dir, "exams").drop("target").write.parquet(f"{tmp_path}/exams.parquet")
+    with pytest.raises(SchemaError, match="target should be a number but is absent"):
+        scoring.evaluate_model(spark, str(tmp_path), f"{tmp_path}/model")
+
+
+def test_evaluation_without_exams_has_no_metrics(spark, empty_dir):
+    assert scoring.evaluate_saved_model(spark, empty_dir).collect() == [(0, [0] * 25, None, None, None, None, None)]
+
+
+def test_tuning_sets_the_share_and_the_depth(spark, learnable_dir):
+    scored = by_exam(training.tree_predictions(spark, learnable_dir, holdout.Tuning(test_share=0.5, tree_depth=1)))
+    assert_share_is_plausible(len(scored), len(complete_exams(learnable_dir)), 0.5)
+    assert len(np.unique(np.stack(scored.probability), axis=0)) == 2
 
 
 def test_retraining_lines_up_codes_from_both_sources(spark, awkward_dir):
@@ -159,11 +204,10 @@ def test_csv_files_to_metrics_and_again(spark, training_dir, tmp_path):
     loaded = run_sql(ingest_sql.LOAD_CSV_FILES, training_dir).to_pandas()
     usable = loaded.dropna().query("target in [0, 1, 2, 3, 4]")
     scored = read_published(spark, str(tmp_path), "test_predictions").toPandas()
-    risk = np.stack(scored.probability)[:, 1:].sum(axis=1)
-    duels = np.sign(risk[scored.label > 0][:, None] - risk[scored.label == 0])
+    auc = pairwise_auc(np.stack(scored.probability)[:, 1:].sum(axis=1), scored.label > 0)
 
     n_lines = run_sql("FROM csv_lines", training_dir).num_rows
-    accuracy, auc = (scored.label == scored.prediction).mean(), (duels.mean() + 1) / 2
+    accuracy = (scored.label == scored.prediction).mean()
     assert tuple(metrics.first()) == pytest.approx((n_lines, len(loaded), len(usable), len(scored), accuracy, auc))
     assert auc > 0.9
     assert_share_is_plausible(len(scored), len(usable))
