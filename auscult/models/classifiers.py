@@ -44,7 +44,9 @@ def decision_tree(max_depth: int = TREE_DEPTH, seed: int = SEED) -> DecisionTree
     return DecisionTreeClassifier(maxDepth=_checked_depth(max_depth), minInfoGain=1e-14, seed=seed)
 
 
-def random_forest(n_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED) -> RandomForestClassifier:
+def random_forest(
+    n_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED
+) -> RandomForestClassifier:
     """A forest of Gini trees. Training remembers each row's nodes and has room to grow a whole level per pass."""
     if n_trees < 1:
         raise ValueError(f"a forest needs at least one tree, not {n_trees}")
@@ -107,8 +109,9 @@ class Model:
         """
         scored = self.pipeline.transform(require_numeric(rows, self.encoding.spec.inputs))
         probability = F.when(is_complete(self.encoding.spec.measures), vector_to_array(F.col("probability")))
-        scored = scored.select(*rows.columns, *([self._status()] if with_status else []), probability.alias("_chances"))
-        return scored.withColumns({"prediction": top_class("_chances"), "probability": F.col("_chances")}).drop("_chances")
+        kept = [*rows.columns, self._status()] if with_status else rows.columns
+        scored = scored.withColumn("probability", probability)
+        return scored.select(*kept, top_class("probability").alias("prediction"), "probability")
 
     def _status(self) -> Column:
         status = F.when(~is_complete(self.encoding.spec.measures), "missing_measure")

@@ -74,7 +74,8 @@ class Codebook:
         features = F.when(is_complete(spec.measures), vector)
         for name in spec.categories if spec.strict else ():
             problem = F.concat_ws(" ", F.lit(f"unseen or missing code in {name}:"), F.col(name).cast("string"))
-            features = F.when(F.col(index_column(name)) < self.n_codes[name], features).otherwise(F.raise_error(problem))
+            is_known = F.col(index_column(name)) < self.n_codes[name]
+            features = F.when(is_known, features).otherwise(F.raise_error(problem))
         return self.with_indices(rows).withColumn("features", features)
 
     def _width(self, category: str) -> int:

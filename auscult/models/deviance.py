@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def nested_deviances(rows: DataFrame, terms: Sequence[str], omissions: Sequence[Sequence[str]]) -> list[float]:
-    """Minus twice the highest log likelihood of ``label`` on an intercept and the ``terms``, less each of ``omissions``.
+    """Minus twice the best log likelihood of ``label`` on an intercept and ``terms``, less each of ``omissions``.
 
     All models take their Newton steps together, so the rows are read about eight times in all, not that often per
     model. A term that is constant or repeats others does no harm.

@@ -53,7 +53,7 @@ def index_column(category: str) -> str:
 
 @dataclass(frozen=True)
 class Slot:
-    """One position of the feature vector, and the training rows behind it. ``kind`` is 'code', 'unknown' or 'measure'."""
+    """One position of the feature vector, with its training rows. ``kind`` is 'code', 'unknown' or 'measure'."""
 
     column_name: str
     kind: str

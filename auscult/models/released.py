@@ -66,7 +66,8 @@ def explain(exams_with_model: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Everything is null where a measure is missing.
     """
-    scored = _with_class_scores(exams_with_model).withColumn("_diseases", F.array(*(f"_score_{k}" for k in _CLASSES[1:])))
+    diseases = F.array(*(f"_score_{k}" for k in _CLASSES[1:]))
+    scored = _with_class_scores(exams_with_model).withColumn("_diseases", diseases)
     scored = scored.withColumn("_class", (top_class("_diseases") + 1).cast("int"))
     figures = {
         "disease_class": "_class",
@@ -74,7 +75,8 @@ def explain(exams_with_model: DataFrame, keep: Sequence[str]) -> DataFrame:
         "baseline": "intercepts[_class] - intercepts[0]",
         **{name: f"_value_{name} * (weights[_class][_slot_{name}] - weights[0][_slot_{name}])" for name in INPUTS},
     }
-    return scored.select(*keep, *(F.when(is_complete(MEASURES), F.expr(sql)).alias(name) for name, sql in figures.items()))
+    usable = is_complete(MEASURES)
+    return scored.select(*keep, *(F.when(usable, F.expr(sql)).alias(name) for name, sql in figures.items()))
 
 
 def _with_class_scores(rows: DataFrame) -> DataFrame:

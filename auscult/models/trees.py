@@ -63,7 +63,8 @@ def rule_table(spark: SparkSession, model: Model) -> DataFrame:
         if node.slot and node.slot.kind == "measure":
             rule = (node.slot.column_name, None, node.threshold)
         elif node.slot:
-            rule, children = (node.slot.column_name, node.slot.code, None), children if node.threshold else children[::-1]
+            rule = (node.slot.column_name, node.slot.code, None)
+            children = children if node.threshold else children[::-1]
         yield number, *rule, sum(node.class_counts), node.class_counts, node.prediction
         for side, child in enumerate(children):
             yield from rules(child, 2 * number + side)

@@ -64,7 +64,7 @@ def add_to_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 def extend_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: datetime | None = FIRST_CUT_OFF
 ) -> DataFrame:
-    """Keep a feature table whose slots and scale never change: built from the loads before ``cut_off``, then extended."""
+    """Keep a feature table of fixed slots and scale: built from the loads before ``cut_off``, then extended."""
     folder = output_folder(spark, out_dir)
     if not _feature_table(spark, folder).exists() or not _saved_codebook(spark, folder).scaling.n_rows:
         build_feature_table(spark, data_dir, folder, cut_off)

@@ -95,7 +95,8 @@ def adjusted_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
             full, *reduced = nested_deviances(rows, list(terms), [[], *map(list, by_column.values())])
         for (name, own), deviance in zip(by_column.items(), reduced):
             tests.append((name, scaling.n_rows, len(own), full, max(deviance, full)))
-    tests = local_frame(spark, tests, "column_name string, n bigint, dof int, full_deviance double, reduced_deviance double")
+    schema = "column_name string, n bigint, dof int, full_deviance double, reduced_deviance double"
+    tests = local_frame(spark, tests, schema)
     return tests.withColumn("p_value", chi_square_tail(F.expr("reduced_deviance - full_deviance"), F.col("dof")))
 
 

@@ -119,8 +119,10 @@ def impute_exam_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     given the stored ``fill_values``. The label is never filled: exams without one are dropped and counted.
     """
     folder = output_folder(spark, out_dir)
-    exams = require_numeric(read_table(spark, data_dir, "exams"), CLINICAL_COLUMNS).withColumn("label", as_number(TARGET))
-    report(exams.selectExpr("count(label) AS n_labelled", "count_if(label IS NULL) AS n_dropped"), folder, "label_counts")
+    exams = require_numeric(read_table(spark, data_dir, "exams"), CLINICAL_COLUMNS)
+    exams = exams.withColumn("label", as_number(TARGET))
+    sizes = exams.selectExpr("count(label) AS n_labelled", "count_if(label IS NULL) AS n_dropped")
+    report(sizes, folder, "label_counts")
     labelled = exams.where("label IS NOT NULL")
     coded = [name for name in FEATURE_COLUMNS if name not in MEASURES]
     filled = fill_gaps(labelled, report(fill_values(labelled, MEASURES, coded), folder, "fill_values"))

@@ -137,7 +137,7 @@ def tree_depth_search(
 def trained_models_roc_auc(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tuning: Tuning = USUAL
 ) -> DataFrame:
-    """Train the three classifiers and give each one's exact ROC-AUC for any disease, with the held-out scores behind it."""
+    """Train the three classifiers and give each one's exact ROC-AUC for any disease, with its held-out scores."""
     folder = output_folder(spark, out_dir)
     models, test = fit_with_holdout(labelled_exams(spark, data_dir), tuning.all_classifiers(), tuning)
     per_model = (
@@ -145,7 +145,8 @@ def trained_models_roc_auc(
         for name, model in models.items()
     )
     scores = publish(reduce(DataFrame.unionByName, per_model), folder, "test_scores")
-    areas = exact_auc(scores.selectExpr("model_name", "label > 0 AS positive", "disease_probability AS score"), ["model_name"])
+    cases = scores.selectExpr("model_name", "label > 0 AS positive", "disease_probability AS score")
+    areas = exact_auc(cases, ["model_name"])
     areas = report(areas.selectExpr("model_name", "auc AS roc_auc"), folder, "roc_auc")
     return scores.join(broadcast_if_small(areas), "model_name")
 

@@ -28,8 +28,8 @@ _SHEET, _INTAKE, _DATABASE = "sheet", "intake", "database"
 def merge_sheet_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert spreadsheet corrections and new spreadsheet exams into a stored copy of the exam table.
 
-    Other jobs can read the copy with ``<out_dir>/merged`` as their data folder. Rows without an exam id can't be matched
-    and are kept in the table ``unmatched_sheet_rows``.
+    Other jobs can read the copy with ``<out_dir>/merged`` as their data folder. Rows without an exam id can't be
+    matched and are kept in the table ``unmatched_sheet_rows``.
     """
     folder, exams = output_folder(spark, out_dir), read_table(spark, data_dir, "exams")
     changes = _sheet_changes(read_table(spark, data_dir, "sheet_rows"), exams, folder)
@@ -106,7 +106,8 @@ def _confirmed(intake_exams: DataFrame, outcomes: DataFrame) -> DataFrame:
 def _sheet_changes(sheet_rows: DataFrame, exams: DataFrame, folder: str) -> DataFrame:
     """The current sheet row of every exam, with the date that the database has for it. Rows without an id go aside."""
     publish(sheet_rows.where("exam_id IS NULL"), folder, "unmatched_sheet_rows")
-    return _as_copy(current_sheet_exams(sheet_rows).join(exams.select("exam_id", "examined_at"), "exam_id", "left"), _SHEET)
+    dates = exams.select("exam_id", "examined_at")
+    return _as_copy(current_sheet_exams(sheet_rows).join(dates, "exam_id", "left"), _SHEET)
 
 
 def _as_copy(rows: DataFrame, source: str, *more: str) -> DataFrame:

@@ -37,6 +37,7 @@ WITH {SHEET_EXAMS}, {INTAKE}, {FINDINGS}, offered AS (
     SELECT exam_id, examined_at, 3, {_NUMBERS} FROM exams
 ), kept AS (SELECT * FROM offered QUALIFY source = min(source) OVER (PARTITION BY exam_id))
 SELECT {utc_date("month", "examined_at")} AS month, target::INT AS target, count(*) AS n,
-       count(*) FILTER (source = 1) AS n_intake, count(*) FILTER (source = 2) AS n_sheet, {each("avg(@) AS @", MEASURES)}
+       count(*) FILTER (source = 1) AS n_intake, count(*) FILTER (source = 2) AS n_sheet,
+       {each("avg(@) AS @", MEASURES)}
 FROM kept WHERE {IS_COMPLETE} AND target IN (0, 1, 2, 3, 4) GROUP BY 1, 2
 """

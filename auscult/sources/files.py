@@ -113,7 +113,7 @@ class VersionedFolder(Folder):
 
     @contextmanager
     def new_part(self, batch: int | None = None, after: Sequence[Part] = ()) -> Iterator[Part]:
-        """Name a part that doesn't exist yet. If the block ends without an error, the content is ``after`` and then it."""
+        """Name a new part. If the block ends without an error, the content becomes ``after`` and then that part."""
         batch = self.next_batch() if batch is None else batch
         part = Part(batch, max((tried.attempt + 1 for tried in self._written(f"{_batch_prefix(batch)}*")), default=0))
         self.current_parts()
@@ -122,4 +122,5 @@ class VersionedFolder(Folder):
         self.write_text(commit, json.dumps(list(map(astuple, [*after, part]))))
 
     def _written(self, pattern: str) -> list[Part]:
-        return sorted(Part(int(name[1]), int(name[2])) for name in filter(None, map(_PART_NAME.match, self.find(pattern))))
+        names = filter(None, map(_PART_NAME.match, self.find(pattern)))
+        return sorted(Part(int(name[1]), int(name[2])) for name in names)

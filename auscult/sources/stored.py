@@ -112,7 +112,7 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key. An upsert writes only the rows that change, and a read lays them over the others."""
+    """A table with one row per key. An upsert writes only the rows that change; a read lays them over the others."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = MAX_PARTS):
         super().__init__(spark, path, max_parts=max_parts)

@@ -74,7 +74,8 @@ def stream_label_exams(spark: SparkSession, data_dir: str, out_dir: str | None =
     The feeds are merged and aggregated by exam. A stream-stream join would keep every row of both for ever.
     """
     folder = output_folder(spark, out_dir)
-    exams = stream_table(spark, data_dir, "intake_exams", folder).selectExpr("exam_id", "struct(site_id, examined_at) AS exam")
+    exams = stream_table(spark, data_dir, "intake_exams", folder)
+    exams = exams.selectExpr("exam_id", "struct(site_id, examined_at) AS exam")
     outcomes = first_arrivals(stream_table(spark, data_dir, "outcomes", folder), ["outcome_id"])
     findings = outcomes.selectExpr("exam_id", "struct(confirmed_at, outcome_id, target) AS finding")
     labels = (

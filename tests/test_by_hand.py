@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from auscult.clinical import CATEGORIES
 from auscult.plans import evaluation, monitoring, profile, quality, relations, scoring, sheets
 from auscult.sources.stored import read_published
 from tests import samples
@@ -24,7 +25,8 @@ def about(*rows):
 def logged(model_name, labels, predictions, probabilities=None):
     cases = enumerate(zip(labels, predictions, probabilities or [None] * len(labels), strict=True))
     fields = ("label", "prediction", "probability")
-    return [{"case_id": at, "model_name": model_name, "scored_at": samples.START, **dict(zip(fields, case))} for at, case in cases]
+    shared = {"model_name": model_name, "scored_at": samples.START}
+    return [{"case_id": at, **shared, **dict(zip(fields, case))} for at, case in cases]
 
 
 def age_model(model_id, weight):
@@ -32,13 +34,15 @@ def age_model(model_id, weight):
     weights = [[0.0] * 16 for _ in range(5)]
     weights[2][3], weights[2][11] = 3.0, weight
     intercepts = [0.0, 0.0, 1.0, 0.0, 0.0]
-    return samples.released_model(model_id, means=[50.0] * 5, stddevs=[10.0] * 5, intercepts=intercepts, weights=weights)
+    scales = {"means": [50.0] * 5, "stddevs": [10.0] * 5}
+    return samples.released_model(model_id, intercepts=intercepts, weights=weights, **scales)
 
 
 def test_intake_drift(run):
     # Codes: shares 1/2, 1/2, 0 against 3/4, 0, 1/4. Ages: bins 0 and 19 against 0, 0, 10.
     intake = [exam(at, cp=cp, age=age) for at, (cp, age) in enumerate([(1, 30.0), (1, 40.5), (1, 50.0), (9, NAN)])]
-    drift = run(monitoring.intake_drift, exams=[exam(1, cp=1, age=40.0), exam(2, cp=2, age=60.0)], intake_exams=intake * 2)
+    exams = [exam(1, cp=1, age=40.0), exam(2, cp=2, age=60.0)]
+    drift = run(monitoring.intake_drift, exams=exams, intake_exams=intake * 2)
     january = date(2024, 1, 1)
     expected = [(january, "age", 3, 0.5), (january, "chol", 4, 0), (january, "cp", 4, 0.5)]
     assert rows_of(drift.where("column_name IN ('age', 'chol', 'cp')")) == about(*expected)
@@ -60,9 +64,11 @@ def test_severity_errors(run):
 def test_presence_thresholds(run):
     # In order of risk the cases are ill, ill, well, ill, well, well, well. Flagging four finds all and spares 3 of 4.
     healthy = [[chance, 1 - chance, 0, 0, 0] for chance in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7)]
-    log = logged("early", [1, 2, 0, 3, 0, 0, 0], [0] * 7, healthy) + logged("late", [1, 2, 0, 0, 0, 3, 0], [0] * 7, healthy)
+    log = logged("early", [1, 2, 0, 3, 0, 0, 0], [0] * 7, healthy)
+    log += logged("late", [1, 2, 0, 0, 0, 3, 0], [0] * 7, healthy)
     points = run(evaluation.presence_thresholds, score_log=log)
-    assert rows_of(points.select("model_name", "rule", "threshold", "sensitivity", "specificity", "precision")) == about(
+    points = points.select("model_name", "rule", "threshold", "sensitivity", "specificity", "precision")
+    assert rows_of(points) == about(
         ("early", "balanced", 0.4, 1, 3 / 4, 3 / 4),
         ("early", "screening", 0.4, 1, 3 / 4, 3 / 4),
         ("late", "balanced", 0.2, 2 / 3, 1, 1),
@@ -96,7 +102,7 @@ def test_category_fallback(run):
         sheets.category_fallback,
         exams=[exam(1)],
         code_aliases=[dict(zip(("column_name", "spelling", "code"), rule)) for rule in rules],
-        sheet_rows=[samples.sheet_row(at, at, cp=cp, thal=thal, slope=slope) for at, (cp, thal, slope) in enumerate(cells)],
+        sheet_rows=[samples.sheet_row(at, at, **dict(zip(CATEGORIES, own))) for at, own in enumerate(cells)],
     )
     assert rows_of(settled) == [
         (0, "1", "3", "unknown", 2, 1),
@@ -107,7 +113,8 @@ def test_category_fallback(run):
 
 def test_dropped_rows_bias(run):
     # Means 50 and 65, with variances 100 and 50.
-    exams = [exam(at, age=age, ca=0.0 if at < 3 else None) for at, age in enumerate([40.0, 50.0, 60.0, 60.0, 70.0, NAN])]
+    ages = [40.0, 50.0, 60.0, 60.0, 70.0, NAN]
+    exams = [exam(at, age=age, ca=0.0 if at < 3 else None) for at, age in enumerate(ages)]
     bias = run(quality.dropped_rows_bias, exams=exams).where("column_name = 'age'")
     assert rows_of(bias) == about(("age", 3, 2, 50, 65, 15 / math.sqrt(75)))
 

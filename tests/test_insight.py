@@ -121,7 +121,8 @@ def test_adjusted_tests_compare_exact_fits_with_and_without_each_column(spark, t
         assert (test.n, test.dof) == (len(exams), len(terms[test.column_name]))
         assert test.reduced_deviance == pytest.approx(deviance(test.column_name), rel=1e-9)
         if test.dof == 2:
-            assert test.p_value == pytest.approx(np.exp((test.full_deviance - test.reduced_deviance) / 2), abs=1e-300, rel=1e-9)
+            tail = np.exp((test.full_deviance - test.reduced_deviance) / 2)
+            assert test.p_value == pytest.approx(tail, abs=1e-300, rel=1e-9)
 
 
 def test_adjusted_tests_end_without_variation_or_exams(spark, constant_dir, empty_dir):

@@ -87,7 +87,8 @@ def test_jobs_end_when_there_is_nothing_to_learn(spark, constant_dir, empty_dir,
 
 
 def test_each_trained_model_gets_the_exact_auc_of_its_held_out_scores(spark, learnable_dir, tmp_path):
-    scores = selection.trained_models_roc_auc(spark, learnable_dir, str(tmp_path), holdout.Tuning(n_trees=10)).toPandas()
+    tuning = holdout.Tuning(n_trees=10)
+    scores = selection.trained_models_roc_auc(spark, learnable_dir, str(tmp_path), tuning).toPandas()
     areas = dict(read_published(spark, str(tmp_path), "roc_auc").collect())
     assert set(areas) == set(selection.PREDICTION_COLUMNS) and set(scores.exam_id.value_counts()) == {3}
     for name, own in scores.groupby("model_name"):
@@ -97,7 +98,7 @@ def test_each_trained_model_gets_the_exact_auc_of_its_held_out_scores(spark, lea
 
 def test_the_forest_that_validates_best_is_saved_and_tested(spark, learnable_dir, tmp_path):
     search = selection.tune_and_save_forest(spark, learnable_dir, str(tmp_path), tree_counts=[5, 2], depths=[1, 4])
-    search = search.toPandas().sort_values(["validation_accuracy", "n_trees", "max_depth"], ascending=[False, True, True])
+    search = search.orderBy(-search.validation_accuracy, "n_trees", "max_depth").toPandas()
     best, exams = search.iloc[0], complete_exams(learnable_dir)
     assert list(search.is_best) == list(search.test_accuracy.notna()) == [True, False, False, False]
     assert (search.n_leaves <= search.n_trees * 2**search.max_depth).all() and best.n_exams == len(exams)

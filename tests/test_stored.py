@@ -6,7 +6,18 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from auscult.plans import explore, features, features_sql, ingest, ingest_sql, profile, quality, relations, upkeep, upkeep_sql
+from auscult.plans import (
+    explore,
+    features,
+    features_sql,
+    ingest,
+    ingest_sql,
+    profile,
+    quality,
+    relations,
+    upkeep,
+    upkeep_sql,
+)
 from auscult.runtime import local_frame
 from auscult.sources.csv import DeliveryStore
 from auscult.sources.stored import KeyedTable, StoredTable, read_published
@@ -75,7 +86,8 @@ def test_many_small_upserts_leave_a_large_table_alone_and_its_parts_few(spark, r
         parts = KeyedTable(spark, str(tmp_path), ["id"]).folder.current_parts()
         assert parts[0] == base and len(parts) <= 8 and parts[-1].batch == batch + 1
     assert table.read().count() == 19_999
-    assert dict(table.read().where("text LIKE 'from%'").collect()) == {batch % 25: f"from {batch}" for batch in range(40)}
+    changed = table.read().where("text LIKE 'from%'").collect()
+    assert dict(changed) == {batch % 25: f"from {batch}" for batch in range(40)}
 
 
 def test_an_appended_table_is_merged_without_doubling_a_stopped_or_repeated_batch(spark, rows, tmp_path):
@@ -128,7 +140,7 @@ def test_chained_upkeep_jobs_take_a_held_back_load_and_equal_a_fresh_run(spark,
         return merged, confirmed, upkeep.refresh_monthly_summary(spark, str(folder / "confirmed"), str(folder), runs=1)
 
     for is_late in (False, True):
-        exams = [exam for exam in tables["exams"] if (exam["loaded_at"] == held_back or exam["exam_id"] == 7) == is_late]
+        exams = [row for row in tables["exams"] if (row["loaded_at"] == held_back or row["exam_id"] == 7) == is_late]
         samples.deliver(tmp_path, "exams", exams)
         samples.deliver(tmp_path, "sheet_rows", tables["sheet_rows"][is_late::2])
         results = run_chain(out_dir)

@@ -129,7 +129,8 @@ def test_a_released_model_scores_like_the_fit_that_it_came_from(spark, awkward_d
 
     exams = holdout.labelled_exams(spark, awkward_dir)
     fitted = fit_model(exams, logistic_regression(), holdout.EXAM_KEY)
-    as_released, direct = map(by_exam, (released.score(released.with_newest_model(exams, catalogue)), fitted.score(exams)))
+    as_released = by_exam(released.score(released.with_newest_model(exams, catalogue)))
+    direct = by_exam(fitted.score(exams))
     assert np.stack(as_released.probability) == pytest.approx(np.stack(direct.probability), abs=1e-9)
 
 
