@@ -69,7 +69,7 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     too_long = broadcast_if_small(too_long)
     with Scratch(turns.sparkSession) as scratch:
         long_turns = join_by_key(turns, too_long, ["conv_id"], "left_semi").distinct()
-        split = numbered(long_turns, _TURN_ORDER, scratch, by="conv_id")
+        split = numbered(long_turns, ["conv_id", *_TURN_ORDER], scratch, by="conv_id")
         split = keep(split.selectExpr(*turns.columns, f"number div {max_turns} AS part"))
     return join_by_key(unsplit, too_long, ["conv_id"], "left_anti").unionByName(split)
 

@@ -86,7 +86,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     size = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long")
     with Scratch(docs.sparkSession) as scratch:
         sized = scratch.store(docs.select(document_key("source"), F.col("source").cast("string"), size.alias("size")))
-        laid_out = totals_before(sized, ["document"], ["size"], scratch, "source")
+        laid_out = totals_before(sized, ["source", "document"], ["size"], scratch, by="source")
         laid_out = laid_out.withColumnRenamed("size_before", "offset")
         sources = scratch.store(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         targets = scratch.store(_targets(recipe.weights(sources, scratch), recipe, scratch))

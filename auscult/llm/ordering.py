@@ -16,17 +16,23 @@ from auscult.runtime import local_frame
 
 
 def totals_before(
-    rows: DataFrame, order: Sequence[str], weights: Sequence[str], scratch: Scratch, by: str | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    weights: Sequence[str],
+    scratch: Scratch,
+    by: str | None = None,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<weight>_before``: the sum of a long or double column over the earlier rows of the same ``by`` group.
 
-    Rows are sorted into ranges of the whole key, so a large group spans many tasks. Each task sums its own range. What
-    the ranges before it add to the group it begins with is one row per task, and is broadcast.
+    ``order`` must keep each group together, and the columns in ``drop`` are needed only for sorting. Rows are sorted
+    into ranges of the whole key, so a large group spans many tasks. Each task sums its own range. What the ranges
+    before it add to the group that it begins with is one row per task, and is broadcast.
     """
     sums = [f"{name}_before" for name in weights]
-    grouped = rows.withColumn("_group", F.col(by) if by else F.lit(0))
-    ranged = grouped.repartitionByRange("_group", *order).sortWithinPartitions("_group", *order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(*drop)
+    kept = ranged.columns
+    ranged = ranged.withColumns({"_group": F.col(by) if by else F.lit(0), "_range": F.spark_partition_id()})
     schema = StructType(list(ranged.schema))
     for name, total in zip(weights, sums):
         schema.add(total, rows.schema[name].dataType)
@@ -37,7 +43,7 @@ def totals_before(
     ends = summed.where("_ends_range").select("_range", "_group", *totals)
     carried = local_frame(rows.sparkSession, _carry_over(sorted(ends.collect())), ends.schema.toDDL())
     whole = [(F.col(total) + F.coalesce(f"_carried_{total}", F.lit(0))).alias(total) for total in sums]
-    return join_by_key(summed, F.broadcast(carried), ["_range", "_group"], "left").select(*rows.columns, *whole)
+    return join_by_key(summed, F.broadcast(carried), ["_range", "_group"], "left").select(*kept, *whole)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], scratch: Scratch, by: str | None = None) -> DataFrame:

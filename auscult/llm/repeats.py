@@ -5,17 +5,20 @@ A suffix array over single bytes would shuffle hundreds of times the corpus, so
 
 1. Texts are cut at *anchors*, which depend only on the bytes around them. Equal windows then hold the same run of
    whole phrases, their *core*.
-2. A phrase that occurs once can't be in a repeat. The runs of the others go into the suffix array, and comparing
-   adjacent suffixes tells how far a repeat reaches from each phrase.
+2. A phrase that occurs once can't be in a repeat. The runs of the others go into the suffix array, equal ones once,
+   and comparing adjacent suffixes tells how far a repeat reaches from each phrase.
 3. A window inside such a repeat is repeated, and one whose core isn't repeated is not. That leaves the windows that
    overhang the end of a repeat. They are compared with all windows of the same core.
 
 Phrases and overhanging windows are compared by 64-bit hashes, the windows only within their core.
 """
 
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from auscult.llm.documents import KEY_TYPE, bound, document_key, keyed_rows, text_bytes, with_text
 from auscult.llm.scratch import Scratch, keep
 from auscult.llm.suffix_array import longest_matches
-from auscult.llm.tasks import Rows, map_rows
+from auscult.llm.tasks import Rows, in_chunks, map_rows
 from auscult.runtime import broadcast_if_small
 
 MIN_BYTES = 400
@@ -34,6 +37,10 @@ MIN_BYTES = 400
 _DEPTH = 12
 # Runs are cut into overlapping strings of this many phrases, so the depth of the recursion doesn't follow the texts.
 _STRING_PHRASES = 31
+# The windows of a core meet in one task only if it occurs at most this often. Otherwise they are dealt out one by one.
+_MAX_OCCURRENCES = 256
+_REMEMBERED_WINDOWS = 200_000
+_STRETCHES_AT_ONCE = 10_000
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
@@ -52,10 +59,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         schema = f"document {KEY_TYPE}, phrases array<long>, cuts array<int>, reigns array<int>"
         parsed = map_rows(texts, cutter.parse, schema).withColumn("text_no", F.monotonically_increasing_id())
         parsed = scratch.store(parsed)
-        strings = scratch.store(_shared_runs(parsed, cutter))
-        matches = longest_matches(strings, _STRING_PHRASES, _DEPTH, scratch)
-        candidates = scratch.store(_candidate_windows(parsed, matches, cutter))
-        unique = scratch.store(_unique_windows(candidates, texts, cutter))
+        with Scratch(docs.sparkSession) as sorting:
+            matches = _matches(sorting.store(_shared_runs(parsed, cutter)), sorting)
+            candidates = scratch.store(_candidate_windows(parsed, matches, cutter))
+        unique = scratch.store(_unique_windows(scratch.store(_to_compare(candidates)), texts, cutter))
 
         settled = candidates.join(unique, "text_no", "left").select("document", "starts", "stops", "unique")
         spans = map_rows(settled, cutter.cover, f"document {KEY_TYPE}, spans array<struct<start: int, stop: int>>")
@@ -137,29 +144,47 @@ class _Cutter:
                         yield text_no, places[at], phrases[at : min(at + _STRING_PHRASES, stop)]
 
     def candidates(self, texts: Rows) -> Iterator[tuple]:
-        """Find the stretches of window starts that share a repeated core, and whether they lie inside a repeat."""
-        for text_no, document, phrases, cuts, reigns, places, lengths in texts:
-            matched = np.zeros(len(phrases), np.int32)
-            np.maximum.at(matched, places, lengths)
-            reach = cuts[np.arange(len(phrases)) + matched]
+        """Find the stretches of window starts that share a repeated core.
+
+        A stretch is ``inside`` if one repeat holds all its windows, and ``copied`` if they also occur at an earlier place.
+        """
+        for text_no, document, phrases, cuts, reigns, places, lengths, is_copy in texts:
+            # From each phrase, the phrase at which the repeat ends, and the one at which the copied part ends.
+            ends = np.zeros((2, len(phrases)), np.int32)
+            np.maximum.at(ends[0], places, places + lengths)
+            np.maximum.at(ends[1], places, (places + lengths) * is_copy)
+            ends = np.maximum.accumulate(ends, axis=1)
 
             n_windows = cuts[-1] - self.min_bytes + 1
             borders = np.concatenate([reigns, reigns - self.last_horizon, cuts[-1:]])
             borders = np.unique(borders.clip(0, n_windows))
             starts, stops = borders[:-1], borders[1:]
             first, last = (reigns.searchsorted(starts + ahead, "right") for ahead in (0, self.last_horizon))
-            possible = matched[first] >= np.minimum(last - first, _DEPTH)
+            possible = ends[0, first] >= np.minimum(last, first + _DEPTH)
             if possible.any():
                 hash_sums = np.cumsum(phrases)
                 cores = hash_sums[last - 1] - hash_sums[first - 1]
-                inside = reach[cuts.searchsorted(starts, "right") - 1] >= stops - 1 + self.min_bytes
-                yield text_no, document, starts[possible], stops[possible], cores[possible], inside[possible]
-
-    def excerpts(self, texts: Rows) -> Iterator[tuple]:
-        """Cut out the bytes that the windows of each stretch cover."""
-        for text_no, data, starts, stops, cores in texts:
-            for start, stop, core in zip(starts.tolist(), stops.tolist(), cores.tolist()):
-                yield text_no, start, core, data[start : stop - 1 + self.min_bytes]
+                inside, copied = cuts[ends[:, cuts.searchsorted(starts, "right") - 1]] >= stops - 1 + self.min_bytes
+                yield text_no, document, *(values[possible] for values in (starts, stops, cores, inside, copied))
+
+    def hash_windows(self, texts: Rows) -> Iterator[tuple]:
+        """Address the hashes of each stretch's windows to its core, or, if that is crowded, each to itself.
+
+        A task sends such a window twice at most, since that is enough to show that it is repeated.
+        """
+        sent, length = Counter(), self.min_bytes
+        for text_no, data, *stretches in texts:
+            for start, stop, core, inside, is_crowded in zip(*(values.tolist() for values in stretches)):
+                hashes = array("Q", [xxh3_64_intdigest(data[at : at + length], core) for at in range(start, stop)])
+                if not is_crowded:
+                    yield core, text_no, start, inside, hashes.tobytes()
+                    continue
+                for at, window in enumerate(hashes):
+                    sent[window] += 1
+                    if sent[window] <= 2:
+                        yield window >> 1, text_no, start + at, inside, hashes[at : at + 1].tobytes()
+            if len(sent) > _REMEMBERED_WINDOWS:
+                sent.clear()
 
     def cover(self, texts: Rows) -> Iterator[tuple]:
         """Join the candidate windows that aren't unique into maximal spans."""
@@ -181,39 +206,66 @@ def _shared_runs(parsed: DataFrame, cutter: _Cutter) -> DataFrame:
     phrases = parsed.select("text_no", "cuts", F.posexplode("phrases").alias("place", "phrase"))
     phrases = phrases.selectExpr("text_no", "place", "phrase", "cuts[place + 1] - cuts[place] AS size")
     recurring = phrases.groupBy("phrase").count().where("count > 1")
-    shared = phrases.join(recurring, "phrase", "left_semi").groupBy("text_no")
+    shared = phrases.join(recurring, "phrase", "left_semi").repartition("text_no").groupBy("text_no")
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("place", "phrase", "size"))).alias("shared"))
     shared = shared.select("text_no", "shared.place", "shared.phrase", "shared.size")
-    strings = map_rows(shared, cutter.strings, "text_no long, offset int, symbols array<long>")
-    return strings.withColumn("string", F.monotonically_increasing_id())
+    return map_rows(shared, cutter.strings, "text_no long, offset int, symbols array<long>")
+
+
+def _matches(strings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``longest_matches`` among the distinct strings, and one match of its whole length for each that recurs."""
+    strings = strings.withColumns({"content": F.xxhash64("symbols"), "origin": F.struct("text_no", "offset")})
+    firsts = strings.groupBy("content").agg(F.min("origin").alias("first"), F.count("*").alias("n"))
+    strings = strings.join(firsts, "content").withColumn("is_copy", F.col("origin") != F.col("first"))
+    distinct = strings.where("NOT is_copy").select("text_no", "offset", "symbols")
+    distinct = scratch.store(distinct.withColumn("string", F.monotonically_increasing_id()))
+    whole = strings.where("n > 1").selectExpr("text_no", "offset AS place", "size(symbols) AS matched", "is_copy")
+    return longest_matches(distinct, _STRING_PHRASES, _DEPTH, scratch).withColumn("is_copy", F.lit(False)).union(whole)
 
 
 def _candidate_windows(parsed: DataFrame, matches: DataFrame, cutter: _Cutter) -> DataFrame:
-    matches = matches.groupBy("text_no").agg(F.collect_list(F.struct("place", "matched")).alias("matches"))
-    texts = parsed.join(matches, "text_no")
-    texts = texts.select("text_no", "document", "phrases", "cuts", "reigns", "matches.place", "matches.matched")
-    stretches = "starts array<int>, stops array<int>, cores array<long>, inside array<boolean>"
+    matches = matches.groupBy("text_no").agg(F.collect_list(F.struct("place", "matched", "is_copy")).alias("found"))
+    texts = parsed.join(matches, "text_no").select(
+        "text_no", "document", "phrases", "cuts", "reigns", "found.place", "found.matched", "found.is_copy"
+    )
+    stretches = "starts array<int>, stops array<int>, cores array<long>, inside array<boolean>, copied array<boolean>"
     return map_rows(texts, cutter.candidates, f"text_no long, document {KEY_TYPE}, {stretches}")
 
 
-def _unique_windows(candidates: DataFrame, texts: DataFrame, cutter: _Cutter) -> DataFrame:
+def _to_compare(candidates: DataFrame) -> DataFrame:
+    """Per text, the ``stretches`` whose core has a window, here or elsewhere, that overhangs its repeat."""
+    stretches = candidates.select("text_no", F.inline(F.arrays_zip("starts", "stops", "cores", "inside", "copied")))
+    stretches = stretches.where("NOT copied")
+    in_doubt = stretches.groupBy("cores").agg(F.count("*").alias("n"), F.every("inside").alias("settled"))
+    in_doubt = in_doubt.where("NOT settled").select("cores", (F.col("n") > _MAX_OCCURRENCES).alias("crowded"))
+    listed = stretches.join(in_doubt, "cores").repartition("text_no").groupBy("text_no")
+    listed = listed.agg(F.collect_list(F.struct("starts", "stops", "cores", "inside", "crowded")).alias("stretches"))
+    return candidates.select("text_no", "document").join(listed, "text_no")
+
+
+def _unique_windows(to_compare: DataFrame, texts: DataFrame, cutter: _Cutter) -> DataFrame:
     """Per text, the starts of the candidate windows that turn out to be ``unique``."""
-    stretches = candidates.select("text_no", "document", F.inline(F.arrays_zip("starts", "stops", "cores", "inside")))
-    in_doubt = stretches.where("NOT inside").select("cores").distinct()
-    wanted = stretches.join(in_doubt, "cores", "left_semi").groupBy("document")
-    # Rows with one key have one text, so one list serves them all, and none of their windows can be unique.
-    wanted = wanted.agg(F.min("text_no").alias("text_no"), F.collect_set(F.struct("starts", "stops", "cores")).alias("s"))
-    wanted = texts.join(wanted, "document").select("text_no", "bytes", "s.starts", "s.stops", "s.cores")
-    excerpts = map_rows(wanted, cutter.excerpts, "text_no long, start int, core long, excerpt binary")
-
-    # The place of a group matters only if it has one member, so any aggregate will do for it.
-    place = (F.min("text_no").alias("text_no"), F.min("start").alias("start"))
-    distinct = excerpts.groupBy("core", "excerpt").agg(F.count("*").alias("n"), *place)
-    windows = distinct.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("excerpt") - cutter.min_bytes)))
-    window = F.xxhash64("core", F.substring("excerpt", F.col("shift") + 1, cutter.min_bytes))
-    windows = windows.withColumns({"window": window, "start": F.col("start") + F.col("shift")})
-    unique = windows.groupBy("window").agg(F.sum("n").alias("n"), *place).where("n = 1")
-    return unique.groupBy("text_no").agg(F.collect_list("start").alias("unique"))
+
+    def singles(addressed: Rows) -> Iterator[tuple]:
+        groups = (list(group) for _, group in groupby(addressed, itemgetter(0)))
+        for chunk in in_chunks(groups, _STRETCHES_AT_ONCE):
+            _, text_nos, starts, inside, hashes = zip(*chain.from_iterable(chunk))
+            sizes = np.array([len(packed) // 8 for packed in hashes])
+            _, index, counts = np.unique(np.frombuffer(b"".join(hashes), np.uint64), True, return_counts=True)
+            single = np.sort(index[counts == 1])
+            stretch = np.repeat(np.arange(len(sizes)), sizes)[single]
+            places = (single + (starts - np.cumsum(sizes) + sizes)[stretch]).astype(np.int32)
+            for number, (first, stop) in enumerate(pairwise(stretch.searchsorted(range(len(sizes) + 1)).tolist())):
+                if first < stop and not inside[number]:
+                    yield text_nos[number], places[first:stop]
+
+    # Rows with one key have one text. They repeat each other, so the stretches of the first one serve for all.
+    first = to_compare.groupBy("document").agg(F.min("text_no").alias("text_no"))
+    fields = (f"stretches.{name}" for name in to_compare.schema["stretches"].dataType.elementType.names)
+    wanted = texts.join(to_compare.join(first, ["document", "text_no"]), "document").select("text_no", "bytes", *fields)
+    hashed = map_rows(wanted, cutter.hash_windows, "address long, text_no long, start int, inside boolean, hashes binary")
+    unique = map_rows(hashed.repartition("address").sortWithinPartitions("address"), singles, "text_no long, at array<int>")
+    return unique.groupBy("text_no").agg(F.flatten(F.collect_list("at")).alias("unique"))
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:

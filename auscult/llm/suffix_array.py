@@ -97,10 +97,12 @@ def _merge(strings: DataFrame, scratch: Scratch) -> DataFrame:
         f"key_{place}": F.when(pairing == 0, first).when(pairing == 1, second).otherwise(third)
         for place, (first, second, third) in enumerate(zip(*keys))
     }
+    # Spark sorts fast where the first key decides, so that holds the pairing and the high bits of the next one.
+    key = {"lead": F.shiftleft(pairing.cast("long"), 61) + F.shiftright(key["key_0"], 3), **key}
     counts = {"suffixes": F.lit(1).cast("long"), "leaders": (pairing == residue).cast("long")}
     paired = _positions(strings).withColumn("pairing", F.explode(F.array(residue, (residue + 2) % 3)))
     paired = paired.withColumns(key | counts).select("string", "at", "pairing", *key, *counts)
-    counted = totals_before(paired, [*key, "string"], list(counts), scratch, by="pairing")
+    counted = totals_before(paired, [*key, "string"], list(counts), scratch, by="pairing", drop=list(key))
     preceding = F.when(F.col("leaders") == 1, F.col("suffixes_before")).otherwise(F.col("leaders_before"))
     return counted.repartition("string").groupBy("string", "at").agg(F.sum(preceding).alias("rank"))
 

@@ -18,7 +18,8 @@ def test_totals_run_on_through_ranges_and_batches_of_a_hot_group(spark, as_if_hu
         so_far[group] += weight
     with Scratch(spark) as scratch:
         frame = local_frame(spark, rows, "group string, place long, weight long")
-        assert totals_before(frame, ["place"], ["weight"], scratch, by="group").orderBy("place").collect() == expected
+        totals = totals_before(frame, ["group", "place"], ["weight"], scratch, by="group")
+        assert totals.orderBy("place").collect() == expected
 
 
 def test_scratch_leaves_neither_tables_nor_settings_behind_after_an_error(spark):
