@@ -28,7 +28,9 @@ def sketch(text: Column, fraction: float = FRACTION, shingle_words: int = SHINGL
 
     def kept_hashes(all_words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(all_words, at, shingle_words)), 1))
+        hashes = F.transform(
+            starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(all_words, at, shingle_words)), 1)
+        )
         return F.when(F.size(all_words) > 0, F.filter(hashes, lambda value: value <= highest))
 
     word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
@@ -41,7 +43,7 @@ def merge(one: Column, other: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of ``part`` that are in ``whole``. An empty sketch is in an empty one only."""
+    """The estimated share of the shingles of ``part`` that ``whole`` has. An empty sketch is in an empty one only."""
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
@@ -72,8 +74,8 @@ def compare_texts(
 ) -> DataFrame:
     """Compare each row's ``text`` with other text columns of the row, such as later versions, given by a short name.
 
-    Returns the ``carry`` columns, ``fingerprint``, and per name ``<name>_fingerprint`` and ``near_<name>``, which is the
-    ``containment`` of the text in the other one.
+    Returns the ``carry`` columns, ``fingerprint``, and per name ``<name>_fingerprint`` and ``near_<name>``, which is
+    the ``containment`` of the text in the other one.
     """
     sketches = rows.select(
         F.struct(*map(quoted, carry)).alias("carried"),

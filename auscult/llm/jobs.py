@@ -39,7 +39,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources at weights 3, 1, 2, ... into one and a half times the corpus, and report what each document gives."""
+    """Mix the sources at weights 3, 1, 2, ... into 150% of the corpus, and report what each document gives."""
     mix = mixing.plan_mix(read_table(spark, data_dir, "documents"), MIX_RECIPE)
     return mixing.words_taken(mix).select("document.doc_id", "size", "source_size", "target", "taken", "source")
 

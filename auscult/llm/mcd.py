@@ -49,7 +49,7 @@ def chi_square_quantile(chance: float, dof: int) -> float:
 
 
 def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of ``vector`` from ``centre``, given the flat inverse covariance ``precision``."""
+    """The squared Mahalanobis distance of ``vector`` from ``centre``, by the flat inverse covariance ``precision``."""
     offsets = [f"(vector[{i}] - centre[{i}])" for i in range(dimensions)]
     terms = (
         f"{1 if i == j else 2} * precision[{i * dimensions + j}] * {offsets[i]} * {offsets[j]}"
@@ -59,7 +59,7 @@ def squared_distance(dimensions: int) -> Column:
 
 
 def robust_estimates(points: DataFrame, dimensions: int, scratch: Scratch, support: float = SUPPORT) -> DataFrame:
-    """The ``centre`` and ``precision`` of the ``vector`` values of each ``cohort``, from its tightest ``support`` share.
+    """The ``centre`` and ``precision`` of each ``cohort``, from the tightest ``support`` share of its vectors.
 
     Two starts are concentrated side by side, the medians with their quartile ranges and the means with their
     deviations, and the smaller determinant wins. Nothing is drawn at random.

@@ -72,7 +72,9 @@ def _coordinates() -> list[Column]:
     ]
 
 
-def judge_quality(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE, min_cohort: int = MIN_COHORT) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE, min_cohort: int = MIN_COHORT
+) -> DataFrame:
     """Per row its ``document`` key, ``TextStatistics``, ``base_failed``, ``kept``, ``cohort`` and robust ``distance``.
 
     A text fails the base rules if it has under 10 words, as null and empty ones do, or if over 20% of them are repeats.
@@ -110,14 +112,16 @@ def judge_quality(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE, m
         return keep(judged.select("document", *statistics, "base_failed", kept.alias("kept"), "cohort", "distance"))
 
 
-def drop_low_quality(docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE, min_cohort: int = MIN_COHORT) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE, min_cohort: int = MIN_COHORT
+) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
     rejected = judge_quality(docs, false_alarm_rate, min_cohort).where("NOT kept").select("document")
     return keyed_rows(docs, *_ORIGIN).join(broadcast_if_small(rejected), "document", "left_anti").select("row.*")
 
 
 def _nested_cohorts() -> Column:
-    """The names of the corpus, the row's language, and its language and source: ``[]``, ``["en"]``, ``["en","web"]``."""
+    """Names for the corpus, the row's language, and its language and source, such as ``["en","web"]``."""
     return F.array(*(F.to_json(F.slice(F.array(*_ORIGIN), 1, depth)) for depth in range(len(_ORIGIN) + 1)))
 
 

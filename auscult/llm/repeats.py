@@ -70,7 +70,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Per document its ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes. See ``repeated_spans``."""
+    """Per row its ``doc_id``, ``n_bytes``, its ``repeated_spans`` as ``spans``, and the ``kept`` bytes."""
     texts = docs.select(document_key(), text_bytes())
     marked = _with_spans(texts, repeated_spans(docs, min_bytes))
     kept = bound(F.col("bytes"), lambda data: _text_between(data, F.col("spans"))).cast("binary")
@@ -125,7 +125,7 @@ class _Cutter:
         return least.astype(np.int32)
 
     def parse(self, texts: Rows) -> Iterator[tuple]:
-        """Hash the phrases. Phrase ``i`` lies between cuts ``i`` and ``i + 1``; an anchor's reign is where it begins."""
+        """Hash the phrases between the ``cuts``. ``reigns`` has the first position that each anchor serves."""
         for document, data in texts:
             anchors = self._anchors(data)
             reigns = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])).astype(np.int32)
@@ -146,7 +146,8 @@ class _Cutter:
     def candidates(self, texts: Rows) -> Iterator[tuple]:
         """Find the stretches of window starts that share a repeated core.
 
-        A stretch is ``inside`` if one repeat holds all its windows, and ``copied`` if they also occur at an earlier place.
+        A stretch is ``inside`` if one repeat holds all its windows, and ``copied`` if they also occur at an earlier
+        place.
         """
         for text_no, document, phrases, cuts, reigns, places, lengths, is_copy in texts:
             # From each phrase, the phrase at which the repeat ends, and the one at which the copied part ends.
@@ -245,29 +246,31 @@ def _to_compare(candidates: DataFrame) -> DataFrame:
 
 def _unique_windows(to_compare: DataFrame, texts: DataFrame, cutter: _Cutter) -> DataFrame:
     """Per text, the starts of the candidate windows that turn out to be ``unique``."""
-
-    def singles(addressed: Rows) -> Iterator[tuple]:
-        groups = (list(group) for _, group in groupby(addressed, itemgetter(0)))
-        for chunk in in_chunks(groups, _STRETCHES_AT_ONCE):
-            _, text_nos, starts, inside, hashes = zip(*chain.from_iterable(chunk))
-            sizes = np.array([len(packed) // 8 for packed in hashes])
-            _, index, counts = np.unique(np.frombuffer(b"".join(hashes), np.uint64), True, return_counts=True)
-            single = np.sort(index[counts == 1])
-            stretch = np.repeat(np.arange(len(sizes)), sizes)[single]
-            places = (single + (starts - np.cumsum(sizes) + sizes)[stretch]).astype(np.int32)
-            for number, (first, stop) in enumerate(pairwise(stretch.searchsorted(range(len(sizes) + 1)).tolist())):
-                if first < stop and not inside[number]:
-                    yield text_nos[number], places[first:stop]
-
     # Rows with one key have one text. They repeat each other, so the stretches of the first one serve for all.
     first = to_compare.groupBy("document").agg(F.min("text_no").alias("text_no"))
     fields = (f"stretches.{name}" for name in to_compare.schema["stretches"].dataType.elementType.names)
     wanted = texts.join(to_compare.join(first, ["document", "text_no"]), "document").select("text_no", "bytes", *fields)
-    hashed = map_rows(wanted, cutter.hash_windows, "address long, text_no long, start int, inside boolean, hashes binary")
-    unique = map_rows(hashed.repartition("address").sortWithinPartitions("address"), singles, "text_no long, at array<int>")
+    schema = "address long, text_no long, start int, inside boolean, hashes binary"
+    hashed = map_rows(wanted, cutter.hash_windows, schema).repartition("address").sortWithinPartitions("address")
+    unique = map_rows(hashed, _singles, "text_no long, at array<int>")
     return unique.groupBy("text_no").agg(F.flatten(F.collect_list("at")).alias("unique"))
 
 
+def _singles(addressed: Rows) -> Iterator[tuple]:
+    """Of stretches sorted by address, the starts of the overhanging windows whose hash comes once."""
+    groups = (list(group) for _, group in groupby(addressed, itemgetter(0)))
+    for chunk in in_chunks(groups, _STRETCHES_AT_ONCE):
+        _, text_nos, starts, inside, hashes = zip(*chain.from_iterable(chunk))
+        sizes = np.array([len(packed) // 8 for packed in hashes])
+        _, index, counts = np.unique(np.frombuffer(b"".join(hashes), np.uint64), True, return_counts=True)
+        single = np.sort(index[counts == 1])
+        stretch = np.repeat(np.arange(len(sizes)), sizes)[single]
+        places = (single + (starts - np.cumsum(sizes) + sizes)[stretch]).astype(np.int32)
+        for number, (first, stop) in enumerate(pairwise(stretch.searchsorted(range(len(sizes) + 1)).tolist())):
+            if first < stop and not inside[number]:
+                yield text_nos[number], places[first:stop]
+
+
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(spans), "document", "left").withColumn("spans", F.coalesce("spans", F.array()))
 

@@ -1,13 +1,12 @@
 """Intermediate results that outlive any executor, and that leave the disk as soon as their operator is done."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auscult.runtime import checkpoint, shared_folder
+from auscult.runtime import checkpoint, default_settings, shared_folder
+from auscult.sources.files import Folder
 
 _WHILE_STORING = {
     # Later steps read the stored rows, so the shuffle files that led to them are of no further use.
@@ -17,22 +16,9 @@ _WHILE_STORING = {
 }
 
 
-@contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings above for one write, except those that the user has chosen."""
-    unset = [name for name in _WHILE_STORING if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _WHILE_STORING[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def keep(result: DataFrame) -> DataFrame:
     """Compute an operator's result into a checkpoint, so that it no longer depends on scratch tables."""
-    with _storing(result.sparkSession):
+    with default_settings(result.sparkSession, _WHILE_STORING):
         return checkpoint(result)
 
 
@@ -41,20 +27,19 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        self._own_folder = Folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
         self._tables = 0
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error) -> None:
-        own_folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        self._own_folder.file_system.delete(self._own_folder.child(""), True)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as written. They can be read until the block ends."""
         self._tables += 1
-        path = f"{self._folder}/{self._tables}"
-        with _storing(self._spark):
+        path = f"{self._own_folder.path}/{self._tables}"
+        with default_settings(self._spark, _WHILE_STORING):
             rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Group near-duplicate documents by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits."""
+"""Group near-duplicate documents by SimHash (Charikar, 2002), in which similar texts differ by few bits."""
 
 from collections.abc import Iterator
 from itertools import batched, islice

@@ -5,8 +5,9 @@ training tokens. A longer context becomes a state only if what follows it diverg
 more than chance would explain. A token is then predicted by the longest state that its history ends with.
 
 The tree's alphabet is the tokens that make up ``min_share`` of the corpus, and one symbol for all rare words. A state
-lists the continuations of that share and leaves the rest to its suffix. There are thus at most ``1 / min_share`` entries
-per depth, which is what every task holds. The vocabulary has no such bound: it stays a table, and rare words join it.
+lists the continuations of that share and leaves the rest to its suffix. There are thus at most ``1 / min_share``
+entries per depth, which is what every task holds. The vocabulary has no such bound: it stays a table, and rare words
+join it.
 """
 
 import math
@@ -123,12 +124,14 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             starts = np.cumsum([0, *(len(tokens) for _, tokens in chunk[:-1])])
             counts = np.where(symbols == _RARE, 0, levels[0].counts[symbols])
             gain = np.log10(_predict(levels, symbols) / levels[0].probability[symbols])
-            sums = (np.add.reduceat(values, starts).tolist() for values in (np.sign(counts), np.log10(counts + 1), gain))
+            per_token = (np.sign(counts), np.log10(counts + 1), gain)
+            sums = (np.add.reduceat(values, starts).tolist() for values in per_token)
             for (key, tokens), start, *totals in zip(chunk, starts, *sums):
                 rare = tokens[symbols[start : start + len(tokens)] == _RARE]
                 yield key, len(tokens), *totals, *np.unique(rare, return_counts=True)
 
-    schema = "doc_id long, n_tokens long, known long, log_counts double, gain double, key array<long>, times array<long>"
+    rare_word_lists = "key array<long>, times array<long>"
+    schema = f"doc_id long, n_tokens long, known long, log_counts double, gain double, {rare_word_lists}"
     with Scratch(docs.sparkSession) as scratch:
         scored = map_rows(docs.select(doc_id(), text_bytes()), score, schema)
         scored = scratch.store(scored.withColumn("text_no", F.monotonically_increasing_id()))
@@ -156,7 +159,7 @@ def _key(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
 
 
 def _contexts(shorter: np.ndarray, symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The row of the ``depth`` symbols before each one, or -1. A text's first token has the end token as its history."""
+    """The row of the ``depth`` symbols before each one, or -1. A text's history begins with one end token."""
     context = np.roll(shorter, 1)
     return context if depth == 1 else np.where(np.roll(symbols, 1) == _END, -1, context)
 

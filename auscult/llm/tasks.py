@@ -55,7 +55,7 @@ def in_chunks(items: Iterable[Item], limit: int, size: Callable[[Item], int] = l
 
 
 def count_keys(frame: DataFrame, keys_of: Callable[[Rows], Iterable[np.ndarray]]) -> DataFrame:
-    """How often (``n``) each 64-bit ``key`` is in the arrays that ``keys_of`` yields. Tasks count before they shuffle."""
+    """How often (``n``) each 64-bit ``key`` is in the arrays that ``keys_of`` yields. Tasks count their own first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrays in in_chunks(keys_of(unpack(batches)), _KEYS_AT_ONCE):

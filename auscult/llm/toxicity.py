@@ -73,7 +73,7 @@ def fit_toxicity(
     common_terms: int = COMMON_TERMS,
     rank: int = RANK,
 ) -> FactorizationMachine:
-    """Learn ``labels.toxic`` (0 or 1) from the whole texts of up to ``max_examples`` documents, chosen by a hash of the id.
+    """Learn ``labels.toxic`` (0 or 1) from the whole texts of up to ``max_examples`` documents, drawn by their id.
 
     Spark tests every term of those texts against the label. The model gets the ``max_terms`` with the most evidence,
     and the ``common_terms`` most frequent ones, which may matter only in pairs. The fit then holds one bit per example
@@ -153,9 +153,9 @@ def _train(model: FactorizationMachine, bits: np.ndarray, labels: np.ndarray) ->
         linear = present.T @ error
         pairwise = present.T @ (error * (present @ model.vectors)) - linear * model.vectors
         gradients = (error.sum(keepdims=True), linear, pairwise)
-        for values, gradient, square, step_size, penalty in zip(parameters, gradients, squares, _STEP_SIZES, _PENALTIES):
+        for values, gradient, square, rate, penalty in zip(parameters, gradients, squares, _STEP_SIZES, _PENALTIES):
             square += np.square(gradient).sum(1, keepdims=True)
-            step = step_size / np.sqrt(square)
+            step = rate / np.sqrt(square)
             values -= step * gradient
             length = np.linalg.norm(values, axis=1, keepdims=True)
             values *= np.maximum(1 - step * penalty / len(labels) / np.maximum(length, 1e-12), 0)

@@ -23,6 +23,7 @@ from auscult.llm.documents import text_bytes
 from auscult.llm.scratch import keep
 from auscult.llm.tasks import Rows, in_chunks, map_rows, unpack
 from auscult.runtime import broadcast_if_small
+from auscult.sources.files import Folder
 
 EXTENSION = ".warc.zst"
 ARCHIVE_BYTES = 16 * 2**20
@@ -52,10 +53,10 @@ def write_archives(
 ) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) into archives in the new ``folder``.
 
-    Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and the
-    others revisit it; a null id is the least. A repeated row gives the same record again. Null html is an empty payload,
-    a null url is ``about:blank``, and what a URI can't hold is percent-encoded. The dictionary is trained on about
-    ``dictionary_records`` records, of 16 KB at most; if they are too few for that, the archives go without one.
+    Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and
+    the others revisit it; a null id is the least. A repeated row gives the same record again. Null html is an empty
+    payload, a null url is ``about:blank``, and what a URI can't hold is percent-encoded. The dictionary is trained on
+    about ``dictionary_records`` records, of 16 KB at most; if they are too few for that, the archives go without one.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html"))
@@ -91,9 +92,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``read_archives`` without the payloads, and with the ``page_id`` that each revisit ``refers_to``."""
     records = keep(read_archives(spark, folder).drop("payload"))
-    responses = records.where("record_type = 'response'").selectExpr("record_id AS refers_to_record", "page_id AS refers_to")
-    revisits = records.where("record_type = 'revisit'").join(keep(responses.distinct()), "refers_to_record", "left")
-    return records.where("record_type = 'response'").unionByName(revisits, allowMissingColumns=True)
+    responses = records.where("record_type = 'response'")
+    originals = keep(responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to").distinct())
+    revisits = records.where("record_type = 'revisit'").join(originals, "refers_to_record", "left")
+    return responses.unionByName(revisits, allowMissingColumns=True)
 
 
 def records_of(archive: bytes) -> Iterator[tuple[int, bytes]]:
@@ -127,7 +129,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     copies = hashed.where(F.length("bytes") >= min_bytes).groupBy("content")
     copies = keep(copies.agg(F.max(page).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     revisited = F.when(F.col("original") != page, F.col("original"))
-    return hashed.join(broadcast_if_small(copies), "content", "left").select(*pages.columns, revisited.alias("original"))
+    hashed = hashed.join(broadcast_if_small(copies), "content", "left")
+    return hashed.select(*pages.columns, revisited.alias("original"))
 
 
 def _train_dictionary(pages: DataFrame, date: str, n_records: int) -> bytes:
@@ -151,13 +154,9 @@ def _write_files(archives: DataFrame, folder: str) -> None:
     files = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     files.text(folder, compression="none", lineSep=empty_frame)
 
-    spark = archives.sparkSession
-    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    file_system = as_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for written in (status.getPath() for status in file_system.listStatus(as_path(folder))):
-        if written.getName().endswith(".txt"):
-            if not file_system.rename(written, as_path(folder, written.getName().removesuffix(".txt") + EXTENSION)):
-                raise OSError(f"could not give {written} its extension")
+    written = Folder(archives.sparkSession, folder)
+    for name in written.find("part-*.txt"):
+        written.rename(name, name.removesuffix(".txt") + EXTENSION)
 
 
 def _digest(payload: bytes) -> str:
@@ -217,4 +216,5 @@ def _parse(record: bytes) -> tuple | None:
         if stated not in ("", digest):
             raise ValueError(f"the payload of record {fields['warc-record-id']} doesn't match its digest")
     page_id = int(fields["warc-page-id"]) if "warc-page-id" in fields else None
-    return fields["warc-record-id"], kind, page_id, fields["warc-target-uri"], size, digest, fields.get("warc-refers-to"), payload
+    url, refers_to = fields["warc-target-uri"], fields.get("warc-refers-to")
+    return fields["warc-record-id"], kind, page_id, url, size, digest, refers_to, payload

@@ -41,7 +41,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], **columns: Seque
     texts = list(texts)
     values = {"doc_id": range(len(texts)), "lang": ["en"] * len(texts), "source": ["web"] * len(texts)} | columns
     lengths = [None if text is None else len(text) for text in texts]
-    return local_frame(spark, zip(values["doc_id"], texts, values["lang"], values["source"], lengths, strict=True), SCHEMA)
+    rows = zip(values["doc_id"], texts, values["lang"], values["source"], lengths, strict=True)
+    return local_frame(spark, rows, SCHEMA)
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:

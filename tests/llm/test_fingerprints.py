@@ -1,7 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from auscult.llm.fingerprints import compare_texts, contained_in, containment, merge, resemblance, sketch, sketch_documents
+from auscult.llm.fingerprints import (
+    compare_texts,
+    contained_in,
+    containment,
+    merge,
+    resemblance,
+    sketch,
+    sketch_documents,
+)
 from auscult.runtime import local_frame
 from tests.llm.corpus import ODD_TEXTS, WORD, by_id, documents, prose, with_clashing_columns
 
@@ -23,7 +31,8 @@ def test_sketch_is_every_shingle_hash_below_the_threshold(spark):
 
 def test_a_short_text_is_found_in_a_long_one_and_sketches_merge(spark):
     quoted, own, long_text = prose(1, 900), prose(2, 300), prose(3, 60_000)
-    texts = local_frame(spark, [(f"{quoted} {own}", f"{long_text} {quoted}", own)], "short string, long string, own string")
+    row = (f"{quoted} {own}", f"{long_text} {quoted}", own)
+    texts = local_frame(spark, [row], "short string, long string, own string")
     short, long, rest = (F.col(name) for name in texts.columns)
     estimates = texts.select(*(sketch(F.col(name)).alias(name) for name in texts.columns)).select(
         containment(short, long), resemblance(short, long), containment(short, merge(long, rest))

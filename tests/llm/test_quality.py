@@ -24,7 +24,10 @@ def brute_force_statistics(text):
     return len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), duplicates, len(repeats)
 
 
-@given(st.lists(st.sampled_from(["a", "a ", "é ", "🙂", "#|", "\n", "\r", "\x0b", "\xa0", "\x1f"]), max_size=60).map("".join))
+FRAGMENTS = ["a", "a ", "é ", "🙂", "#|", "\n", "\r", "\x0b", "\xa0", "\x1f"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
 def test_statistics_match_their_definitions(text):
     assert text_statistics(text.encode()) == brute_force_statistics(text)
 

@@ -45,7 +45,7 @@ def random_strings(longest):
 @pytest.mark.parametrize("longest", [3, 32])
 def test_ranks_are_those_of_the_sorted_suffixes(spark, as_if_huge, longest):
     strings = random_strings(longest)
-    suffixes = sorted((symbols[at:], number, at) for number, symbols in enumerate(strings) for at in range(len(symbols)))
+    suffixes = sorted((own[at:], number, at) for number, own in enumerate(strings) for at in range(len(own)))
     with Scratch(spark) as scratch:
         frame = local_frame(spark, enumerate(strings), "string long, symbols array<long>")
         ranks = suffix_ranks(frame, longest, scratch).collect()
@@ -101,7 +101,8 @@ def test_filter_keeps_whole_characters_and_drops_emptied_documents(spark):
     result = drop_repeated_passages(docs)
     rows = by_id(result)
     assert result.dtypes == docs.dtypes
-    assert {key: row.text for key, row in rows.items()} == {0: "first  end", 1: "second  fin", 3: texts[3], 4: None, 5: ""}
+    expected = {0: "first  end", 1: "second  fin", 3: texts[3], 4: None, 5: ""}
+    assert {key: row.text for key, row in rows.items()} == expected
     assert (rows[0].n_chars, rows[0].spans, rows[0]["a.b"]) == (10, "own spans", "own a.b")
 
 

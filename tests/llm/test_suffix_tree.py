@@ -56,7 +56,8 @@ class BruteForceTree:
     def scores(self, text):
         own = tokens(text)
         base = sum(math.log10((self.counts[token] + 1) / self.total) for token in own)
-        gain = sum(math.log10(self.predict(history, symbol) / self.root[symbol]) for history, symbol, _ in self.steps(text))
+        ratios = (self.predict(history, symbol) / self.root[symbol] for history, symbol, _ in self.steps(text))
+        gain = sum(map(math.log10, ratios))
         return len(own), sum(token in self.counts for token in own), base, base + gain
 
 

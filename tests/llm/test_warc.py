@@ -49,9 +49,10 @@ def test_copies_revisit_the_largest_id_and_odd_rows_come_back(spark, tmp_path, a
     write_archives(pages(spark, rows).repartition(3), f"{tmp_path}/out")
 
     refers_to = dict.fromkeys([None, *range(100, 159)], 159) | {0: 1}
+    kinds = dict.fromkeys(refers_to, "revisit")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     assert Counter(index_archives(spark, f"{tmp_path}/out").select(columns).collect()) == Counter(
-        (key, len((html or "").encode()), digest(html), "revisit" if key in refers_to else "response", refers_to.get(key))
+        (key, len((html or "").encode()), digest(html), kinds.get(key, "response"), refers_to.get(key))
         for key, _, html in rows
     )
     payloads = {row.page_id: row.payload for row in read_archives(spark, f"{tmp_path}/out").collect()}
@@ -77,5 +78,6 @@ def test_empty_table(spark, tmp_path):
 
 def test_job_reads_back_every_page(spark, small_dir):
     records = by_id(jobs.archive_pages(spark, small_dir), "page_id")
-    expected = {page["page_id"]: (len(page["html"].encode()), digest(page["html"])) for page in read_rows(small_dir, "pages")}
+    htmls = {page["page_id"]: page["html"] for page in read_rows(small_dir, "pages")}
+    expected = {key: (len(html.encode()), digest(html)) for key, html in htmls.items()}
     assert {key: (row.payload_bytes, row.payload_digest) for key, row in records.items()} == expected
