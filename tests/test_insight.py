@@ -56,7 +56,7 @@ def test_top_ten_columns(spark, training_dir):
 def test_odds_ratios_are_those_of_the_exact_fit(spark, request, tables):
     exams = complete_exams(data_dir := request.getfixturevalue(tables))
     terms = standardised(exams, exams).assign(intercept=1.0)
-    for contrast in insight.CONTRASTS:
+    for contrast in ("cp_1", "cp_2", "cp_3", "thal_6", "thal_7", "slope_2", "slope_3"):
         name, code = contrast.split("_")
         terms[contrast] = (exams[name] == int(code)).astype(float)
     exact = np.exp(fit_logistic(terms.to_numpy(), (exams.target > 0).to_numpy(int), 2, penalty=0)[:, 1])

@@ -102,12 +102,12 @@ def test_the_forest_that_validates_best_is_saved_and_tested(spark, learnable_dir
     best, exams = search.iloc[0], complete_exams(learnable_dir)
     assert list(search.is_best) == list(search.test_accuracy.notna()) == [True, False, False, False]
     assert (search.n_leaves <= search.n_trees * 2**search.max_depth).all() and best.n_exams == len(exams)
-    assert sorted(search.n_leaves[search.max_depth == 1]) == [4, 10]
     assert_share_is_plausible(best.n_validation, len(exams))
 
     saved = Model.load(spark, f"{tmp_path}/model")
     scored = saved.score(holdout.split(holdout.labelled_exams(spark, learnable_dir))[1]).toPandas()
     assert (saved.classifier.getNumTrees, saved.classifier.getMaxDepth()) == (best.n_trees, best.max_depth)
+    assert best.n_leaves == saved.classifier.toDebugString.count("Predict:")
     assert (best.n_test, best.test_accuracy) == pytest.approx((len(scored), (scored.label == scored.prediction).mean()))
     assert saved.encoding.n_rows == len(exams) - best.n_validation - best.n_test
 
