@@ -24,6 +24,7 @@ from auscult.runtime import broadcast_if_small
 
 SUPPORT = 0.75
 
+_OPENING_SHARES = (0.25, 1.0)
 _SHELLS_PER_DOUBLING = 16
 _MAX_STEPS = 50
 # A start has converged once a step shrinks the logarithm of its determinant by less than this.
@@ -61,18 +62,20 @@ def squared_distance(dimensions: int) -> Column:
 def robust_estimates(points: DataFrame, dimensions: int, scratch: Scratch, support: float = SUPPORT) -> DataFrame:
     """The ``centre`` and ``precision`` of each ``cohort``, from the tightest ``support`` share of its vectors.
 
-    Two starts are concentrated side by side, the medians with their quartile ranges and the means with their
-    deviations, and the smaller determinant wins. Nothing is drawn at random.
+    Two starts are concentrated side by side, and the smaller determinant wins. One opens with the quarter of the points
+    nearest to the medians, which a tight cluster of outliers can't pull away; the other with the classical estimate
+    from all points. Nothing is drawn at random.
     """
-    # A normal distribution cut off at the support has a smaller covariance than the whole one, by this factor.
-    shrinkage = chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2) / support
 
     def concentrate(cohorts: Rows) -> Iterator[tuple]:
+        shrinkages = {share: _shrinkage(share, dimensions) for share in (support, *_OPENING_SHARES)}
         for cohort, start, last_size, shells in cohorts:
-            centre, covariance = _innermost(np.stack(shells), dimensions, support)
-            covariance = covariance / shrinkage + np.eye(dimensions)
-            size = np.linalg.slogdet(covariance).logabsdet
-            yield cohort, start, centre, np.linalg.inv(covariance).ravel(), size, bool(last_size - size < _TOLERANCE)
+            share = _OPENING_SHARES[start] if last_size is None else support
+            centre, covariance = _innermost(np.stack(shells), dimensions, share)
+            covariance = covariance / shrinkages[share] + np.eye(dimensions)
+            size = math.inf if last_size is None else float(np.linalg.slogdet(covariance).logabsdet)
+            converged = last_size is not None and last_size - size < _TOLERANCE
+            yield cohort, start, centre, np.linalg.inv(covariance).ravel(), size, converged
 
     schema = "cohort string, start int, centre array<double>, precision array<double>, size double, converged boolean"
     moving, finished = scratch.store(_starts(points, dimensions)), None
@@ -89,6 +92,11 @@ def robust_estimates(points: DataFrame, dimensions: int, scratch: Scratch, suppo
     return finished.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*")
 
 
+def _shrinkage(share: float, dimensions: int) -> float:
+    """The covariance of the innermost ``share`` of a normal distribution, relative to that of the whole."""
+    return chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2) / share
+
+
 def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     coordinates = [F.col("vector")[i] for i in range(dimensions)]
     # Rounding bounds the number of distinct values that an exact percentile has to hold.
@@ -104,7 +112,7 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     starts = starts.select("cohort", F.posexplode("starts").alias("start", "s"))
     cells = (f"1 / (1 + s.variances[{i}])" if i == j else "0D" for i in range(dimensions) for j in range(dimensions))
     precision = f"array({', '.join(cells)}) AS precision"
-    return starts.selectExpr("cohort", "start", "s.centre", precision, "double('Infinity') AS size")
+    return starts.selectExpr("cohort", "start", "s.centre", precision, "double(NULL) AS size")
 
 
 def _shells(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
