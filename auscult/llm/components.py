@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         links = scratch.store(map_rows(links.hint("rebalance", "root"), reduce_batches, LINK_SCHEMA).distinct())
         if _is_settled(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(scratch.store(_large_star(links, scratch)), scratch)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -59,13 +59,13 @@ def _is_settled(links: DataFrame) -> bool:
     return nodes.where("least < node AND n > 1").count() == 0
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Link the greater neighbours of each node to the least node of its neighbourhood."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    least = scratch.store(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
     return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = scratch.store(links.groupBy("node").agg(F.min("root").alias("least")))
     return links.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root")
