@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from auscult.llm import jobs
 from auscult.llm.fingerprints import (
     compare_texts,
     contained_in,
@@ -11,7 +12,7 @@ from auscult.llm.fingerprints import (
     sketch_documents,
 )
 from auscult.runtime import local_frame
-from tests.llm.corpus import ODD_TEXTS, WORD, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, WORD, by_id, documents, prose, read_rows, with_clashing_columns
 
 
 def shingles(text):
@@ -62,3 +63,13 @@ def test_containment_in_a_whole_collection_is_exact_when_every_hash_is_kept(spar
 
 def test_empty_table(spark):
     assert compare_texts(documents(spark, []), {"same": "text"}).collect() == []
+
+
+def test_job_finds_the_benchmark_items_that_are_in_the_corpus(spark, small_dir):
+    corpus = set().union(*(shingles(doc["text"]) for doc in read_rows(small_dir)))
+    estimates = by_id(jobs.benchmark_containment(spark, small_dir), "item_id")
+    items = {item["item_id"]: shingles(item["text"]) for item in read_rows(small_dir, "benchmark")}
+    sketched = {key: row.containment for key, row in estimates.items() if row.n_hashes}
+    errors = [abs(share - len(items[key] & corpus) / len(items[key])) for key, share in sketched.items()]
+    assert estimates.keys() == items.keys() and max(sketched.values()) == 1
+    assert sum(errors) / len(errors) < 0.02
