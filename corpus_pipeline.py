@@ -12,6 +12,9 @@ from auscult.runtime import output_folder
 from auscult.sources.stored import StoredTable
 from auscult.sources.tables import read_table
 
+# Fifty short words with their spaces, so that every repeated passage of more than fifty words is long enough to go.
+MIN_PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a base rule or are outliers in their language and source."""
@@ -24,8 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 400 bytes or more that still occur twice, and drop the documents that this empties."""
-    return repeats.drop_repeated_passages(docs, min_bytes=400)
+    """Cut the passages that still occur twice, and drop the documents that this empties."""
+    return repeats.drop_repeated_passages(docs, min_bytes=MIN_PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.test_resilience import lose_executor_state
 
 def test_every_stage_takes_effect_though_the_run_is_stopped_and_executors_are_lost(spark, tmp_path):
     clean = [prose(seed, 80 + 5 * seed) for seed in range(60)] + [prose(60, 5000)]
-    passage = prose(100, 110)
+    passage = prose(100, 51)
     quoting = [f"{prose(101, 90)} A {passage} B", f"{prose(102, 90)} C {passage} D"]
     unwanted = [prose(103, 200).replace(" ", " ### "), clean[0], clean[60] + " more", *ODD_TEXTS]
     texts = [*clean, *quoting, *unwanted]
