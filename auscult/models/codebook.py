@@ -11,7 +11,7 @@ from auscult.functions.missing import is_complete
 from auscult.functions.names import quoted
 from auscult.models.encoding import STANDARD, FeatureSpec, Scaling, index_column
 from auscult.operators.categories import rank_codes
-from auscult.runtime import broadcast_if_small, local_frame, run_together
+from auscult.runtime import broadcast_if_small, local_frame, side_by_side
 from auscult.sources.stored import StoredTable
 
 
@@ -26,14 +26,14 @@ class Codebook:
     @classmethod
     def learn(cls, rows: DataFrame, spec: FeatureSpec = STANDARD) -> "Codebook":
         """Rank the codes by falling count, ties by their text. ``rows`` must be complete in the spec's inputs."""
-        steps = {
-            "scaling": lambda: Scaling.learn(rows, spec),
-            "codes": lambda: broadcast_if_small(rank_codes(rows, spec.categories)),
-        }
-        learned = run_together(rows.sparkSession, lambda name: steps[name](), steps)
-        codes = learned["codes"].selectExpr("column_name", "category", "double(value) AS code", "category_index")
+        scaling, ranked = side_by_side(
+            rows.sparkSession,
+            lambda: Scaling.learn(rows, spec),
+            lambda: broadcast_if_small(rank_codes(rows, spec.categories)),
+        )
+        codes = ranked.selectExpr("column_name", "category", "double(value) AS code", "category_index")
         sizes = codes.agg(*(F.count_if(F.col("column_name") == name) for name in spec.categories)).first()
-        return cls(learned["scaling"], codes, dict(zip(spec.categories, sizes)))
+        return cls(scaling, codes, dict(zip(spec.categories, sizes)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Codebook":

@@ -11,7 +11,7 @@ from auscult.models.encoding import FeatureSpec, Scaling, index_column
 from auscult.operators.categories import rank_codes
 from auscult.plans.holdout import labelled_exams
 from auscult.runtime import output_folder
-from auscult.sources.stored import StoredTable
+from auscult.sources.stored import MAX_PARTS, StoredTable
 from auscult.sources.tables import read_complete_exams, read_intake_exams
 
 INDEX_COLUMNS = tuple(map(index_column, CATEGORIES))
@@ -91,7 +91,7 @@ def encode_new_exams(spark: SparkSession, data_dir: str, features_dir: str | Non
 
 
 def _feature_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/features")
+    return StoredTable(spark, f"{folder}/features", max_parts=MAX_PARTS)
 
 
 def _saved_codebook(spark: SparkSession, folder: str) -> Codebook:

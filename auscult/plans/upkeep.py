@@ -17,7 +17,7 @@ from auscult.operators.keyed import latest_per_key, upsert
 from auscult.operators.moments import column_moments, describe, merge_moments
 from auscult.plans.holdout import has_class
 from auscult.plans.sheets import current_sheet_exams
-from auscult.runtime import broadcast_if_small, checkpoint, output_folder
+from auscult.runtime import broadcast_if_small, checkpoint, output_folder, side_by_side
 from auscult.sources.stored import KeyedTable, StoredTable, publish
 from auscult.sources.tables import read_table
 
@@ -136,8 +136,8 @@ def _update_copy(folder: str, exams: DataFrame, changes: DataFrame) -> DataFrame
     """
     spark = exams.sparkSession
     copy, taken = KeyedTable(spark, f"{folder}/exams", ["exam_id"]), StoredTable(spark, f"{folder}/taken_loads")
-    loads, changes, originals = _loads(exams), checkpoint(changes), _as_copy(exams, _DATABASE, "loaded_at")
-    gone = None
+    loads, changes = side_by_side(spark, lambda: _loads(exams), lambda: checkpoint(changes))
+    originals, gone = _as_copy(exams, _DATABASE, "loaded_at"), None
     if not copy.exists():
         originals = originals.join(changes, "exam_id", "left_anti")
     else:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -119,3 +119,8 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
         return {key: future.result() for key, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps that were run together."""
+    return list(run_together(spark, lambda step: step(), steps, len(steps)).values())

@@ -110,24 +110,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, out_dir: str) ->
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     # By default a file is skipped if it is a week older than the newest one, but late deliveries count too.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    stored = StoredTable(spark, f"{data_dir}/{name}")
-    if stored.exists():
-        parts = ",".join(_parts_to_follow(stored, Folder(spark, f"{out_dir}/_followed"), name))
+    stored, marks = StoredTable(spark, f"{data_dir}/{name}"), Folder(spark, f"{out_dir}/_followed")
+    if parts := [part.name for part in stored.folder.current_parts()]:
+        if "key" in stored.notes() and len(parts) > 1:
+            raise ValueError(f"rows of {stored.folder.path} have been changed in place, which a stream can't follow")
+        _require_same_table(marks, name, parts[0])
         reader = reader.schema(read_published(spark, data_dir, name).schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{stored.folder.path}/{{{parts}}}")
+        return reader.parquet(f"{stored.folder.path}/{{{','.join(parts)}}}")
     if not Folder(spark, data_dir).has(f"{name}.parquet"):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+    _require_same_table(marks, name, "delivered")
     # The file source refuses the plain path of a single file, but takes a pattern for a file and a folder alike.
     return reader.schema(ddl(SCHEMAS[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _parts_to_follow(table: StoredTable, marks: Folder, name: str) -> list[str]:
-    """A stream takes every new file for new rows, so the table must only have grown since the stream first read it."""
-    parts = [part.name for part in table.folder.current_parts()]
-    if "key" in table.notes() and len(parts) > 1:
-        raise ValueError(f"rows of {table.folder.path} have been changed in place, which a stream can't follow")
+def _require_same_table(marks: Folder, name: str, beginning: str) -> None:
+    """A stream takes every new file for new rows, so its table must still begin as it did when it was first read."""
     if not marks.has(name):
-        marks.write_text(name, parts[0])
-    if marks.read_text(name) != parts[0]:
-        raise ValueError(f"{table.folder.path} has been replaced since the stream began; give it a new output folder")
-    return parts
+        marks.write_text(name, beginning)
+    elif marks.read_text(name) != beginning:
+        raise ValueError(f"the table {name} has been replaced since the stream began; give it a new output folder")
