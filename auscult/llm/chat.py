@@ -35,7 +35,7 @@ def rotate_perspectives(turns: DataFrame, tokenizer: str | None = None, max_turn
     Turns go by number, null last, then by role and text. A repeated row counts once, a null text is empty, a null or
     blank role is the speaker ``unknown``, and the turns with a null ``conv_id`` are one conversation. One that is
     longer than ``max_turns`` comes in consecutive numbered ``part`` rows of that many, each rendered for those who
-    speak in it.
+    speak in it. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = Vocabulary.load(tokenizer)
     open_id = vocabulary.size

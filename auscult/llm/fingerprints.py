@@ -75,7 +75,8 @@ def compare_texts(
     """Compare each row's ``text`` with other text columns of the row, such as later versions, given by a short name.
 
     Returns the ``carry`` columns, ``fingerprint``, and per name ``<name>_fingerprint`` and ``near_<name>``, which is
-    the ``containment`` of the text in the other one.
+    the ``containment`` of the text in the other one. A null text is empty, and repeated rows are each compared. Texts
+    of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     sketches = rows.select(
         F.struct(*map(quoted, carry)).alias("carried"),

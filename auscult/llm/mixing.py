@@ -81,7 +81,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     Each source gives its target, rounded to a word: its last draw is cut short to that end. A source's last, shorter
     block comes last in each pass. A null ``source`` is a source of its own. Texts without words are never taken, and a
-    repeated row is one more document.
+    repeated row is one more document. Texts of any length are read whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long")
     with Scratch(docs.sparkSession) as scratch:

@@ -99,7 +99,8 @@ def pack_documents(
 
     ``ids`` are ``capacity`` little-endian 32-bit numbers, padded with ``end_id``. Every row of ``docs``, repeated or
     not, is tokenised and closed with ``end_id``, so a null or empty text is that one token. A longer document first
-    fills whole sequences, and what is left of it is balanced with the other remainders.
+    fills whole sequences, and what is left of it is balanced with the other remainders. Other columns are ignored, and
+    an empty table gives no rows.
 
     Nothing is shuffled: a task balances its own documents, ``pool_pieces`` remainders at a time. The result therefore
     follows the layout of the input, and survives a retried task unchanged if the input is a stored table.

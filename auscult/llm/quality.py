@@ -81,7 +81,8 @@ def judge_quality(
     The others are measured against the MCD estimate of their cohort, and go if they are further from it than all but
     ``false_alarm_rate`` of a normal distribution. The cohort is the ``lang`` and ``source`` if ``min_cohort`` of its
     texts pass the base rules, else the language, else the corpus; in a smaller corpus the base rules alone decide. A
-    null language or source is one of its own, and repeated rows count as often as they come.
+    null language or source is one of its own, and repeated rows count as often as they come. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def measure(texts: Rows) -> Iterator[tuple]:

@@ -48,7 +48,8 @@ def near_duplicate_groups(
     Fingerprints link at up to ``max_distance`` differing bits, and a group is whatever links connect. Its
     representative has the least id; a null id comes last, and equal ids are told apart by a hash of the text. Texts
     without words have fingerprint 0 and link like any other. Copies count once in the search, however many there are.
-    ``max_tree_size`` bounds the memory and time of one search and doesn't affect the result.
+    ``max_tree_size`` bounds the memory and time of one search and doesn't affect the result. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def fingerprint(texts: Rows) -> Iterator[tuple]:

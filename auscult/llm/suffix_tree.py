@@ -113,7 +113,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Per row ``doc_id``, ``n_tokens``, ``n_known``, and its log10 probability at the root and under the whole tree.
 
     They are ``base_score`` and ``score``. A null or empty text is its end token alone. A tree that was fitted to no
-    documents knows no token and gives every text a score of 0.
+    documents knows no token and gives every text a score of 0. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     alphabet, levels, log_total = tree.alphabet, tree.levels, math.log10(tree.n_tokens + tree.n_distinct + 1)
 

@@ -105,7 +105,11 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``doc_id`` and the ``score`` from 0 to 1 of every row. A null or empty text gets the score of the bias alone."""
+    """``doc_id`` and the ``score`` from 0 to 1 of every row. A null or empty text gets the score of the bias alone.
+
+    Repeated rows are each scored. Texts of any length are read whole, other columns are ignored, and an empty table
+    gives no rows.
+    """
 
     def score(rows: Rows) -> Iterator[tuple]:
         for batch in batched(((key, hashed_terms(text)) for key, text in rows), _BATCH):

@@ -57,6 +57,7 @@ def write_archives(
     the others revisit it; a null id is the least. A repeated row gives the same record again. Null html is an empty
     payload, a null url is ``about:blank``, and what a URI can't hold is percent-encoded. The dictionary is trained on
     about ``dictionary_records`` records, of 16 KB at most; if they are too few for that, the archives go without one.
+    Pages of any length are stored whole, other columns are ignored, and an empty table gives no records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_bytes("html"))

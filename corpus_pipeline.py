@@ -2,6 +2,9 @@
 
 Each stage's result is written as Parquet and read back by the next, so no stage depends on the executors of another.
 With the same ``out_dir``, a run that was stopped carries on after its last finished stage.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. A null id, language or source is
+a value like any other. All but the last stage hand on extra columns untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,42 @@ MIN_PASSAGE_BYTES = 250
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a base rule or are outliers in their language and source."""
+    """Drop the documents that break a base rule or are outliers in their language and source.
+
+    Null and empty texts go. Repeated rows share their verdict.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes over three-word shingles are linked within three bits."""
+    """Keep one document of each group whose SimHashes over three-word shingles are linked within three bits.
+
+    The least id stays, once even if its row is repeated. Null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that still occur twice, and drop the documents that this empties."""
+    """Cut the passages that still occur twice, and drop the documents that this empties.
+
+    Null and empty texts stay as they are. Repeated rows are repeats of each other, so long ones all go.
+    """
     return repeats.drop_repeated_passages(docs, min_bytes=MIN_PASSAGE_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, shorten or leave out documents until each source has its share of the words."""
+    """Repeat, shorten or leave out documents until each source has its share of the words.
+
+    Null and empty texts are left out. A repeated row is one more document.
+    """
     return mixing.mix_documents(docs, MIX_RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack. A row is a piece of a document, with its token ``ids`` and its place in a sequence."""
+    """Tokenise and pack. A row is a piece of a document, with its token ``ids`` and its place in a sequence.
+
+    A null or empty text is just the end token. Repeated rows are each packed.
+    """
     return packing.pieces_of(packing.pack_documents(docs))
 
 
