@@ -36,7 +36,8 @@ def document_key(*columns: str) -> Column:
     Unlike the bare id it joins when the id is null, and tells apart different documents that share an id.
     """
     digest = F.xxhash64(whole_text(), *(F.xxhash64(name) for name in columns))
-    return F.struct(doc_id(), digest.alias("digest")).alias("document")
+    # The cast gives the key the type that it has when read back, so a join can reuse a partitioning by it.
+    return F.struct(doc_id(), digest).cast(KEY_TYPE).alias("document")
 
 
 def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:

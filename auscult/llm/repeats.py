@@ -13,9 +13,8 @@ A suffix array over single bytes would shuffle hundreds of times the corpus, so
 Phrases and overhanging windows are compared by 64-bit hashes, the windows only within their core.
 """
 
-from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from auscult.llm.documents import KEY_TYPE, bound, document_key, keyed_rows, text_bytes, with_text
+from auscult.llm.documents import KEY_TYPE, bound, document_key, keyed_rows, one_row_per_key, text_bytes, with_text
 from auscult.llm.scratch import Scratch, keep
 from auscult.llm.suffix_array import longest_matches
 from auscult.llm.tasks import Rows, in_chunks, map_rows
@@ -42,6 +41,7 @@ _MAX_OCCURRENCES = 256
 _REMEMBERED_WINDOWS = 200_000
 _STRETCHES_AT_ONCE = 10_000
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
+_BASE_AND_INVERSE = np.array([[_GOLDEN_RATIO_64], [pow(int(_GOLDEN_RATIO_64), -1, 2**64)]], np.uint64).view(np.int64)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -60,11 +60,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         parsed = map_rows(texts, cutter.parse, schema).withColumn("text_no", F.monotonically_increasing_id())
         parsed = scratch.store(parsed)
         with Scratch(docs.sparkSession) as sorting:
-            matches = _matches(sorting.store(_shared_runs(parsed, cutter)), sorting)
+            matches = _matches(sorting.store(_shared_runs(parsed, cutter, sorting)), sorting)
             candidates = scratch.store(_candidate_windows(parsed, matches, cutter))
-        unique = scratch.store(_unique_windows(scratch.store(_to_compare(candidates)), texts, cutter))
+        unique = scratch.store(_unique_windows(scratch.store(_to_compare(candidates, scratch)), texts, cutter))
 
-        settled = candidates.join(unique, "text_no", "left").select("document", "starts", "stops", "unique")
+        settled = candidates.join(unique, "text_no", "left").select("document", "ranges", "unique")
         spans = map_rows(settled, cutter.cover, f"document {KEY_TYPE}, spans array<struct<start: int, stop: int>>")
         return keep(spans.dropDuplicates(["document"]))
 
@@ -129,9 +129,9 @@ class _Cutter:
         for document, data in texts:
             anchors = self._anchors(data)
             reigns = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])).astype(np.int32)
-            cuts = [0, *anchors[reigns].tolist(), len(data)]
-            phrases = np.array([xxh3_64_intdigest(data[start:stop]) for start, stop in pairwise(cuts)], np.uint64)
-            yield document, phrases.view(np.int64), cuts, reigns
+            cuts = np.concatenate([[0], anchors[reigns], [len(data)]], dtype=np.int32)
+            phrases = [xxh3_64_intdigest(data[start:stop]) for start, stop in pairwise(cuts.tolist())]
+            yield document, np.array(phrases, np.uint64).view(np.int64), cuts, reigns
 
     def strings(self, shared: Rows) -> Iterator[tuple]:
         """Cut each run of shared phrases that can hold a core, so that ``_DEPTH`` phrases in a row stay together."""
@@ -144,69 +144,87 @@ class _Cutter:
                         yield text_no, places[at], phrases[at : min(at + _STRING_PHRASES, stop)]
 
     def candidates(self, texts: Rows) -> Iterator[tuple]:
-        """Find the stretches of window starts that share a repeated core.
+        """Find the ranges of window starts whose core is repeated, and list them as stretches that share one core.
 
-        A stretch is ``inside`` if one repeat holds all its windows, and ``copied`` if they also occur at an earlier
-        place.
+        A stretch is ``inside`` if one repeat holds all its windows. One that also occurs at an earlier place is left
+        out of the list, and stretches with the same ``content`` cover the same bytes.
         """
-        for text_no, document, phrases, cuts, reigns, places, lengths, is_copy in texts:
-            # From each phrase, the phrase at which the repeat ends, and the one at which the copied part ends.
-            ends = np.zeros((2, len(phrases)), np.int32)
-            np.maximum.at(ends[0], places, places + lengths)
-            np.maximum.at(ends[1], places, (places + lengths) * is_copy)
-            ends = np.maximum.accumulate(ends, axis=1)
-
-            n_windows = cuts[-1] - self.min_bytes + 1
+        for text_no, document, phrases, cuts, reigns, *matches in texts:
+            repeat_end, copy_end, furthest = _reach(len(phrases), *matches)
             borders = np.concatenate([reigns, reigns - self.last_horizon, cuts[-1:]])
-            borders = np.unique(borders.clip(0, n_windows))
-            starts, stops = borders[:-1], borders[1:]
-            first, last = (reigns.searchsorted(starts + ahead, "right") for ahead in (0, self.last_horizon))
-            possible = ends[0, first] >= np.minimum(last, first + _DEPTH)
-            if possible.any():
-                hash_sums = np.cumsum(phrases)
-                cores = hash_sums[last - 1] - hash_sums[first - 1]
-                inside, copied = cuts[ends[:, cuts.searchsorted(starts, "right") - 1]] >= stops - 1 + self.min_bytes
-                yield text_no, document, *(values[possible] for values in (starts, stops, cores, inside, copied))
+            borders = np.sort(borders).clip(0, cuts[-1] - self.min_bytes + 1)
+            borders = borders[np.append(True, borders[1:] > borders[:-1])]
+            first, last = (reigns.searchsorted(borders[:-1] + ahead, "right") for ahead in (0, self.last_horizon))
+            possible = furthest[first] >= last
+            if not possible.any():
+                continue
+            ranges = borders[np.diff(possible, prepend=False, append=False)]
+
+            starts, ends = borders[:-1], borders[1:] - 1 + self.min_bytes
+            opening, closing = cuts.searchsorted(starts, "right") - 1, cuts.searchsorted(ends)
+            hash_of = _run_hasher(phrases)
+            content = hash_of(opening, closing) + (starts - cuts[opening])
+            stretches = (starts, np.diff(borders), hash_of(first, last), content, cuts[repeat_end[opening]] >= ends)
+            listed = possible & (cuts[copy_end[opening]] < ends)
+            yield text_no, document, ranges, *(values[listed] for values in stretches)
 
     def hash_windows(self, texts: Rows) -> Iterator[tuple]:
         """Address the hashes of each stretch's windows to its core, or, if that is crowded, each to itself.
 
         A task sends such a window twice at most, since that is enough to show that it is repeated.
         """
-        sent, length = Counter(), self.min_bytes
+        sent = Counter()
         for text_no, data, *stretches in texts:
-            for start, stop, core, inside, is_crowded in zip(*(values.tolist() for values in stretches)):
-                hashes = array("Q", [xxh3_64_intdigest(data[at : at + length], core) for at in range(start, stop)])
+            hash_of = _run_hasher(np.frombuffer(data, np.uint8))
+            windows = hash_of(np.s_[: len(data) - self.min_bytes + 1], np.s_[self.min_bytes :])
+            for start, n_windows, core, inside, is_crowded in zip(*(values.tolist() for values in stretches)):
+                hashes = windows[start : start + n_windows]
                 if not is_crowded:
                     yield core, text_no, start, inside, hashes.tobytes()
                     continue
-                for at, window in enumerate(hashes):
-                    sent[window] += 1
-                    if sent[window] <= 2:
-                        yield window >> 1, text_no, start + at, inside, hashes[at : at + 1].tobytes()
+                for at, window in enumerate(hashes.tolist()):
+                    sent[address := window ^ core] += 1
+                    if sent[address] <= 2:
+                        yield address, text_no, start + at, inside, hashes[at].tobytes()
             if len(sent) > _REMEMBERED_WINDOWS:
                 sent.clear()
 
     def cover(self, texts: Rows) -> Iterator[tuple]:
         """Join the candidate windows that aren't unique into maximal spans."""
-        for document, starts, stops, unique in texts:
-            steps = np.zeros(stops[-1] + 1, np.int8)
-            steps[starts] += 1
-            steps[stops] -= 1
-            is_repeated = np.cumsum(steps, dtype=np.int8)
-            if unique is not None:
-                is_repeated[unique] = 0
-            repeated = np.flatnonzero(is_repeated)
-            if len(repeated):
-                runs = np.split(repeated, np.flatnonzero(np.diff(repeated) > self.min_bytes) + 1)
-                yield document, [(run[0], run[-1] + self.min_bytes) for run in runs]
-
-
-def _shared_runs(parsed: DataFrame, cutter: _Cutter) -> DataFrame:
+        for document, ranges, unique in texts:
+            # A unique window ends one range of starts and opens the next, either of which may be empty.
+            borders = ranges if unique is None else np.sort(np.concatenate([ranges, unique, unique + 1]))
+            starts, stops = borders.reshape(-1, 2)[borders[::2] < borders[1::2]].T
+            if len(starts):
+                ends = stops - 1 + self.min_bytes
+                is_gap = starts[1:] > ends[:-1]
+                yield document, list(zip(starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]))
+
+
+def _reach(n_phrases: int, places: np.ndarray, lengths: np.ndarray, is_copy: np.ndarray) -> tuple[np.ndarray, ...]:
+    """From each phrase: where its known repeat ends, where the copied part of that ends, and where it ends at most."""
+    ends = np.zeros((2, n_phrases), np.int32)
+    np.maximum.at(ends[0], places, places + lengths)
+    np.maximum.at(ends[1], places, (places + lengths) * is_copy)
+    repeat_end, copy_end = np.maximum.accumulate(ends, axis=1)
+    # A match of the full depth may go on, but not beyond the end of a shorter one that starts later.
+    place = np.arange(n_phrases)
+    true_end = np.where(repeat_end < place + _DEPTH, np.maximum(repeat_end, place), n_phrases)
+    return repeat_end, copy_end, np.minimum.accumulate(true_end[::-1])[::-1]
+
+
+def _run_hasher(values: np.ndarray) -> Callable[..., np.ndarray]:
+    """A function from the starts and stops of runs of the values to their polynomial hashes, by running sums."""
+    powers, inverses = np.cumprod(np.repeat(_BASE_AND_INVERSE, len(values), axis=1), axis=1)
+    sums = np.append(0, np.cumsum(values * powers))
+    return lambda first, stop: (sums[stop] - sums[first]) * inverses[first]
+
+
+def _shared_runs(parsed: DataFrame, cutter: _Cutter, scratch: Scratch) -> DataFrame:
     """The strings for the suffix array, each with its text and its ``offset`` among the phrases there."""
     phrases = parsed.select("text_no", "cuts", F.posexplode("phrases").alias("place", "phrase"))
     phrases = phrases.selectExpr("text_no", "place", "phrase", "cuts[place + 1] - cuts[place] AS size")
-    recurring = phrases.groupBy("phrase").count().where("count > 1")
+    recurring = scratch.store(phrases.groupBy("phrase").count().where("count > 1").select("phrase"))
     shared = phrases.join(recurring, "phrase", "left_semi").repartition("text_no").groupBy("text_no")
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("place", "phrase", "size"))).alias("shared"))
     shared = shared.select("text_no", "shared.place", "shared.phrase", "shared.size")
@@ -217,7 +235,8 @@ def _matches(strings: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``longest_matches`` among the distinct strings, and one match of its whole length for each that recurs."""
     strings = strings.withColumns({"content": F.xxhash64("symbols"), "origin": F.struct("text_no", "offset")})
     firsts = strings.groupBy("content").agg(F.min("origin").alias("first"), F.count("*").alias("n"))
-    strings = strings.join(firsts, "content").withColumn("is_copy", F.col("origin") != F.col("first"))
+    strings = strings.join(scratch.store(firsts), "content")
+    strings = strings.withColumn("is_copy", F.col("origin") != F.col("first"))
     distinct = strings.where("NOT is_copy").select("text_no", "offset", "symbols")
     distinct = scratch.store(distinct.withColumn("string", F.monotonically_increasing_id()))
     whole = strings.where("n > 1").selectExpr("text_no", "offset AS place", "size(symbols) AS matched", "is_copy")
@@ -229,27 +248,31 @@ def _candidate_windows(parsed: DataFrame, matches: DataFrame, cutter: _Cutter) -
     texts = parsed.join(matches, "text_no").select(
         "text_no", "document", "phrases", "cuts", "reigns", "found.place", "found.matched", "found.is_copy"
     )
-    stretches = "starts array<int>, stops array<int>, cores array<long>, inside array<boolean>, copied array<boolean>"
-    return map_rows(texts, cutter.candidates, f"text_no long, document {KEY_TYPE}, {stretches}")
-
-
-def _to_compare(candidates: DataFrame) -> DataFrame:
-    """Per text, the ``stretches`` whose core has a window, here or elsewhere, that overhangs its repeat."""
-    stretches = candidates.select("text_no", F.inline(F.arrays_zip("starts", "stops", "cores", "inside", "copied")))
-    stretches = stretches.where("NOT copied")
-    in_doubt = stretches.groupBy("cores").agg(F.count("*").alias("n"), F.every("inside").alias("settled"))
-    in_doubt = in_doubt.where("NOT settled").select("cores", (F.col("n") > _MAX_OCCURRENCES).alias("crowded"))
-    listed = stretches.join(in_doubt, "cores").repartition("text_no").groupBy("text_no")
-    listed = listed.agg(F.collect_list(F.struct("starts", "stops", "cores", "inside", "crowded")).alias("stretches"))
+    stretches = "start array<int>, n_windows array<int>, core array<long>, content array<long>, inside array<boolean>"
+    return map_rows(texts, cutter.candidates, f"text_no long, document {KEY_TYPE}, ranges array<int>, {stretches}")
+
+
+def _to_compare(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per text, the ``stretches`` whose core has a window, here or elsewhere, that overhangs its repeat.
+
+    Stretches with the same content repeat each other, and one of them stands for all.
+    """
+    stretches = candidates.select("text_no", F.inline(F.arrays_zip("start", "n_windows", "core", "content", "inside")))
+    one_of_each = stretches.groupBy("core", "content", "n_windows").agg(
+        *(F.first(name).alias(name) for name in ("text_no", "start")), F.expr("count(*) > 1 OR some(inside) AS inside")
+    )
+    stretches = scratch.store(one_of_each.drop("content"))
+    cores = stretches.groupBy("core").agg(F.count("*").alias("n"), F.every("inside").alias("settled"))
+    in_doubt = scratch.store(cores.where("NOT settled").selectExpr("core", f"n > {_MAX_OCCURRENCES} AS crowded"))
+    listed = stretches.join(in_doubt, "core").repartition("text_no").groupBy("text_no")
+    listed = listed.agg(F.collect_list(F.struct("start", "n_windows", "core", "inside", "crowded")).alias("stretches"))
     return candidates.select("text_no", "document").join(listed, "text_no")
 
 
 def _unique_windows(to_compare: DataFrame, texts: DataFrame, cutter: _Cutter) -> DataFrame:
     """Per text, the starts of the candidate windows that turn out to be ``unique``."""
-    # Rows with one key have one text. They repeat each other, so the stretches of the first one serve for all.
-    first = to_compare.groupBy("document").agg(F.min("text_no").alias("text_no"))
     fields = (f"stretches.{name}" for name in to_compare.schema["stretches"].dataType.elementType.names)
-    wanted = texts.join(to_compare.join(first, ["document", "text_no"]), "document").select("text_no", "bytes", *fields)
+    wanted = one_row_per_key(texts).join(to_compare, "document").select("text_no", "bytes", *fields)
     schema = "address long, text_no long, start int, inside boolean, hashes binary"
     hashed = map_rows(wanted, cutter.hash_windows, schema).repartition("address").sortWithinPartitions("address")
     unique = map_rows(hashed, _singles, "text_no long, at array<int>")

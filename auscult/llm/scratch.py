@@ -15,6 +15,13 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# Scratch tables are mostly hashes and ranks, on which a dictionary or harder compression is wasted.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def keep(result: DataFrame) -> DataFrame:
     """Compute an operator's result into a checkpoint, so that it no longer depends on scratch tables."""
@@ -37,9 +44,12 @@ class Scratch:
         self._own_folder.file_system.delete(self._own_folder.child(""), True)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as written. They can be read until the block ends."""
+        """Compute ``rows`` once and return them as written. They can be read until the block ends.
+
+        Store an aggregate before joining it back on its own key: only then can Spark split a hot key of that join.
+        """
         self._tables += 1
         path = f"{self._own_folder.path}/{self._tables}"
         with default_settings(self._spark, _WHILE_STORING):
-            rows.write.parquet(path, compression="zstd")
+            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)

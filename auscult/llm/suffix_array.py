@@ -6,7 +6,6 @@ over its tasks however many strings are alike.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,15 +44,17 @@ def longest_matches(strings: DataFrame, longest: int, depth: int, scratch: Scrat
     # The last two suffixes of a block also open the next one, so that all neighbours meet somewhere.
     blocks = F.array_distinct(F.array(*(F.expr(f"(rank + {step}) div {_RANKS_PER_BLOCK}") for step in (0, 2))))
     in_block = Window.partitionBy("block").orderBy("rank")
+    with_previous = prefixes.withColumn("block", F.explode(blocks)).withColumns(
+        {"previous": F.lag("prefix").over(in_block), "is_twin": F.lag("origin").over(in_block) == F.col("origin")}
+    )
+    compared = with_previous.withColumn("common", _common_length(F.col("prefix"), F.col("previous"), depth))
 
-    def adjacent(shift: Callable[..., Column]) -> Column:
-        """The next prefix in one direction, passing over the same place as seen from its other excerpt."""
-        is_itself = shift("origin").over(in_block) == F.col("origin")
-        return F.when(is_itself, shift("prefix", 2).over(in_block)).otherwise(shift("prefix").over(in_block))
+    def beyond_twin(near: int, far: int) -> Column:
+        """The match in one direction, passing over the same place as seen from its other excerpt."""
+        nearer, further = (F.lead("common", step, 0).over(in_block) for step in (near, far))
+        return F.when(F.lead("is_twin", near).over(in_block), F.least(nearer, further)).otherwise(nearer)
 
-    neighbours = {"previous": adjacent(F.lag), "following": adjacent(F.lead)}
-    matched = F.greatest(*(_common_length(F.col("prefix"), F.col(name), depth) for name in neighbours))
-    compared = prefixes.withColumn("block", F.explode(blocks)).withColumns(neighbours)
+    matched = F.greatest(beyond_twin(0, -1), beyond_twin(1, 2))
     return compared.select("origin.*", matched.alias("matched")).where("matched > 0")
 
 
