@@ -20,6 +20,7 @@ from auscult.runtime import broadcast_if_small
 
 MAX_TREE_SIZE = 1024
 
+_MAX_BROADCAST_NODES = 250_000
 _ALL_BITS = 2**64 - 1
 _SHARD = ["mask", "masked"]
 
@@ -87,8 +88,10 @@ def near_links(fingerprints: DataFrame, radius: int, scratch: Scratch, max_tree_
     probes = members.groupBy(*_SHARD).agg(F.sort_array(F.collect_set("fingerprint")).alias("probes"))
     probes = scratch.store(probes.where(F.size("probes") > 1))
     trees = scratch.store(map_rows(probes, grow, "mask long, masked long, values array<long>, parents array<int>"))
-    searches = probes.join(broadcast_if_small(trees), _SHARD).select("probes", "values", "parents")
-    return map_rows(searches, search, LINK_SCHEMA)
+    # Trees differ in size, so their nodes are counted before any are fetched to be weighed.
+    if (trees.agg(F.sum(F.size("parents"))).first()[0] or 0) <= _MAX_BROADCAST_NODES:
+        trees = broadcast_if_small(trees)
+    return map_rows(probes.join(trees, _SHARD).select("probes", "values", "parents"), search, LINK_SCHEMA)
 
 
 def _shards(fingerprints: DataFrame, radius: int, max_size: int, scratch: Scratch) -> DataFrame:
