@@ -241,4 +241,6 @@ def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFra
     block_start = F.col("block") * block_words - F.col("offset")
     start, stop = F.greatest(block_start, F.lit(0)), F.least(block_start + F.col("n_words"), F.col("size"))
     stretch = {"start": start.cast("int"), "length": (stop - start).cast("int")}
-    return join_by_key(blocks, slots, ["source", "block"]).withColumns(stretch).where("length > 0").drop("n_words")
+    # The slots derive from the small table of sources, so Spark would take them for small too and broadcast them.
+    filled = join_by_key(blocks, slots.hint("merge"), ["source", "block"])
+    return filled.withColumns(stretch).where("length > 0").drop("n_words")

@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from auscult.llm import jobs
-from auscult.llm.mixing import Recipe, draw_counts, mix_blocks, mix_documents, named_weights, permute, repeating_weights
+from auscult.llm.mixing import (
+    Recipe,
+    draw_counts,
+    mix_blocks,
+    mix_documents,
+    named_weights,
+    permute,
+    plan_mix,
+    repeating_weights,
+)
 from tests.helpers import AS_IF_HUGE, settings
 from tests.llm.corpus import WORD, documents, read_rows, with_clashing_columns
 
@@ -83,6 +92,11 @@ def test_an_unnamed_source_is_left_out_and_a_budget_stops_at_the_limits(spark):
     assert Counter(row.source for row in mixed for _ in row.text.split()) == {"a": 3 * 53, None: 3 * 222}
 
 
+def test_slots_are_not_broadcast_on_the_strength_of_the_few_sources_behind_them(spark, capsys):
+    plan_mix(numbered_words(spark)[0], jobs.MIX_RECIPE).pieces.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_empty_table(spark):
     assert mix_documents(documents(spark, []), jobs.MIX_RECIPE).collect() == []
 
