@@ -17,7 +17,7 @@ from auscult.functions.missing import is_complete
 from auscult.functions.names import quoted
 from auscult.functions.sampling import SEED
 from auscult.models.encoding import STANDARD, Encoding, FeatureSpec, index_column
-from auscult.models.layout import laid_out
+from auscult.models.layout import laid_out, partition_count
 from auscult.operators.schema import require_numeric
 from auscult.runtime import local_frame, run_together
 from auscult.sources.files import VersionedFolder
@@ -170,10 +170,13 @@ def fit_models(
     """Learn the encoding from ``train`` alone and fit the classifiers to its ``label``, side by side.
 
     ``train`` must be complete in the model's inputs, and ``key`` must tell its rows apart. Trees sample rows by their
-    position, so for them the rows are laid out first. A logistic fit reads them where they are.
+    position, so for them the rows are laid out first. A logistic fit reads them where they are, unless that would
+    leave cores idle in every pass.
     """
     encoding = training_encoding(train, spec)
-    in_place = all(isinstance(classifier, LogisticRegression) for classifier in classifiers.values())
+    is_logistic = all(isinstance(classifier, LogisticRegression) for classifier in classifiers.values())
+    useful_tasks = min(partition_count(encoding.n_rows), train.sparkSession.sparkContext.defaultParallelism)
+    in_place = is_logistic and train.rdd.getNumPartitions() >= useful_tasks
     with nullcontext(train) if in_place else laid_out(train, encoding.n_rows, key, ["label", *spec.inputs]) as rows:
         return run_together(
             train.sparkSession, lambda name: fit_encoded(rows, encoding, classifiers[name], n_classes), classifiers
