@@ -15,7 +15,7 @@ from auscult.runtime import output_folder
 from auscult.sources.stored import StoredTable
 from auscult.sources.tables import read_table
 
-# Fifty short words with their spaces, so that every repeated passage of more than fifty words is long enough to go.
+# Fifty words of four bytes with their spaces. Prose has longer words; a passage of shorter ones needs more to be cut.
 MIN_PASSAGE_BYTES = 250
 
 
