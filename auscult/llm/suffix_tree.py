@@ -4,109 +4,107 @@ Tokens are lower-cased words, and one end token per text. The root of the tree i
 training tokens. A longer context becomes a state only if what follows it diverges from what its suffix predicts by
 more than chance would explain. A token is then predicted by the longest state that its history ends with.
 
-The tree's alphabet is the tokens that make up ``min_share`` of the corpus, and one symbol for all rare words. A state
-lists the continuations of that share and leaves the rest to its suffix. There are thus at most ``1 / min_share``
-entries per depth, which is what every task holds. The vocabulary has no such bound: it stays a table, and rare words
-join it.
+The tree's alphabet is the tokens that come ``min_count`` times, and one symbol for all rare words. A state lists the
+continuations that come as often and leaves the rest to its suffix. The vocabulary and the tree grow with the corpus, so
+both are tables, in which words and sequences go by 64-bit hashes. Tasks hold a copy of their most frequent rows, and
+reach all others by a join.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from auscult.llm.documents import doc_id, text_bytes
 from auscult.llm.scratch import Scratch, keep
-from auscult.llm.tasks import Rows, count_keys, in_chunks, map_rows
+from auscult.llm.tasks import Rows, count_keys, in_chunks, map_rows, unpack
+from auscult.runtime import BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS, broadcast_if_small, local_frame
 
 MAX_DEPTH = 3
-MIN_SHARE = 1e-6
 MIN_COUNT = 5
 PRIOR_WEIGHT = 20.0
 
-_END_TOKEN = 0
-_RARE, _END = 0, 1
+_END, _RARE = 0, 1
 _TOKENS_AT_ONCE = 250_000
-
-
-class Level(NamedTuple):
-    """The frequent sequences of one length. A sequence's key is its context's row in the level above, then its symbol.
-
-    ``probability`` is that of the last symbol under the longest state that the context ends with. ``escape`` has one
-    value per context: the factor by which it scales its suffix's prediction of a symbol that it doesn't list.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    suffix: np.ndarray
-    probability: np.ndarray
-    escape: np.ndarray
+_TOKENS_COUNTED_AT_ONCE = 750_000
+_FILTER_BITS_PER_KEY, _MAX_FILTER_BITS = 32, 2**27
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``vocabulary`` counts every training token by its 64-bit hash; ``alphabet`` holds the hashes of the symbols."""
+    """``vocabulary`` counts every training token. ``gains`` has a row for each state and each continuation it lists.
+
+    A state scales its suffix's prediction by one factor, and that of a listed symbol by a further one. The ``gain`` of
+    a sequence is the log10 of its factors in both roles, so a text scores what it does at the root plus the gains of
+    all its sequences of up to ``depth + 1`` symbols.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    alphabet: pd.Index
-    levels: Sequence[Level]
+    min_count: int
+    depth: int
+    gains: DataFrame
+
+
+class _Filter(NamedTuple):
+    """A Bloom filter that spares Spark keys which a table cannot have. A crowded one costs time, never a result."""
+
+    bits: np.ndarray
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        return (self.bits[keys >> 6 & len(self.bits) - 1] >> (keys & 63) & 1).astype(bool)
+
+
+class _Held(NamedTuple):
+    """The tasks' copy of a table's most frequent rows. ``values`` ends in a zero, for the keys that it lacks."""
+
+    keys: pd.Index
+    values: np.ndarray
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = MAX_DEPTH,
-    min_share: float = MIN_SHARE,
-    min_count: int = MIN_COUNT,
-    prior_weight: float = PRIOR_WEIGHT,
+    docs: DataFrame, max_depth: int = MAX_DEPTH, min_count: int = MIN_COUNT, prior_weight: float = PRIOR_WEIGHT
 ) -> SuffixTree:
     """Learn from every token of ``docs``, with contexts of up to ``max_depth`` tokens that never cross documents.
 
-    A sequence is frequent if it has ``min_share`` of the tokens and comes ``min_count`` times. Each depth counts the
-    sequences whose two shorter parts are frequent. A state's counts are smoothed with ``prior_weight`` tokens' worth of
-    its suffix's distribution. Repeated rows count as often as they come.
+    A sequence is frequent if it comes ``min_count`` times, in a corpus of any size. Each depth counts the sequences
+    whose two shorter parts may be frequent. A state's counts are smoothed with ``prior_weight`` tokens' worth of its
+    suffix's distribution. Repeated rows count as often as they come.
     """
-    texts = docs.select(text_bytes())
-    vocabulary = keep(count_keys(texts, lambda rows: (_tokens(data) for (data,) in rows)))
-    n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    threshold = max(min_count, math.ceil(min_share * n_tokens))
-
-    def frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = counted.where(F.col("n") >= threshold).toArrow().sort_by("key")
-        return table["key"].to_numpy(), table["n"].to_numpy()
-
-    words, word_counts = frequent(vocabulary.where(F.col("key") != _END_TOKEN))
-    alphabet = pd.Index(np.append(_END_TOKEN, words))
-    n_ends = vocabulary.where(F.col("key") == _END_TOKEN).agg(F.sum("n")).first()[0] or 0
-    levels = [_root(np.append(n_ends, word_counts), n_tokens, n_distinct)]
-
-    def spell(rows: Rows) -> Iterator[tuple]:
-        for chunk in in_chunks((_tokens(data) for (data,) in rows), _TOKENS_AT_ONCE // 64):
-            yield (_symbols(alphabet, chunk).tobytes(),)
-
-    def candidates(rows: Rows) -> Iterator[np.ndarray]:
-        for chunk in in_chunks((np.frombuffer(data, np.int32) for (data,) in rows), _TOKENS_AT_ONCE):
-            symbols = np.concatenate(chunk)
-            *_, (_, last) = _walk(levels, symbols)
-            context = _contexts(last, symbols, len(levels))
-            yield _key(context, symbols)[(context >= 0) & (last >= 0)]
+    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), text_bytes())
+    vocabulary = keep(count_keys(texts, lambda rows: (_tokens(data) for _, data in rows)))
+    is_symbol = (F.col("n") >= min_count) | (F.col("key") == _END)
+    sizes = vocabulary.agg(F.count("*"), F.sum("n"), F.count_if(~is_symbol), F.sum(F.when(~is_symbol, F.col("n"))))
+    n_distinct, n_tokens, n_rare_words, n_rare = (size or 0 for size in sizes.first())
+
+    # The symbol for rare words has the add-one mass of all such words, and that of the unknown one.
+    total, alphabet = n_tokens + n_distinct + 1, vocabulary.where(is_symbol)
+    rare = [(_RARE, n_rare, (n_rare + n_rare_words + 1) / total)]
+    level = alphabet.withColumn("probability", (F.col("n") + 1) / total)
+    level = level.unionByName(local_frame(docs.sparkSession, rare, "key long, n long, probability double"))
+    gains, depth = local_frame(docs.sparkSession, [], "key long, n long, gain double"), 0
 
     with Scratch(docs.sparkSession) as scratch:
-        spelled = scratch.store(map_rows(texts, spell, "symbols binary"))
-        while len(levels) <= max_depth:
-            counted = count_keys(spelled, candidates).where(F.col("n") >= threshold)
-            keys, counts = frequent(scratch.store(counted))
-            if not len(keys):
+        with Scratch(docs.sparkSession) as spelling:
+            words, spelled = _spell(texts, alphabet, min_count, spelling)
+            spelled = scratch.store(spelled.select("places", "others", "frequent"))
+        while depth < max_depth:
+            shorter = _filter(level) if depth else None
+            counted = scratch.store(_count_sequences(spelled, words, depth + 1, shorter, min_count))
+            if counted.isEmpty():
                 break
-            levels = [*levels, _grow(levels, keys, counts, n_tokens, prior_weight)]
-    return SuffixTree(vocabulary, n_tokens, n_distinct, alphabet, levels)
+            level, added = _grow(level, counted, n_tokens, prior_weight, scratch)
+            gains, depth = gains.unionByName(added), depth + 1
+        gains = keep(gains.groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain")))
+    return SuffixTree(vocabulary, n_tokens, n_distinct, min_count, depth, gains)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -116,106 +114,180 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     documents knows no token and gives every text a score of 0. Texts of any length are read whole, other columns are
     ignored, and an empty table gives no rows.
     """
-    alphabet, levels, log_total = tree.alphabet, tree.levels, math.log10(tree.n_tokens + tree.n_distinct + 1)
+    depth, log_total = tree.depth, math.log10(tree.n_tokens + tree.n_distinct + 1)
+    held, other_gains = _hold(tree.gains, "gain", tree.min_count)
+    others = _filter(other_gains)
 
     def score(rows: Rows) -> Iterator[tuple]:
-        tokenised = ((key, _tokens(data)) for key, data in rows)
-        for chunk in in_chunks(tokenised, _TOKENS_AT_ONCE, size=lambda row: len(row[1])):
-            symbols = _symbols(alphabet, (tokens for _, tokens in chunk))
-            starts = np.cumsum([0, *(len(tokens) for _, tokens in chunk[:-1])])
-            counts = np.where(symbols == _RARE, 0, levels[0].counts[symbols])
-            gain = np.log10(_predict(levels, symbols) / levels[0].probability[symbols])
-            per_token = (np.sign(counts), np.log10(counts + 1), gain)
-            sums = (np.add.reduceat(values, starts).tolist() for values in per_token)
-            for (key, tokens), start, *totals in zip(chunk, starts, *sums):
-                rare = tokens[symbols[start : start + len(tokens)] == _RARE]
-                yield key, len(tokens), *totals, *np.unique(rare, return_counts=True)
-
-    rare_word_lists = "key array<long>, times array<long>"
-    schema = f"doc_id long, n_tokens long, known long, log_counts double, gain double, {rare_word_lists}"
+        for chunk, symbols in _symbols(rows, words, _TOKENS_AT_ONCE):
+            keys, exists = (np.column_stack(arrays) for arrays in zip(*_walk(symbols, depth)))
+            places = held.keys.get_indexer(keys.ravel()).reshape(keys.shape)
+            gain, to_join = held.values[places] * exists, exists & (places < 0) & others.may_have(keys)
+            stop = 0
+            for *_, text_no, key, n_tokens, n_known, log_counts in chunk:
+                own = slice(stop, stop := stop + n_tokens)
+                yield text_no, key, n_tokens, n_known, log_counts, gain[own].sum(), keys[own][to_join[own]]
+
+    schema = "text_no long, doc_id long, n_tokens long, n_known long, log_counts double, gain double, keys array<long>"
     with Scratch(docs.sparkSession) as scratch:
-        scored = map_rows(docs.select(doc_id(), text_bytes()), score, schema)
-        scored = scratch.store(scored.withColumn("text_no", F.monotonically_increasing_id()))
-        rare_words = scored.select("text_no", F.inline(F.arrays_zip("key", "times"))).join(tree.vocabulary, "key")
-        rare_words = rare_words.groupBy("text_no").agg(
-            F.sum("times").alias("rare_known"), F.expr("sum(times * log10(n + 1)) AS rare_log_counts")
-        )
-        whole = scored.join(rare_words, "text_no", "left").fillna(0, ["rare_known", "rare_log_counts"])
-        base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * log_total
-        scores = {"n_known": F.col("known") + F.col("rare_known"), "base_score": base, "score": base + F.col("gain")}
-        return keep(whole.withColumns(scores).select("doc_id", "n_tokens", *scores))
+        with Scratch(docs.sparkSession) as spelling:
+            words, spelled = _spell(docs.select(doc_id(), text_bytes()), tree.vocabulary, tree.min_count, spelling)
+            scored = scratch.store(map_rows(spelled, score, schema))
+        joined = scored.select("text_no", F.explode("keys").alias("key")).join(other_gains, "key")
+        joined = joined.groupBy("text_no").agg(F.sum("gain").alias("joined_gain"))
+        whole = scored.join(joined, "text_no", "left").fillna(0, ["joined_gain"])
+        base = F.col("log_counts") - F.col("n_tokens") * log_total
+        scores = {"base_score": base, "score": base + F.col("gain") + F.col("joined_gain")}
+        return keep(whole.withColumns(scores).select("doc_id", "n_tokens", "n_known", *scores))
 
 
 def _tokens(text: bytes) -> np.ndarray:
-    return np.array([*map(xxh3_64_intdigest, text.lower().split()), _END_TOKEN], np.uint64).view(np.int64)
-
-
-def _symbols(alphabet: pd.Index, texts: Iterable[np.ndarray]) -> np.ndarray:
-    """Whole texts end to end, with each token's place in the alphabet counted from 1 and ``_RARE`` for the others."""
-    return (alphabet.get_indexer(np.concatenate(list(texts))) + 1).astype(np.int32)
-
+    return np.array([*map(xxh3_64_intdigest, text.lower().split()), _END], np.uint64).view(np.int64)
 
-def _key(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return context.astype(np.int64) << 32 | symbol
 
+def _filter(table: DataFrame) -> _Filter:
+    n_bits = min(2 ** (_FILTER_BITS_PER_KEY * max(table.count(), 1)).bit_length(), _MAX_FILTER_BITS)
+    bits = np.zeros(n_bits // 64, np.int64)
+    slots = table.groupBy(F.shiftright("key", 6).bitwiseAND(len(bits) - 1).alias("slot"))
+    filled = slots.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
+    bits[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return _Filter(bits)
 
-def _contexts(shorter: np.ndarray, symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The row of the ``depth`` symbols before each one, or -1. A text's history begins with one end token."""
-    context = np.roll(shorter, 1)
-    return context if depth == 1 else np.where(np.roll(symbols, 1) == _END, -1, context)
 
+def _hold(table: DataFrame, value: str, min_count: int) -> tuple[_Held, DataFrame]:
+    """Split a table into as many of its rows of the highest ``n``, from ``min_count``, as tasks hold, and the rest."""
+    max_rows = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    sizes = table.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    left_out = sizes["n"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) > max_rows]
+    is_held = F.col("n") > int(left_out.max(initial=min_count - 1))
+    rows = table.where(is_held).select("key", value).toArrow()
+    return _Held(pd.Index(rows["key"].to_numpy()), np.append(rows[value].to_numpy(), 0)), table.where(~is_held)
 
-def _walk(levels: Sequence[Level], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level and position, the rows of the context before it and of the sequence that ends there, or -1."""
-    sequence = symbols
-    yield np.zeros_like(symbols), sequence
-    for depth, level in enumerate(levels[1:], 1):
-        context = _contexts(sequence, symbols, depth)
-        possible = (context >= 0) & (sequence >= 0)
-        sequence = np.full(len(symbols), -1)
-        sequence[possible] = level.keys.get_indexer(_key(context[possible], symbols[possible]))
-        yield context, sequence
 
+def _spell(texts: DataFrame, vocabulary: DataFrame, min_count: int, scratch: Scratch) -> tuple[np.ndarray, DataFrame]:
+    """Look up every token of ``texts``. Returns the words that tasks hold, and a row per text with its root totals.
 
-def _predict(levels: Sequence[Level], symbols: np.ndarray) -> np.ndarray:
-    probability = np.ones(len(symbols))
-    for level, (context, sequence) in zip(levels, _walk(levels, symbols)):
-        escaped = np.where(context >= 0, probability * level.escape[context], probability)
-        probability = np.where(sequence >= 0, level.probability[sequence], escaped)
-    return probability
-
-
-def _root(counts: np.ndarray, n_tokens: int, n_distinct: int) -> Level:
-    """The symbol for rare words has the counts that the others leave, and the add-one mass of all such words."""
-    total = n_tokens + n_distinct + 1
-    mass = np.append(max(total - (counts + 1).sum(), 1), counts + 1)
-    counts = np.append(n_tokens - counts.sum(), counts)
-    return Level(pd.RangeIndex(len(counts)), counts, np.zeros(len(counts), int), mass / total, np.ones(1))
-
-
-def _grow(levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, n_tokens: int, prior_weight: float) -> Level:
+    ``places`` gives each token's place among those words, or -1 for the next of ``others``. ``frequent`` lists those
+    of the others that are in the alphabet.
+    """
+    held, other_words = _hold(vocabulary, "n", min_count)
+
+    def look_up(rows: Rows) -> Iterator[tuple]:
+        for key, data in rows:
+            tokens = _tokens(data)
+            places = held.keys.get_indexer(tokens).astype(np.int32)
+            counts = held.values[places]
+            totals = len(tokens), np.count_nonzero(counts), np.log10(counts + 1).sum()
+            yield places.tobytes(), tokens[places < 0], key, *totals
+
+    schema = "places binary, others array<long>, doc_id long, n_tokens long, known long, log_counts double"
+    placed = scratch.store(map_rows(texts, look_up, schema).withColumn("text_no", F.monotonically_increasing_id()))
+    joined = placed.select("text_no", F.explode("others").alias("key")).join(other_words, "key")
+    joined = joined.groupBy("text_no").agg(
+        F.collect_set(F.when(F.col("n") >= min_count, F.col("key"))).alias("frequent"),
+        F.count("*").alias("joined_known"),
+        F.sum(F.log10(F.col("n") + 1)).alias("joined_log_counts"),
+    )
+    return held.keys.to_numpy(), placed.join(joined, "text_no", "left").selectExpr(
+        "places",
+        "others",
+        "coalesce(frequent, array()) AS frequent",
+        "text_no",
+        "doc_id",
+        "n_tokens",
+        "known + coalesce(joined_known, 0) AS n_known",
+        "log_counts + coalesce(joined_log_counts, 0) AS log_counts",
+    )
+
+
+def _symbols(spelled: Rows, words: np.ndarray, at_once: int) -> Iterator[tuple[Sequence[tuple], np.ndarray]]:
+    """Rows of ``_spell`` in chunks, each with its texts end to end, and ``_RARE`` for the words outside the alphabet."""
+    words = np.append(words, _RARE)
+    for chunk in in_chunks(spelled, at_once, size=lambda row: len(row[0]) // 4):
+        places, others, frequent, *_ = zip(*chunk)
+        places, others = np.frombuffer(b"".join(places), np.int32), np.concatenate(others)
+        symbols = words[places]
+        symbols[places < 0] = np.where(pd.Index(others).isin(np.concatenate([[_END], *frequent])), others, _RARE)
+        yield chunk, symbols
+
+
+def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of a sequence from those of all but its last symbol and all but its first, mixed as in SplitMix64."""
+    mixed = (context.view(np.uint64) + 1) * 0x9E3779B97F4A7C15 + suffix.view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return (mixed ^ mixed >> 31).view(np.int64)
+
+
+def _walk(symbols: np.ndarray, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth and position, the key of the sequence that ends there, and whether the history is that long.
+
+    A text's history begins with one end token.
+    """
+    keys, exists = symbols, np.ones(len(symbols), bool)
+    yield keys, exists
+    for depth in range(1, max_depth + 1):
+        keys = _key(np.roll(keys, 1), keys)
+        exists = exists if depth == 1 else np.roll(exists & (symbols != _END), 1)
+        yield keys, exists
+
+
+def _count_sequences(
+    spelled: DataFrame, words: np.ndarray, depth: int, shorter: _Filter | None, min_count: int
+) -> DataFrame:
+    """The frequent sequences of ``depth + 1`` symbols, with the keys of their two parts. Tasks count their own first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, symbols in _symbols(unpack(batches), words, _TOKENS_COUNTED_AT_ONCE):
+            (parts, _), (keys, possible) = list(_walk(symbols, depth))[-2:]
+            if shorter is not None:
+                frequent = shorter.may_have(parts)
+                possible = possible & frequent & np.roll(frequent, 1)
+            codes, distinct = pd.factorize(keys[possible])
+            ends = np.empty(len(distinct), int)
+            ends[codes] = np.flatnonzero(possible)
+            yield pa.record_batch({"context": parts[ends - 1], "suffix": parts[ends], "n": np.bincount(codes)})
+
+    def add_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("key", pa.array(_key(batch["context"].to_numpy(), batch["suffix"].to_numpy())))
+
+    schema = "context long, suffix long, n long"
+    counted = spelled.mapInArrow(count, schema).groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= min_count).mapInArrow(add_key, f"{schema}, key long")
+
+
+def _grow(
+    above: DataFrame, counted: DataFrame, n_tokens: int, prior_weight: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """Test each context of the next depth against its suffix, and smooth those that pass.
 
     The test is the Bayesian information criterion (Csiszár and Talata, 2006): the context's count times its
     Kullback-Leibler divergence must exceed half the logarithm of the corpus size for each continuation that it lists.
+    Returns the sequences with the ``probability`` of their last symbol, and the gains that the new states bring.
     """
-    above = levels[-1]
-    context, symbol = np.divmod(keys, 2**32)
-    suffix = above.keys.get_indexer(_key(above.suffix[context], symbol))
-    expected, seen = above.probability[suffix], above.counts
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values, minlength=len(seen))
-
-    def surprise(observed: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-        return observed * np.log(np.maximum(observed, 1) / predicted)
-
-    unlisted, unlisted_expected = seen - per_context(counts), np.maximum(1 - per_context(expected), 1e-15)
-    divergence = per_context(surprise(counts, seen[context] * expected))
-    divergence += surprise(unlisted, np.maximum(seen, 1) * unlisted_expected)
-    is_state = divergence > np.maximum(per_context(np.ones(len(keys))), 1) * math.log(n_tokens) / 2
-
-    smoothed = (counts + prior_weight * expected) / (seen[context] + prior_weight)
-    escape = (unlisted / unlisted_expected + prior_weight) / (seen + prior_weight)
-    probability = np.where(is_state[context], smoothed, expected)
-    return Level(pd.Index(keys), counts, suffix, probability, np.where(is_state, escape, 1.0))
+    n, expected, seen, escape = map(F.col, ("n", "expected", "seen", "escape"))
+    above = broadcast_if_small(above)
+    listed = scratch.store(counted.join(above.selectExpr("key AS suffix", "probability AS expected"), "suffix"))
+    contexts = listed.groupBy("context").agg(
+        F.count("*").alias("n_continuations"),
+        F.sum(n).alias("n"),
+        F.sum(expected).alias("expected"),
+        F.sum(n * F.log(n / expected)).alias("surprise"),
+    )
+    contexts = contexts.join(above.selectExpr("key AS context", "n AS seen"), "context")
+
+    unlisted, unlisted_expected = seen - n, F.greatest(1 - expected, F.lit(1e-15))
+    divergence = F.col("surprise") - n * F.log(seen)
+    divergence += unlisted * F.log(F.greatest(unlisted, F.lit(1)) / (seen * unlisted_expected))
+    states = contexts.where(divergence > F.col("n_continuations") * math.log(n_tokens) / 2)
+    states = states.withColumn("escape", (unlisted / unlisted_expected + prior_weight) / (seen + prior_weight))
+    states = scratch.store(states.select("context", "seen", "escape"))
+
+    smoothed = (n + prior_weight * expected) / (seen + prior_weight)
+    estimates = {"probability": F.coalesce(smoothed, expected), "gain": F.log10(smoothed / expected / escape)}
+    level = listed.join(broadcast_if_small(states), "context", "left").withColumns(estimates)
+    level = scratch.store(level.select("key", "n", *estimates))
+    escapes = states.selectExpr("context AS key", "seen AS n", "log10(escape) AS gain")
+    return level.drop("gain"), level.drop("probability").where("gain IS NOT NULL").unionByName(escapes)

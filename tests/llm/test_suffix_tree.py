@@ -5,8 +5,10 @@ from functools import cache
 
 import pytest
 
-from auscult.llm import jobs
+from auscult.llm import jobs, suffix_tree
 from auscult.llm.suffix_tree import PRIOR_WEIGHT, fit_suffix_tree, score_documents
+from auscult.runtime import BROADCAST_ROWS_SETTING
+from tests.helpers import settings
 from tests.llm.corpus import ODD_TEXTS, WORD, by_id, documents, lower_ascii, prose, read_rows, with_clashing_columns
 
 END, RARE = "<end of text>", "<rare word>"
@@ -81,6 +83,24 @@ def test_scores_match_brute_force_on_odd_rows(spark, as_if_huge):
         assert sum(expected.predict(context, symbol) for symbol in expected.root) == pytest.approx(1)
 
 
+def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
+    tree = fit_suffix_tree(documents(spark, ["a b " * 30_000] * 100 + ["kalu mone praqui"] * 5))
+    scores = by_id(score_documents(documents(spark, ["kalu mone praqui", "praqui mone kalu"]), tree))
+    assert tree.n_tokens > 6_000_000
+    assert scores[0].base_score == pytest.approx(scores[1].base_score)
+    assert scores[0].score > scores[1].score + 10
+
+
+def test_scores_stay_exact_when_tasks_hold_few_rows_and_filters_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_MAX_FILTER_BITS", 64)
+    texts = [*map(patterned, range(60)), *[prose(1, 50), ""] * 6]
+    with settings(spark, {BROADCAST_ROWS_SETTING: "12"}):
+        scores = by_id(score_documents(documents(spark, texts), fit_suffix_tree(documents(spark, texts[5:]))))
+    expected = BruteForceTree(texts[5:])
+    for key, text in enumerate(texts):
+        assert scores[key][1:] == pytest.approx(expected.scores(text), rel=1e-9)
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_documents(documents(spark, []), tree).collect() == []
