@@ -15,7 +15,6 @@ from auscult.llm.tokens import Vocabulary
 from auscult.operators.keyed import join_by_key
 from auscult.runtime import broadcast_if_small
 
-MAX_TURNS = 512
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 
@@ -24,7 +23,7 @@ _SCHEMA = """conv_id long, part long, speaker string, n_turns int, text string,
     loss_spans array<struct<start: int, stop: int>>, input_ids array<int>, loss_mask array<boolean>"""
 
 
-def rotate_perspectives(turns: DataFrame, tokenizer: str | None = None, max_turns: int = MAX_TURNS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, tokenizer: str | None = None, max_turns: int | None = None) -> DataFrame:
     """Render turns (``conv_id``, ``turn``, ``role``, ``text``) in ChatML, once for each ``speaker`` of a conversation.
 
     The speaker's turns are headed ``assistant`` and those of the others ``user name=<role>``. System turns stay what
@@ -33,9 +32,11 @@ def rotate_perspectives(turns: DataFrame, tokenizer: str | None = None, max_turn
     take the two ids after the tokenizer's last one, so no text can pass for them there.
 
     Turns go by number, null last, then by role and text. A repeated row counts once, a null text is empty, a null or
-    blank role is the speaker ``unknown``, and the turns with a null ``conv_id`` are one conversation. One that is
-    longer than ``max_turns`` comes in consecutive numbered ``part`` rows of that many, each rendered for those who
-    speak in it. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    blank role is the speaker ``unknown``, and the turns with a null ``conv_id`` are one conversation. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
+
+    A conversation of any length is rendered whole, as ``part`` 0, so it has to fit in a task. Only if ``max_turns`` is
+    given does a longer one come in consecutive parts of that many, each rendered alone for those who speak in it.
     """
     vocabulary = Vocabulary.load(tokenizer)
     open_id = vocabulary.size
@@ -61,10 +62,12 @@ def rotate_perspectives(turns: DataFrame, tokenizer: str | None = None, max_turn
     return map_rows(parts.select("conv_id", "part", "turns.speaker", "turns.text"), render, _SCHEMA)
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, max_turns: int | None) -> DataFrame:
     """Add ``part``. Only the turns of long conversations are numbered, by a sort that spreads each over many tasks."""
-    too_long = keep(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
     unsplit = turns.withColumn("part", F.lit(0).cast("long"))
+    if max_turns is None:
+        return unsplit
+    too_long = keep(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
     if too_long.isEmpty():
         return unsplit
     too_long = broadcast_if_small(too_long)

@@ -64,6 +64,16 @@ def test_a_huge_conversation_comes_in_parts_that_lose_no_turn(spark, as_if_huge)
         assert said == [text for _, _, role, text in turns if role == speaker]
 
 
+def test_every_speaker_of_a_long_conversation_gets_the_whole_dialogue(spark):
+    turns = [(1, 0, "system", "Be brief."), *((1, number, "ab"[number % 2], str(number)) for number in range(1, 1300))]
+    examples = rotate(spark, turns)
+    assert examples.keys() == {(1, 0, "a"), (1, 0, "b")}
+    for example in examples.values():
+        assert example.text.startswith(f"{OPEN}system\nBe brief.{CLOSE}")
+        assert example.n_turns == example.text.count(OPEN) == len(turns)
+        assert trained_texts(example) == [text for _, _, role, text in turns if role == example.speaker]
+
+
 def test_empty_table(spark):
     assert rotate(spark, []) == {}
 
