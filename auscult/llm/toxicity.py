@@ -12,19 +12,18 @@ from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from auscult.functions.sampling import SEED
 from auscult.llm.documents import doc_id, whole_text
-from auscult.llm.scratch import Scratch, keep
-from auscult.llm.tasks import Rows, count_keys, map_rows
+from auscult.llm.scratch import Scratch
+from auscult.llm.tasks import Rows, map_rows
 from auscult.runtime import broadcast_if_small
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 4096
-COMMON_TERMS = 32
+BUCKETS = 2**20
 RANK = 8
 
 _WORD = re.compile(r"\w+")
@@ -35,50 +34,37 @@ _BATCH, _EPOCHS, _MIN_STEPS = 128, 6, 1500
 # Adagrad's step sizes for the bias, the weights and the vectors.
 _STEP_SIZES = (0.5, 1.0, 0.1)
 # The lasso penalty, in units of one example's loss, on the length of each term's weight and of its vector.
-_PENALTIES = (0.0, 0.05, 1.0)
+_PENALTIES = (0.05, 1.0)
 
 
 def hashed_terms(text: str) -> np.ndarray:
-    """The distinct 32-bit hashes of a text's case-folded words, and of their first letters, which inflections share."""
+    """The distinct hash buckets of a text's case-folded words, and of their first letters, which inflections share."""
     words = set(_WORD.findall(text.casefold()))
     stems = {word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS}
-    return np.unique(np.array([xxh32_intdigest(term.encode()) for term in (*words, *stems)], np.uint32))
+    return np.unique(np.array([xxh32_intdigest(term.encode()) for term in (*words, *stems)], np.uint32) % BUCKETS)
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    terms: pd.Index
-    bias: np.ndarray
-    weights: np.ndarray
-    vectors: np.ndarray
+    """``parameters`` has a row for each of the ``terms``, its weight and then its vector, and zeros for all others."""
 
-    def presence(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """A row per text of hashed terms and a column per term of the model, 1 where the text has the term."""
-        present = np.zeros((len(texts), len(self.terms) + 1), np.float32)
-        rows = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-        present[rows, self.terms.get_indexer(np.concatenate(texts))] = 1
-        return present[:, :-1]
+    terms: pd.Index
+    bias: float
+    parameters: np.ndarray
 
-    def probability(self, present: np.ndarray) -> np.ndarray:
-        pairs = (np.square(present @ self.vectors).sum(1) - present @ np.square(self.vectors).sum(1)) / 2
-        margin = (self.bias + present @ self.weights)[:, 0] + pairs
-        return np.exp(-np.logaddexp(0, -margin.astype(np.float64)))
+    def probability(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        places, terms, sizes = _sparse_rows(texts)
+        return _predict(self.bias, _columns(self.parameters, self.terms.get_indexer(terms)), places, sizes)[0]
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    common_terms: int = COMMON_TERMS,
-    rank: int = RANK,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, rank: int = RANK
 ) -> FactorizationMachine:
     """Learn ``labels.toxic`` (0 or 1) from the whole texts of up to ``max_examples`` documents, drawn by their id.
 
-    Spark tests every term of those texts against the label. The model gets the ``max_terms`` with the most evidence,
-    and the ``common_terms`` most frequent ones, which may matter only in pairs. The fit then holds one bit per example
-    and term, 27 MB at most by default. A null label or id teaches nothing, and an id with both labels is toxic. Rows
-    that share an id are one example, taken from one of them. Without any example every text scores one half.
+    Every hashed term of those texts gets a weight and a vector. The fit holds the examples as sparse rows, of four
+    bytes for each distinct term. A null label or id teaches nothing, and an id with both labels is toxic. Rows that
+    share an id are one example, taken from one of them. Without any example every text scores one half.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -91,17 +77,11 @@ def fit_toxicity(
         texts = docs.select(doc_id(), whole_text().alias("text")).join(broadcast_if_small(chosen), "doc_id")
         examples = map_rows(texts, hash_texts, "doc_id long, toxic int, terms binary")
         examples = scratch.store(examples.groupBy("doc_id", "toxic").agg(F.max("terms").alias("terms")))
-        model = _untrained(_select_terms(examples, max_terms, common_terms), rank)
-
-        def as_bits(rows: Rows) -> Iterator[tuple]:
-            for key, toxic, terms in rows:
-                yield key, toxic, np.packbits(model.presence([np.frombuffer(terms, np.uint32)]) > 0).tobytes()
-
-        table = keep(map_rows(examples, as_bits, "doc_id long, toxic int, bits binary")).toArrow().sort_by("doc_id")
-    if table.num_rows:
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
-        _train(model, bits.reshape(table.num_rows, math.ceil(len(model.terms) / 8)), table["toxic"].to_numpy())
-    return model
+        table = examples.toArrow().sort_by("doc_id")
+    if not table.num_rows:
+        return FactorizationMachine(pd.Index([], np.uint32), 0.0, np.zeros((1, 1 + rank), np.float32))
+    rows = [np.frombuffer(terms.as_buffer(), np.uint32) for terms in table["terms"]]
+    return _train(rows, table["toxic"].to_numpy(), rank)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -114,52 +94,94 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     def score(rows: Rows) -> Iterator[tuple]:
         for batch in batched(((key, hashed_terms(text)) for key, text in rows), _BATCH):
             keys, texts = zip(*batch)
-            yield from zip(keys, model.probability(model.presence(texts)).tolist())
+            yield from zip(keys, model.probability(texts).tolist())
 
     return map_rows(docs.select(doc_id(), whole_text().alias("text")), score, "doc_id long, score double")
 
 
-def _select_terms(examples: DataFrame, max_terms: int, common_terms: int) -> np.ndarray:
-    def labelled_terms(rows: Rows) -> Iterator[np.ndarray]:
-        return (2 * np.frombuffer(terms, np.uint32).astype(np.int64) + toxic for _, toxic, terms in rows)
+def _sparse_rows(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts end to end as places among their distinct terms, those terms, and the size of each text."""
+    return *pd.factorize(np.concatenate(texts)), np.array(list(map(len, texts)))
+
+
+def _columns(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows as columns, in which form sums over many terms are fastest."""
+    return np.ascontiguousarray(table.take(rows, 0).T)
 
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    counts = count_keys(examples, labelled_terms).groupBy(F.expr("key div 2").alias("term"))
-    counts = keep(counts.agg(F.sum("n").alias("n"), F.expr("sum(n * (key % 2)) AS toxic")).where("n > 1"))
 
-    def fit(toxic: Column, n: Column) -> Column:
+def _predict(bias: float, values: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's probability and the sum of its vectors, from a column of parameters per term."""
+    alone = values[0] - np.square(values[1:]).sum(0) / 2
+    sums, starts = np.zeros((len(values), len(sizes))), (np.cumsum(sizes) - sizes)[sizes > 0]
+    sums[:, sizes > 0] = [np.add.reduceat(row.take(places), starts) for row in (alone, *values[1:])]
+    margin = bias + sums[0] + np.square(sums[1:]).sum(0) / 2
+    return np.exp(-np.logaddexp(0, -margin)), sums[1:]
+
+
+def _restraints(n: np.ndarray, toxic: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For terms that are in ``n`` examples, ``toxic`` of them toxic: two step sizes, then two penalties.
+
+    There are far more terms than examples, and left free they would learn the examples by heart. The weight of a term
+    that says nothing on its own therefore moves in smaller steps the rarer it is, and must outdo what chance would give
+    it. Its vector, by which it can matter in a pair, pays more than others only if it is in ten examples or fewer.
+    """
+
+    def fit(toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The log likelihood of ``toxic`` among ``n`` at their own rate."""
-        return sum(F.when(part > 0, part * F.log(part / n)).otherwise(0) for part in (toxic, n - toxic))
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(n, 1)) for part in (toxic, n - toxic))
 
-    toxic, n = F.col("toxic"), F.col("n")
-    evidence = 2 * (fit(toxic, n) + fit(n_toxic - toxic, n_examples - n) - fit(F.lit(n_toxic), F.lit(n_examples)))
-    telling = counts.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(max_terms)
-    common = counts.orderBy(n.desc(), "term").limit(common_terms)
-    return np.unique(np.array([row.term for terms in (telling, common) for row in terms.collect()], np.uint32))
+    evidence = 2 * (fit(toxic, n) + fit(labels.sum() - toxic, len(labels) - n) - fit(labels.sum(), len(labels)))
+    weak = evidence < _MIN_EVIDENCE
+    share = n[weak] / len(labels)
+    restraints = np.tile(np.float32([*_STEP_SIZES[1:], *_PENALTIES]), (len(n), 1))
+    restraints[weak, 0] *= share
+    restraints[weak, 2] = np.maximum(np.sqrt(_MIN_EVIDENCE * n[weak] * (1 - share) * labels.var()), 1)
+    restraints[weak, 3] *= np.maximum(_MIN_EVIDENCE / n[weak], 1)
+    return restraints
 
 
-def _untrained(terms: np.ndarray, rank: int) -> FactorizationMachine:
-    vectors = np.random.default_rng(SEED).normal(0, 0.01, (len(terms), rank)).astype(np.float32)
-    bias, weights = (np.zeros((rows, 1), np.float32) for rows in (1, len(terms)))
-    return FactorizationMachine(pd.Index(terms), bias, weights, vectors)
+def _train(texts: Sequence[np.ndarray], labels: np.ndarray, rank: int) -> FactorizationMachine:
+    """Minimise the logistic loss by proximal Adagrad. The penalty draws idle terms to exactly zero.
 
+    A step touches only the terms of its batch. They first pay the penalty of the steps since they last came.
+    """
+    counts = np.zeros((2, BUCKETS), np.int32)
+    for text, label in zip(texts, labels):
+        counts[label, text] += 1
+    terms, row_of = np.flatnonzero(counts.any(0)), np.cumsum(counts.any(0)) - 1
+    restraints = _restraints(counts.sum(0)[terms], counts[1, terms], labels)
 
-def _train(model: FactorizationMachine, bits: np.ndarray, labels: np.ndarray) -> None:
-    """Minimise the logistic loss in place by proximal Adagrad. The penalty brings idle terms to exactly zero."""
-    parameters = (model.bias, model.weights, model.vectors)
-    squares = [np.full((len(values), 1), 1e-4, np.float32) for values in parameters]
     generator = np.random.default_rng(SEED)
-    model.bias[:] = math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
-    for _ in range(max(_MIN_STEPS, _EPOCHS * len(labels) // _BATCH)):
+    parameters = np.zeros((len(terms) + 1, 1 + rank), np.float32)
+    parameters[:-1, 1:] = generator.normal(0, 0.01, (len(terms), rank))
+    squares, paid_until = np.full((len(terms), 2), 1e-4, np.float32), np.zeros(len(terms), np.float32)
+    bias, bias_square = math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)), 1e-4
+    parts = (slice(0, 1), slice(1, None))
+
+    def penalised(rows: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values, square, restraint = (_columns(table, rows) for table in (parameters, squares, restraints))
+        owed = (step - paid_until[rows]) / len(labels) * restraint[:2] / np.sqrt(square) * restraint[2:]
+        for part, amount in zip(parts, owed):
+            values[part] *= np.maximum(1 - amount / np.maximum(np.linalg.norm(values[part], axis=0), 1e-12), 0)
+        paid_until[rows] = step
+        return values, square, restraint[:2]
+
+    n_steps = max(_MIN_STEPS, _EPOCHS * len(labels) // _BATCH)
+    for step in range(n_steps):
         batch = generator.integers(len(labels), size=_BATCH)
-        present = np.unpackbits(bits[batch], axis=1, count=len(model.terms)).astype(np.float32)
-        error = ((model.probability(present) - labels[batch]) / _BATCH).astype(np.float32)[:, None]
-        linear = present.T @ error
-        pairwise = present.T @ (error * (present @ model.vectors)) - linear * model.vectors
-        gradients = (error.sum(keepdims=True), linear, pairwise)
-        for values, gradient, square, rate, penalty in zip(parameters, gradients, squares, _STEP_SIZES, _PENALTIES):
-            square += np.square(gradient).sum(1, keepdims=True)
-            step = rate / np.sqrt(square)
-            values -= step * gradient
-            length = np.linalg.norm(values, axis=1, keepdims=True)
-            values *= np.maximum(1 - step * penalty / len(labels) / np.maximum(length, 1e-12), 0)
+        places, present, sizes = _sparse_rows([texts[example] for example in batch])
+        values, square, rates = penalised(rows := row_of[present], step)
+        probability, sums = _predict(bias, values, places, sizes)
+        error = (probability - labels[batch]) / _BATCH
+        gradient = np.float32([np.bincount(places, np.repeat(error * factor, sizes)) for factor in (1, *sums)])
+        gradient[1:] -= gradient[0] * values[1:]
+        for part, own_square, rate in zip(parts, square, rates):
+            own_square += np.square(gradient[part]).sum(0)
+            values[part] -= rate / np.sqrt(own_square) * gradient[part]
+        parameters[rows], squares[rows] = values.T, square.T
+        bias_square += error.sum() ** 2
+        bias -= _STEP_SIZES[0] / math.sqrt(bias_square) * error.sum()
+    for rows in np.array_split(np.arange(len(terms)), 16):
+        parameters[rows] = penalised(rows, n_steps)[0].T
+    used = parameters[:-1].any(1)
+    return FactorizationMachine(pd.Index(terms[used], np.uint32), bias, parameters[np.append(used, True)])

@@ -25,6 +25,20 @@ def test_learns_pairs_that_no_sum_of_weights_can_tell_apart(spark):
     assert np.mean([(scores[key].score >= 0.5) == toxic[key] for key in range(700, 900)]) > 0.97
 
 
+def test_learns_pairs_of_uncommon_words_among_many_commoner_ones(spark):
+    # Each word of a pair is in a tenth of the texts, and half of the texts are toxic both with and without it.
+    draw = random.Random(0)
+    texts, toxic = [], []
+    for key in range(5000):
+        i, j = draw.randrange(2), draw.randrange(2)
+        pair = [("blarg", "snorf")[i], ("Gribs", "Wumps")[j]] if key % 5 == 0 else []
+        texts.append(" ".join([*pair, prose(key, 15), *(f"w{number}" for number in draw.sample(range(50), 40))]))
+        toxic.append(int(i == j))
+    docs = documents(spark, texts)
+    scores = by_id(score_toxicity(docs, fit_toxicity(docs, local_frame(spark, enumerate(toxic[:4000]), LABELS))))
+    assert np.mean([(scores[key].score >= 0.5) == toxic[key] for key in range(4000, 5000, 5)]) > 0.97
+
+
 def test_odd_rows_a_bounded_sample_and_an_insult_at_the_end_of_a_very_long_text(spark, as_if_huge):
     texts = [prose(key, 30 * (1 + key % 9)) + " blarg" * (key % 4 == 0) for key in range(400)]
     labels = [(key, int(key % 4 == 0)) for key in range(400)] + [(0, 0), (1, None), (None, 1), (9999, 1)]
