@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from auscult.functions.names import quoted
 from auscult.llm.documents import bound, doc_id, document_key, whole_text, words
+from auscult.llm.scratch import keep
+from auscult.runtime import broadcast_if_small
 
 FRACTION = 1 / 8
 SHINGLE_WORDS = 5
@@ -96,12 +98,16 @@ def contained_in(
 ) -> DataFrame:
     """How much of each document is anywhere in a ``collection`` of texts: ``doc_id``, ``n_hashes``, ``containment``.
 
-    The collection's merged sketch is a table with a row per hash, so it may be of any size. Repeated rows give one
-    result, and a document with an empty sketch has a null estimate.
+    A document whose sketch is empty is looked up by all its shingles, so its share is exact, and only a wordless one
+    has a null share. Both sides are tables with a row per hash, so they may be of any size. Repeated rows give one
+    result.
     """
-    hashes = sketch(whole_text(), fraction, shingle_words)
-    merged = collection.select(F.explode_outer(hashes).alias("hash"), F.lit(True).alias("found")).distinct()
-    looked_up = docs.select(document_key(), F.explode_outer(hashes).alias("hash")).join(merged, "hash", "left")
+    scaled, every = (sketch(whole_text(), share, shingle_words) for share in (fraction, 1))
+    hashes = bound(scaled, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(every))
+    wanted = keep(docs.select(document_key(), F.explode_outer(hashes).alias("hash")))
+    shared = collection.select(F.explode_outer(every).alias("hash"), F.lit(True).alias("found"))
+    shared = shared.join(broadcast_if_small(wanted.select("hash")), "hash", "left_semi").distinct()
+    looked_up = wanted.join(shared, "hash", "left")
     share = F.try_divide(F.count("found"), F.count("hash"))
     shares = looked_up.groupBy("document").agg(F.count("hash").alias("n_hashes"), share.alias("containment"))
     return shares.select("document.doc_id", "n_hashes", "containment")

@@ -61,6 +61,15 @@ def test_containment_in_a_whole_collection_is_exact_when_every_hash_is_kept(spar
     assert [shares[key][1:] for key in range(3)] == [(196, 192 / 196), (96, 0.0), (0, None)]
 
 
+def test_texts_with_an_empty_sketch_get_their_exact_containment(spark, as_if_huge):
+    texts = [prose(key, 8) for key in range(30)]
+    collection = [f"{prose(99, 40)} {text}" for text in texts[:10]] + [text.rsplit(None, 2)[0] for text in texts[10:20]]
+    docs = documents(spark, texts)
+    unsketched = [key for key, row in by_id(sketch_documents(docs)).items() if not row.sketch]
+    shares = by_id(contained_in(docs, documents(spark, collection)))
+    assert {(key // 10, *shares[key][1:]) for key in unsketched} == {(0, 4, 1.0), (1, 4, 0.5), (2, 4, 0.0)}
+
+
 def test_empty_table(spark):
     assert compare_texts(documents(spark, []), {"same": "text"}).collect() == []
 
