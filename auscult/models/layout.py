@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from auscult.runtime import cached
 
@@ -16,13 +16,19 @@ from auscult.runtime import cached
 _ROWS_WORTH_A_TASK = 3_600
 
 # A forest keeps about 1 kB per training row, and a partition must fit in one cache block.
-_MAX_ROWS_PER_PARTITION = 500_000
+MAX_ROWS_PER_PARTITION = 500_000
 
 
 def partition_count(n_rows: int) -> int:
     """More partitions shorten each task but lengthen the merge after every pass; a square root balances the two."""
     balanced = math.sqrt(max(n_rows / _ROWS_WORTH_A_TASK, 1))
-    return max(2 ** math.ceil(math.log2(balanced)), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
+    return max(2 ** math.ceil(math.log2(balanced)), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """For work whose result doesn't follow the layout: the fewest full waves of tasks that bound each one's rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(n_rows / MAX_ROWS_PER_PARTITION / cores), 1)
 
 
 def spread(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
