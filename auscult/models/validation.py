@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auscult.functions.sampling import SEED, fold_number
-from auscult.models.classifiers import Model, fit_encoded, score_side_by_side, training_encoding
+from auscult.models.classifiers import Model, fit_encoded, fit_models, is_large, score_side_by_side, training_encoding
 from auscult.models.encoding import STANDARD, Encoding
-from auscult.models.layout import laid_out
+from auscult.models.layout import laid_out, spread
 from auscult.runtime import checkpoint, run_together
 
 # Two forests keep all cores busy, and each holds a bootstrap of all rows. Lighter fits mostly wait between passes.
@@ -23,12 +23,22 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Each row's ``fold`` and ``label``, and under each classifier's name a prediction made without that fold.
 
-    The rows are laid out once for all fits. Each fold still learns an encoding of its own, so nothing about
-    a row reaches the models that predict it.
+    Each fold learns an encoding of its own, so nothing about a row reaches the models that predict it. A small table is
+    laid out once for all fits, which run side by side. On a large one each fit fills the cores, so the folds take turns
+    and only one fit's copy of the rows is in memory at a time.
     """
-    spark = rows.sparkSession
+    spark, n_rows = rows.sparkSession, rows.count()
     numbered = rows.withColumn("fold", fold_number(key, folds, seed))
-    with laid_out(numbered, rows.count(), key, ["label", *STANDARD.inputs, "fold", *key]) as cached:
+    columns = ["label", *STANDARD.inputs, "fold", *key]
+
+    def on_its_own(fold: int) -> DataFrame:
+        blind = fit_models(numbered.where(F.col("fold") != fold), classifiers, key)
+        return _stored_scores(spread(numbered.where(F.col("fold") == fold), n_rows // folds, key, columns), blind, key)
+
+    if is_large(spark, n_rows - n_rows // folds):
+        return reduce(DataFrame.unionByName, map(on_its_own, range(folds)))
+
+    with laid_out(numbered, n_rows, key, columns) as cached:
 
         def encode(fold: int) -> Encoding:
             return training_encoding(cached.where(F.col("fold") != fold))
@@ -45,8 +55,11 @@ def out_of_fold_predictions(
 
         def predict(fold: int) -> DataFrame:
             blind = {name: by_fold[fold] for name, by_fold in models.items()}
-            scored = score_side_by_side(cached.where(F.col("fold") == fold), blind)
-            # Once the fold is stored its models can go; otherwise all of them would travel with every later task.
-            return checkpoint(scored.select(*key, "fold", "label", *blind))
+            return _stored_scores(cached.where(F.col("fold") == fold), blind, key)
 
         return reduce(DataFrame.unionByName, run_together(spark, predict, range(folds), at_once=folds).values())
+
+
+def _stored_scores(fold: DataFrame, models: Mapping[str, Model], key: Sequence[str]) -> DataFrame:
+    """Once a fold is stored its models can go; otherwise all of them would travel with every later task."""
+    return checkpoint(score_side_by_side(fold, models).select(*key, "fold", "label", *models))
