@@ -101,6 +101,16 @@ def test_scores_stay_exact_when_tasks_hold_few_rows_and_filters_are_crowded(spar
         assert scores[key][1:] == pytest.approx(expected.scores(text), rel=1e-9)
 
 
+def test_scores_stay_exact_when_sequences_are_dealt_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BUCKET", 15)
+    texts = [*map(patterned, range(60)), *[prose(1, 50), ""] * 6]
+    with settings(spark, {BROADCAST_ROWS_SETTING: "3"}):
+        scores = by_id(score_documents(documents(spark, texts), fit_suffix_tree(documents(spark, texts[5:]))))
+    expected = BruteForceTree(texts[5:])
+    for key, text in enumerate(texts):
+        assert scores[key][1:] == pytest.approx(expected.scores(text), rel=1e-9)
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_documents(documents(spark, []), tree).collect() == []
