@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auscult.runtime import cached
 
@@ -31,6 +32,18 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return cores * max(math.ceil(n_rows / MAX_ROWS_PER_PARTITION / cores), 1)
 
 
+def within_task_limit(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of ``n_rows`` rows, left where they are unless some partition has too many of them.
+
+    Files are split by their compressed size, so a split of narrow rows can hold many millions.
+    """
+    if n_rows > MAX_ROWS_PER_PARTITION:
+        sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        if sizes.agg(F.max("count")).first()[0] > MAX_ROWS_PER_PARTITION:
+            rows = rows.repartition(task_count(rows.sparkSession, n_rows), *key, *columns)
+    return rows.select(*columns)
+
+
 def spread(rows: DataFrame, n_rows: int, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of about ``n_rows`` rows, dealt out evenly by a unique key and sorted within each partition.
 

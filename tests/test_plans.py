@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auscult.clinical import CLINICAL_COLUMNS
-from auscult.models import classifiers
+from auscult.models import classifiers, layout
 from auscult.models.layout import partition_count
 from auscult.operators.running import running_totals
 from auscult.plans import evaluation, ingest, profile, quality, relations, scoring, scoring_sql, sheets, training
@@ -94,6 +94,16 @@ def test_logistic_fits_and_single_tree_scoring_shuffle_no_exams(spark, awkward_d
         assert steps(plan_of(training.presence_predictions(spark, awkward_dir)), "Exchange") == 0
 
 
+def test_a_logistic_fit_deals_out_a_partition_that_is_too_large(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_PARTITION", 100)
+    inputs = (f"double(id % 3) AS {name}" for name in ["label", *classifiers.STANDARD.inputs])
+    rows = spark.range(2000, numPartitions=2).selectExpr("id", *inputs)
+    with patch.object(classifiers, "fit_encoded") as fit:
+        classifiers.fit_model(rows, classifiers.logistic_regression(), ["id"])
+    sizes = fit.call_args.args[0].select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert sizes.sum() == 2000 and sizes.max() < 150
+
+
 @pytest.mark.parametrize("order", [["id"], ["w", "id"]], ids=["distinct", "tied on the first key"])
 def test_the_running_total_of_one_huge_group_is_shared_between_tasks(spark, order):
     rows = spark.range(10_000).selectExpr("'hot' AS g", "id", "1 AS w")
