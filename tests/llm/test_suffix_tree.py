@@ -111,6 +111,34 @@ def test_scores_stay_exact_when_sequences_are_dealt_over_many_buckets(spark, mon
         assert scores[key][1:] == pytest.approx(expected.scores(text), rel=1e-9)
 
 
+@pytest.mark.parametrize("tokens_per_slice", [2_000, 1_000_000])
+def test_gains_come_back_as_one_row_per_text_however_many_buckets_answer(spark, monkeypatch, tokens_per_slice):
+    texts = [*map(patterned, range(60)), *[prose(1, 400), ""] * 6]
+    docs, row_counts = documents(spark, texts), []
+    tree = fit_suffix_tree(docs)
+
+    def counting(step):
+        def run(*args):
+            result = step(*args)
+            if result.columns == ["text_no", "gain"]:
+                row_counts.append(result.count())
+            return result
+
+        return run
+
+    for kind, name in ((type(docs), "mapInArrow"), (type(docs.groupBy()), "applyInArrow")):
+        monkeypatch.setattr(kind, name, counting(getattr(kind, name)))
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BUCKET", 400)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_SLICE", tokens_per_slice, raising=False)
+    with settings(spark, {BROADCAST_ROWS_SETTING: "3"}):
+        scores = by_id(score_documents(docs, tree))
+    assert sum(row_counts) == len(texts)
+    assert (len(row_counts) > 1) == (tree.n_tokens > tokens_per_slice)
+    expected = BruteForceTree(texts)
+    for key, text in enumerate(texts):
+        assert scores[key][1:] == pytest.approx(expected.scores(text), rel=1e-9)
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_documents(documents(spark, []), tree).collect() == []
