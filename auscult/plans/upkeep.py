@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from auscult.clinical import CLINICAL_COLUMNS, MEASURES, TARGET
 from auscult.functions.dates import utc_month
 from auscult.functions.missing import as_number, is_complete
-from auscult.operators.keyed import latest_per_key, upsert
+from auscult.operators.keyed import join_by_key, latest_per_key, possible_matches, without_matches
 from auscult.operators.moments import column_moments, describe, merge_moments
 from auscult.plans.holdout import has_class
 from auscult.plans.sheets import current_sheet_exams
@@ -68,7 +68,7 @@ def keep_exams_current(
     per month and class the complete exams, how many are from the first two sources, and their mean measures.
     """
     from_intake = _as_copy(_confirmed(intake_exams, outcomes), _INTAKE)
-    changes = upsert(_sheet_changes(sheet_rows, exams, folder), from_intake, ["exam_id"])
+    changes = _sheet_changes(sheet_rows, exams, folder).join(from_intake, "exam_id", "left_anti").union(from_intake)
     current = _update_copy(f"{folder}/current", exams, changes)
     moments = _moments_per_load(current, _loads(current), f"{folder}/current", by=["source"])
     once = f"column_name = '{MEASURES[0]}'"
@@ -106,7 +106,7 @@ def _confirmed(intake_exams: DataFrame, outcomes: DataFrame) -> DataFrame:
 def _sheet_changes(sheet_rows: DataFrame, exams: DataFrame, folder: str) -> DataFrame:
     """The current sheet row of every exam, with the date that the database has for it. Rows without an id go aside."""
     publish(sheet_rows.where("exam_id IS NULL"), folder, "unmatched_sheet_rows")
-    dates = exams.select("exam_id", "examined_at")
+    dates, _ = possible_matches(exams.select("exam_id", "examined_at"), sheet_rows, ["exam_id"])
     return _as_copy(current_sheet_exams(sheet_rows).join(dates, "exam_id", "left"), _SHEET)
 
 
@@ -139,7 +139,7 @@ def _update_copy(folder: str, exams: DataFrame, changes: DataFrame) -> DataFrame
     loads, changes = side_by_side(spark, lambda: _loads(exams), lambda: checkpoint(changes))
     originals, gone = _as_copy(exams, _DATABASE, "loaded_at"), None
     if not copy.exists():
-        originals = originals.join(changes, "exam_id", "left_anti")
+        originals = without_matches(originals, changes, ["exam_id"])
     else:
         known = taken.read() if taken.exists() else loads.limit(0)
         differing = checkpoint(loads.unionByName(known).groupBy(*_LOAD).count().where("count = 1"))
@@ -149,10 +149,11 @@ def _update_copy(folder: str, exams: DataFrame, changes: DataFrame) -> DataFrame
         withdrawn = broadcast_if_small(applied.join(changes, "exam_id", "left_anti").select("exam_id"))
 
         due = _in_loads(originals, differing).unionByName(originals.join(withdrawn, "exam_id", "left_semi"))
-        due = checkpoint(due.join(changes, "exam_id", "left_anti").select(*originals.columns))
+        due = checkpoint(without_matches(due, changes, ["exam_id"]).select(*originals.columns))
         wanted = due.select("exam_id").union(changes.select("exam_id"))
         gone = withdrawn.union(copied.select("exam_id")).join(wanted, "exam_id", "left_anti")
-        originals, changes = due.subtract(copied), changes.subtract(applied)
+        originals = without_matches(due, copied, due.columns).dropDuplicates(["exam_id"])
+        changes = join_by_key(changes, applied, changes.columns, "left_anti").dropDuplicates(["exam_id"])
     copy.upsert(originals.unionByName(changes.withColumn("loaded_at", F.lit(datetime.now(UTC)))), remove=gone)
     taken.replace(loads)
     return copy.read()

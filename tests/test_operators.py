@@ -14,7 +14,7 @@ from auscult.operators import boxplot, metrics, roc
 from auscult.operators.cells import canonical_cells, cast_cells
 from auscult.operators.correlation import correlations
 from auscult.operators.frequencies import histogram, value_counts
-from auscult.operators.keyed import latest_per_key, upsert
+from auscult.operators.keyed import latest_per_key, upsert, without_matches
 from auscult.operators.moments import column_moments, describe, merge_moments
 from auscult.operators.running import running_totals
 from auscult.operators.schema import SchemaError, require_numeric, require_types, schema_report
@@ -150,3 +150,14 @@ def test_schema_checks_name_every_problem(spark):
         ("Sex", "int", None, "absent", None),
         ("odd.name", None, "double", "extra", 1),
     }
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_the_filtered_anti_join_is_exact_on_null_repeated_and_wider_keys(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("auscult.operators.keyed._FILTER_WORDS", filter_words)
+    pairs = list(enumerate([*range(-150, 150), None, None, 7, 7, 9]))
+    rows = spark.createDataFrame(pairs, "place int, id int")
+    for keys in ([*range(-99, 400, 3), 9, 2**40], [None, 7], []):
+        others = spark.createDataFrame([(key,) for key in keys], "id long")
+        kept = without_matches(rows, others, ["id"]).collect()
+        assert sorted(kept) == [(place, key) for place, key in pairs if key not in keys]

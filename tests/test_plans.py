@@ -12,6 +12,7 @@ from auscult.models.layout import partition_count
 from auscult.operators.running import running_totals
 from auscult.plans import evaluation, ingest, profile, quality, relations, scoring, scoring_sql, sheets, training
 from auscult.runtime import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, broadcast_if_small
+from auscult.sources.stored import KeyedTable
 from tests import samples
 from tests.helpers import AS_IF_HUGE, assert_matches_sql, settings
 
@@ -116,3 +117,14 @@ def test_the_running_total_of_one_huge_group_is_shared_between_tasks(spark, orde
 @pytest.mark.parametrize("n_rows", [0, 1, 10**4, 10**6, 10**9, 10**12])
 def test_training_partitions_stay_bounded(n_rows):
     assert n_rows / partition_count(n_rows) <= 500_000
+
+
+def test_reading_an_upserted_table_leaves_the_untouched_rows_out_of_the_shuffle(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(20_000).withColumn("is_new", F.lit(False)))
+    table.upsert(spark.range(0, 20_000, 200).withColumn("is_new", F.lit(True)))
+    with settings(spark, AS_IF_HUGE):
+        current = table.read()
+        assert sorted(current.collect()) == [(key, key % 200 == 0) for key in range(20_000)]
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", plan_of(current))
+    assert 0 < sum(map(float, shuffled)) < 1_000
