@@ -2,7 +2,9 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import patch
 
+import pandas as pd
 import pytest
 
 from auscult.llm import jobs, suffix_tree
@@ -139,6 +141,23 @@ def test_gains_come_back_as_one_row_per_text_however_many_buckets_answer(spark,
         assert scores[key][1:] == pytest.approx(expected.scores(text), rel=1e-9)
 
 
+def test_words_share_a_key_only_if_they_are_equal():
+    alike = [f"{'x' * length}{last}" for length in range(80) for last in ("", "a", "A", "b", "\0", "é", "É")]
+    texts = [*ODD_TEXTS, "", " ".join(alike), "\x0b".join(reversed(alike)), "a\x08b\x0ec\x1fd\r"]
+    keys, sizes = suffix_tree._tokens([(text or "").encode() for text in texts])
+    numbers = {}
+    expected = [numbers.setdefault(token, len(numbers)) for text in texts for token in tokens(text)]
+    assert pd.factorize(keys)[0].tolist() == expected
+    assert sizes.tolist() == [len(tokens(text)) for text in texts]
+
+
+def test_job_looks_up_the_words_once_for_fitting_and_scoring(spark, tmp_path):
+    documents(spark, ["one text", "another text", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    with patch.object(suffix_tree, "_spell", wraps=suffix_tree._spell) as lookups:
+        assert jobs.language_scores(spark, str(tmp_path)).count() == 3
+    assert lookups.call_count == 1
+
+
 def test_empty_tables(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert score_documents(documents(spark, []), tree).collect() == []
