@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from auscult.functions.missing import as_number
 from auscult.models.encoding import Encoding
 from auscult.models.layout import MAX_ROWS_PER_PARTITION, task_count
 from auscult.models.stock_trees import Branch, Rule, gini, stock_model
-from auscult.runtime import cached
+from auscult.runtime import cached, run_together
 
 # Both as in MLlib, which also places the edges of its bins by this many rows and then counts all rows into them.
 _BINS, _ROWS_FOR_EDGES = 32, 10_000
@@ -77,7 +78,8 @@ def fit_counted(
     """Fit trees and forests to the ``label`` of all rows, as stock MLlib models of the encoding's feature vector.
 
     The draws follow from the seed and a row's values, not from where it is stored. Nor do they depend on a forest's
-    size, so forests that differ only in that are all cut from the largest one.
+    size, so forests that differ only in that are all cut from the largest one. All fits with the same seed share one
+    copy of the binned rows, and grow side by side.
     """
     n_slots, alike, fitted = len(encoding.slots), defaultdict(dict), {}
     for name, classifier in classifiers.items():
@@ -87,12 +89,18 @@ def fit_counted(
         recipe = _Recipe(classifier.getSeed(), is_forest, slots_per_node, classifier.getMinInfoGain())
         alike[recipe][name] = n_trees, classifier.getMaxDepth()
 
-    for recipe, sizes in alike.items():
-        blocks, slots = _binned(train, encoding, key, recipe.seed, n_classes)
+    def grow(blocks: DataFrame, slots: Sequence[_Bins], recipe: _Recipe) -> list[Branch]:
+        return _grow(blocks, slots, recipe, *map(max, zip(*alike[recipe].values())), n_classes)
+
+    roots = {}
+    for seed in {recipe.seed for recipe in alike}:
+        blocks, slots = _binned(train, encoding, key, seed, n_classes)
         with cached(blocks):
-            roots = _grow(blocks, slots, recipe, *map(max, zip(*sizes.values())), n_classes)
+            recipes = [recipe for recipe in alike if recipe.seed == seed]
+            roots |= run_together(train.sparkSession, partial(grow, blocks, slots), recipes)
+    for recipe, sizes in alike.items():
         for name, (n_trees, depth) in sizes.items():
-            trees = [root.cut_at(depth) for root in roots[:n_trees]]
+            trees = [root.cut_at(depth) for root in roots[recipe][:n_trees]]
             fitted[name] = stock_model(train.sparkSession, classifiers[name], trees, n_slots)
     return fitted
 

@@ -55,6 +55,15 @@ def test_a_forest_search_grows_only_its_largest_forest(spark, learnable_dir, tmp
     assert best.n_leaves == saved.toDebugString.count("Predict:")
 
 
+def test_a_tree_and_a_forest_share_one_copy_of_the_binned_rows(spark, learnable_dir, as_if_large):
+    exams = holdout.labelled_exams(spark, learnable_dir)
+    with patch.object(counted_trees, "_binned", wraps=counted_trees._binned) as copies:
+        models, _ = holdout.fit_with_holdout(exams, {"tree": decision_tree(2), "forest": random_forest(3, 2)})
+    assert copies.call_count == 1
+    alone = fit_model(holdout.split(exams)[0], random_forest(3, 2), holdout.EXAM_KEY)
+    assert models["forest"].classifier.featureImportances == alone.classifier.featureImportances
+
+
 def test_a_forest_scores_batches_as_mllib_scores_rows(spark, learnable_dir, awkward_dir):
     model = fit_model(holdout.labelled_exams(spark, learnable_dir), random_forest(7, 5), holdout.EXAM_KEY)
     intake = read_intake_exams(spark, awkward_dir)
