@@ -49,6 +49,22 @@ class _Sums(NamedTuple):
     curvature: np.ndarray
 
 
+class _Runs(NamedTuple):
+    """Rows in runs that have the same codes, each from its place in ``starts``.
+
+    ``shared`` has the values by slot and run, with zeros for the ``measures``, which are given by measure and row.
+    """
+
+    labels: np.ndarray
+    starts: np.ndarray
+    shared: np.ndarray
+    measures: np.ndarray
+
+    def summed(self, values: np.ndarray) -> np.ndarray:
+        """Per run the sum of values whose last axis is the row."""
+        return np.add.reduceat(values, self.starts, axis=-1)
+
+
 def can_step(classifier: Estimator, encoding: Encoding) -> bool:
     """Whether this is a plain multinomial regression on a few slots, with standardised measures."""
     if not isinstance(classifier, LogisticRegression) or classifier.getFamily() != "multinomial":
@@ -82,7 +98,10 @@ def fit_multinomial(
 
 
 def _packed(train: DataFrame, encoding: Encoding, n_classes: int) -> DataFrame:
-    """The rows in blocks that are dealt out evenly: their labels, the ranks of their codes and their measures."""
+    """The rows in blocks that are dealt out evenly: their labels, the ranks of their codes and their measures.
+
+    Within a block, rows with the same codes are next to each other.
+    """
     spec = encoding.spec
     measures = (F.expr(encoding.measure_sql(name)).alias(name) for name in spec.measures)
     rows = train.select(F.col("label").cast("double"), *map(as_number, spec.categories), *measures)
@@ -93,19 +112,21 @@ def _packed(train: DataFrame, encoding: Encoding, n_classes: int) -> DataFrame:
             values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
             if not np.isin(values["label"], range(n_classes)).all():
                 raise ValueError(f"every label must be a whole number from 0 to {n_classes - 1}")
-            scaled = np.array([values[name] for name in spec.measures], float)
+            labels = values["label"].astype(np.int16)
+            ranks = [codes[name].get_indexer(values[name]).astype(np.int8) for name in spec.categories]
+            order = np.lexsort([labels, *ranks])
+            scaled = np.array([values[name][order] for name in spec.measures], float)
             if not np.isfinite(scaled).all():
                 raise ValueError("every measure of a training row must be a finite number")
-            ranks = [codes[name].get_indexer(values[name]) for name in spec.categories]
-            block = {"labels": values["label"].astype(np.int16), "ranks": np.array(ranks, np.int8), "measures": scaled}
+            block = {"labels": labels[order], "ranks": np.array([own[order] for own in ranks]), "measures": scaled}
             yield pa.record_batch({name: [own.tobytes()] for name, own in block.items()})
 
     blocks = rows.mapInArrow(pack, "labels binary, ranks binary, measures binary")
     return blocks.repartition(task_count(train.sparkSession, encoding.n_rows))
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The labels of a few rows at a time, and their values by slot and row."""
+def _unpacked(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[_Runs]:
+    """A few rows at a time."""
     spec, indicators = encoding.spec, [slot for slot in encoding.slots if slot.kind != "measure"]
     columns = np.array([spec.categories.index(slot.column_name) for slot in indicators], int)
     set_by = [encoding.codes[slot.column_name].index(slot.code) if slot.kind == "code" else -1 for slot in indicators]
@@ -113,32 +134,40 @@ def _unpacked(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator
         labels = np.frombuffer(block["labels"], np.int16)
         ranks = np.frombuffer(block["ranks"], np.int8).reshape(len(spec.categories), len(labels))
         measures = np.frombuffer(block["measures"]).reshape(len(spec.measures), len(labels))
-        slots = ranks[columns] == np.array(set_by, np.int8)[:, None], measures, np.ones((1, len(labels)))
+        changes = (np.diff(ranks) != 0).any(axis=0)
         for start in range(0, len(labels), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
-            yield labels[rows], np.concatenate([own[:, rows] for own in slots])
+            starts = np.append(0, np.flatnonzero(changes[start : rows.stop - 1]) + 1)
+            is_set = ranks[:, start + starts][columns] == np.array(set_by, np.int8)[:, None]
+            shared = np.concatenate([is_set, np.zeros((len(measures), len(starts))), np.ones((1, len(starts)))])
+            yield _Runs(labels[rows], starts, shared, measures[:, rows])
 
 
 def _sums(blocks: DataFrame, encoding: Encoding, weights: np.ndarray) -> _Sums:
-    """One pass: each task sums over its rows, and Spark adds up the tasks."""
+    """One pass: each task sums over its rows, and Spark adds up the tasks.
+
+    Only measures are multiplied row by row. Indicators, which are most of the slots, are multiplied once per run.
+    """
     n_classes, n_slots = weights.shape
     pairs = list(combinations(range(n_classes), 2))
+    measured = slice(n_slots - 1 - len(encoding.spec.measures), n_slots - 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss, gradient, products = 0.0, np.zeros_like(weights), np.zeros((len(pairs), n_slots, n_slots))
-        for labels, values in _unpacked(batches, encoding):
-            margins, own_class = weights @ values, (labels, np.arange(len(labels)))
+        ones, others = np.transpose(pairs)
+        for runs in _unpacked(batches, encoding):
+            labels, starts, shared, measures = runs
+            margins, own_class = weights[:, measured] @ measures, (labels, np.arange(len(labels)))
+            margins += np.repeat(weights @ shared, np.diff(starts, append=len(labels)), axis=1)
             margins -= margins.max(axis=0)
             odds = np.exp(margins)
             totals = odds.sum(axis=0)
             loss += (np.log(totals) - margins[own_class]).sum()
             chances = odds / totals
-            roots = np.sqrt(chances)
-            for product, (one, other) in zip(products, pairs):
-                weighted = values * (roots[one] * roots[other])
-                product += weighted @ weighted.T
+            products += _products(runs, chances[ones] * chances[others], measured)
             chances[own_class] -= 1
-            gradient += chances @ values.T
+            gradient += runs.summed(chances) @ shared.T
+            gradient[:, measured] += chances @ measures.T
         sums = np.concatenate([[loss], gradient.ravel(), products.ravel()])
         yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
 
@@ -150,6 +179,17 @@ def _sums(blocks: DataFrame, encoding: Encoding, weights: np.ndarray) -> _Sums:
     return _Sums(loss, gradient.reshape(weights.shape), curvature)
 
 
+def _products(runs: _Runs, factors: np.ndarray, measured: slice) -> np.ndarray:
+    """For each line of ``factors``, the sum over the rows of its factor times every product of two slots."""
+    weighted = factors[:, None] * runs.measures
+    mixed = runs.summed(weighted) @ runs.shared.T
+    products = (runs.summed(factors)[:, None] * runs.shared) @ runs.shared.T
+    products[:, measured] += mixed
+    products[:, :, measured] += mixed.mT
+    products[:, measured, measured] += weighted @ runs.measures.T
+    return products
+
+
 def _standardising(products: np.ndarray) -> np.ndarray:
     """From the slots' summed products, the matrix that centres and scales them. It blanks those that are constant."""
     moments = products / products[-1, -1]

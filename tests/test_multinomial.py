@@ -4,10 +4,13 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from auscult.models.classifiers import CACHED_TREE_ROWS_SETTING, Model, fit_model, logistic_regression
+from auscult.models import multinomial
+from auscult.models.classifiers import CACHED_TREE_ROWS_SETTING, Model, feature_stages, fit_model, logistic_regression
+from auscult.models.encoding import Encoding, FeatureSpec
 from auscult.plans import holdout
 from auscult.sources.tables import read_intake_exams
 from tests.helpers import by_exam, settings
@@ -52,3 +55,36 @@ def test_a_penalised_regression_is_left_to_mllib(spark, learnable_dir):
     with settings(spark, {CACHED_TREE_ROWS_SETTING: "0"}):
         model = fit_model(holdout.labelled_exams(spark, learnable_dir), penalised, holdout.EXAM_KEY)
     assert model.classifier.hasSummary
+
+
+@pytest.fixture
+def mixed_codes(spark):
+    """Five thousand rows of three classes, in which six combinations of codes take turns."""
+    columns = "id % 2 AS a", "id % 3 AS b", "sin(id) AS x", "sqrt(id) AS y", "double(pmod(hash(id), 3)) AS label"
+    return spark.range(5_000, numPartitions=1).selectExpr(*columns)
+
+
+def test_indicators_are_spelled_out_per_combination_of_codes_and_not_per_row(mixed_codes):
+    encoding = Encoding.learn(mixed_codes, FeatureSpec(("a", "b"), ("x", "y")))
+    blocks = multinomial._packed(mixed_codes, encoding, 3).toArrow().to_batches()
+    parts = list(multinomial._unpacked(blocks, encoding))
+    assert sum(len(runs.labels) for runs in parts) == 5_000
+    assert sum(runs.shared.shape[1] for runs in parts) < 6 + len(parts)
+
+
+@pytest.mark.parametrize("categories, measures", [(("a", "b"), ("x", "y")), ((), ("x", "y")), (("a", "b"), ())])
+def test_sums_over_runs_equal_those_over_whole_feature_vectors(spark, mixed_codes, categories, measures):
+    encoding = Encoding.learn(mixed_codes, FeatureSpec(categories, measures))
+    rows = PipelineModel(feature_stages(spark, encoding)).transform(mixed_codes).select("label", "features").collect()
+    values = np.array([[*row.features.toArray(), 1] for row in rows])
+    is_own = np.eye(3)[[int(row.label) for row in rows]]
+    weights = np.random.default_rng(0).normal(size=(3, values.shape[1]))
+    odds = np.exp(values @ weights.T)
+    chances = odds / odds.sum(axis=1, keepdims=True)
+    covariances = chances[:, :, None] * (np.eye(3) - chances[:, None, :])
+
+    sums = multinomial._sums(multinomial._packed(mixed_codes, encoding, 3), encoding, weights)
+    assert sums.loss == pytest.approx(-(is_own * np.log(chances)).sum() / len(rows), abs=1e-12)
+    assert sums.gradient == pytest.approx((chances - is_own).T @ values / len(rows), abs=1e-12)
+    curvature = np.einsum("nkl,ni,nj->kilj", covariances, values, values) / len(rows)
+    assert sums.curvature == pytest.approx(curvature, abs=1e-12)
